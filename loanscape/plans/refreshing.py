@@ -23,6 +23,7 @@ from loanscape.sources.store import TableStore, read_table
 from loanscape.sources.warehouse import create_warehouse, open_warehouse
 
 JOURNAL = "fetch_journal"
+QUARANTINE = "fetch_quarantine"
 
 
 def incremental_refresh(
@@ -62,7 +63,13 @@ def backfill_warehouse(
     """
     api_rows = read_table(spark, tables_dir, "api_rows")
     store = create_warehouse(spark, output_dir)
-    load_fetches(store, api_rows, order=["row_id"], turn=PERIOD)
+    with Scratch(spark) as scratch:
+        firsts, rejected = _arrivals(api_rows, ["row_id"], scratch)
+        actions = table_writes(store, firsts, periods_of(firsts), turn=PERIOD)
+        actions[QUARANTINE] = lambda: store.write(QUARANTINE, rejected)
+        done = concurrently(spark, actions)
+    commit_loans(store, done, replace=[done[QUARANTINE]])
+
     ledger = Ledger(store.read)
     ledger.create_views()
     use = (
@@ -75,12 +82,7 @@ def backfill_warehouse(
 
 
 def load_fetches(
-    store: TableStore,
-    api_rows: DataFrame,
-    *,
-    order: Sequence[str] = API_IDS,
-    turn: str = "fetch_id",
-    notes: Mapping[str, object] | None = None,
+    store: TableStore, api_rows: DataFrame, notes: Mapping[str, object] | None = None
 ) -> None:
     """Clean raw API rows and insert, for each key not yet in loans, its first complete row.
 
@@ -89,20 +91,25 @@ def load_fetches(
     """
     before = Ledger.of({"loans": store.read("loans")})
     with Scratch(store.spark) as scratch:
-        arrivals = scratch.table(first_arrivals(parse_api_rows(api_rows), order))
-        firsts = arrivals.where("reason IS NULL")
-        rejected = arrivals.where("reason IS NOT NULL").selectExpr(*API_IDS, "reason", "record")
+        firsts, rejected = _arrivals(api_rows, API_IDS, scratch)
         periods = periods_of(firsts)
-        stored = in_periods(before["loans"], periods).select(*LOAN_KEY)
-        accepted = firsts.join(stored, LOAN_KEY, "left_anti")
-
-        actions = table_writes(store, accepted, periods, f"struct({turn} AS place, fetch_id)")
-        actions["quarantine"] = lambda: store.write("fetch_quarantine", rejected)
+        accepted = firsts.join(in_periods(before["loans"], periods), LOAN_KEY, "left_anti")
+        actions = table_writes(store, accepted, periods, turn="fetch_id")
+        actions[QUARANTINE] = lambda: store.write(QUARANTINE, rejected)
         done = concurrently(store.spark, {**actions, "latest": lambda: before.latest_period})
         projects, countries = (store.read_part(done[name]) for name in ("projects", "countries"))
         lines = _journal(api_rows, rejected, accepted, projects, countries, done["latest"])
         journal = store.write(JOURNAL, lines)
-    commit_loans(store, done, append=[done["quarantine"], journal], notes=notes)
+    commit_loans(store, done, append=[done[QUARANTINE], journal], notes=notes)
+
+
+def _arrivals(
+    api_rows: DataFrame, order: Sequence[str], scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """Each loan key's first usable row by ``order``, and the rejected rows."""
+    arrivals = scratch.table(first_arrivals(parse_api_rows(api_rows), order))
+    rejected = arrivals.where("reason IS NOT NULL").selectExpr(*API_IDS, "reason", "record")
+    return arrivals.where("reason IS NULL"), rejected
 
 
 def _journal(
@@ -118,8 +125,8 @@ def _journal(
         accepted.selectExpr("fetch_id", "'inserted' AS event", PERIOD)
         .union(api_rows.selectExpr("fetch_id", "'arrived'", "NULL"))
         .union(rejected.selectExpr("fetch_id", "'rejected'", "NULL"))
-        .union(projects.selectExpr("turn.fetch_id", "'project'", "NULL"))
-        .union(countries.where("turn IS NOT NULL").selectExpr("turn.fetch_id", "'country'", "NULL"))
+        .union(projects.selectExpr("turn", "'project'", "NULL"))
+        .union(countries.where("turn IS NOT NULL").selectExpr("turn", "'country'", "NULL"))
     )
     lines = events.groupBy("fetch_id").agg(
         F.expr("count_if(event = 'arrived') AS n_rows"),

@@ -25,7 +25,8 @@ def stream_landing_refresh(
 ) -> DataFrame:
     """Load each landed API fetch into the warehouse exactly once; return every period's totals."""
     store = open_warehouse(spark, tables_dir, output_dir)
-    drain(read_landing(spark, tables_dir, "api_rows", files_per_batch), store, "landing", _load)
+    fetches = read_landing(spark, tables_dir, "api_rows", files_per_batch)
+    drain(fetches, store, "landing", load_fetches)
 
     given = read_table(spark, tables_dir, "loans").groupBy(PERIOD).count()
     return (
@@ -68,9 +69,5 @@ def stream_delivery_monitor(
     return store.read("daily_deliveries")
 
 
-def _load(store: TableStore, api_rows: DataFrame, notes: Mapping[str, object]) -> None:
-    load_fetches(store, api_rows, notes=notes)
-
-
 def _replace_days(store: TableStore, days: DataFrame, notes: Mapping[str, object]) -> None:
     store.commit(replace=[store.write("daily_deliveries", days)], notes=notes)
