@@ -5,6 +5,7 @@ better spelling, and the pointers are followed to their end. Unlike clustering b
 this cannot join two established names through a typo that lies between them.
 
 * A *typo* is one or two edits from a better established name, and has the same digits.
+* A *department* is another name followed by a comma and a longer qualifier.
 * A *cut-off* name is the beginning of exactly one established name.
 * A *former name* went out of use when all its loans moved to one name that was new. Loans that
   move to a name already in use, or only some of them, were transferred, and nothing is merged.
@@ -30,6 +31,8 @@ _NAME = ["country_code", "name"]
 _CHARACTERS_PER_EDIT = 7
 # A cut-off name keeps at least this much, and loses more than a typo could.
 _LEAST_KEPT, _LEAST_LOST = 12, 3
+# A qualifier up to this length, like ", Ltd.", is part of the name and not a department.
+_LEGAL_FORM = 8
 
 
 def name_matches(loans: DataFrame, scratch: Scratch) -> DataFrame:
@@ -49,7 +52,7 @@ def resolve_borrowers(loans: DataFrame, scratch: Scratch) -> DataFrame:
     )
     spellings = scratch.table(_spellings(tenures))
     typos = scratch.table(_typos(spellings, scratch))
-    variants = scratch.table(typos.union(_cut_offs(spellings.join(typos, _NAME, "left_anti"))))
+    variants = scratch.table(typos.union(_shorter_and_longer(spellings.join(typos, _NAME, "left_anti"), scratch)))
     corrected = _followed(spellings.withColumn("target", F.col("name")), variants, scratch)
     corrected = scratch.table(corrected.withColumn("proper", F.col("target")))
 
@@ -107,7 +110,7 @@ def _spellings(tenures: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) AS n_loans"), *seen)
         .groupBy(*_NAME)
         .agg(
-            F.expr("max_by(written, struct(n_loans, written)) AS shown"),
+            F.expr("max_by(written, struct(written != upper(written), n_loans, written)) AS shown"),
             F.expr("sum(n_loans) AS n_loans"),
             *seen,
         )
@@ -138,9 +141,21 @@ def _typos(spellings: DataFrame, scratch: Scratch) -> DataFrame:
     return nearest.selectExpr(*_NAME, "better.name AS target", "'typo' AS link")
 
 
-def _cut_offs(spellings: DataFrame) -> DataFrame:
+def _shorter_and_longer(spellings: DataFrame, scratch: Scratch) -> DataFrame:
+    """The links between names of which one begins with the other."""
+    pairs = scratch.table(completions(spellings, "country_code", _LEAST_KEPT, _LEAST_LOST))
+    departments = (
+        pairs.where("startswith(full_name, concat(name, ', '))")
+        .where(f"length(full_name) - length(name) > {_LEGAL_FORM}")
+        .groupBy("country_code", "full_name")
+        .agg(F.max("name").alias("target"))
+    )
+    others = pairs.join(departments, ["country_code", "full_name"], "left_anti")
+    return _cut_offs(others, spellings).union(departments.selectExpr("*", "'department'"))
+
+
+def _cut_offs(pairs: DataFrame, spellings: DataFrame) -> DataFrame:
     """A name that stops at the end of a word may be whole, so it must also be the rarer one."""
-    pairs = completions(spellings, "country_code", _LEAST_KEPT, _LEAST_LOST)
     sizes = spellings.select(*_NAME, "n_loans")
     whole = sizes.join(pairs, _NAME, "left_anti").toDF("country_code", "full_name", "full_loans")
     return (

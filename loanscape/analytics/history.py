@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loanscape.functions.arithmetic import fraction, sum_or_zero
-from loanscape.functions.measures import HEADLINE, totals
+from loanscape.functions.measures import AMOUNTS, HEADLINE, totals
 from loanscape.functions.text import folded
 from loanscape.ledger import Ledger, Snapshot
 from loanscape.operators.picking import last_per_key
@@ -127,6 +127,67 @@ def snapshot_changes(earlier: Snapshot, later: Snapshot) -> DataFrame:
     )
 
 
+def exposure_bridge(earlier: Snapshot, later: Snapshot) -> DataFrame:
+    """Per country, what took the amount owed from one snapshot to another.
+
+    The causes always add up to the change: whatever new loans, departed loans, disbursements,
+    repayments and exchange rates do not explain is ``other``. A loan that changes its country
+    leaves one and enters the other. Missing amounts count as zero.
+    """
+
+    def balances(snapshot: Snapshot, side: str) -> DataFrame:
+        sold = snapshot.rows("loan_thirdparty")
+        return snapshot.rows("loans", "loan_money").join(sold, "loan_number", "left").selectExpr(
+            "loan_number",
+            "country_code",
+            f"""named_struct(
+                'due', nvl(borrowers_obligation, 0),
+                'disbursed', disbursed_amount,
+                'repaid', -nvl(repaid_to_bank, 0) - nvl(repaid_third_party, 0),
+                'revalued', nvl(exchange_adjustment, 0)) AS {side}""",
+        )
+
+    causes = {
+        "entered": "if(old IS NULL, new.due, 0)",
+        "departed": "if(new IS NULL, -old.due, 0)",
+        **{name: f"new.{name} - old.{name}" for name in ("disbursed", "repaid", "revalued")},
+    }
+    amounts = {"opening_due": "old.due", **causes, "closing_due": "new.due"}
+    other = F.expr(" - ".join(["closing_due", "opening_due", *causes])).cast(TOTAL)
+    return (
+        balances(earlier, "old")
+        .join(balances(later, "new"), ["loan_number", "country_code"], "full")
+        .groupBy("country_code")
+        .agg(*(sum_or_zero(F.expr(amount)).alias(name) for name, amount in amounts.items()))
+        .select("country_code", "opening_due", *causes, other.alias("other"), "closing_due")
+    )
+
+
+def vintage_curves(ledger: Ledger) -> DataFrame:
+    """How far the loans of each approval year were drawn and cancelled at each age in years.
+
+    A loan counts once per age, with its last snapshot at that age, so that balances are not
+    added up across periods.
+    """
+    amounts = ("total_commitment", "total_disbursed", "total_cancelled")
+    years = f"year({PERIOD}) - year(board_approval_date)"
+    age = f"{years} - int(add_months(board_approval_date, 12 * ({years})) > {PERIOD})"
+    aged = ledger.history("loan_money", "loan_dates", "loans").selectExpr(
+        *LOAN_KEY,
+        "year(board_approval_date) AS year_approval",
+        f"{age} AS age_years",
+        *(AMOUNTS[name] for name in amounts),
+    )
+    return (
+        last_per_key(aged.where("original_principal_amount > 0"), ["loan_number", "age_years"], [PERIOD])
+        .groupBy("year_approval", "age_years")
+        .agg(F.expr("count(*) AS n_loans"), *totals(*amounts))
+        .withColumn("disbursed_share", fraction("total_disbursed", "total_commitment"))
+        .withColumn("cancelled_share", fraction("total_cancelled", "total_commitment"))
+        .drop("total_disbursed", "total_cancelled")
+    )
+
+
 def portfolio_as_of(ledger: Ledger, day: date) -> DataFrame:
     """Every loan's last known state on or before ``day``, however old it is."""
     state = ["country_code", "loan_status", "disbursed_amount", "borrowers_obligation"]

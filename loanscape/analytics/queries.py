@@ -38,9 +38,17 @@ def status_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The loans added, removed or changed between the last two snapshots."""
-    ledger = Ledger.open(spark, tables_dir)
-    *_, earlier, later = (None, None, *ledger.periods)
-    return history.snapshot_changes(Snapshot(ledger, earlier), Snapshot(ledger, later))
+    return history.snapshot_changes(*Ledger.open(spark, tables_dir).last_two_snapshots())
+
+
+def exposure_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What moved each country's amount owed between the last two snapshots, cause by cause."""
+    return history.exposure_bridge(*Ledger.open(spark, tables_dir).last_two_snapshots())
+
+
+def vintage_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each approval year's loans were drawn and cancelled at each age."""
+    return history.vintage_curves(Ledger.open(spark, tables_dir))
 
 
 def portfolio_as_of(spark: SparkSession, tables_dir: str, *, day: date = EXAMPLE_DAY) -> DataFrame:

@@ -54,6 +54,11 @@ class Ledger:
         """One period, by default the latest. Filters never change which period that is."""
         return Snapshot(self, period or self.latest_period, filters)
 
+    def last_two_snapshots(self) -> tuple[Snapshot, Snapshot]:
+        """The period before the latest and the latest; one that does not exist has no rows."""
+        *_, earlier, later = (None, None, *self.periods)
+        return Snapshot(self, earlier), Snapshot(self, later)
+
     def create_views(self) -> None:
         """Make the six stored tables available to ``spark.sql`` under their names."""
         for table in STORED_TABLES:

@@ -11,7 +11,7 @@ from loanscape.ledger import Ledger
 from loanscape.operators.cleaning import complete_rows, missing_required, reject_incomplete
 from loanscape.operators.keys import PRESENCE_FLAGS, collapse_keys, key_clashes
 from loanscape.operators.picking import first_per_key
-from loanscape.schema import LOAN_KEY, STAGING_COLUMNS
+from loanscape.schema import LOAN_KEY, PERIOD, STAGING_COLUMNS
 
 STRICT_RULES = (
     "missing_required",
@@ -29,7 +29,8 @@ def judge_keys(batch: DataFrame, loans: DataFrame) -> DataFrame:
     'accepted'.
     """
     verdict = "CASE WHEN conflicting THEN 'conflict' WHEN stored THEN 'skipped' ELSE 'accepted' END"
-    keyed = _flag_stored(collapse_keys(complete_rows(batch)), loans)
+    stored = loans.selectExpr(*LOAN_KEY, "true AS stored")
+    keyed = collapse_keys(complete_rows(batch)).join(stored, LOAN_KEY, "left")
     return keyed.selectExpr(*STAGING_COLUMNS, "n_rows", f"{verdict} AS verdict")
 
 
@@ -44,10 +45,14 @@ def refused_rows(batch: DataFrame, judged: DataFrame) -> DataFrame:
 def first_arrivals(parsed: DataFrame, order: Sequence[str]) -> DataFrame:
     """Every rejected API row, and for each loan key the first clean, complete row by ``order``.
 
-    Rejected rows pass through the same aggregation as groups of one, so the text is parsed once.
+    A rejected row gets a key of its own, without a period. It thus passes through the same
+    aggregation and through later joins on the key, and the text is parsed only once.
     """
-    rows = reject_incomplete(parsed).selectExpr("*", "if(reason IS NULL, NULL, row_id) AS alone")
-    return first_per_key(rows, [*LOAN_KEY, "alone"], order).drop("alone")
+    own_keys = {
+        PERIOD: F.expr(f"if(reason IS NULL, {PERIOD}, NULL)"),
+        "loan_number": F.expr("if(reason IS NULL, loan_number, string(row_id))"),
+    }
+    return first_per_key(reject_incomplete(parsed).withColumns(own_keys), LOAN_KEY, order)
 
 
 def strict_violations(batch: DataFrame, ledger: Ledger) -> DataFrame:
@@ -69,10 +74,6 @@ def strict_violations(batch: DataFrame, ledger: Ledger) -> DataFrame:
     return flagged.selectExpr(f"explode(array_compact(array({broken}))) AS rule", *STAGING_COLUMNS)
 
 
-def _flag_stored(rows: DataFrame, loans: DataFrame) -> DataFrame:
-    return rows.join(loans.selectExpr(*LOAN_KEY, "true AS stored"), LOAN_KEY, "left")
-
-
 def _ambiguous(batch: DataFrame, stored: DataFrame, key: str, values: str) -> DataFrame:
     """The keys that are not stored and that the batch describes in more than one way."""
     described = batch.groupBy(key).agg(F.expr(f"count(DISTINCT struct({values})) > 1 AS ambiguous"))

@@ -52,13 +52,17 @@ def parse_api_rows(api_rows: DataFrame, ids: Sequence[str] = API_IDS) -> DataFra
     return _parse(conform_columns(api_rows, ids), API_DATES, ids, _ROW_AS_JSON)
 
 
-def parse_csv_records(records: DataFrame, dates: DateStyle = CSV_DATES) -> DataFrame:
+def parse_csv_records(
+    records: DataFrame, layouts: DataFrame, dates: DateStyle = CSV_DATES
+) -> DataFrame:
     """Parse the data records of downloaded files, each under the header of its own file.
 
-    The header reaches its records through a join, so a large file is parsed by many tasks.
+    ``layouts`` is the result of :func:`file_layouts`. It reaches the records through a join, so
+    a large file is parsed by many tasks. Pass it as a written table: Spark then knows its size,
+    and broadcasts it where it fits instead of shuffling the records.
     """
     fields = records.where("record_no != 0").withColumn("fields", csv_fields("record_text"))
-    text = fields.join(file_layouts(records), "file_id", "left").selectExpr(
+    text = fields.join(layouts, "file_id", "left").selectExpr(
         *CSV_IDS,
         "record_text",
         "if(positions IS NULL, 'no_header', header_problem) AS header_problem",

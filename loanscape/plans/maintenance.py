@@ -21,9 +21,9 @@ from loanscape.operators.rekeying import (
     judge_restricted,
     project_rekey_requests,
 )
-from loanscape.quality.integrity import satellite_key_problems
+from loanscape.quality.integrity import satellite_key_problems, table_inventory
 from loanscape.runtime import concurrently, small_frame
-from loanscape.schema import LOAN_KEY, PERIOD, SATELLITES
+from loanscape.schema import LOAN_KEY, PERIOD, SATELLITES, STORED_TABLES
 from loanscape.sources.store import Part, TableStore, read_table
 from loanscape.sources.warehouse import open_warehouse
 
@@ -148,6 +148,28 @@ def purge_unreferenced_rows(
     return _purge_counts(before, purged, Ledger(store.read))
 
 
+def compact_warehouse(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Rewrite each stored table as one folder of sorted, well-sized files; return an inventory.
+
+    Every load adds a folder per table, and this keeps their number down. It also makes a copied
+    warehouse independent of the files that it was copied from.
+    """
+    store = open_warehouse(spark, tables_dir, output_dir)
+
+    def rewrite(table: str) -> Part:
+        rows = store.read(table)
+        if table in _DIMENSION_KEYS:
+            return store.write(table, rows.orderBy(_DIMENSION_KEYS[table]))
+        clustered = rows.hint("rebalance", PERIOD).sortWithinPartitions(*LOAN_KEY)
+        return store.write(table, clustered, by_period=True)
+
+    parts = concurrently(spark, {table: partial(rewrite, table) for table in STORED_TABLES})
+    store.commit(replace=parts.values())
+    return table_inventory(Ledger(store.read))
+
+
 def _cascade(store: TableStore, verdicts: Part, dimension: str, columns: list[str]) -> DataFrame:
     """Rekey a dimension and the loan columns that point to it; return the written loans."""
     judged = store.read_part(verdicts)

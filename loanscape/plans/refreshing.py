@@ -64,8 +64,8 @@ def backfill_warehouse(
     api_rows = read_table(spark, tables_dir, "api_rows")
     store = create_warehouse(spark, output_dir)
     with Scratch(spark) as scratch:
-        firsts, rejected = _arrivals(api_rows, ["row_id"], scratch)
-        actions = table_writes(store, firsts, periods_of(firsts), turn=PERIOD)
+        accepted, rejected, periods = _admit(api_rows, store.read("loans"), ["row_id"], scratch)
+        actions = table_writes(store, accepted, periods, turn=PERIOD)
         actions[QUARANTINE] = lambda: store.write(QUARANTINE, rejected)
         done = concurrently(spark, actions)
     commit_loans(store, done, replace=[done[QUARANTINE]])
@@ -91,9 +91,7 @@ def load_fetches(
     """
     before = Ledger.of({"loans": store.read("loans")})
     with Scratch(store.spark) as scratch:
-        firsts, rejected = _arrivals(api_rows, API_IDS, scratch)
-        periods = periods_of(firsts)
-        accepted = firsts.join(in_periods(before["loans"], periods), LOAN_KEY, "left_anti")
+        accepted, rejected, periods = _admit(api_rows, before["loans"], API_IDS, scratch)
         actions = table_writes(store, accepted, periods, turn="fetch_id")
         actions[QUARANTINE] = lambda: store.write(QUARANTINE, rejected)
         done = concurrently(store.spark, {**actions, "latest": lambda: before.latest_period})
@@ -103,13 +101,16 @@ def load_fetches(
     commit_loans(store, done, append=[done[QUARANTINE], journal], notes=notes)
 
 
-def _arrivals(
-    api_rows: DataFrame, order: Sequence[str], scratch: Scratch
-) -> tuple[DataFrame, DataFrame]:
-    """Each loan key's first usable row by ``order``, and the rejected rows."""
-    arrivals = scratch.table(first_arrivals(parse_api_rows(api_rows), order))
+def _admit(
+    api_rows: DataFrame, loans: DataFrame, order: Sequence[str], scratch: Scratch
+) -> tuple[DataFrame, DataFrame, list[date]]:
+    """The first usable row of each key not in ``loans``, the rejected rows, and their periods."""
+    parsed = parse_api_rows(api_rows)
+    periods = periods_of(parsed)
+    unseen = first_arrivals(parsed, order).join(in_periods(loans, periods), LOAN_KEY, "left_anti")
+    arrivals = scratch.table(unseen)
     rejected = arrivals.where("reason IS NOT NULL").selectExpr(*API_IDS, "reason", "record")
-    return arrivals.where("reason IS NULL"), rejected
+    return arrivals.where("reason IS NULL"), rejected, periods
 
 
 def _journal(

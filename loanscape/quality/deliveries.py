@@ -9,6 +9,7 @@ from loanscape.functions.parsing import is_missing_word, sql_strings
 from loanscape.operators.cleaning import (
     clean_rows,
     file_headers,
+    file_layouts,
     parse_api_rows,
     parse_csv_records,
 )
@@ -43,9 +44,10 @@ def header_drift(records: DataFrame) -> DataFrame:
     )
 
 
-def delivery_shapes(records: DataFrame, api_rows: DataFrame) -> DataFrame:
+def delivery_shapes(records: DataFrame, api_rows: DataFrame, scratch: Scratch) -> DataFrame:
     """Row and column counts of every file and fetch, before and after cleaning."""
-    files = file_shapes(parse_csv_records(records), records)
+    layouts = scratch.table(file_layouts(records))
+    files = file_shapes(parse_csv_records(records, layouts), layouts)
     return files.union(fetch_shapes(parse_api_rows(api_rows))).drop("rejected_for")
 
 
@@ -80,7 +82,8 @@ def source_agreement(records: DataFrame, api_rows: DataFrame, scratch: Scratch)
     Two sources agree on a key when they hold the same set of distinct cleaned rows for it. The
     API archive is far larger than the files, so it is cut to their periods before it is parsed.
     """
-    from_files = _keyed_rows(scratch.table(parse_csv_records(records)))
+    layouts = scratch.table(file_layouts(records))
+    from_files = _keyed_rows(scratch.table(parse_csv_records(records, layouts)))
     spellings = [f"{period.isoformat()}T00:00:00.000" for period in periods_of(from_files)]
     from_api = _keyed_rows(parse_api_rows(api_rows.where(F.col(PERIOD).isin(spellings))))
     versions = (

@@ -5,6 +5,8 @@ Windows here are per loan, and a loan has at most one row for each period.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,10 +14,32 @@ from loanscape.functions.measures import AMOUNTS, PRINCIPAL_DUE
 from loanscape.ledger import Ledger
 from loanscape.operators.keys import PRESENCE_FLAGS, key_presence
 from loanscape.operators.periods import date_literals
-from loanscape.schema import LOAN_KEY, PERIOD, SATELLITES, TOTAL
+from loanscape.schema import HISTORY_TABLES, LOAN_KEY, PERIOD, SATELLITES, STORED_TABLES, TOTAL
 
 _RECONCILED = ("disbursed", "due", "repaid")
 
+# Dates of which the first cannot come after the second.
+_DATE_ORDER = (
+    ("board_approval_date", "agreement_signing_date"),
+    ("agreement_signing_date", "effective_date_most_recent"),
+    ("effective_date_most_recent", "last_disbursement_date"),
+    ("first_repayment_date", "last_repayment_date"),
+    ("board_approval_date", PERIOD),
+    ("last_disbursement_date", PERIOD),
+)
+
+
+def table_inventory(ledger: Ledger) -> DataFrame:
+    """The rows of each stored table, per period where it has periods."""
+    rows = [
+        ledger[table].selectExpr(
+            f"'{table}' AS table_name", PERIOD if table in HISTORY_TABLES else "NULL"
+        )
+        for table in STORED_TABLES
+    ]
+    stacked = reduce(DataFrame.union, rows)
+    return stacked.groupBy("table_name", PERIOD).agg(F.expr("count(*) AS n_rows"))
+
 
 def satellite_key_problems(ledger: Ledger) -> DataFrame:
     """Loans without a satellite row, and satellite rows without a loan."""
@@ -60,6 +84,39 @@ def obligation_mismatches(ledger: Ledger) -> DataFrame:
     )
 
 
+def commitment_mismatches(ledger: Ledger) -> DataFrame:
+    """Balances whose commitment is not what was cancelled, disbursed and is left to draw."""
+    parts = "cancelled_amount + undisbursed_amount + disbursed_amount"
+    return (
+        ledger["loan_money"]
+        .selectExpr(*LOAN_KEY, "original_principal_amount", f"{parts} AS accounted_for")
+        .selectExpr("*", "original_principal_amount - accounted_for AS difference")
+        .where("difference != 0")
+    )
+
+
+def misordered_dates(ledger: Ledger) -> DataFrame:
+    """Pairs of a loan's dates that stand in an impossible order, and since when they have.
+
+    A fault that is carried through many snapshots is one finding.
+    """
+    pairs = ", ".join(f"'{first}', '{then}', {first}, {then}" for first, then in _DATE_ORDER)
+    finding = ["first_column", "then_column", "first_date", "then_date"]
+    return (
+        ledger["loan_dates"]
+        .where(" OR ".join(f"{first} > {then}" for first, then in _DATE_ORDER))
+        .selectExpr(*LOAN_KEY, f"stack({len(_DATE_ORDER)}, {pairs}) AS ({', '.join(finding)})")
+        .where("first_date > then_date")
+        .groupBy("loan_number", "first_column", "then_column")
+        .agg(
+            F.expr("max(datediff(first_date, then_date)) AS days_off"),
+            F.min(PERIOD).alias("first_seen"),
+            F.max(PERIOD).alias("last_seen"),
+            F.expr("count(*) AS n_snapshots"),
+        )
+    )
+
+
 def snapshot_gaps(ledger: Ledger) -> DataFrame:
     """Each run of stored periods that a loan misses after its first appearance.
 

@@ -21,7 +21,7 @@ def check_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shape_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row and column counts of every delivery before and after cleaning."""
     ledger = Ledger.open(spark, tables_dir)
-    return deliveries.delivery_shapes(ledger["csv_records"], ledger["api_rows"])
+    return deliveries.delivery_shapes(ledger["csv_records"], ledger["api_rows"], Scratch(spark))
 
 
 def profile_raw_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,6 +86,16 @@ def check_obligation_identity(spark: SparkSession, tables_dir: str) -> DataFrame
     return integrity.obligation_mismatches(Ledger.open(spark, tables_dir))
 
 
+def check_commitment_identity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Balances whose commitment is not the cancelled, undisbursed and disbursed amounts."""
+    return integrity.commitment_mismatches(Ledger.open(spark, tables_dir))
+
+
+def check_date_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loans with dates in an impossible order, such as a signing before the approval."""
+    return integrity.misordered_dates(Ledger.open(spark, tables_dir))
+
+
 def check_snapshot_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loans that drop out of stored snapshots, as happens when an extract is cut short."""
     return integrity.snapshot_gaps(Ledger.open(spark, tables_dir))

@@ -70,9 +70,12 @@ def dashboard_cube(snapshot: Snapshot) -> DataFrame:
 
     ``rolled_up`` adds 8, 4, 2 and 1 for each of these that a row leaves out, which tells such a
     row from one whose value is null.
+
+    ``cube`` with a distinct count would shuffle every project sixteen times. Here each project's
+    cells are brought together once, so that it is told apart within each subset in place.
     """
     loans = snapshot.rows("loans", "loan_money", "loan_dates")
-    per_project = (
+    cells = (
         loans.join(snapshot.ledger["countries"], "country_code")
         .groupBy(
             F.year("board_approval_date").alias("year_approval"),
@@ -81,13 +84,17 @@ def dashboard_cube(snapshot: Snapshot) -> DataFrame:
         )
         .agg(F.expr("count(*) AS total_loans"), *totals(*HEADLINE))
     )
-    cube = per_project.cube(*_CUBE).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        F.sum("total_loans").alias("total_loans"),
-        F.count_distinct("project_id").alias("count_projects"),
-        *grand_totals(*HEADLINE),
+    kept = {name: F.expr(f"if((rolled_up & {8 >> i}) = 0, {name}, NULL)") for i, name in enumerate(_CUBE)}
+    n_loans = F.expr("sum(total_loans) AS total_loans")
+    return (
+        cells.repartition("project_id")
+        .withColumn("rolled_up", F.expr("explode(sequence(0, 15))"))
+        .withColumns(kept)
+        .groupBy("project_id", "rolled_up", *_CUBE)
+        .agg(n_loans, *grand_totals(*HEADLINE))
+        .groupBy("rolled_up", *_CUBE)
+        .agg(n_loans, F.expr("count(*) AS count_projects"), *grand_totals(*HEADLINE))
     )
-    return cube.selectExpr("rolled_up", *_CUBE, "total_loans", "count_projects", *HEADLINE)
 
 
 def _with_approval_year(snapshot: Snapshot) -> DataFrame:

@@ -18,6 +18,7 @@ SETTING_PREFIX = "spark.loanscape.database"
 # Unicode text type, because their VARCHAR would lose or refuse some letters.
 _BOUNDED_TEXT = ("jdbc:mysql:", "jdbc:mariadb:", "jdbc:postgresql:")
 _SPLIT_COLUMN = "board_approval_date"
+_WRITE_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -68,10 +69,20 @@ class Database:
 
 
 def write_staging(rows: DataFrame, database: Database, table: str = "import_data") -> None:
-    """Drop the table if it exists, create it with the 33 typed columns and insert ``rows``."""
-    options = {"batchsize": 10_000, **database.column_type_options()}
-    writer = rows.selectExpr(*STAGING_COLUMNS).write.format("jdbc")
-    writer.options(**options | database.jdbc_options(table)).mode("overwrite").save()
+    """Drop the table if it exists, create it with the 33 typed columns and insert ``rows``.
+
+    Each task inserts in one transaction. A task whose executor is lost just after its commit
+    runs again and doubles its rows, so the table is counted and, if need be, written anew.
+    """
+    options = {"batchsize": 10_000, **database.column_type_options()} | database.jdbc_options(table)
+    counting = database.jdbc_options(f"(SELECT COUNT(*) AS n_rows FROM {table}) counted")
+    expected = rows.count()
+    for _ in range(_WRITE_ATTEMPTS):
+        rows.selectExpr(*STAGING_COLUMNS).write.save(format="jdbc", mode="overwrite", **options)
+        found = rows.sparkSession.read.load(format="jdbc", **counting).first()[0]
+        if found == expected:
+            return
+    raise LedgerError(f"{table} holds {found} rows instead of {expected}")
 
 
 def approval_span(rows: DataFrame) -> tuple[date, date] | None:
@@ -91,4 +102,4 @@ def read_staging(
     if span:
         first, last = (day.isoformat() for day in span)
         options |= {"partitionColumn": _SPLIT_COLUMN, "lowerBound": first, "upperBound": last}
-    return spark.read.format("jdbc").options(**options | database.jdbc_options(table)).load()
+    return spark.read.load(format="jdbc", **options | database.jdbc_options(table))

@@ -156,6 +156,23 @@ class TableStore:
                 tables[part.table] = _entry(part, tables.get(part.table, {}).get("folders", []))
             self._log.append({"tables": tables, "notes": {**self.notes, **(notes or {})}})
 
+    def superseded_folders(self) -> list[str]:
+        """Folders of earlier versions and failed writes, for the operator's retention policy.
+
+        A copy of this store made at an earlier version may still point at them.
+        """
+        current = {
+            "/".join(folder["path"].split("/")[:2])
+            for entry in self._tables.values()
+            for folder in entry["folders"]
+        }
+        return [
+            f"{self.root}/{table}/{name}"
+            for table in self._files.names_in(self.root)
+            for name in self._files.names_in(f"{self.root}/{table}")
+            if name.startswith("write=") and f"{table}/{name}" not in current
+        ]
+
     def _absolute(self, folder: dict) -> str:
         """Own folders are kept relative to the root, so that a store can be moved."""
         path = folder["path"]
