@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql.types import DataType, VarcharType
 
-from loanscape.schema import AMOUNT, DATE, LEDGER_TYPES, RATE
+from loanscape.schema import AMOUNT, DATE, LEDGER_TYPES, PERIOD, RATE
 
 # Field values that stand for "no value": the whole field, in exactly this case.
 MISSING_WORDS = (
@@ -38,6 +38,8 @@ MISSING_WORDS = (
 )
 
 _PLAIN_NUMBER = r"\A-?\d++(?:\.\d++)?+\z"
+# Half of all balances read exactly this, and need no parsing.
+_ZERO = "0.00"
 
 
 @dataclass(frozen=True)
@@ -76,29 +78,41 @@ def readable_date(text: str, style: DateStyle) -> str:
 
 
 def typed_value(name: str, style: DateStyle) -> str:
-    """A raw ledger column in its staging type. Only meaningful where it has no problem."""
-    return _convert(f"if({is_missing_word(name)}, NULL, {name})", LEDGER_TYPES[name], style)
+    """A raw ledger column in its staging type.
+
+    It trusts :func:`has_problem` to have checked the form. Only the period is checked again,
+    because jobs read it on its own to find the partitions that a delivery touches.
+    """
+    kind = LEDGER_TYPES[name]
+    if name == PERIOD:
+        return readable_date(name, style)
+    value = _convert(f"if({is_missing_word(name)}, NULL, {name})", kind, style)
+    return f"if({name} = '{_ZERO}', {_ZERO}, {value})" if kind == AMOUNT else value
+
+
+def has_problem(style: DateStyle) -> str:
+    """Whether any of a row's 33 raw values does not fit its type; false or null if all do."""
+    return " OR ".join(_is_unfit(name, kind, style) for name, kind in LEDGER_TYPES.items())
 
 
 def row_problems(style: DateStyle) -> str:
-    """An array of (column_name, problem, raw_value) for a row's unfit values; null if all fit.
+    """An array of (column_name, problem, raw_value) for a row's unfit values.
 
-    Each rule is stated once per type and mapped over that type's columns, which keeps the plan
-    small. The array is built only for the few rows that fail the screening.
+    Spark interprets higher-order functions, so use it as ``if(has_problem, row_problems, NULL)``.
+    In that form the checks are compiled as many short methods; on their own they would become
+    one whole-stage method, too long for the JVM to compile.
     """
     columns = defaultdict(list)
     for name, kind in LEDGER_TYPES.items():
         columns[kind].append(name)
-    screens, findings = [], []
-    for kind, names in columns.items():
-        values, problem = f"array({', '.join(names)})", _problem("raw", kind, style)
-        screens.append(f"exists({values}, raw -> {problem} IS NOT NULL)")
-        findings.append(
-            f"zip_with(array({sql_strings(names)}), {values}, (name, raw) ->"
-            f" named_struct('column_name', name, 'problem', {problem}, 'raw_value', raw))"
-        )
-    found = f"filter(concat({', '.join(findings)}), finding -> finding.problem IS NOT NULL)"
-    return f"if({' OR '.join(screens)}, {found}, NULL)"
+    findings = [
+        f"""zip_with(array({sql_strings(names)}), array({", ".join(names)}), (name, raw) -> if(
+            {_is_unfit("raw", kind, style)},
+            named_struct('column_name', name, 'problem', {_problem("raw", kind)}, 'raw_value', raw),
+            NULL))"""
+        for kind, names in columns.items()
+    ]
+    return f"array_compact(concat({', '.join(findings)}))"
 
 
 def _convert(text: str, kind: DataType, style: DateStyle) -> str:
@@ -112,15 +126,25 @@ def _convert(text: str, kind: DataType, style: DateStyle) -> str:
     return text
 
 
-def _problem(text: str, kind: DataType, style: DateStyle) -> str:
-    """Why ``text`` does not fit its type, or null."""
+def _is_unfit(text: str, kind: DataType, style: DateStyle) -> str:
+    """Cheap tests come first: a short number cannot be out of range, nor a short text too long."""
     if isinstance(kind, VarcharType):
-        fits, problem = f"length({text}) <= {kind.length}", "'too_long'"
+        unfit = f"octet_length({text}) > {kind.length} AND length({text}) > {kind.length}"
     elif kind == DATE:
-        fits, problem = f"{readable_date(text, style)} IS NOT NULL", "'bad_date'"
+        unfit = f"{text} NOT RLIKE r'{style.pattern}' OR {_convert(text, kind, style)} IS NULL"
     else:
-        plain = f"{text} RLIKE r'{_PLAIN_NUMBER}'"
-        # Most balances are zero, and those need no parsing to be known good.
-        fits = f"{text} IN ('0.00', '0') OR {plain} AND {_convert(text, kind, style)} IS NOT NULL"
-        problem = f"if({plain}, 'out_of_range', 'bad_number')"
-    return f"if({text} IS NULL OR {fits} OR {is_missing_word(text)}, NULL, {problem})"
+        safe_digits = 2 if kind == RATE else 9
+        short = _PLAIN_NUMBER.replace("++", f"{{1,{safe_digits}}}+", 1)
+        unreadable = f"{text} NOT RLIKE r'{_PLAIN_NUMBER}' OR {_convert(text, kind, style)} IS NULL"
+        unfit = f"{text} != '{_ZERO}' AND {text} NOT RLIKE r'{short}' AND ({unreadable})"
+    words = f"split('{';'.join(MISSING_WORDS)}', ';')"
+    return f"(({unfit}) AND NOT array_contains({words}, {text}))"
+
+
+def _problem(text: str, kind: DataType) -> str:
+    """What is wrong with a value that is known to be unfit."""
+    if isinstance(kind, VarcharType):
+        return "'too_long'"
+    if kind == DATE:
+        return "'bad_date'"
+    return f"if({text} RLIKE r'{_PLAIN_NUMBER}', 'out_of_range', 'bad_number')"

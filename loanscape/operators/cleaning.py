@@ -19,6 +19,7 @@ from loanscape.functions.parsing import (
     API_DATES,
     CSV_DATES,
     DateStyle,
+    has_problem,
     row_problems,
     sql_strings,
     typed_value,
@@ -98,7 +99,10 @@ def file_layouts(records: DataFrame) -> DataFrame:
 def domain_problems(api_rows: DataFrame) -> DataFrame:
     """One row per raw API value that does not fit its staging type."""
     text = _without_overridden_codes(conform_columns(api_rows, ["row_id"]))
-    return text.selectExpr("row_id", f"inline({row_problems(API_DATES)})")
+    problems = f"if({has_problem(API_DATES)}, {row_problems(API_DATES)}, NULL) AS problems"
+    # A plain inline would make Spark add a filter that runs all the checks a second time.
+    findings = text.selectExpr("row_id", problems).selectExpr("row_id", "inline_outer(problems)")
+    return findings.where("problem IS NOT NULL")
 
 
 def missing_required() -> Column:
@@ -141,8 +145,9 @@ def _parse(
     for code, name in _NAME_BESIDE.items():
         values[code] = f"if({name} = '{_NAMIBIA}', '{_NAMIBIA_CODE}', {values[code]})"
     problems = f"transform({row_problems(dates)}, p -> concat(p.problem, ':', p.column_name))"
+    bad_values = f"if({has_problem(dates)}, array_join({problems}, ' '), NULL)"
     checked = _without_overridden_codes(text).selectExpr(
-        "*", f"coalesce({earlier_reason}, array_join({problems}, ' ')) AS reason"
+        "*", f"coalesce({earlier_reason}, {bad_values}) AS reason"
     )
     return checked.selectExpr(
         *ids,

@@ -1,11 +1,14 @@
-"""Writing small tables, running SQL on DuckDB and comparing results."""
+"""Writing small tables, running SQL on DuckDB, comparing results and planting failures."""
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -69,6 +72,44 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, ordered: bool = False
         assert all(map(_same, found, wanted)), f"{found} != {wanted}"
 
 
+class Stop(Exception):
+    """A failure that a test plants."""
+
+
+@contextmanager
+def stop_at_write(table: str, after: int = 0) -> Iterator[None]:
+    """Fail every write to a table but the first ``after``, once its files are on disk."""
+    seen = itertools.count()
+
+    def stopping(write: Callable) -> Callable:
+        def wrapper(*arguments, **options):
+            written = write(*arguments, **options)
+            parts = written if isinstance(written, list) else [written]
+            if any(part.table == table for part in parts) and next(seen) >= after:
+                raise Stop(table)
+            return written
+
+        return wrapper
+
+    writes = {name: stopping(getattr(TableStore, name)) for name in ("write", "write_split")}
+    with mock.patch.multiple(TableStore, **writes):
+        yield
+
+
+@contextmanager
+def stop_after_batch(batch_id: int) -> Iterator[None]:
+    """Fail a stream when a batch is committed to the tables but not yet recorded by Spark."""
+    commit = TableStore.commit
+
+    def stopping(store: TableStore, **changes) -> None:
+        commit(store, **changes)
+        if batch_id in (changes.get("notes") or {}).values():
+            raise Stop(batch_id)
+
+    with mock.patch.object(TableStore, "commit", stopping):
+        yield
+
+
 def _same(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-12, abs_tol=1e-15)
