@@ -52,7 +52,8 @@ def resolve_borrowers(loans: DataFrame, scratch: Scratch) -> DataFrame:
     )
     spellings = scratch.table(_spellings(tenures))
     typos = scratch.table(_typos(spellings, scratch))
-    variants = scratch.table(typos.union(_shorter_and_longer(spellings.join(typos, _NAME, "left_anti"), scratch)))
+    well_spelled = spellings.join(typos, _NAME, "left_anti")
+    variants = scratch.table(typos.union(_shorter_and_longer(well_spelled, scratch)))
     corrected = _followed(spellings.withColumn("target", F.col("name")), variants, scratch)
     corrected = scratch.table(corrected.withColumn("proper", F.col("target")))
 
@@ -115,7 +116,7 @@ def _spellings(tenures: DataFrame) -> DataFrame:
             *seen,
         )
     )
-    words = tenures.select(*_NAME).distinct().withColumn("word", F.expr("explode(split(name, ' '))"))
+    words = tenures.select(*_NAME).distinct().selectExpr("*", "explode(split(name, ' ')) AS word")
     familiarity = (
         words.join(words.groupBy("word").count(), "word")
         .groupBy(*_NAME)
@@ -176,11 +177,11 @@ def _renamings(tenures: DataFrame) -> DataFrame:
         F.expr("min(next_name) AS target"),
         F.expr("count(next_name) = count(*) AND min(next_name) = max(next_name) AS all_moved"),
     )
-    debuts = tenures.groupBy(*_NAME).agg(F.min("first_seen")).toDF("country_code", "target", "debut")
+    debuts = tenures.groupBy(*_NAME).agg(F.min("first_seen").alias("debut"))
     return (
         last_per_key(last_periods, _NAME, ["last_seen"])
         .where("all_moved")
-        .join(debuts, ["country_code", "target"])
+        .join(debuts.withColumnRenamed("name", "target"), ["country_code", "target"])
         .where("debut > last_seen")
     )
 

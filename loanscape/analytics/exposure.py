@@ -10,6 +10,7 @@ from loanscape.functions.measures import HEADLINE, grand_totals, totals
 from loanscape.functions.text import FINISHED_STATUSES, status_in
 from loanscape.ledger import Ledger, Snapshot
 from loanscape.operators.ordered import running_totals
+from loanscape.runtime import Scratch
 from loanscape.schema import LOAN_KEY, PERIOD, TOTAL
 
 OWING = "borrowers_obligation > 0"
@@ -59,7 +60,7 @@ def top_loans_per_country(snapshot: Snapshot, places: int = 5) -> DataFrame:
     )
 
 
-def exposure_concentration(ledger: Ledger) -> DataFrame:
+def exposure_concentration(ledger: Ledger, scratch: Scratch) -> DataFrame:
     """Per period: the Herfindahl index of countries, and how unequal the single loans are.
 
     The Gini coefficient is defined over all pairs of loans, but follows from their ranks: each
@@ -70,6 +71,7 @@ def exposure_concentration(ledger: Ledger) -> DataFrame:
         owing.selectExpr(*LOAN_KEY, "country_code", "borrowers_obligation"),
         order=[F.desc("borrowers_obligation"), "loan_number"],
         amounts={"loans": "1", "due": "borrowers_obligation"},
+        scratch=scratch,
         within=[PERIOD],
     )
     weight = "CAST(overall_loans - 2 * running_loans + 1 AS DECIMAL(15, 0))"
@@ -107,7 +109,7 @@ def project_summary(snapshot: Snapshot) -> DataFrame:
     return named.selectExpr("project_id", "project_name", *lines.columns[1:])
 
 
-def audit_sample(snapshot: Snapshot, size: int = 200) -> DataFrame:
+def audit_sample(snapshot: Snapshot, size: int, scratch: Scratch) -> DataFrame:
     """A repeatable monetary-unit sample: the loans under evenly spaced points of the total owed.
 
     Point k lies at (k - 1/2) / ``size`` of the total, so the number of points up to any running
@@ -118,7 +120,7 @@ def audit_sample(snapshot: Snapshot, size: int = 200) -> DataFrame:
     points_up_to = f"(({2 * size:d} * ({{}}) + overall_due) DIV (2 * overall_due))".format
     hits = f"{points_up_to('running_due')} - {points_up_to('running_due - borrowers_obligation')}"
     return (
-        running_totals(owing, ["loan_number"], {"due": "borrowers_obligation"})
+        running_totals(owing, ["loan_number"], {"due": "borrowers_obligation"}, scratch)
         .select(*loan, F.col("running_due").cast(TOTAL), F.expr(hits).alias("n_hits"))
         .where("n_hits > 0")
     )

@@ -27,10 +27,8 @@ _FLOWS = {
 
 def kpi_history(ledger: Ledger) -> DataFrame:
     """The headline figures per period, with the change since the one before and a year before."""
-    counts = (
-        ledger["loans"]
-        .groupBy(PERIOD)
-        .agg(F.expr("count(*) AS total_loans"), F.count_distinct("project_id").alias("count_projects"))
+    counts = ledger["loans"].groupBy(PERIOD).agg(
+        F.expr("count(*) AS total_loans"), F.expr("count(DISTINCT project_id) AS count_projects")
     )
     balances = ledger["loan_money"].groupBy(PERIOD).agg(*totals(*HEADLINE))
     month = F.expr(f"12 * year({PERIOD}) + month({PERIOD})")
@@ -172,14 +170,15 @@ def vintage_curves(ledger: Ledger) -> DataFrame:
     amounts = ("total_commitment", "total_disbursed", "total_cancelled")
     years = f"year({PERIOD}) - year(board_approval_date)"
     age = f"{years} - int(add_months(board_approval_date, 12 * ({years})) > {PERIOD})"
-    aged = ledger.history("loan_money", "loan_dates", "loans").selectExpr(
+    records = ledger.history("loan_money", "loan_dates", "loans")
+    aged = records.where("original_principal_amount > 0").selectExpr(
         *LOAN_KEY,
         "year(board_approval_date) AS year_approval",
         f"{age} AS age_years",
         *(AMOUNTS[name] for name in amounts),
     )
     return (
-        last_per_key(aged.where("original_principal_amount > 0"), ["loan_number", "age_years"], [PERIOD])
+        last_per_key(aged, ["loan_number", "age_years"], [PERIOD])
         .groupBy("year_approval", "age_years")
         .agg(F.expr("count(*) AS n_loans"), *totals(*amounts))
         .withColumn("disbursed_share", fraction("total_disbursed", "total_commitment"))

@@ -79,7 +79,7 @@ def top_loans_per_country(
 
 def exposure_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How strongly the amount due is concentrated in few loans and countries, per snapshot."""
-    return exposure.exposure_concentration(Ledger.open(spark, tables_dir))
+    return exposure.exposure_concentration(Ledger.open(spark, tables_dir), Scratch(spark))
 
 
 def project_summary(
@@ -93,7 +93,7 @@ def audit_sample(
     spark: SparkSession, tables_dir: str, filters: ReportFilter | None = None, *, size: int = 200
 ) -> DataFrame:
     """A repeatable sample of loans to check by hand, drawn in proportion to the amount owed."""
-    return exposure.audit_sample(Snapshot.open(spark, tables_dir, filters), size)
+    return exposure.audit_sample(Snapshot.open(spark, tables_dir, filters), size, Scratch(spark))
 
 
 def maturity_ladder(

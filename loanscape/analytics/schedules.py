@@ -49,7 +49,8 @@ def repayment_projection(snapshot: Snapshot) -> DataFrame:
         snapshot.rows("loan_money", "loan_dates", "loans")
         .where((F.col("due_to_bank") > 0) & (F.col("last_repayment_date") > snapshot.day))
         .withColumn("earliest", F.greatest(F.date_add(snapshot.day, 1), "first_repayment_date"))
-        .withColumns({"steps": F.expr(f"int(({months_left}) DIV 6)"), "cents": to_cents("due_to_bank")})
+        .withColumn("steps", F.expr(f"int(({months_left}) DIV 6)"))
+        .withColumn("cents", to_cents("due_to_bank"))
         .withColumn("n", F.expr(f"greatest(steps + {fits}, 1)"))
     )
     # Half-years are numbered so that 2y and 2y + 1 are those of year y.

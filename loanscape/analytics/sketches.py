@@ -54,5 +54,7 @@ def commitment_quantiles(ledger: Ledger) -> DataFrame:
             F.percentile_approx(cents, list(_QUANTILES.values()), _RANK_ACCURACY).alias("cents"),
         )
     )
-    amounts = {name: from_cents(F.col("cents")[i]).cast(AMOUNT) for i, name in enumerate(_QUANTILES)}
+    amounts = {
+        name: from_cents(F.col("cents")[i]).cast(AMOUNT) for i, name in enumerate(_QUANTILES)
+    }
     return summaries.withColumns(amounts).drop("cents")

@@ -21,6 +21,7 @@ from loanscape.ledger import Ledger
 from loanscape.models import cancellation, drawdown, rates, segments
 from loanscape.plans import (
     exports,
+    fetching,
     loading,
     maintenance,
     publishing,
@@ -35,7 +36,7 @@ from loanscape.sources.csv_export import NULL_STYLES
 from loanscape.streaming import landing, loan_state, records
 
 _MODULES = (
-    *(staging, exports, loading, refreshing, restating, maintenance, publishing),
+    *(fetching, staging, exports, loading, refreshing, restating, maintenance, publishing),
     *(reports, quality, analytics),
     *(cancellation, drawdown, rates, segments),
     *(landing, loan_state, records),
@@ -48,10 +49,11 @@ _FILTER_OPTIONS = {
     "statuses": {"nargs": "+"},
     "loan_types": {"nargs": "+"},
 }
+_MAPPINGS = ("codes", "aliases")
 _OPTIONS_BY_NAME = {
     "source": {"choices": staging.SOURCES},
     "null_style": {"choices": list(NULL_STYLES)},
-    "codes": {"nargs": 2, "action": "append", "metavar": ("OLD", "NEW")},
+    **dict.fromkeys(_MAPPINGS, {"nargs": 2, "action": "append", "metavar": ("OLD", "NEW")}),
 }
 _OPTIONS_BY_TYPE = {
     "str": {},
@@ -87,8 +89,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     conditions = {name: options.pop(name) for name in _FILTER_OPTIONS if name in options}
     if conditions:
         options["filters"] = ReportFilter(**conditions)
-    if "codes" in options:
-        options["codes"] = dict(options["codes"])
+    options |= {name: dict(options[name]) for name in _MAPPINGS if name in options}
 
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("loanscape").setLevel(logging.INFO)

@@ -42,7 +42,8 @@ def cancellation_risk(
 def score_loans(snapshot: Snapshot, scratch: Scratch) -> DataFrame:
     """Each loan's split, outcome and probability of cancellation, learned from 'train' only."""
     age = F.year(snapshot.day) - F.year("board_approval_date")
-    split = F.when(age > _TEST_AGES[1], "train").when(age >= _TEST_AGES[0], "test").otherwise("score")
+    youngest, oldest = _TEST_AGES
+    split = F.when(age > oldest, "train").when(age >= youngest, "test").otherwise("score")
     # One word for every size step that a loan reaches makes the effect of size change gradually.
     sizes = F.expr(
         f"transform(sequence(16, greatest({SIZE_STEP}, 16)), step -> concat('size>=', step))"
@@ -62,7 +63,8 @@ def score_loans(snapshot: Snapshot, scratch: Scratch) -> DataFrame:
     )
     label = F.expr("double(was_cancelled) AS label")
     cells = scratch.table(loans.where("split = 'train'").groupBy("traits", label).count())
-    n_loans, n_cancelled = cells.selectExpr("nvl(sum(count), 0)", "nvl(sum(count * label), 0)").first()
+    sizes = cells.selectExpr("nvl(sum(count), 0)", "nvl(sum(count * label), 0)")
+    n_loans, n_cancelled = sizes.first()
 
     if 0 < n_cancelled < n_loans:
         encoder = trait_encoder(cells)

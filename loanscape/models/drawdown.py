@@ -18,11 +18,14 @@ from loanscape.operators.ordered import cumulative_histogram, percentile
 from loanscape.runtime import Scratch
 from loanscape.sources.store import TableStore
 
-# Bands of the three conditions, most telling first; -1 is the band of the unknown.
+_PROGRESS = "greatest(disbursed_amount, 0) / (greatest(disbursed_amount, 0) + undisbursed_amount)"
+_DAYS_IDLE = "datediff(day, nvl(last_disbursement_date, board_approval_date))"
+_DAYS_TO_CLOSE = "greatest(datediff(closed_date_most_recent, day), 0)"
+# Bands of the three conditions, most telling first. Square roots make them finer near zero.
 _BANDS = (
-    "ceil(8 * sqrt(greatest(disbursed_amount, 0) / (greatest(disbursed_amount, 0) + undisbursed_amount)))",
-    "least(datediff(day, nvl(last_disbursement_date, board_approval_date)) DIV 125, 3)",
-    "floor(sqrt(least(greatest(datediff(closed_date_most_recent, day), 0), 3650) / 90))",
+    f"ceil(8 * sqrt({_PROGRESS}))",
+    f"greatest(least({_DAYS_IDLE} DIV 125, 3), 0)",
+    f"if(closed_date_most_recent IS NULL, -1, least(floor(sqrt({_DAYS_TO_CLOSE} / 90)), 6))",
 )
 _LEAST_PEERS = 8
 # Shares of the undisbursed amount are counted in this many steps.
@@ -57,7 +60,8 @@ def forecast(ledger: Ledger, cutoff: date | None, months: int, scratch: Scratch)
     earlier = [period for period in ledger.periods if cutoff and period < cutoff]
     origin = _months_before(earlier, cutoff, months) or min(earlier, default=None)
     stretch = months / max(_months_between(origin, cutoff), 1) if origin else 1.0
-    medians = scratch.table(_median_shares(_with_drawn(_open_loans(ledger, origin), ledger, cutoff)))
+    outcomes = _with_drawn(_open_loans(ledger, origin), ledger, cutoff)
+    medians = scratch.table(_median_shares(outcomes))
 
     loans = _open_loans(ledger, cutoff)
     known_groups = _peer_groups(loans.select("bands").distinct()).join(medians, "peers")
@@ -79,15 +83,13 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
 
 def _open_loans(ledger: Ledger, period: date | None) -> DataFrame:
     snapshot = Snapshot(ledger, period)
-    bands = ", ".join(f"nvl(int({band}), -1)" for band in _BANDS)
+    bands = F.expr(f"CAST(array({', '.join(_BANDS)}) AS ARRAY<INT>) AS bands")
     return (
         snapshot.rows("loan_money")
         .where("undisbursed_amount > 0")
         .join(snapshot.rows("loan_dates"), "loan_number", "left")
         .withColumn("day", snapshot.day)
-        .selectExpr(
-            "loan_number", "day", "disbursed_amount", "undisbursed_amount", f"array({bands}) AS bands"
-        )
+        .select("loan_number", "day", "disbursed_amount", "undisbursed_amount", bands)
     )
 
 

@@ -21,8 +21,10 @@ from loanscape.runtime import Scratch, concurrently
 from loanscape.sources.store import TableStore
 
 _FOLDS = 4
-# The ridge penalty, as a number of made-up loans that show no effect of each trait.
+# The ridge penalty, as a number of imagined loans that show no effect of each trait.
 _SHRINKAGE = 1.0
+# The solver divides the penalty by the standard deviation of the rates, which is about this.
+_RATE_SPREAD = 0.03
 # The longer spans stand in for a year in which no rate is known.
 _FEATURES = {
     **LOAN_TERMS,
@@ -65,11 +67,11 @@ def estimate_rates(snapshot: Snapshot, scratch: Scratch) -> DataFrame:
         .groupBy("fold", "traits")
         .agg(F.expr("count(*) AS count"), F.expr("double(avg(known_rate)) AS label"))
     )
-    sizes = dict(cells.groupBy("fold").sum("count").collect())
-    n_others = {fold: sum(sizes.values()) - sizes.get(fold, 0) for fold in range(_FOLDS)}
+    n_known = dict(cells.groupBy("fold").sum("count").collect())
+    n_others = {fold: sum(n_known.values()) - n_known.get(fold, 0) for fold in range(_FOLDS)}
 
     estimate = F.lit(None).cast("double")
-    if sizes:
+    if n_known:
         encoder = trait_encoder(cells)
         encoded, loans = encoder.transform(cells), encoder.transform(loans)
         fits = {fold: partial(_fit_without, encoded, fold, n) for fold, n in n_others.items() if n}
@@ -91,11 +93,10 @@ def estimate_errors(estimates: DataFrame) -> DataFrame:
 
 
 def _fit_without(cells: DataFrame, fold: int, n_loans: int) -> LinearRegressionModel:
-    # The solver divides the penalty by the spread of the label, a few hundredths for rates.
     regression = LinearRegression(
         weightCol="count",
         predictionCol=f"without_{fold}",
-        regParam=0.03 * _SHRINKAGE / n_loans,
+        regParam=_RATE_SPREAD * _SHRINKAGE / n_loans,
         standardization=False,
         solver="normal",
     )

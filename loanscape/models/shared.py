@@ -42,7 +42,8 @@ def traits(features: Mapping[str, str]) -> Column:
 
 def trait_encoder(cells: DataFrame) -> CountVectorizerModel:
     """One indicator in ``features`` per word of ``traits``; unseen words are ignored."""
-    return CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MOST_TRAITS).fit(cells)
+    encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MOST_TRAITS)
+    return encoder.fit(cells)
 
 
 def publish_estimates(

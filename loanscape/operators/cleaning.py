@@ -8,7 +8,7 @@ is wrong and hold the row as it came. Parsing API rows never shuffles.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -79,15 +79,24 @@ def file_headers(records: DataFrame) -> DataFrame:
     return raw.withColumn("clean_names", staging_names("raw_names"))
 
 
-def file_layouts(records: DataFrame) -> DataFrame:
-    """Per file that has a header: where each staging column stands, or why it is unusable."""
+def file_layouts(records: DataFrame, aliases: Mapping[str, str] | None = None) -> DataFrame:
+    """Per file that has a header: where each staging column stands, or why it is unusable.
+
+    ``aliases`` maps further headers, as a publisher may have its own, to staging names.
+    """
+    headers = file_headers(records)
+    if aliases:
+        pairs = [(staging_name(header), name) for header, name in aliases.items()]
+        known = F.create_map(*(F.lit(text) for pair in pairs for text in pair))
+        renamed = F.transform("clean_names", lambda name: F.coalesce(known[name], name))
+        headers = headers.withColumn("clean_names", renamed)
     problems = f"""transform({_STAGING_NAMES}, name ->
         CASE size(filter(clean_names, found -> found = name))
             WHEN 0 THEN concat('missing_column:', name)
             WHEN 1 THEN NULL
             ELSE concat('repeated_column:', name)
         END)"""
-    return file_headers(records).selectExpr(
+    return headers.selectExpr(
         "file_id",
         "size(clean_names) AS n_columns",
         f"transform({_STAGING_NAMES}, name -> int(array_position(clean_names, name)) - 1)"

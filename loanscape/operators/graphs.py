@@ -41,7 +41,7 @@ def follow_chains(links: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
-    """A ``component`` label, which is one of its members, for each ``node`` of (``a``, ``b``) edges.
+    """Each ``node`` of (``a``, ``b``) edges with its ``component``, named after one member.
 
     Nodes with no edge to another are left out. In each step every node joins the neighbour with
     the least hash, which shrinks any graph by a constant share; a new hash per step keeps long

@@ -14,6 +14,7 @@ def running_totals(
     rows: DataFrame,
     order: Sequence[Column | str],
     amounts: Mapping[str, str],
+    scratch: Scratch,
     within: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``running_<name>`` and ``overall_<name>`` for each named amount expression.
@@ -24,7 +25,7 @@ def running_totals(
     """
     ranges = rows.repartitionByRange(*within, *order).withColumn("range", F.spark_partition_id())
     # The range bounds come from a sample, so the cut is written down before it is used twice.
-    ranges = Scratch(rows.sparkSession).table(ranges)
+    ranges = scratch.table(ranges)
     key = [*within, "range"]
     group = Window.partitionBy(*within)
     earlier = group.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)

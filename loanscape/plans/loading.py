@@ -116,8 +116,8 @@ def load_batch(store: TableStore, batch: DataFrame) -> Load:
 
 def load_progress(before: Ledger, after: Ledger) -> DataFrame:
     """Per history table and period: rows before and after a load, and rows still without a loan."""
-    counts = [before[table].selectExpr(f"'{table}' AS table_name", PERIOD) for table in HISTORY_TABLES]
-    earlier = reduce(DataFrame.union, counts).groupBy("table_name", PERIOD).count()
+    rows = [before[name].selectExpr(f"'{name}' AS table_name", PERIOD) for name in HISTORY_TABLES]
+    earlier = reduce(DataFrame.union, rows).groupBy("table_name", PERIOD).count()
     holders = ", ".join(f"'{table}', {flag}" for table, flag in PRESENCE_FLAGS.items())
     later = (
         key_presence(after)

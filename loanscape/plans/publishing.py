@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from loanscape.plans.staging import check_source, stage
 from loanscape.quality.integrity import dimension_key_problems, satellite_key_problems
 from loanscape.reports import PAGES
 from loanscape.reports.countries import exposure_by_region
-from loanscape.runtime import concurrently, small_frame
+from loanscape.runtime import Scratch, concurrently, small_frame
 from loanscape.schema import LOAN_KEY, PERIOD
 from loanscape.sources.store import Part, TableStore
 from loanscape.sources.warehouse import open_warehouse
@@ -64,7 +64,7 @@ def assemble_fact(spark: SparkSession, tables_dir: str, output_dir: str | None =
         spark,
         {
             "fact": lambda: store.write("loan_fact", fact, by_period=True),
-            "unmatched": lambda: store.write("unmatched_rows", _unmatched(ledger)),
+            "unmatched": lambda: _write_unmatched(store, ledger),
         },
     )
     store.commit(replace=written.values())
@@ -80,6 +80,7 @@ def refresh_and_report(
     input_dir: str | None = None,
     warehouse_dir: str | None = None,
     strict: bool = False,
+    aliases: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """From end to end: clean a delivery, load it, and write and return exposure by region.
 
@@ -89,7 +90,7 @@ def refresh_and_report(
     """
     check_source(source)
     warehouse = open_warehouse(spark, tables_dir, warehouse_dir)
-    load_batch(warehouse, stage(warehouse, source, input_dir or tables_dir, strict))
+    load_batch(warehouse, stage(warehouse, source, input_dir or tables_dir, strict, aliases))
 
     snapshot = Ledger(warehouse.read).snapshot()
     report = exposure_by_region(snapshot).select(snapshot.day.alias("latest_eop"), "*")
@@ -98,12 +99,16 @@ def refresh_and_report(
     return reports.read("exposure_by_region")
 
 
-def _unmatched(ledger: Ledger) -> DataFrame:
-    broken = dimension_key_problems(ledger).where("column_name != 'guarantor_country_code'")
-    return satellite_key_problems(ledger).union(
-        broken.selectExpr(
-            "if(column_name = 'project_id', 'projects', 'countries')",
-            *LOAN_KEY,
-            "'missing_dimension'",
+def _write_unmatched(store: TableStore, ledger: Ledger) -> Part:
+    with Scratch(store.spark) as scratch:
+        without_dimension = (
+            dimension_key_problems(ledger, scratch)
+            .where("column_name != 'guarantor_country_code'")
+            .selectExpr(
+                "if(column_name = 'project_id', 'projects', 'countries')",
+                *LOAN_KEY,
+                "'missing_dimension'",
+            )
         )
-    )
+        unmatched = satellite_key_problems(ledger).union(without_dimension)
+        return store.write("unmatched_rows", unmatched)

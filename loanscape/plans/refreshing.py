@@ -49,6 +49,7 @@ def incremental_refresh(
         in_turn = F.col("fetch_id").isin(fetch_ids[start : start + fetches_per_commit])
         load_fetches(store, api_rows.where(in_turn))
     if JOURNAL not in store:
+        # No fetch has ever come; loading none creates the journal with its columns.
         load_fetches(store, api_rows)
     return store.read(JOURNAL).orderBy("fetch_id")
 

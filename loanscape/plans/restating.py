@@ -74,7 +74,9 @@ def _outcomes(balances: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _refused(balances: DataFrame, outcomes: DataFrame) -> DataFrame:
-    incomplete = balances.where(f"NOT ({_COMPLETE})").withColumn("reason", F.lit("missing_required"))
+    incomplete = balances.where(f"NOT ({_COMPLETE})")
     conflicts = outcomes.where("outcome = 'conflict'")
     conflicting = balances.where(_COMPLETE).join(conflicts, LOAN_KEY, "left_semi")
-    return incomplete.unionByName(conflicting.withColumn("reason", F.lit("conflicting_key")))
+    return incomplete.withColumn("reason", F.lit("missing_required")).unionByName(
+        conflicting.withColumn("reason", F.lit("conflicting_key"))
+    )

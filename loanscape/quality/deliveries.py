@@ -34,7 +34,10 @@ def header_drift(records: DataFrame) -> DataFrame:
             ELSE 'ok'
         END))"""
     missing = f"""transform(array_except({expected}, clean_names), name -> named_struct(
-        'position', int(NULL), 'raw_name', string(NULL), 'clean_name', name, 'status', 'missing'))"""
+        'position', int(NULL),
+        'raw_name', string(NULL),
+        'clean_name', name,
+        'status', 'missing'))"""
     return (
         records.select("file_id")
         .distinct()

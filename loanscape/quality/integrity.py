@@ -14,6 +14,7 @@ from loanscape.functions.measures import AMOUNTS, PRINCIPAL_DUE
 from loanscape.ledger import Ledger
 from loanscape.operators.keys import PRESENCE_FLAGS, key_presence
 from loanscape.operators.periods import date_literals
+from loanscape.runtime import Scratch
 from loanscape.schema import HISTORY_TABLES, LOAN_KEY, PERIOD, SATELLITES, STORED_TABLES, TOTAL
 
 _RECONCILED = ("disbursed", "due", "repaid")
@@ -54,21 +55,22 @@ def satellite_key_problems(ledger: Ledger) -> DataFrame:
     )
 
 
-def dimension_key_problems(ledger: Ledger) -> DataFrame:
-    """Loan rows whose project, country or guarantor is not stored; a null guarantor passes."""
-    loans, countries = ledger["loans"], ledger["countries"].select("country_code")
-    targets = {
-        "project_id": ledger["projects"].select("project_id"),
-        "country_code": countries,
-        "guarantor_country_code": countries,
-    }
-    first, second, third = (
-        loans.selectExpr(*LOAN_KEY, f"'{column}' AS column_name", f"{column} AS missing_value")
-        .where("missing_value IS NOT NULL")
-        .join(keys.toDF("stored_key"), F.expr("missing_value = stored_key"), "left_anti")
-        for column, keys in targets.items()
+def dimension_key_problems(ledger: Ledger, scratch: Scratch) -> DataFrame:
+    """Loan rows whose project, country or guarantor is not stored; a null guarantor passes.
+
+    The missing keys are found among the distinct ones first. They are usually few, and the
+    history is then only filtered by them and never shuffled.
+    """
+    link = ["column_name", "missing_value"]
+    columns = ["project_id", "country_code", "guarantor_country_code"]
+    used = ledger["loans"].unpivot(LOAN_KEY, columns, *link).where("missing_value IS NOT NULL")
+    projects = ledger["projects"].selectExpr("'project_id'", "project_id")
+    countries = ledger["countries"].selectExpr(
+        "explode(array('country_code', 'guarantor_country_code'))", "country_code"
     )
-    return first.union(second).union(third)
+    stored = projects.union(countries).toDF(*link)
+    missing = scratch.table(used.select(*link).distinct().join(stored, link, "left_anti"))
+    return used.join(missing, link, "left_semi").select(*LOAN_KEY, *link)
 
 
 def obligation_mismatches(ledger: Ledger) -> DataFrame:

@@ -78,7 +78,7 @@ def check_satellite_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_dimension_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loans whose project, borrowing country or guarantor is not stored."""
-    return integrity.dimension_key_problems(Ledger.open(spark, tables_dir))
+    return integrity.dimension_key_problems(Ledger.open(spark, tables_dir), Scratch(spark))
 
 
 def check_obligation_identity(spark: SparkSession, tables_dir: str) -> DataFrame:

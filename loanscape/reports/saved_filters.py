@@ -24,7 +24,8 @@ _ACCEPTED = {
     "loan_type": "loan_types",
 }
 _PATTERN = f"struct({', '.join(f'wanted_{name}' for name in _ACCEPTED)})"
-_CUBE = ("year_approval", "region", "loan_type", "loan_status")
+# The dimensions of the cube, with what leaving each out adds to ``rolled_up``.
+_CUBE = {"year_approval": 8, "region": 4, "loan_type": 2, "loan_status": 1}
 
 
 def kpis_per_filter(snapshot: Snapshot, filter_sets: DataFrame) -> DataFrame:
@@ -79,12 +80,14 @@ def dashboard_cube(snapshot: Snapshot) -> DataFrame:
         loans.join(snapshot.ledger["countries"], "country_code")
         .groupBy(
             F.year("board_approval_date").alias("year_approval"),
-            *map(folded, _CUBE[1:]),
+            *map(folded, ("region", "loan_type", "loan_status")),
             "project_id",
         )
         .agg(F.expr("count(*) AS total_loans"), *totals(*HEADLINE))
     )
-    kept = {name: F.expr(f"if((rolled_up & {8 >> i}) = 0, {name}, NULL)") for i, name in enumerate(_CUBE)}
+    kept = {
+        name: F.expr(f"if((rolled_up & {bit}) = 0, {name}, NULL)") for name, bit in _CUBE.items()
+    }
     n_loans = F.expr("sum(total_loans) AS total_loans")
     return (
         cells.repartition("project_id")

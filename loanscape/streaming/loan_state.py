@@ -103,7 +103,8 @@ def append_changes(store: TableStore, api_rows: DataFrame, notes: Mapping[str, o
     however often a loan is repeated. The remembered row has no ``row_id`` and sorts first.
     """
     rows = _usable(parse_api_rows(api_rows)).where("loan_status IS NOT NULL")
-    firsts = first_per_key(rows.select(*LOAN_KEY, "row_id", folded("loan_status")), LOAN_KEY, ["row_id"])
+    statuses = rows.select(*LOAN_KEY, "row_id", folded("loan_status"))
+    firsts = first_per_key(statuses, LOAN_KEY, ["row_id"])
     arrival = Window.partitionBy("loan_number").orderBy("row_id")
     reached = F.max(PERIOD).over(arrival.rowsBetween(Window.unboundedPreceding, -1))
     advances = (
@@ -120,7 +121,12 @@ def append_changes(store: TableStore, api_rows: DataFrame, notes: Mapping[str, o
     with Scratch(store.spark) as scratch:
         notable = scratch.table(advances.where("is_last OR old_status != loan_status"))
         events = notable.where("old_status != loan_status").selectExpr(
-            "row_id", "loan_number", "previous_period", PERIOD, "old_status", "loan_status AS new_status"
+            "row_id",
+            "loan_number",
+            "previous_period",
+            PERIOD,
+            "old_status",
+            "loan_status AS new_status",
         )
         last = notable.where("is_last").selectExpr(*LOAN_KEY, "loan_status")
         written = concurrently(

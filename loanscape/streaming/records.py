@@ -19,7 +19,7 @@ _PIECES = {
     "loan_money": ("disbursed_amount", "repaid_to_bank", "due_to_bank"),
     "loan_thirdparty": ("repaid_third_party", "due_third_party"),
 }
-_RECORD = [*LOAN_KEY, "country_code", "loan_status", "disbursed_amount", "total_repaid", "total_due"]
+_RECORD = [*LOAN_KEY, *_PIECES["loans"], "disbursed_amount", "total_repaid", "total_due"]
 
 
 def stream_complete_records(
@@ -50,7 +50,7 @@ def stream_complete_records(
 def append_complete(store: TableStore, pieces: DataFrame, notes: Mapping[str, object]) -> None:
     """Merge new pieces with the waiting ones, and split the keys into complete and waiting."""
     # Every column comes from one table only, so its greatest value is its only one.
-    only_values = [F.expr(f"max({name}) AS {name}") for name in pieces.columns if name not in LOAN_KEY]
+    only_values = [F.max(name).alias(name) for name in pieces.columns if name not in LOAN_KEY]
     complete = " AND ".join(f"in_{table}" for table in _PIECES)
     records = (
         with_stored(store, "waiting_records", pieces)

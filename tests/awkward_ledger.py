@@ -32,9 +32,13 @@ LOANS = [f"L{number}" for number in range(70)] + ["", "l1", "L1 ", "Ł𝟙"]
 CODES = ["EC", "EC", "EC", "NA", "XN", "ec", "FR", "ZZ", "É", ""]
 PROJECTS = [f"P{number}" for number in range(30)] + ["p1", ""]
 
+_REGION = "Latin America and Caribbean"
+_STATUSES = ["Repaying", "REPAYING", "Signed", "Fully Repaid", "fully repaid ", "Terminated"]
+_NEW_IDS = [*PROJECTS[20:], *"ABCDEF", "N1", "N2", "N" * 11, None]
+_OFTEN_CHANGING = ["loan_status", "borrowers_obligation"]
 _NAMES = ["Roads", "roads", " Roads ", 'A "B", C', "back\\slash\\", "two\nlines", "a\r\nb", "#1"]
 _TEXT = {
-    "region": ["Latin America and Caribbean", "LATIN AMERICA AND CARIBBEAN", "Áfrika", "ÁFRIKA ", ""],
+    "region": [_REGION, _REGION.upper(), "Áfrika", "ÁFRIKA ", ""],
     "country": ["Ecuador", "ECUADOR", "Namibia", "namibia", "Côte d'Or", "NULL"],
     "guarantor": ["Ecuador", "Namibia", "France", ""],
     "borrower": [
@@ -42,7 +46,7 @@ _TEXT = {
         *("", " ", *(f"Agency {letter * 3}" for letter in "bcdefghijklmnopqrstuvwxyz")),
     ],
     "loan_type": ["FSL", "fsl", "FSL ", "SCL", ""],
-    "loan_status": ["Repaying", "REPAYING", "Signed", "Fully Repaid", "fully repaid ", "Terminated"],
+    "loan_status": _STATUSES,
     "currency_of_commitment": ["USD", "usd", "NA", "€"],
     "project_name": [*_NAMES, "河川𝟙", "NULL", "", '"'],
     "country_code": CODES,
@@ -58,7 +62,8 @@ _DAYS = [
 ]
 _RAW_NUMBERS = [
     *("1.005", "-1.005", "0.004999", "007", "-0", "999.99995", "999.99994", "9999999999.995"),
-    *("9999999999.994", "1e3", "+1", " 1", "1\n", "1.", ".5", "1,000", "٣", "9" * 60, "NaN", "-nan"),
+    *("9999999999.994", "1e3", "+1", " 1", "1\n", "1.", ".5", "1,000", "٣"),
+    *("9" * 60, "NaN", "-nan"),
 ]
 _RAW_DATES = [
     *("2023-02-29T00:00:00.000", "2024-02-29T00:00:00.000", "2024-02-29T00:00:01.000"),
@@ -74,7 +79,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     return {
         **_history(rng),
         "projects": [
-            {"project_id": key, "project_name": _value(rng, "project_name")} for key in PROJECTS[:24]
+            {"project_id": key, "project_name": _value(rng, "project_name")}
+            for key in PROJECTS[:24]
         ],
         "countries": [
             {"country_code": "EC", "country": "ECUADOR", "region": _TEXT["region"][0]},
@@ -91,7 +97,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
                 "change_id": change_id,
                 "change_type": rng.choice(["rekey", "rekey", "rekey", "delete", "Rekey"]),
                 "old_project_id": rng.choice([*PROJECTS, "N1", "N2", None]),
-                "new_project_id": rng.choice([*PROJECTS[20:], *"ABCDEF", "N1", "N2", "N" * 11, None]),
+                "new_project_id": rng.choice(_NEW_IDS),
             }
             for change_id in rng.sample(range(500), 90)
         ],
@@ -119,7 +125,7 @@ def _history(rng: random.Random) -> dict[str, list[dict]]:
     for loan in LOANS:
         row = _row(rng)
         for period in [*STORED_PERIODS, date(2024, 6, 30)]:
-            changing = rng.sample([*STAGING_COLUMNS, *["loan_status", "borrowers_obligation"] * 6], 2)
+            changing = rng.sample(STAGING_COLUMNS + _OFTEN_CHANGING * 6, 2)
             row = row | {name: _value(rng, name) for name in changing}
             row |= {"end_of_period": period, "loan_number": loan}
             for table, rows in tables.items():

@@ -53,6 +53,7 @@ UNREADABLE = [
     ("country_code", "EC ", "too_long"),
 ]
 HEADER = ",".join(STAGING_COLUMNS)
+FIELDS = st.text(' ,"\\\r\né#a', max_size=5)
 
 
 def parsed_api(spark, changes: list[dict]) -> list[dict]:
@@ -116,7 +117,7 @@ def test_file_dates_are_month_first_with_a_24_hour_time(spark):
 
 
 @settings(max_examples=5, deadline=None, database=None)
-@given(st.lists(st.lists(st.text(' ,"\\\r\né#a', max_size=5), min_size=2), min_size=40, max_size=60))
+@given(st.lists(st.lists(FIELDS, min_size=2), min_size=40, max_size=60))
 def test_fields_split_as_a_csv_reader_splits_them(spark, records):
     lines = small_frame(spark, [(csv_line(fields),) for fields in records], "line string")
     assert [fields for (fields,) in tuples(lines.select(csv_fields("line")))] == records
@@ -136,6 +137,13 @@ def test_headers_of_both_sources_get_the_same_names(spark):
     assert [staging_name(header) for header in names] == list(names.values())
 
 
+def test_a_publishers_own_header_can_be_given_an_alias(spark):
+    header = HEADER.replace("due_to_bank", "Due to Lender")
+    records = frame(spark, "csv_records", records_of([header]))
+    assert file_layouts(records).first().header_problem == "missing_column:due_to_bank"
+    assert file_layouts(records, {"DUE TO LENDER": "due_to_bank"}).first().header_problem is None
+
+
 def test_a_missing_or_colliding_column_fails(spark):
     api_rows = frame(spark, "api_rows", [api_row(1)])
     with pytest.raises(SchemaError, match="region"):
@@ -189,7 +197,8 @@ def test_downloaded_files_are_each_read_under_their_own_header(spark, tmp_path):
 
     store = TableStore(spark, str(tmp_path / "out"))
     staged = stage(store, "csv_files", str(downloads))
-    assert unordered(staged.select("loan_number", "record_no", "project_name", "interest_rate")) == [
+    found = staged.select("loan_number", "record_no", "project_name", "interest_rate")
+    assert unordered(found) == [
         (label, 1, name, Decimal("0.0425")) for label in ("plain", "reversed")
     ]
     assert store.read("raw_quarantine").first().reason == "missing_column:last_disbursement_date"

@@ -86,7 +86,8 @@ def test_cancellation_risk_learns_only_from_old_loans(spark, awkward, tmp_path):
     assert scores.risk.between(0, 1).all() and scores.risk.nunique() > 1
     recent = set(scores.index[scores.split != "train"])
     changed = altered(tmp_path, "loans", lambda row: row["loan_number"] in recent, loan_status=None)
-    assert by_loan(cancellation_risk(spark, changed)).risk.values == pytest.approx(scores.risk.values)
+    rescored = by_loan(cancellation_risk(spark, changed))
+    assert rescored.risk.values == pytest.approx(scores.risk.values)
 
 
 def test_estimated_rates_beat_the_mean(spark, tmp_path):

@@ -119,7 +119,7 @@ def test_a_backfill_names_by_calendar_order_and_can_be_queried_by_name(spark, tm
     tables, output = write_tables(tmp_path / "in", api_rows=rows), str(tmp_path / "out")
     for _ in range(2):
         backfill_warehouse(spark, tables, output)
-    names = spark.sql("SELECT loan_number, project_name FROM loans JOIN projects USING (project_id)")
+    names = spark.sql("SELECT loan_number, project_name FROM loans NATURAL JOIN projects")
     assert unordered(names) == [("LN1", "Earlier"), ("LN2", "Earlier")]
 
 
@@ -135,7 +135,11 @@ def test_the_end_to_end_job_finishes_after_a_stop(spark, awkward, tmp_path):
 
 def test_restated_balances_rewrite_only_their_period_and_only_once(spark, tmp_path):
     stored = [loan("A", APRIL), loan("A"), loan("B")]
-    batch = [loan("A", borrowers_obligation=None), loan("A", JUNE), loan("C", disbursed_amount=None)]
+    batch = [
+        loan("A", borrowers_obligation=None),
+        loan("A", JUNE),
+        loan("C", disbursed_amount=None),
+    ]
     tables = write_tables(tmp_path / "in", loan_money=stored, import_data=batch)
     output = tmp_path / "out"
     for expected in (["inserted", "updated"], ["unchanged"] * 2):
@@ -144,7 +148,12 @@ def test_restated_balances_rewrite_only_their_period_and_only_once(spark, tmp_pa
 
     store = TableStore(spark, str(output))
     owed = store.read("loan_money").select("end_of_period", "loan_number", "borrowers_obligation")
-    assert unordered(owed) == [(APRIL, "A", 590), (MAY, "A", None), (MAY, "B", 590), (JUNE, "A", 590)]
+    assert unordered(owed) == [
+        (APRIL, "A", 590),
+        (MAY, "A", None),
+        (MAY, "B", 590),
+        (JUNE, "A", 590),
+    ]
     assert not list(output.glob(f"loan_money/*/end_of_period={APRIL}"))
     assert store.read("balance_quarantine").first().loan_number == "C"
 

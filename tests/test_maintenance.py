@@ -6,7 +6,7 @@ import pytest
 
 from loanscape import Ledger, TableStore
 from loanscape.plans import maintenance
-from loanscape.quality.integrity import dimension_key_problems
+from loanscape.quality.queries import check_dimension_keys
 from tests.small_ledger import APRIL, MAY, loan
 from tests.support import Stop, stop_at_write, stored_rows, unordered, write_tables
 
@@ -51,7 +51,7 @@ def test_a_country_code_changes_in_both_roles_and_bad_pairs_are_refused(spark, f
     roles = after["loans"].select("country_code", "guarantor_country_code")
     assert unordered(roles) == [("EC", "FX"), ("FX", None)]
     assert ("FX", "FR", None, None) in unordered(after["countries"])
-    assert dimension_key_problems(after).isEmpty()
+    assert check_dimension_keys(spark, folders[1]).isEmpty()
 
 
 def test_readers_never_see_one_table_rekeyed_without_the_other(spark, folders):
@@ -70,7 +70,7 @@ def test_readers_never_see_one_table_rekeyed_without_the_other(spark, folders):
         "unknown",
         "invalid",
     ]
-    assert after["loans"].count() == 2 and dimension_key_problems(after).isEmpty()
+    assert after["loans"].count() == 2 and check_dimension_keys(spark, folders[1]).isEmpty()
 
 
 def test_a_restricted_rekey_changes_only_projects_without_loans(spark, folders):

@@ -29,7 +29,7 @@ def test_fractions_round_ties_away_from_zero_exactly(spark):
     assert tuples(rows.select(fraction("a", "b"))) == [*expected, (None,), (None,)]
 
 
-def test_running_totals_continue_across_ranges_of_a_hot_group(spark, setting):
+def test_running_totals_continue_across_ranges_of_a_hot_group(spark, setting, scratch):
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     setting("spark.sql.shuffle.partitions", "13")
     rng = random.Random(2)
@@ -41,7 +41,7 @@ def test_running_totals_continue_across_ranges_of_a_hot_group(spark, setting):
         expected += [(*row, running, sums[-1]) for row, running in zip(group, sums)]
 
     frame = small_frame(spark, rows, "part string, place int, amount int")
-    found = running_totals(frame, ["place"], {"sum": "amount"}, within=["part"])
+    found = running_totals(frame, ["place"], {"sum": "amount"}, scratch, within=["part"])
     assert unordered(found.select(*frame.columns, "running_sum", "overall_sum")) == expected
 
 

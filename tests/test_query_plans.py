@@ -11,9 +11,11 @@ import pytest
 from loanscape import Ledger, ReportFilter
 from loanscape.analytics import exposure, history
 from loanscape.operators.admission import first_arrivals, judge_keys
+from loanscape.operators.assembly import assemble
 from loanscape.operators.cleaning import parse_api_rows
 from loanscape.plans.maintenance import compact_warehouse
 from loanscape.reports import PAGES, kpis, loans, saved_filters
+from loanscape.schema import value_columns
 from loanscape.sources.catalog import save_bucketed
 from tests.support import unordered
 
@@ -45,7 +47,7 @@ def test_a_report_reads_one_period_and_forces_no_broadcast(warehouse, report):
     text = plan(report(warehouse.snapshot()))
     assert not re.search("Broadcast|Cartesian|Python", text)
     scans = [line for line in text.splitlines() if "FileScan" in line and "end_of_period" in line]
-    whole_history = [scan for scan in scans if not re.search(r"PartitionFilters[^]]*2024-05-31", scan)]
+    whole_history = [s for s in scans if not re.search(r"PartitionFilters[^]]*2024-05-31", s)]
     # Only the newest approval year looks at all periods, and then at one column.
     assert scans and all(s.endswith("struct<board_approval_date:date>") for s in whole_history)
     assert bool(whole_history) == (report is loans.loans_year_to_date)
@@ -85,6 +87,23 @@ def test_a_countrys_largest_loans_are_picked_before_the_shuffle(warehouse):
     assert re.search("WindowGroupLimit .* Partial", text)
 
 
+def test_a_project_with_a_third_of_the_loans_is_split_over_tasks(spark, awkward, setting):
+    setting("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    setting("spark.sql.shuffle.partitions", "40")
+    given = Ledger.open(spark, awkward)
+    many_loans = spark.range(60_000, numPartitions=8).selectExpr(
+        "DATE '2024-05-31' AS end_of_period",
+        "concat('L', id) AS loan_number",
+        "if(id % 3 = 0, 'P1', concat('P', id)) AS project_id",
+        *(f"'EC' AS {name}" for name in value_columns("loans") if name != "project_id"),
+    )
+    wide = assemble(Ledger(lambda table: many_loans if table == "loans" else given[table]))
+    assert wide.collect()
+    assert re.search(r"Join\(skew=true\) \[project_id", plan(wide))
+
+
 def test_status_spells_shuffle_once(warehouse):
     assert plan(history.status_spells(warehouse)).count("Exchange") == 1
 

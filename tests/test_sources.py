@@ -13,6 +13,7 @@ import pytest
 
 from loanscape import TableStore
 from loanscape.plans.exports import export_clean_csv
+from loanscape.plans.fetching import fetch_ledger
 from loanscape.plans.staging import stage_export
 from loanscape.runtime import small_frame
 from loanscape.schema import API_COLUMNS, STAGING_COLUMNS
@@ -116,6 +117,18 @@ def test_a_missing_or_foreign_page_fails(spark, endpoint, page, message):
         read_pages(page_list(spark, 0, page), endpoint).rows.collect()
 
 
+def test_fetches_are_archived_in_arrival_order_and_only_when_whole(spark, endpoint, tmp_path):
+    tables = str(tmp_path / "tables")
+    fetch_ledger(spark, tables, url_template=endpoint.replace("{page}", "{page_no}"), n_pages=2)
+    by_offset = {"url_template": endpoint.replace("{page}", "{offset}"), "page_size": 2}
+    with pytest.raises(Exception, match="cannot be fetched"):
+        fetch_ledger(spark, tables, n_pages=3, **by_offset)
+    second = fetch_ledger(spark, tables, n_pages=2, **by_offset)
+    assert unordered(second.select("row_id", "fetch_id", "loan_number")) == [
+        (row_id, 2, number) for row_id, number in enumerate(("0-0", "0-1", "2-0", "2-1", "2-2"), 4)
+    ]
+
+
 def test_a_busy_server_is_asked_again(monkeypatch):
     statuses, waits = [503, 429], []
 
