@@ -5,6 +5,10 @@ class LedgerError(Exception):
     """Base class of the library's own errors."""
 
 
+class MissingTableError(LedgerError):
+    """A folder does not hold a table that a job needs."""
+
+
 class SchemaError(LedgerError):
     """An input lacks a ledger column or has one twice."""
 

@@ -24,6 +24,8 @@ from loanscape.sources.warehouse import create_warehouse, open_warehouse
 
 JOURNAL = "fetch_journal"
 QUARANTINE = "fetch_quarantine"
+# The commit note that holds the newest fetch which a backfill took in.
+_BACKFILLED = "backfilled_fetch_id"
 
 
 def incremental_refresh(
@@ -42,6 +44,8 @@ def incremental_refresh(
     store = open_warehouse(spark, tables_dir, output_dir)
     api_rows = read_table(spark, tables_dir, "api_rows")
     waiting = api_rows.select("fetch_id").distinct()
+    if store.notes.get(_BACKFILLED) is not None:
+        waiting = waiting.where(F.col("fetch_id") > store.notes[_BACKFILLED])
     if JOURNAL in store:
         waiting = waiting.join(store.read(JOURNAL), "fetch_id", "left_anti")
     fetch_ids = sorted(row.fetch_id for row in waiting.collect())
@@ -60,7 +64,8 @@ def backfill_warehouse(
     """Build the six tables anew from the whole API archive; return the countries and their use.
 
     New projects and countries are named as if the periods had been loaded in calendar order,
-    whatever order they were fetched in. The tables become views under their names.
+    whatever order they were fetched in. The tables become views under their names, and a later
+    refresh goes on with the next fetch.
     """
     api_rows = read_table(spark, tables_dir, "api_rows")
     store = create_warehouse(spark, output_dir)
@@ -68,8 +73,9 @@ def backfill_warehouse(
         accepted, rejected, periods = _admit(api_rows, store.read("loans"), ["row_id"], scratch)
         actions = table_writes(store, accepted, periods, turn=PERIOD)
         actions[QUARANTINE] = lambda: store.write(QUARANTINE, rejected)
+        actions["newest"] = lambda: api_rows.selectExpr("max(fetch_id)").first()[0]
         done = concurrently(spark, actions)
-    commit_loans(store, done, replace=[done[QUARANTINE]])
+    commit_loans(store, done, replace=[done[QUARANTINE]], notes={_BACKFILLED: done["newest"]})
 
     ledger = Ledger(store.read)
     ledger.create_views()

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loanscape.errors import MissingTableError
 from loanscape.runtime import fresh_folder
 from loanscape.schema import PERIOD, TABLES
 from loanscape.sources.files import CommitLog, FileSystem, unique_name
@@ -89,9 +90,10 @@ class TableStore:
             entry = self._tables[table]
             folders = [{**folder, "path": self._absolute(folder)} for folder in entry["folders"]]
             return Part(table, StructType.fromJson(entry["schema"]), tuple(folders))
-        if table not in TABLES:
-            raise KeyError(f"no table {table!r} in {self.root}")
-        return Part(table, TABLES[table], (_folder(f"{self.root}/{table}.parquet", _LINKED),))
+        path = f"{self.root}/{table}.parquet"
+        if table not in TABLES or not self._files.exists(path):
+            raise MissingTableError(f"there is no table {table!r} in {self.root}")
+        return Part(table, TABLES[table], (_folder(path, _LINKED),))
 
     def read_part(self, part: Part) -> DataFrame:
         """The rows of a part, committed or not. Folders of one layout make a single scan."""

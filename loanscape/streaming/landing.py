@@ -11,10 +11,13 @@ from loanscape.functions.measures import totals
 from loanscape.functions.parsing import API_DATES, readable_date
 from loanscape.plans.refreshing import load_fetches
 from loanscape.schema import LOAN_KEY, PERIOD
-from loanscape.sources.store import TableStore, read_table
+from loanscape.sources.store import TableStore
 from loanscape.sources.warehouse import open_warehouse
 from loanscape.streaming.runner import drain, read_landing
 
+# The commit note that holds the warehouse's version when the landing stream first started.
+_STARTED = "landing_started_at"
+
 
 def stream_landing_refresh(
     spark: SparkSession,
@@ -23,12 +26,18 @@ def stream_landing_refresh(
     *,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Load each landed API fetch into the warehouse exactly once; return every period's totals."""
+    """Load each landed API fetch into the warehouse exactly once; return every period's totals.
+
+    ``n_added`` counts the loans gained since the stream first started, across restarts.
+    """
     store = open_warehouse(spark, tables_dir, output_dir)
+    if _STARTED not in store.notes:
+        store.commit(notes={_STARTED: store.version})
     fetches = read_landing(spark, tables_dir, "api_rows", files_per_batch)
     drain(fetches, store, "landing", load_fetches)
 
-    given = read_table(spark, tables_dir, "loans").groupBy(PERIOD).count()
+    at_start = TableStore(spark, store.root, store.notes[_STARTED])
+    given = at_start.read("loans").groupBy(PERIOD).count()
     return (
         store.read("loans")
         .join(store.read("loan_money"), LOAN_KEY, "left")

@@ -9,7 +9,7 @@ from urllib.parse import urlparse
 import pytest
 
 from loanscape import TableStore
-from loanscape.errors import ConcurrentWriteError, LedgerError
+from loanscape.errors import ConcurrentWriteError, LedgerError, MissingTableError
 from loanscape.runtime import Scratch, concurrently, shared_folder
 from loanscape.schema import STORED_TABLES, TABLES
 from loanscape.sources.warehouse import create_warehouse, open_warehouse
@@ -66,6 +66,12 @@ def test_a_copy_changes_without_its_original(spark, store, tmp_path):
     assert (numbers(copy), numbers(TableStore(spark, store.root))) == ("BC", "AB")
 
 
+def test_no_warehouse_is_made_from_a_folder_without_the_tables(spark, tmp_path):
+    with pytest.raises(MissingTableError, match="loans"):
+        open_warehouse(spark, str(tmp_path / "mistyped"), str(tmp_path / "copy"))
+    assert not list(tmp_path.iterdir())
+
+
 def test_a_writer_that_was_overtaken_fails(spark, store):
     overtaken = TableStore(spark, store.root)
     store.commit(notes={"first": True})
