@@ -43,18 +43,13 @@ def follow_chains(links: DataFrame, scratch: Scratch) -> DataFrame:
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Each ``node`` of (``a``, ``b``) edges with its ``component``, named after one member.
 
-    Nodes with no edge to another are left out. In each step every node joins the neighbour with
-    the least hash, which shrinks any graph by a constant share; a new hash per step keeps long
-    paths from being slow. See Bögeholz, Brand and Todor, "In-database connected component
-    analysis" (ICDE 2020).
+    Nodes with no edge to another are left out. The graph is contracted at random until no edge
+    is left, after Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
     """
     edges = scratch.table(_distinct_edges(edges))
     merges = []
     while not edges.isEmpty():
-        ranked = f"named_struct('rank', xxhash64({{0}}, {len(merges)}), 'id', {{0}})".format
-        leader = F.expr(f"min(least({ranked('a')}, {ranked('b')})).id AS leader")
-        ends = edges.selectExpr("explode(array(a, b)) AS node", "a", "b")
-        leaders = scratch.table(ends.groupBy("node").agg(leader))
+        leaders = scratch.table(_leaders(edges, seed=len(merges)))
         merged = edges.join(leaders.toDF("a", "of_a"), "a").join(leaders.toDF("b", "of_b"), "b")
         edges = scratch.table(_distinct_edges(merged.selectExpr("of_a AS a", "of_b AS b")))
         merges.append(leaders)
@@ -89,5 +84,18 @@ def shortest_paths(links: DataFrame, scratch: Scratch) -> DataFrame:
     return paths
 
 
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """The node that each ``node`` merges into: its favourite neighbour or that one's favourite.
+
+    A favourite is the one with the least hash. Looking two hops ahead folds a star of any size in
+    one step, and a new hash for each step shortens long paths by a constant share.
+    """
+    ranked = f"named_struct('rank', xxhash64(other, {seed}), 'id', other)"
+    neighbours = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
+    favourites = neighbours.groupBy("node").agg(F.expr(f"min({ranked}) AS favourite"))
+    two_hops = favourites.join(favourites.toDF("via", "next"), F.expr("favourite.id = via"))
+    return two_hops.selectExpr("node", "least(favourite, next).id AS leader")
+
+
 def _distinct_edges(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()

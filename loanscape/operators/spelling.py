@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 
 from loanscape.runtime import Scratch
 
+_FORMS_PER_TASK = 2_000_000
+
 
 def near_matches(names: DataFrame, scope: str, scratch: Scratch) -> DataFrame:
     """All pairs of distinct ``name`` values in one scope that are one or two edits apart.
@@ -16,13 +20,15 @@ def near_matches(names: DataFrame, scope: str, scratch: Scratch) -> DataFrame:
     name of n characters has about n * n / 2 forms, which travel as a hash and a number.
     """
     numbered = scratch.table(names.selectExpr(scope, "name", "monotonically_increasing_id() AS id"))
+    tasks = _task_count(numbered)
     # Deleting at the place just past the end deletes nothing, which gives the longer forms.
     forms = (
-        _spread(numbered)
+        numbered.repartition(tasks, "id")
         .selectExpr("*", "explode(sequence(1, length(name) + 1)) AS i")
         .selectExpr(scope, "id", "i", "overlay(name, '', i, 1) AS rest")
         .selectExpr(scope, "id", "rest", "explode(sequence(i, length(rest) + 1)) AS j")
         .selectExpr(f"xxhash64({scope}, overlay(rest, '', j, 1)) AS form", "id")
+        .repartition(tasks, "form")
     )
     # The optimizer takes an exploded table to be as small as its input and would broadcast it.
     candidates = (
@@ -60,8 +66,8 @@ def completions(names: DataFrame, scope: str, least_kept: int, least_lost: int)
     return beginnings.hint("merge").join(names, [scope, "name"], "left_semi")
 
 
-def _spread(names: DataFrame) -> DataFrame:
-    """Use every core: a file of names is small, but each name becomes hundreds of rows."""
-    spark = names.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return names.repartition(tasks, "id")
+def _task_count(names: DataFrame) -> int:
+    """Tasks for all the names' forms, which the size of the names' own files says nothing about."""
+    n_forms = names.selectExpr("nvl(sum(pow(length(name) + 2, 2) / 2), 0)").first()[0]
+    cores = names.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(n_forms / _FORMS_PER_TASK), cores)

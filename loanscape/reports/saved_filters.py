@@ -8,7 +8,7 @@ of loans times the number of sets.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanscape.functions.arithmetic import fraction
@@ -24,39 +24,42 @@ _ACCEPTED = {
     "loan_type": "loan_types",
 }
 _PATTERN = f"struct({', '.join(f'wanted_{name}' for name in _ACCEPTED)})"
+# Loans that are equal in these pass the same filter sets.
+_CELL = ("country_code", "loan_status", "loan_type", "year_approval")
 # The dimensions of the cube, with what leaving each out adds to ``rolled_up``.
 _CUBE = {"year_approval": 8, "region": 4, "loan_type": 2, "loan_status": 1}
 
 
 def kpis_per_filter(snapshot: Snapshot, filter_sets: DataFrame) -> DataFrame:
-    """The headline figures under each filter set, including sets that nothing passes."""
-    loans = _with_approval_year(snapshot).join(snapshot.rows("loan_money"), "loan_number", "left")
-    figures = (
-        _matched(snapshot, loans, filter_sets)
-        .groupBy("filter_id", "project_id")
+    """The headline figures under each filter set, including sets that nothing passes.
+
+    Amounts are added up before they meet the filter sets; only project ids meet them singly.
+    """
+    loans = _with_approval_year(snapshot)
+    cells = (
+        loans.join(snapshot.rows("loan_money"), "loan_number", "left")
+        .groupBy(*_CELL)
         .agg(F.expr("count(*) AS total_loans"), *totals(*HEADLINE))
-        .groupBy("filter_id")
-        .agg(
-            F.expr("sum(total_loans) AS total_loans"),
-            F.expr("count(project_id) AS count_projects"),
-            *grand_totals(*HEADLINE),
-        )
     )
+    sums = _matched(snapshot, cells, filter_sets).groupBy("filter_id").agg(*_cell_totals())
+    projects = _matched(snapshot, loans, filter_sets).groupBy("filter_id")
     return (
         filter_sets.select("filter_id")
-        .join(figures, "filter_id", "left")
-        .fillna(0, ["total_loans", "count_projects"])
+        .join(sums, "filter_id", "left")
+        .join(projects.agg(F.count_distinct("project_id").alias("projects")), "filter_id", "left")
+        .selectExpr(
+            "filter_id",
+            "nvl(total_loans, 0) AS total_loans",
+            "nvl(projects, 0) AS count_projects",
+            *HEADLINE,
+        )
         .withColumn("pct_due", fraction("total_due", "total_disbursed"))
     )
 
 
 def status_shares_per_filter(snapshot: Snapshot, filter_sets: DataFrame) -> DataFrame:
     """Loans per lower-cased status under each filter set, with shares of the filtered total."""
-    cells = (
-        _with_approval_year(snapshot)
-        .groupBy("country_code", "loan_status", "loan_type", "year_approval")
-        .count()
-    )
+    cells = _with_approval_year(snapshot).groupBy(*_CELL).count()
     counts = (
         _matched(snapshot, cells, filter_sets)
         .groupBy("filter_id", folded("loan_status"))
@@ -72,34 +75,40 @@ def dashboard_cube(snapshot: Snapshot) -> DataFrame:
     ``rolled_up`` adds 8, 4, 2 and 1 for each of these that a row leaves out, which tells such a
     row from one whose value is null.
 
-    ``cube`` with a distinct count would shuffle every project sixteen times. Here each project's
-    cells are brought together once, so that it is told apart within each subset in place.
+    Amounts roll up from the finest cells. Distinct projects do not, and ``cube`` would shuffle
+    each of them sixteen times; here a project's cells are brought together once instead.
     """
-    loans = snapshot.rows("loans", "loan_money", "loan_dates")
-    cells = (
-        loans.join(snapshot.ledger["countries"], "country_code")
-        .groupBy(
-            F.year("board_approval_date").alias("year_approval"),
-            *map(folded, ("region", "loan_type", "loan_status")),
-            "project_id",
-        )
-        .agg(F.expr("count(*) AS total_loans"), *totals(*HEADLINE))
+    loans = (
+        snapshot.rows("loans", "loan_dates", "loan_money")
+        .join(snapshot.ledger["countries"], "country_code")
+        .withColumn("year_approval", F.year("board_approval_date"))
+        .withColumns({name: F.lower(name) for name in ("region", "loan_type", "loan_status")})
     )
-    kept = {
-        name: F.expr(f"if((rolled_up & {bit}) = 0, {name}, NULL)") for name, bit in _CUBE.items()
-    }
-    n_loans = F.expr("sum(total_loans) AS total_loans")
+    cells = loans.groupBy(*_CUBE).agg(F.expr("count(*) AS total_loans"), *totals(*HEADLINE))
+    project_cells = loans.select("project_id", *_CUBE).distinct().repartition("project_id")
+    projects = _rolled_up(project_cells).distinct().groupBy("rolled_up", *_CUBE).count()
+    n_loans, *amounts = _cell_totals()
     return (
-        cells.repartition("project_id")
-        .withColumn("rolled_up", F.expr("explode(sequence(0, 15))"))
-        .withColumns(kept)
-        .groupBy("project_id", "rolled_up", *_CUBE)
-        .agg(n_loans, *grand_totals(*HEADLINE))
+        _rolled_up(cells)
+        .unionByName(projects, allowMissingColumns=True)
         .groupBy("rolled_up", *_CUBE)
-        .agg(n_loans, F.expr("count(*) AS count_projects"), *grand_totals(*HEADLINE))
+        .agg(n_loans, F.expr("sum(count) AS count_projects"), *amounts)
     )
 
 
+def _rolled_up(rows: DataFrame) -> DataFrame:
+    """Each row once for every subset of the cube's dimensions, with the others blanked."""
+    kept = {
+        name: F.expr(f"if((rolled_up & {bit}) = 0, {name}, NULL)") for name, bit in _CUBE.items()
+    }
+    subsets = F.expr(f"explode(sequence(0, {sum(_CUBE.values())}))")
+    return rows.withColumn("rolled_up", subsets).withColumns(kept)
+
+
+def _cell_totals() -> list[Column]:
+    return [F.expr("sum(total_loans) AS total_loans"), *grand_totals(*HEADLINE)]
+
+
 def _with_approval_year(snapshot: Snapshot) -> DataFrame:
     """All loans; one without a dates row has no year and fails only sets that ask for one."""
     years = snapshot.rows("loan_dates").selectExpr(

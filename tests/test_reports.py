@@ -14,7 +14,7 @@ from loanscape.reports import countries, details, kpis, loans
 from loanscape.schema import HISTORY_TABLES
 from loanscape.sources.warehouse import create_warehouse
 from tests.small_ledger import APRIL, APRIL_ROWS, MAY, MAY_ROWS, loan
-from tests.support import frame, sql_rows, tuples, unordered, write_tables
+from tests.support import assert_same_rows, frame, sql_rows, tuples, unordered, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -120,6 +120,12 @@ def test_nothing_disbursed_gives_a_null_headline_but_divides_exposure_by_one(spa
     assert countries.exposure_by_country(snapshot).first().pct_due == 5.0
 
 
+def test_every_published_table_holds_its_report(spark, awkward, tmp_path):
+    for report, *_ in tuples(publish_reports(spark, awkward, str(tmp_path))):
+        published = TableStore(spark, str(tmp_path)).read(report).toArrow()
+        assert_same_rows(published, sql_rows(awkward, definition(report)))
+
+
 def test_publishing_again_replaces_every_table(spark, warehouse, tmp_path):
     publish_reports(spark, warehouse.root, str(tmp_path))
     manifest = publish_reports(
