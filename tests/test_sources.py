@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+import itertools
 import urllib.error
 from datetime import date
 from decimal import Decimal
@@ -55,6 +56,14 @@ def test_an_export_reads_back_unchanged_and_as_standard_csv(spark, hard_rows, tm
     assert {record["end_of_period"] for record in records} == {"2024-05-31", null}
 
 
+def test_every_short_mix_of_special_characters_survives_an_export(spark, tmp_path):
+    texts = ["".join(letters) for letters in itertools.product('\0",\n\r \\a', repeat=4)]
+    rows = frame(spark, "import_data", [{"borrower": text} for text in texts])
+    write_export(rows, str(tmp_path), "empty")
+    read_back = read_export(spark, str(tmp_path), "empty").toArrow()["borrower"]
+    assert sorted(read_back.to_pylist()) == sorted(texts)
+
+
 def test_an_export_replaces_the_earlier_one(spark, hard_rows, tmp_path):
     write_export(hard_rows, str(tmp_path), "empty")
     write_export(hard_rows.limit(1), str(tmp_path), "empty")
