@@ -50,7 +50,7 @@ def resolve_borrowers(loans: DataFrame, scratch: Scratch) -> DataFrame:
             )
         )
     )
-    spellings = scratch.table(_spellings(tenures))
+    spellings = scratch.table(_spellings(tenures, scratch))
     typos = scratch.table(_typos(spellings, scratch))
     well_spelled = spellings.join(typos, _NAME, "left_anti")
     variants = scratch.table(typos.union(_shorter_and_longer(well_spelled, scratch)))
@@ -99,7 +99,7 @@ def _named(rows: DataFrame) -> DataFrame:
     return rows.withColumn("name", F.expr(f"lower({_TIDY})")).where("name != ''")
 
 
-def _spellings(tenures: DataFrame) -> DataFrame:
+def _spellings(tenures: DataFrame, scratch: Scratch) -> DataFrame:
     """Each name with its usual written form and its ``standing``.
 
     Standing is the number of loans and then, for a tie, how common the name's words are in the
@@ -118,7 +118,7 @@ def _spellings(tenures: DataFrame) -> DataFrame:
     )
     words = tenures.select(*_NAME).distinct().selectExpr("*", "explode(split(name, ' ')) AS word")
     familiarity = (
-        words.join(words.groupBy("word").count(), "word")
+        words.join(scratch.table(words.groupBy("word").count()), "word")
         .groupBy(*_NAME)
         .agg(F.expr("sum(count - 1) AS familiarity"))
     )

@@ -47,7 +47,7 @@ def connected_borrowers(ledger: Ledger, scratch: Scratch) -> DataFrame:
         .selectExpr("project_id", "country_code", "trim(lower(borrower)) AS name")
     )
     named = uses.where("name != ''")
-    hubs = named.groupBy(*borrower).agg(F.min("project_id").alias("b"))
+    hubs = scratch.table(named.groupBy(*borrower).agg(F.min("project_id").alias("b")))
     edges = named.join(hubs, borrower).selectExpr("project_id AS a", "b")
     components = connected_components(edges, scratch).toDF("project_id", "component")
 
@@ -64,7 +64,8 @@ def connected_borrowers(ledger: Ledger, scratch: Scratch) -> DataFrame:
         F.expr("count(*) AS group_projects"),
         sum_or_zero("total_due").alias("group_due"),
     )
-    return members.join(groups, "component").selectExpr("project_id", *groups.columns[1:])
+    grouped = members.join(scratch.table(groups), "component")
+    return grouped.selectExpr("project_id", *groups.columns[1:])
 
 
 def guarantee_reach(snapshot: Snapshot, scratch: Scratch) -> DataFrame:

@@ -50,10 +50,12 @@ _FILTER_OPTIONS = {
     "loan_types": {"nargs": "+"},
 }
 _MAPPINGS = ("codes", "aliases")
+_PAIRS = {"nargs": 2, "action": "append", "metavar": ("OLD", "NEW")}
 _OPTIONS_BY_NAME = {
     "source": {"choices": staging.SOURCES},
     "null_style": {"choices": list(NULL_STYLES)},
-    **dict.fromkeys(_MAPPINGS, {"nargs": 2, "action": "append", "metavar": ("OLD", "NEW")}),
+    "aliases": _PAIRS,
+    "codes": {**_PAIRS, "required": True},
 }
 _OPTIONS_BY_TYPE = {
     "str": {},
@@ -124,4 +126,4 @@ def _options_for(parameter: inspect.Parameter) -> dict[str, dict]:
     settings = _OPTIONS_BY_NAME.get(parameter.name, by_type)
     if settings is None:
         return {}
-    return {parameter.name: {**settings, "required": parameter.default is parameter.empty}}
+    return {parameter.name: {"required": parameter.default is parameter.empty, **settings}}

@@ -37,7 +37,8 @@ MISSING_WORDS = (
     "null",
 )
 
-_PLAIN_NUMBER = r"\A-?\d++(?:\.\d++)?+\z"
+# Whole digits that always fit a type, even after rounding up; a rate is written in percent.
+_SAFE_DIGITS = {AMOUNT: 9, RATE: 2}
 # Half of all balances read exactly this, and need no parsing.
 _ZERO = "0.00"
 
@@ -126,6 +127,11 @@ def _convert(text: str, kind: DataType, style: DateStyle) -> str:
     return text
 
 
+def _is_number(text: str, most_digits: int | None = None) -> str:
+    """An optional minus, ASCII digits, then optionally a point and more digits."""
+    return rf"{text} RLIKE r'\A-?\d{{1,{most_digits or ''}}}+(?:\.\d++)?+\z'"
+
+
 def _is_unfit(text: str, kind: DataType, style: DateStyle) -> str:
     """Cheap tests come first: a short number cannot be out of range, nor a short text too long."""
     if isinstance(kind, VarcharType):
@@ -133,10 +139,10 @@ def _is_unfit(text: str, kind: DataType, style: DateStyle) -> str:
     elif kind == DATE:
         unfit = f"{text} NOT RLIKE r'{style.pattern}' OR {_convert(text, kind, style)} IS NULL"
     else:
-        safe_digits = 2 if kind == RATE else 9
-        short = _PLAIN_NUMBER.replace("++", f"{{1,{safe_digits}}}+", 1)
-        unreadable = f"{text} NOT RLIKE r'{_PLAIN_NUMBER}' OR {_convert(text, kind, style)} IS NULL"
-        unfit = f"{text} != '{_ZERO}' AND {text} NOT RLIKE r'{short}' AND ({unreadable})"
+        surely_fit = f"{text} = '{_ZERO}' OR {_is_number(text, _SAFE_DIGITS[kind])}"
+        in_range = f"{_convert(text, kind, style)} IS NOT NULL"
+        unfit = f"NOT ({surely_fit} OR {_is_number(text)} AND {in_range})"
+    # Rarely reached, so one literal serves better than a list that the planner must walk.
     words = f"split('{';'.join(MISSING_WORDS)}', ';')"
     return f"(({unfit}) AND NOT array_contains({words}, {text}))"
 
@@ -147,4 +153,4 @@ def _problem(text: str, kind: DataType) -> str:
         return "'too_long'"
     if kind == DATE:
         return "'bad_date'"
-    return f"if({text} RLIKE r'{_PLAIN_NUMBER}', 'out_of_range', 'bad_number')"
+    return f"if({_is_number(text)}, 'out_of_range', 'bad_number')"

@@ -11,6 +11,7 @@ from loanscape.ledger import Ledger
 from loanscape.operators.cleaning import complete_rows, missing_required, reject_incomplete
 from loanscape.operators.keys import PRESENCE_FLAGS, collapse_keys, key_clashes
 from loanscape.operators.picking import first_per_key
+from loanscape.runtime import Scratch
 from loanscape.schema import LOAN_KEY, PERIOD, STAGING_COLUMNS
 
 STRICT_RULES = (
@@ -22,7 +23,7 @@ STRICT_RULES = (
 )
 
 
-def judge_keys(batch: DataFrame, loans: DataFrame) -> DataFrame:
+def classify_keys(batch: DataFrame, loans: DataFrame) -> DataFrame:
     """One row per loan key of the complete rows, with its values and a ``verdict``.
 
     The verdict is 'conflict' if its rows differ, 'skipped' if it is in ``loans`` and otherwise
@@ -34,10 +35,10 @@ def judge_keys(batch: DataFrame, loans: DataFrame) -> DataFrame:
     return keyed.selectExpr(*STAGING_COLUMNS, "n_rows", f"{verdict} AS verdict")
 
 
-def refused_rows(batch: DataFrame, judged: DataFrame) -> DataFrame:
+def refused_rows(batch: DataFrame, decided: DataFrame) -> DataFrame:
     """The batch's incomplete and conflicting rows, each with its ``reason``."""
     incomplete = batch.withColumn("reason", missing_required()).where("reason IS NOT NULL")
-    conflicts = judged.where("verdict = 'conflict'")
+    conflicts = decided.where("verdict = 'conflict'")
     conflicting = complete_rows(batch).join(conflicts, LOAN_KEY, "left_semi")
     return incomplete.unionByName(conflicting.withColumn("reason", F.lit("conflicting_key")))
 
@@ -55,8 +56,11 @@ def first_arrivals(parsed: DataFrame, order: Sequence[str]) -> DataFrame:
     return first_per_key(reject_incomplete(parsed).withColumns(own_keys), LOAN_KEY, order)
 
 
-def strict_violations(batch: DataFrame, ledger: Ledger) -> DataFrame:
-    """Each staged row once for every one of :data:`STRICT_RULES` that it breaks."""
+def strict_violations(batch: DataFrame, ledger: Ledger, scratch: Scratch) -> DataFrame:
+    """Each staged row once for every one of :data:`STRICT_RULES` that it breaks.
+
+    The offending keys are written first. While they are few, the batch is only looked up in them.
+    """
     keys = key_clashes(batch, ledger).selectExpr(
         *LOAN_KEY,
         "n_rows > 1 AS repeated_key",
@@ -64,12 +68,13 @@ def strict_violations(batch: DataFrame, ledger: Ledger) -> DataFrame:
     )
     projects = _ambiguous(batch, ledger["projects"], "project_id", "project_name")
     countries = _ambiguous(batch, ledger["countries"], "country_code", "country, region")
-    flagged = (
-        batch.withColumn("missing_required", missing_required().isNotNull())
-        .join(keys, LOAN_KEY, "left")
-        .join(projects.withColumnRenamed("ambiguous", "project_conflict"), "project_id", "left")
-        .join(countries.withColumnRenamed("ambiguous", "country_conflict"), "country_code", "left")
-    )
+    flagged = batch.withColumn("missing_required", missing_required().isNotNull())
+    for key, offenders in (
+        (LOAN_KEY, keys),
+        ("project_id", projects.withColumnRenamed("ambiguous", "project_conflict")),
+        ("country_code", countries.withColumnRenamed("ambiguous", "country_conflict")),
+    ):
+        flagged = flagged.join(scratch.table(offenders), key, "left")
     broken = ", ".join(f"if({rule}, '{rule}', NULL)" for rule in STRICT_RULES)
     return flagged.selectExpr(f"explode(array_compact(array({broken}))) AS rule", *STAGING_COLUMNS)
 

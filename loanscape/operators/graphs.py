@@ -49,7 +49,7 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     edges = scratch.table(_distinct_edges(edges))
     merges = []
     while not edges.isEmpty():
-        leaders = scratch.table(_leaders(edges, seed=len(merges)))
+        leaders = _leaders(edges, len(merges), scratch)
         merged = edges.join(leaders.toDF("a", "of_a"), "a").join(leaders.toDF("b", "of_b"), "b")
         edges = scratch.table(_distinct_edges(merged.selectExpr("of_a AS a", "of_b AS b")))
         merges.append(leaders)
@@ -84,17 +84,17 @@ def shortest_paths(links: DataFrame, scratch: Scratch) -> DataFrame:
     return paths
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _leaders(edges: DataFrame, seed: int, scratch: Scratch) -> DataFrame:
     """The node that each ``node`` merges into: its favourite neighbour or that one's favourite.
 
     A favourite is the one with the least hash. Looking two hops ahead folds a star of any size in
     one step, and a new hash for each step shortens long paths by a constant share.
     """
-    ranked = f"named_struct('rank', xxhash64(other, {seed}), 'id', other)"
+    favourite = F.expr(f"min(struct(xxhash64(other, {seed}) AS rank, other AS id)) AS favourite")
     neighbours = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
-    favourites = neighbours.groupBy("node").agg(F.expr(f"min({ranked}) AS favourite"))
+    favourites = scratch.table(neighbours.groupBy("node").agg(favourite))
     two_hops = favourites.join(favourites.toDF("via", "next"), F.expr("favourite.id = via"))
-    return two_hops.selectExpr("node", "least(favourite, next).id AS leader")
+    return scratch.table(two_hops.selectExpr("node", "least(favourite, next).id AS leader"))
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:

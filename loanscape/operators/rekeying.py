@@ -1,6 +1,6 @@
-"""Judging and applying requests to change or delete the keys of a dimension table.
+"""Deciding and applying requests to change or delete the keys of a dimension table.
 
-Rekey requests have the columns ``change_id``, ``old_key`` and ``new_key``. They are judged
+Rekey requests have the columns ``change_id``, ``old_key`` and ``new_key``. They are decided
 against the tables as given and applied all at once, so chains are not followed.
 """
 
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanscape.operators.picking import first_per_key
+from loanscape.runtime import Scratch
 from loanscape.schema import PERIOD, TEXT_LIMITS
 
 
@@ -19,28 +20,31 @@ def project_rekey_requests(changes: DataFrame) -> DataFrame:
     )
 
 
-def judge_cascading(requests: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+def cascade_outcomes(
+    requests: DataFrame, dimension: DataFrame, key: str, scratch: Scratch
+) -> DataFrame:
     """Each request's ``outcome`` when changes are carried into the loans.
 
     Of the valid requests the first per old key stays, and of those the first per new key.
     """
-    tested = _tested(requests, dimension, key, referenced="false")
+    tested = scratch.table(_tested(requests, dimension, key, referenced="false"))
     valid = tested.where("refusal IS NULL").select("change_id", "old_key", "new_key")
     per_old = first_per_key(valid, ["old_key"], ["change_id"])
     winners = per_old.groupBy("new_key").agg(F.min("change_id").alias("change_id"))
     return _with_outcome(tested, winners)
 
 
-def judge_restricted(
-    requests: DataFrame, dimension: DataFrame, key: str, loans: DataFrame
+def restricted_outcomes(
+    requests: DataFrame, dimension: DataFrame, key: str, loans: DataFrame, scratch: Scratch
 ) -> DataFrame:
     """Each request's ``n_references`` and ``outcome`` when keys in use must not change.
 
     A valid request must be the first both for its old key and for its new key.
     """
     uses = loans.groupBy(F.col(key).alias("old_key")).agg(F.expr("count(*) AS n_references"))
-    counted = requests.join(uses, "old_key", "left").fillna(0, ["n_references"])
-    tested = _tested(counted, dimension, key, referenced="n_references > 0")
+    asked_for = uses.join(requests.select("old_key").distinct(), "old_key")
+    counted = requests.join(scratch.table(asked_for), "old_key", "left").fillna(0, ["n_references"])
+    tested = scratch.table(_tested(counted, dimension, key, referenced="n_references > 0"))
     claims = tested.where("refusal IS NULL").selectExpr(
         "change_id", "posexplode(array(old_key, new_key)) AS (side, claimed)"
     )
@@ -48,7 +52,7 @@ def judge_restricted(
     return _with_outcome(tested, firsts.groupBy("change_id").count().where("count = 2"))
 
 
-def judge_deletes(changes: DataFrame, projects: DataFrame, loans: DataFrame) -> DataFrame:
+def delete_outcomes(changes: DataFrame, projects: DataFrame, loans: DataFrame) -> DataFrame:
     """One row per project asked to be deleted: 'unknown', 'blocked' by a loan or 'deleted'."""
     requests = (
         changes.where("change_type = 'delete' AND old_project_id IS NOT NULL")
@@ -76,10 +80,10 @@ def judge_deletes(changes: DataFrame, projects: DataFrame, loans: DataFrame) ->
     )
 
 
-def apply_rekeys(rows: DataFrame, column: str, judged: DataFrame) -> DataFrame:
+def apply_rekeys(rows: DataFrame, column: str, decided: DataFrame) -> DataFrame:
     """Change ``column`` as the applied requests say; ``old_<column>`` is set where it changed."""
     old = f"old_{column}"
-    applied = judged.where("outcome = 'applied'").selectExpr(f"old_key AS {old}", "new_key")
+    applied = decided.where("outcome = 'applied'").selectExpr(f"old_key AS {old}", "new_key")
     matched = rows.join(applied, F.expr(f"{column} = {old}"), "left")
     return matched.withColumn(column, F.coalesce("new_key", column)).drop("new_key")
 
@@ -101,6 +105,6 @@ def _tested(requests: DataFrame, dimension: DataFrame, key: str, referenced: str
 
 def _with_outcome(tested: DataFrame, winners: DataFrame) -> DataFrame:
     applied = winners.selectExpr("change_id", "'applied' AS outcome")
-    judged = tested.join(applied, "change_id", "left")
+    decided = tested.join(applied, "change_id", "left")
     outcome = F.expr("coalesce(refusal, outcome, 'superseded')")
-    return judged.withColumn("outcome", outcome).drop("refusal")
+    return decided.withColumn("outcome", outcome).drop("refusal")

@@ -10,7 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanscape.ledger import Ledger
-from loanscape.operators.admission import STRICT_RULES, judge_keys, refused_rows, strict_violations
+from loanscape.operators.admission import (
+    STRICT_RULES,
+    classify_keys,
+    refused_rows,
+    strict_violations,
+)
 from loanscape.operators.assembly import assemble
 from loanscape.operators.dimensions import merged_countries, unseen_projects
 from loanscape.operators.keys import PRESENCE_FLAGS, key_presence
@@ -57,8 +62,9 @@ def load_snapshot_strict(
     """
     store = open_warehouse(spark, tables_dir, output_dir)
     batch = read_table(spark, tables_dir, "import_data")
-    violations = strict_violations(batch, Ledger(store.read))
-    store.commit(replace=[store.write("load_violations", violations)])
+    with Scratch(spark) as scratch:
+        violations = strict_violations(batch, Ledger(store.read), scratch)
+        store.commit(replace=[store.write("load_violations", violations)])
     broken = dict(store.read("load_violations").groupBy("rule").count().collect())
     if not broken:
         load_batch(store, batch)
@@ -99,10 +105,10 @@ def load_batch(store: TableStore, batch: DataFrame) -> Load:
     batch = batch.selectExpr(*STAGING_COLUMNS)
     periods = periods_of(batch)
     with Scratch(store.spark) as scratch:
-        judged = scratch.table(judge_keys(batch, in_periods(store.read("loans"), periods)))
-        actions = table_writes(store, judged.where("verdict = 'accepted'"), periods)
-        actions["quarantine"] = lambda: store.write("load_quarantine", refused_rows(batch, judged))
-        done = concurrently(store.spark, {**actions, "counts": lambda: _counts(batch, judged)})
+        decided = scratch.table(classify_keys(batch, in_periods(store.read("loans"), periods)))
+        actions = table_writes(store, decided.where("verdict = 'accepted'"), periods)
+        actions["quarantine"] = lambda: store.write("load_quarantine", refused_rows(batch, decided))
+        done = concurrently(store.spark, {**actions, "counts": lambda: _counts(batch, decided)})
     counts = done["counts"]
     commit_loans(store, done, replace=[done["quarantine"]], notes={"last_load": asdict(counts)})
     logger.info("loaded into %s: %s", store.root, counts)
@@ -136,8 +142,8 @@ def load_progress(before: Ledger, after: Ledger) -> DataFrame:
     )
 
 
-def _counts(batch: DataFrame, judged: DataFrame) -> LoadCounts:
-    accepted, admitted, skipped = judged.selectExpr(
+def _counts(batch: DataFrame, decided: DataFrame) -> LoadCounts:
+    accepted, admitted, skipped = decided.selectExpr(
         "count_if(verdict = 'accepted')",
         "nvl(sum(n_rows) FILTER (WHERE verdict = 'accepted'), 0)",
         "nvl(sum(n_rows) FILTER (WHERE verdict = 'skipped'), 0)",

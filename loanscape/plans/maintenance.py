@@ -16,13 +16,13 @@ from loanscape.ledger import Ledger
 from loanscape.operators.periods import cluster_by_period, in_periods
 from loanscape.operators.rekeying import (
     apply_rekeys,
-    judge_cascading,
-    judge_deletes,
-    judge_restricted,
+    cascade_outcomes,
+    delete_outcomes,
     project_rekey_requests,
+    restricted_outcomes,
 )
 from loanscape.quality.integrity import satellite_key_problems, table_inventory
-from loanscape.runtime import concurrently, small_frame
+from loanscape.runtime import Scratch, concurrently, small_frame
 from loanscape.schema import LOAN_KEY, PERIOD, SATELLITES, STORED_TABLES
 from loanscape.sources.store import Part, TableStore, read_table
 from loanscape.sources.warehouse import open_warehouse
@@ -47,8 +47,9 @@ def rekey_countries_cascade(
     store = open_warehouse(spark, tables_dir, output_dir)
     pairs = [(place, old, new) for place, (old, new) in enumerate(codes.items(), start=1)]
     requests = small_frame(spark, pairs, "change_id bigint, old_key string, new_key string")
-    judged = judge_cascading(requests, store.read("countries"), "country_code")
-    verdicts = store.write("country_rekeys", judged)
+    with Scratch(spark) as scratch:
+        decided = cascade_outcomes(requests, store.read("countries"), "country_code", scratch)
+        verdicts = store.write("country_rekeys", decided)
     loans = _cascade(store, verdicts, "countries", ["country_code", "guarantor_country_code"])
     changed = loans.where("old_country_code IS NOT NULL OR old_guarantor_country_code IS NOT NULL")
     return changed.selectExpr(
@@ -69,17 +70,15 @@ def rekey_projects_cascade(
     """
     store = open_warehouse(spark, tables_dir, output_dir)
     requests = project_rekey_requests(read_table(spark, tables_dir, "project_changes"))
-    judged = judge_cascading(requests, store.read("projects"), "project_id")
-    loans = _cascade(store, store.write("project_rekeys", judged), "projects", ["project_id"])
+    projects = store.read("projects")
+    with Scratch(spark) as scratch:
+        decided = cascade_outcomes(requests, projects, "project_id", scratch)
+        names = projects.withColumnRenamed("project_id", "old_key")
+        verdicts = store.write("project_rekeys", decided.join(names, "old_key", "left"))
+    loans = _cascade(store, verdicts, "projects", ["project_id"])
     applied = store.read("project_rekeys").where("outcome = 'applied'")
-    renumbered = applied.selectExpr("change_id", "new_key AS project_id").join(
-        store.read("projects"), "project_id"
-    )
-    return (
-        loans.where("old_project_id IS NOT NULL")
-        .join(renumbered, "project_id")
-        .select(*LOAN_KEY, "change_id", "old_project_id", "project_id", "project_name")
-    )
+    changed = loans.join(applied, F.expr("old_project_id = old_key"))
+    return changed.select(*LOAN_KEY, "change_id", "old_project_id", "project_id", "project_name")
 
 
 def rekey_projects_restrict(
@@ -88,9 +87,10 @@ def rekey_projects_restrict(
     """Renumber only projects that no loan uses; return every request with its outcome."""
     store = open_warehouse(spark, tables_dir, output_dir)
     requests = project_rekey_requests(read_table(spark, tables_dir, "project_changes"))
-    projects = store.read("projects")
-    judged = judge_restricted(requests, projects, "project_id", store.read("loans"))
-    verdicts = store.write("project_rekeys", judged)
+    projects, loans = store.read("projects"), store.read("loans")
+    with Scratch(spark) as scratch:
+        decided = restricted_outcomes(requests, projects, "project_id", loans, scratch)
+        verdicts = store.write("project_rekeys", decided)
     renumbered = apply_rekeys(projects, "project_id", store.read_part(verdicts))
     store.commit(replace=[verdicts, store.write("projects", renumbered)])
     return store.read_part(verdicts).selectExpr(
@@ -107,12 +107,13 @@ def delete_projects_guarded(
 ) -> DataFrame:
     """Delete projects on request unless a loan uses them; return every project's outcome."""
     store = open_warehouse(spark, tables_dir, output_dir)
-    changes, projects = read_table(spark, tables_dir, "project_changes"), store.read("projects")
-    verdicts = store.write("project_deletes", judge_deletes(changes, projects, store.read("loans")))
-    judged = store.read_part(verdicts)
-    kept = projects.join(judged.where("outcome = 'deleted'"), "project_id", "left_anti")
+    changes = read_table(spark, tables_dir, "project_changes")
+    projects, loans = store.read("projects"), store.read("loans")
+    verdicts = store.write("project_deletes", delete_outcomes(changes, projects, loans))
+    decided = store.read_part(verdicts)
+    kept = projects.join(decided.where("outcome = 'deleted'"), "project_id", "left_anti")
     store.commit(replace=[verdicts, store.write("projects", kept)])
-    return judged
+    return decided
 
 
 def purge_unreferenced_rows(
@@ -172,11 +173,11 @@ def compact_warehouse(
 
 def _cascade(store: TableStore, verdicts: Part, dimension: str, columns: list[str]) -> DataFrame:
     """Rekey a dimension and the loan columns that point to it; return the written loans."""
-    judged = store.read_part(verdicts)
-    rekeyed = apply_rekeys(store.read(dimension), _DIMENSION_KEYS[dimension], judged)
+    decided = store.read_part(verdicts)
+    rekeyed = apply_rekeys(store.read(dimension), _DIMENSION_KEYS[dimension], decided)
     loans = store.read("loans")
     for column in columns:
-        loans = apply_rekeys(loans, column, judged)
+        loans = apply_rekeys(loans, column, decided)
     written = concurrently(
         store.spark,
         {

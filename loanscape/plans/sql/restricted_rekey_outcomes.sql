@@ -5,7 +5,7 @@ WITH tested AS (
         new_project_id IN (SELECT project_id FROM projects) AS taken
     FROM project_changes WHERE change_type = 'rekey'
 ),
-judged AS (
+decided AS (
     SELECT *, CASE
         WHEN old_project_id IS NULL OR new_project_id IS NULL OR length(new_project_id) > 10 THEN 'invalid'
         WHEN NOT known THEN 'unknown'
@@ -16,8 +16,8 @@ judged AS (
 )
 SELECT change_id, old_project_id, new_project_id, n_references, coalesce(refusal, if(
     EXISTS (
-        FROM judged b
+        FROM decided b
         WHERE b.refusal IS NULL AND b.change_id < a.change_id
             AND (b.old_project_id = a.old_project_id OR b.new_project_id = a.new_project_id)),
     'superseded', 'applied')) AS outcome
-FROM judged a
+FROM decided a

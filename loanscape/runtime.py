@@ -54,8 +54,11 @@ class Scratch:
     """A new folder of intermediate Parquet tables.
 
     A written table cuts lineage as a checkpoint does, but also lets later steps prune columns
-    and gives the optimizer its true size. Used in a ``with`` block, the folder is removed at the
-    end; otherwise it stays, for results that are still to be read from it.
+    and gives the optimizer its true size. An aggregate that is joined back to rows with a hot key
+    goes through here too, since Spark splits a skewed join only if it shuffles both sides for it.
+
+    Used in a ``with`` block, the folder is removed at the end; otherwise it stays, for results
+    that are still to be read from it.
     """
 
     def __init__(self, spark: SparkSession):

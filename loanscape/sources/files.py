@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from bisect import bisect_left
 
 from pyspark.sql import SparkSession
 
@@ -69,11 +70,10 @@ class CommitLog:
     def __init__(self, spark: SparkSession, root: str, version: int | None = None):
         self._files = FileSystem(spark, root)
         self._folder = f"{root}/_commits"
-        if version is None:
-            names = [name for name in self._files.names_in(self._folder) if name.endswith(".json")]
-            version = int(names[-1].removesuffix(".json")) if names else 0
-        self.version = version
-        self.state: dict = json.loads(self._files.read_text(self._file(version))) if version else {}
+        self.version = self._newest_version() if version is None else version
+        self.state: dict = {}
+        if self.version:
+            self.state = json.loads(self._files.read_text(self._file(self.version)))
 
     def append(self, state: dict) -> None:
         """Make ``state`` current, unless another writer has committed since this log was read."""
@@ -81,5 +81,16 @@ class CommitLog:
             raise ConcurrentWriteError(f"{self._folder} has moved past version {self.version}")
         self.version, self.state = self.version + 1, state
 
+    def _newest_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last however long the log is."""
+
+        def is_absent(version: int) -> bool:
+            return not self._files.exists(self._file(version))
+
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_absent)
+
     def _file(self, version: int) -> str:
         return f"{self._folder}/{version:010d}.json"

@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanscape.errors import LedgerError
 from loanscape.runtime import small_frame
 from loanscape.schema import TABLES
 from loanscape.sources.files import FileSystem
@@ -38,7 +39,9 @@ def drain(
     After a stop, Spark offers the last batch again unless it had recorded it as done. The batch
     number in the store's own last commit tells whether that batch had already been applied.
     """
-    progress = f"{name}_batch"
+    progress, checkpoint = f"{name}_batch", f"{store.root}/_progress/{name}"
+    if progress in store.notes and not FileSystem(store.spark, checkpoint).exists(checkpoint):
+        raise LedgerError(f"{checkpoint} is gone, so new files cannot be told from applied ones")
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         if batch_id > store.notes.get(progress, -1):
@@ -49,7 +52,7 @@ def drain(
 
     query = (
         stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{store.root}/_progress/{name}")
+        .option("checkpointLocation", checkpoint)
         .foreachBatch(apply_once)
         .trigger(availableNow=True)
         .start()

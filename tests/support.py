@@ -103,7 +103,8 @@ def stop_after_batch(batch_id: int) -> Iterator[None]:
 
     def stopping(store: TableStore, **changes) -> None:
         commit(store, **changes)
-        if batch_id in (changes.get("notes") or {}).values():
+        notes = changes.get("notes") or {}
+        if any(name.endswith("_batch") and value == batch_id for name, value in notes.items()):
             raise Stop(batch_id)
 
     with mock.patch.object(TableStore, "commit", stopping):

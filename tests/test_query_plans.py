@@ -10,7 +10,7 @@ import pytest
 
 from loanscape import Ledger, ReportFilter
 from loanscape.analytics import exposure, history
-from loanscape.operators.admission import first_arrivals, judge_keys
+from loanscape.operators.admission import first_arrivals, classify_keys
 from loanscape.operators.assembly import assemble
 from loanscape.operators.cleaning import parse_api_rows
 from loanscape.plans.maintenance import compact_warehouse
@@ -78,8 +78,8 @@ def test_copies_of_a_key_are_reduced_before_the_shuffle(spark, awkward):
     ledger = Ledger.open(spark, awkward)
     arrivals = plan(first_arrivals(parse_api_rows(ledger["api_rows"]), ["row_id"]))
     assert "partial_min_by" in arrivals and arrivals.count("Exchange") == 1
-    judged = plan(judge_keys(ledger["import_data"], ledger["loans"]))
-    assert "partial_min" in judged and "Window" not in judged and judged.count("Exchange") == 2
+    decided = plan(classify_keys(ledger["import_data"], ledger["loans"]))
+    assert "partial_min" in decided and "Window" not in decided and decided.count("Exchange") == 2
 
 
 def test_a_countrys_largest_loans_are_picked_before_the_shuffle(warehouse):

@@ -54,6 +54,13 @@ def test_earlier_versions_stay_readable_and_are_listed_as_superseded(spark, stor
     assert len(store.superseded_folders()) == 1
 
 
+def test_the_newest_commit_is_found_at_any_length_of_the_log(spark, tmp_path):
+    for number in range(18):
+        store = TableStore(spark, str(tmp_path))
+        assert store.version == number
+        store.commit()
+
+
 def test_one_period_can_be_replaced_repeatedly(store):
     for number in "CD":
         store.commit(drop_periods={"loans": [MAY]}, append=[loans_part(store, loan(number))])

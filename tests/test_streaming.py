@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from loanscape import TableStore
 from loanscape.definitions import definition
+from loanscape.errors import LedgerError
 from loanscape.schema import STORED_TABLES
 from loanscape.streaming import landing, loan_state, records
 from tests.awkward_ledger import awkward_tables
@@ -76,6 +77,12 @@ def test_records_complete_in_any_order_and_survive_a_failed_batch(spark, awkward
     assert waiting.join(result, ["end_of_period", "loan_number"], "left_semi").isEmpty()
 
 
+def test_a_stream_whose_saved_progress_is_lost_refuses_to_guess(spark, awkward, tmp_path):
+    TableStore(spark, str(tmp_path)).commit(notes={"current_loans_batch": 3})
+    with pytest.raises(LedgerError, match="is gone"):
+        loan_state.stream_current_loans(spark, awkward, str(tmp_path))
+
+
 def test_an_empty_landing_folder_gives_an_empty_table_that_fills_later(spark, awkward, tmp_path):
     folder, output = tmp_path / "in", str(tmp_path / "out")
     (folder / "api_rows.parquet").mkdir(parents=True)
