@@ -71,6 +71,11 @@ def sql(spark: SparkSession, tables_dir: str, statement: str) -> DataFrame:
     return spark.sql(statement)
 
 
+def show_table(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    """Show any table of a folder, such as loans, a quarantine or a published report."""
+    return Ledger.open(spark, tables_dir)[table]
+
+
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every report, check and job by name."""
     return {
@@ -85,6 +90,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one job and print the first rows of its result."""
     parser = _parser()
     options = vars(parser.parse_args(arguments))
     job, master, n_shown = options.pop("job"), options.pop("master"), options.pop("show")
@@ -104,7 +110,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("loanscape", description="Loan-ledger jobs and reports.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in {**jobs(), "sql": sql}.items():
+    for name, job in {**jobs(), "sql": sql, "show_table": show_table}.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)

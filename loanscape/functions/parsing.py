@@ -70,6 +70,7 @@ def sql_strings(words: Iterable[str]) -> str:
 
 
 def is_missing_word(text: str) -> str:
+    """Whether ``text`` is one of :data:`MISSING_WORDS`."""
     return f"{text} IN ({sql_strings(MISSING_WORDS)})"
 
 

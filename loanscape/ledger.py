@@ -31,6 +31,7 @@ class Ledger:
 
     @classmethod
     def of(cls, tables: Mapping[str, DataFrame]) -> Ledger:
+        """A ledger of DataFrames that are already at hand."""
         return cls(tables.__getitem__)
 
     def __getitem__(self, table: str) -> DataFrame:

@@ -154,13 +154,14 @@ def _parse(
     for code, name in _NAME_BESIDE.items():
         values[code] = f"if({name} = '{_NAMIBIA}', '{_NAMIBIA_CODE}', {values[code]})"
     problems = f"transform({row_problems(dates)}, p -> concat(p.problem, ':', p.column_name))"
-    bad_values = f"if({has_problem(dates)}, array_join({problems}, ' '), NULL)"
-    checked = _without_overridden_codes(text).selectExpr(
-        "*", f"coalesce({earlier_reason}, {bad_values}) AS reason"
-    )
-    return checked.selectExpr(
-        *ids,
-        *[f"{value} AS {name}" for name, value in values.items()],
-        "reason",
-        f"if(reason IS NULL, NULL, {record}) AS record",
+    # The list is never empty. But if Spark could prove the reason non-null, it would drop the
+    # list from a filter on clean rows, and fuse the remaining checks into one overlong method.
+    reason = f"coalesce({earlier_reason}, nullif(array_join({problems}, ' '), ''))"
+    rejection = f"""if(
+        {earlier_reason} IS NOT NULL OR {has_problem(dates)},
+        named_struct('reason', {reason}, 'record', {record}),
+        NULL)"""
+    parsed = _without_overridden_codes(text).selectExpr(
+        *ids, *[f"{value} AS {name}" for name, value in values.items()], f"{rejection} AS rejection"
     )
+    return parsed.selectExpr(*ids, *STAGING_COLUMNS, "rejection.*")

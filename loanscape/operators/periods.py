@@ -20,6 +20,7 @@ def periods_of(rows: DataFrame) -> list[date]:
 
 
 def date_literals(days: Iterable[date]) -> str:
+    """Dates as a list of SQL literals."""
     return ", ".join(f"DATE '{day.isoformat()}'" for day in days)
 
 

@@ -15,6 +15,7 @@ from loanscape.schema import PERIOD, TEXT_LIMITS
 
 
 def project_rekey_requests(changes: DataFrame) -> DataFrame:
+    """The renumberings among ``project_changes``, as rekey requests."""
     return changes.where("change_type = 'rekey'").selectExpr(
         "change_id", "old_project_id AS old_key", "new_project_id AS new_key"
     )

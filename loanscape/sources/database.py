@@ -52,6 +52,7 @@ class Database:
         return cls("jdbc:derby:memory:loanscape;create=true")
 
     def jdbc_options(self, table: str) -> dict[str, object]:
+        """Spark's options for reading or writing a table of this database."""
         credentials = {"user": self.user, "password": self.password}
         return {
             "url": self.url,
@@ -62,6 +63,7 @@ class Database:
         }
 
     def column_type_options(self) -> dict[str, str]:
+        """The option that gives text columns their length limits, where the database keeps them."""
         if not self.url.startswith(_BOUNDED_TEXT):
             return {}
         types = ", ".join(f"{name} VARCHAR({limit})" for name, limit in TEXT_LIMITS.items())

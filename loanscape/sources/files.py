@@ -25,6 +25,7 @@ class FileSystem:
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualified(self, path: str) -> str:
+        """The path as an absolute URI."""
         return self._fs.makeQualified(self._path(path)).toString()
 
     def exists(self, path: str) -> bool:
@@ -34,6 +35,7 @@ class FileSystem:
         return self._fs.isFile(self._path(path))
 
     def names_in(self, folder: str) -> list[str]:
+        """The sorted names in a folder; none if it does not exist."""
         if not self.exists(folder):
             return []
         entries = self._fs.listStatus(self._path(folder))
@@ -57,6 +59,7 @@ class FileSystem:
         return not self.exists(path) and self._fs.rename(draft, self._path(path))
 
     def remove_tree(self, folder: str) -> None:
+        """Delete a folder with all that is in it. Only for folders that this run has made."""
         self._fs.delete(self._path(folder), True)
 
 

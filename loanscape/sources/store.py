@@ -15,6 +15,7 @@ is assumed.
 
 from __future__ import annotations
 
+import logging
 import threading
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
@@ -31,6 +32,9 @@ from loanscape.runtime import fresh_folder
 from loanscape.schema import PERIOD, TABLES
 from loanscape.sources.files import CommitLog, FileSystem, unique_name
 
+logger = logging.getLogger(__name__)
+
+# How a folder holds its rows: as plain files, in a subfolder per period, or as its owner chose.
 _FLAT, _BY_PERIOD, _LINKED = "flat", "by_period", "linked"
 
 
@@ -56,7 +60,10 @@ class TableStore:
     @classmethod
     def for_job(cls, spark: SparkSession, root: str | None, label: str) -> TableStore:
         """The store at ``root``, or a new one in the shared folder if no location is given."""
-        return cls(spark, root or fresh_folder(spark, label))
+        if not root:
+            root = fresh_folder(spark, label)
+            logger.info("no folder was given for the %s tables; using %s", label, root)
+        return cls(spark, root)
 
     @property
     def version(self) -> int:
@@ -76,9 +83,11 @@ class TableStore:
         return table in self._tables
 
     def names(self) -> list[str]:
+        """The committed tables."""
         return sorted(self._tables)
 
     def read(self, table: str) -> DataFrame:
+        """A table as of this store's commit; later commits do not change the DataFrame."""
         return self.read_part(self.link(table))
 
     def link(self, table: str) -> Part:

@@ -32,6 +32,12 @@ def test_sql_sees_the_stored_tables(run, awkward):
     assert "Unused" in run("sql", awkward, "--statement", "SELECT country FROM countries")
 
 
+def test_a_written_table_can_be_shown(run, awkward, tmp_path, caplog):
+    run("clean_api_snapshot", awkward, "--output-dir", str(tmp_path))
+    assert "rows of up to 33 columns" in caplog.text
+    assert "bad_number" in run("show_table", str(tmp_path), "--table", "raw_quarantine")
+
+
 def test_a_refused_delivery_ends_with_a_message(run, awkward, capsys):
     with pytest.raises(SystemExit, match="1"):
         run("clean_api_snapshot", awkward, "--strict")

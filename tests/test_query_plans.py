@@ -12,7 +12,7 @@ from loanscape import Ledger, ReportFilter
 from loanscape.analytics import exposure, history
 from loanscape.operators.admission import first_arrivals, classify_keys
 from loanscape.operators.assembly import assemble
-from loanscape.operators.cleaning import parse_api_rows
+from loanscape.operators.cleaning import clean_rows, file_layouts, parse_api_rows, parse_csv_records
 from loanscape.plans.maintenance import compact_warehouse
 from loanscape.reports import PAGES, kpis, loans, saved_filters
 from loanscape.schema import value_columns
@@ -74,6 +74,16 @@ def test_cleaning_api_rows_neither_shuffles_nor_leaves_the_jvm(spark, awkward):
     assert not re.search("Exchange|Python|Arrow", text)
 
 
+def test_cleaning_generates_no_method_too_long_for_the_jvm_to_compile(spark, awkward, setting):
+    setting("spark.sql.adaptive.enabled", "false")
+    ledger = Ledger.open(spark, awkward)
+    from_api = parse_api_rows(ledger["api_rows"])
+    from_files = parse_csv_records(ledger["csv_records"], file_layouts(ledger["csv_records"]))
+    for rows in (from_files, clean_rows(from_api), first_arrivals(from_api, ["row_id"])):
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan(rows, "codegen"))
+        assert max(map(int, sizes)) <= 8000
+
+
 def test_copies_of_a_key_are_reduced_before_the_shuffle(spark, awkward):
     ledger = Ledger.open(spark, awkward)
     arrivals = plan(first_arrivals(parse_api_rows(ledger["api_rows"]), ["row_id"]))
