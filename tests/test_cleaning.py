@@ -201,7 +201,9 @@ def test_downloaded_files_are_each_read_under_their_own_header(spark, tmp_path):
     assert unordered(found) == [
         (label, 1, name, Decimal("0.0425")) for label in ("plain", "reversed")
     ]
-    assert store.read("raw_quarantine").first().reason == "missing_column:last_disbursement_date"
+    (refused,) = store.read("raw_quarantine").join(store.read("staged_files"), "file_id").collect()
+    assert refused.reason == "missing_column:last_disbursement_date"
+    assert refused.file_path.endswith("/lacking.csv")
 
 
 def test_an_unknown_source_is_refused(spark, tmp_path):

@@ -22,6 +22,7 @@ from loanscape.sources import page_fetcher
 from loanscape.sources.api_pages import read_pages
 from loanscape.sources.csv_export import NULL_STYLES, read_export, write_export
 from loanscape.sources.database import Database, approval_span, read_staging, write_staging
+from loanscape.sources.downloads import read_downloads
 from tests.awkward_ledger import csv_line
 from tests.small_ledger import loan
 from tests.support import frame, tuples, unordered
@@ -90,6 +91,15 @@ def test_staging_an_export_fails_on_a_value_that_does_not_fit(spark, tmp_path, n
     assert "import_data" not in store
 
 
+@pytest.mark.parametrize("name", ['"a, ""b"""', '"two\nlines"'])
+def test_a_large_download_keeps_its_records_in_order(spark, scratch, setting, tmp_path, name):
+    setting("spark.sql.files.maxPartitionBytes", "2000")
+    records = [f"{number},{name}" for number in range(1000)]
+    (tmp_path / "large.csv").write_text("\n".join(records))
+    found = read_downloads(spark, str(tmp_path), scratch).select("record_no", "record_text")
+    assert unordered(found) == list(enumerate(records))
+
+
 @pytest.fixture
 def endpoint(tmp_path) -> str:
     """The URL template of three pages with 2, 0 and 3 records."""
