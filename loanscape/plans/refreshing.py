@@ -6,8 +6,10 @@ Any number of fetches is loaded in one pass with the result of loading them one
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from loanscape.operators.periods import in_periods, periods_of
 from loanscape.plans.inserting import commit_loans, table_writes
 from loanscape.runtime import Scratch, concurrently
 from loanscape.schema import DATE, LOAN_KEY, PERIOD
-from loanscape.sources.store import TableStore, read_table
+from loanscape.sources.store import Part, TableStore, read_table
 from loanscape.sources.warehouse import create_warehouse, open_warehouse
 
 JOURNAL = "fetch_journal"
@@ -53,8 +55,8 @@ def incremental_refresh(
         in_turn = F.col("fetch_id").isin(fetch_ids[start : start + fetches_per_commit])
         load_fetches(store, api_rows.where(in_turn))
     if JOURNAL not in store:
-        # No fetch has ever come; loading none creates the journal with its columns.
-        load_fetches(store, api_rows)
+        # There has never been a new fetch; loading none creates the journal with its columns.
+        load_fetches(store, api_rows.where("false"))
     return store.read(JOURNAL).orderBy("fetch_id")
 
 
@@ -70,10 +72,9 @@ def backfill_warehouse(
     api_rows = read_table(spark, tables_dir, "api_rows")
     store = create_warehouse(spark, output_dir)
     with Scratch(spark) as scratch:
-        accepted, rejected, periods = _admit(api_rows, store.read("loans"), ["row_id"], scratch)
-        actions = table_writes(store, accepted, periods, turn=PERIOD)
-        actions[QUARANTINE] = lambda: store.write(QUARANTINE, rejected)
-        actions["newest"] = lambda: api_rows.selectExpr("max(fetch_id)").first()[0]
+        intake = _admit(api_rows, store.read("loans"), ["row_id"], scratch)
+        newest = intake.arrived.selectExpr("max(fetch_id)")
+        actions = {**_writes(store, intake, turn=PERIOD), "newest": lambda: newest.first()[0]}
         done = concurrently(spark, actions)
     commit_loans(store, done, replace=[done[QUARANTINE]], notes={_BACKFILLED: done["newest"]})
 
@@ -98,52 +99,59 @@ def load_fetches(
     """
     before = Ledger.of({"loans": store.read("loans")})
     with Scratch(store.spark) as scratch:
-        accepted, rejected, periods = _admit(api_rows, before["loans"], API_IDS, scratch)
-        actions = table_writes(store, accepted, periods, turn="fetch_id")
-        actions[QUARANTINE] = lambda: store.write(QUARANTINE, rejected)
+        intake = _admit(api_rows, before["loans"], API_IDS, scratch)
+        actions = _writes(store, intake, turn="fetch_id")
         done = concurrently(store.spark, {**actions, "latest": lambda: before.latest_period})
         projects, countries = (store.read_part(done[name]) for name in ("projects", "countries"))
-        lines = _journal(api_rows, rejected, accepted, projects, countries, done["latest"])
-        journal = store.write(JOURNAL, lines)
+        journal = store.write(JOURNAL, _journal(intake, projects, countries, done["latest"]))
     commit_loans(store, done, append=[done[QUARANTINE], journal], notes=notes)
 
 
+@dataclass(frozen=True)
+class _Intake:
+    """Raw rows sorted out: their ``count`` per fetch and period, and those that go somewhere."""
+
+    arrived: DataFrame
+    periods: list[date]
+    accepted: DataFrame
+    rejected: DataFrame
+
+
 def _admit(
     api_rows: DataFrame, loans: DataFrame, order: Sequence[str], scratch: Scratch
-) -> tuple[DataFrame, DataFrame, list[date]]:
-    """The first usable row of each key not in ``loans``, the rejected rows, and their periods."""
+) -> _Intake:
+    """Accept the first usable row, by ``order``, of each key that is not in ``loans``."""
     parsed = parse_api_rows(api_rows)
-    periods = periods_of(parsed)
+    arrived = scratch.table(parsed.groupBy("fetch_id", PERIOD).count())
+    periods = periods_of(arrived)
     unseen = first_arrivals(parsed, order).join(in_periods(loans, periods), LOAN_KEY, "left_anti")
-    arrivals = scratch.table(unseen)
-    rejected = arrivals.where("reason IS NOT NULL").selectExpr(*API_IDS, "reason", "record")
-    return arrivals.where("reason IS NULL"), rejected, periods
+    rows = scratch.table(unseen)
+    rejected = rows.where("reason IS NOT NULL").selectExpr(*API_IDS, "reason", "record")
+    return _Intake(arrived, periods, rows.where("reason IS NULL"), rejected)
+
+
+def _writes(store: TableStore, intake: _Intake, turn: str) -> dict[str, Callable[[], Part]]:
+    return {
+        **table_writes(store, intake.accepted, intake.periods, turn),
+        QUARANTINE: lambda: store.write(QUARANTINE, intake.rejected),
+    }
 
 
 def _journal(
-    api_rows: DataFrame,
-    rejected: DataFrame,
-    accepted: DataFrame,
-    projects: DataFrame,
-    countries: DataFrame,
-    latest_before: date | None,
+    intake: _Intake, projects: DataFrame, countries: DataFrame, latest_before: date | None
 ) -> DataFrame:
     """One line per fetch, from one aggregation over everything that happened to its rows."""
-    events = (
-        accepted.selectExpr("fetch_id", "'inserted' AS event", PERIOD)
-        .union(api_rows.selectExpr("fetch_id", "'arrived'", "NULL"))
-        .union(rejected.selectExpr("fetch_id", "'rejected'", "NULL"))
-        .union(projects.selectExpr("turn", "'project'", "NULL"))
-        .union(countries.where("turn IS NOT NULL").selectExpr("turn", "'country'", "NULL"))
-    )
-    lines = events.groupBy("fetch_id").agg(
-        F.expr("count_if(event = 'arrived') AS n_rows"),
-        F.expr("count_if(event = 'rejected') AS n_rejected"),
-        F.expr("count_if(event = 'inserted') AS n_inserted"),
-        F.expr("count_if(event = 'project') AS new_projects"),
-        F.expr("count_if(event = 'country') AS new_countries"),
-        F.max(PERIOD).alias("newest"),
-    )
+    tallies = [
+        intake.arrived.selectExpr("fetch_id", "count AS n_rows"),
+        intake.rejected.selectExpr("fetch_id", "1 AS n_rejected"),
+        intake.accepted.selectExpr("fetch_id", "1 AS n_inserted", PERIOD),
+        projects.selectExpr("turn AS fetch_id", "1 AS new_projects"),
+        countries.where("turn IS NOT NULL").selectExpr("turn AS fetch_id", "1 AS new_countries"),
+    ]
+    names = ("n_rows", "n_rejected", "n_inserted", "new_projects", "new_countries")
+    counts = [F.expr(f"nvl(sum({name}), 0) AS {name}") for name in names]
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tallies)
+    lines = stacked.groupBy("fetch_id").agg(*counts, F.max(PERIOD).alias("newest"))
     newest_so_far = F.max("newest").over(Window.orderBy("fetch_id"))
     return lines.select(
         "fetch_id",

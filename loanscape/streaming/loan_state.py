@@ -53,14 +53,15 @@ def stream_status_changes(
 
 def add_to_totals(store: TableStore, api_rows: DataFrame, notes: Mapping[str, object]) -> None:
     """Add the batch's uncounted loan keys to ``counted_rows`` and their sums to the totals."""
-    parsed = parse_api_rows(api_rows)
-    periods = periods_of(parsed)
     amounts = [AMOUNTS[name] for name in HEADLINE]
-    rows = _usable(parsed).selectExpr(*LOAN_KEY, "row_id", "country_code", *amounts)
-    fresh = first_per_key(rows, LOAN_KEY, ["row_id"])
-    if "counted_rows" in store:
-        fresh = fresh.join(in_periods(store.read("counted_rows"), periods), LOAN_KEY, "left_anti")
-    counted = store.write("counted_rows", cluster_by_period(fresh, periods), by_period=True)
+    rows = _usable(api_rows).selectExpr(*LOAN_KEY, "row_id", "country_code", *amounts)
+    with Scratch(store.spark) as scratch:
+        fresh = scratch.table(first_per_key(rows, LOAN_KEY, ["row_id"]))
+        periods = periods_of(fresh)
+        if "counted_rows" in store:
+            earlier = in_periods(store.read("counted_rows"), periods)
+            fresh = fresh.join(earlier, LOAN_KEY, "left_anti")
+        counted = store.write("counted_rows", cluster_by_period(fresh, periods), by_period=True)
 
     cell = [PERIOD, "country_code"]
     added = (
@@ -81,7 +82,7 @@ def upsert_current(store: TableStore, api_rows: DataFrame, notes: Mapping[str, o
 
     A fetch restates nearly every loan, so rewriting the table costs no more than the batch does.
     """
-    rows = _usable(parse_api_rows(api_rows)).selectExpr(
+    rows = _usable(api_rows).selectExpr(
         "loan_number",
         "row_id",
         PERIOD,
@@ -102,7 +103,7 @@ def append_changes(store: TableStore, api_rows: DataFrame, notes: Mapping[str, o
     Only the first row of a loan key can advance its loan, so the window sees one row per period
     however often a loan is repeated. The remembered row has no ``row_id`` and sorts first.
     """
-    rows = _usable(parse_api_rows(api_rows)).where("loan_status IS NOT NULL")
+    rows = _usable(api_rows).where("loan_status IS NOT NULL")
     statuses = rows.select(*LOAN_KEY, "row_id", folded("loan_status"))
     firsts = first_per_key(statuses, LOAN_KEY, ["row_id"])
     arrival = Window.partitionBy("loan_number").orderBy("row_id")
@@ -139,8 +140,8 @@ def append_changes(store: TableStore, api_rows: DataFrame, notes: Mapping[str, o
     store.commit(append=[written["events"]], replace=[written["last"]], notes=notes)
 
 
-def _usable(parsed: DataFrame) -> DataFrame:
-    return complete_rows(clean_rows(parsed))
+def _usable(api_rows: DataFrame) -> DataFrame:
+    return complete_rows(clean_rows(parse_api_rows(api_rows)))
 
 
 def _follow(

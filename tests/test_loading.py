@@ -125,7 +125,9 @@ def test_a_backfill_names_by_calendar_order_and_can_be_queried_by_name(spark, tm
 
 def test_a_refresh_goes_on_after_the_fetches_of_a_backfill(spark, tmp_path):
     rows, output = [api_row(1), api_row(2, project_id=None)], str(tmp_path / "out")
-    backfill_warehouse(spark, write_tables(tmp_path / "earlier", api_rows=rows), output)
+    earlier = write_tables(tmp_path / "earlier", api_rows=rows)
+    backfill_warehouse(spark, earlier, output)
+    assert incremental_refresh(spark, earlier, output).isEmpty()
     later = write_tables(tmp_path / "later", api_rows=[*rows, api_row(3, fetch_id=2)])
     assert tuples(incremental_refresh(spark, later, output)) == [(2, 1, 0, 0, 1, 0, 0, JUNE)]
     assert read_table(spark, output, "fetch_quarantine").count() == 1
