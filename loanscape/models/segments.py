@@ -76,13 +76,15 @@ def _centres(loans: DataFrame, segments: int, scratch: Scratch) -> list[list[flo
     cells = scratch.table(
         loans.groupBy(*grid).agg(F.expr("count(*) AS count"), mean).orderBy("mean")
     )
+    first_cells = cells.take(segments + 1)
+    if len(first_cells) <= segments:
+        # With no more cells than segments, each cell is a segment of its own.
+        return sorted(cell.mean for cell in first_cells) or [[0.0] * len(_SHARES)]
+
     points = cells.select("count", array_to_vector("mean").alias("features"))
-    if points.isEmpty():
-        return [[0.0] * len(_SHARES)]
-    fits = {
-        seed: partial(KMeans(k=segments, weightCol="count", seed=seed, tol=1e-3).fit, points)
-        for seed in range(_STARTS)
-    }
+    # The block solver fails when a start finds fewer centres than asked for.
+    k_means = partial(KMeans, k=segments, weightCol="count", tol=1e-3, solver="row")
+    fits = {seed: partial(k_means(seed=seed).fit, points) for seed in range(_STARTS)}
     models = concurrently(loans.sparkSession, fits).values()
     best = min(models, key=lambda model: model.summary.trainingCost)
     return sorted(centre.tolist() for centre in best.clusterCenters())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,12 +30,14 @@ def publish_reports(
     output_dir: str | None = None,
     *,
     filters: ReportFilter | None = None,
+    period: date | None = None,
 ) -> DataFrame:
     """Write every dashboard report as a table, all pinned to one period; return the manifest.
 
-    The manifest is written last, and one commit then replaces the whole earlier edition.
+    The period is the latest unless one is given. The manifest is written last, and one commit
+    then replaces the whole earlier edition.
     """
-    snapshot = Snapshot.open(spark, tables_dir, filters)
+    snapshot = Ledger.open(spark, tables_dir).snapshot(filters, period)
     store = TableStore.for_job(spark, output_dir, "reports")
 
     def write(page: str, report: Callable[[Snapshot], DataFrame]) -> tuple[Part, tuple]:

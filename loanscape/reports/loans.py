@@ -46,18 +46,19 @@ def loans_running_total(snapshot: Snapshot) -> DataFrame:
 
 def loans_by_type(snapshot: Snapshot) -> DataFrame:
     """Count and share of loans per type, ignoring case."""
-    return _shares(snapshot.rows("loans"), "loan_type")
+    return _shares(_per_spelling(snapshot, "loan_type"), "loan_type")
 
 
 def loans_by_status(snapshot: Snapshot) -> DataFrame:
     """Count and share of loans per status, ignoring case."""
-    return _shares(snapshot.rows("loans"), "loan_status")
+    return _shares(_per_spelling(snapshot, "loan_status"), "loan_status")
 
 
 def loans_by_status_group(snapshot: Snapshot) -> DataFrame:
     """Count and share of finished and ongoing loans; a loan without a status is ongoing."""
     group = F.when(status_in(FINISHED_STATUSES), "Finished").otherwise("Ongoing")
-    return _shares(snapshot.rows("loans").withColumn("status_group", group), "status_group")
+    statuses = _per_spelling(snapshot, "loan_status")
+    return _shares(statuses.withColumn("status_group", group), "status_group")
 
 
 def _per_approval_year(snapshot: Snapshot) -> DataFrame:
@@ -65,10 +66,15 @@ def _per_approval_year(snapshot: Snapshot) -> DataFrame:
     return snapshot.rows("loan_dates").groupBy(year).agg(F.expr("count(*) AS total_loans"))
 
 
-def _shares(loans: DataFrame, label: str) -> DataFrame:
-    """Count labels that differ only in case under their least spelling, with each one's share."""
-    merged = loans.groupBy(F.lower(label)).agg(
-        F.min(label).alias(label), F.expr("count(*) AS count_loans")
+def _per_spelling(snapshot: Snapshot, label: str) -> DataFrame:
+    """Counts per exact spelling. Finding the least spelling among the loans would sort them."""
+    return snapshot.rows("loans").groupBy(label).agg(F.expr("count(*) AS count_loans"))
+
+
+def _shares(counts: DataFrame, label: str) -> DataFrame:
+    """Merge labels that differ in case under their least spelling, and add each one's share."""
+    merged = counts.groupBy(F.lower(label)).agg(
+        F.min(label).alias(label), F.sum("count_loans").alias("count_loans")
     )
     return (
         merged.selectExpr(label, "count_loans", "sum(count_loans) OVER () AS all_loans")

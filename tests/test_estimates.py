@@ -15,9 +15,10 @@ from loanscape.models.cancellation import cancellation_risk
 from loanscape.models.drawdown import disbursement_forecast
 from loanscape.models.rates import estimate_missing_rates
 from loanscape.models.segments import loan_segments
+from loanscape.schema import HISTORY_TABLES
 from loanscape.sources.store import read_table
 from tests.awkward_ledger import awkward_tables
-from tests.small_ledger import MAY
+from tests.small_ledger import MAY, loan
 from tests.support import sample_tables, sql_rows, tuples, write_tables
 
 SHARES = ["cancelled_share", "undisbursed_share", "due_share"]
@@ -157,3 +158,10 @@ def test_segments_hold_clipped_shares_and_keep_equal_loans_together(spark, awkwa
 )
 def test_a_model_copes_with_an_empty_ledger(spark, tmp_path, model):
     assert model(spark, write_tables(tmp_path)).isEmpty()
+
+
+@pytest.mark.parametrize("model", [cancellation_risk, estimate_missing_rates, loan_segments])
+def test_a_model_copes_with_loans_that_are_all_alike(spark, tmp_path, model):
+    rows = [loan(f"L{number}", board_approval_date=date(1990, 1, 1)) for number in range(20)]
+    found = by_loan(model(spark, write_tables(tmp_path, **dict.fromkeys(HISTORY_TABLES, rows))))
+    assert len(found) == 20 and found.notna().all(axis=None)

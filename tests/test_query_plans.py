@@ -58,6 +58,11 @@ def test_a_single_headline_figure_reads_a_single_column(warehouse):
     assert re.findall("ReadSchema: (.*)", text) == ["struct<borrowers_obligation:decimal(12,2)>"]
 
 
+def test_shares_are_counted_without_sorting_the_loans(warehouse):
+    steps = plan(loans.loans_by_status(warehouse.snapshot())).split("Exchange")
+    assert "HashAggregate" in steps[-1] and "Sort" not in steps[-1]
+
+
 def test_the_year_filter_reaches_the_files(warehouse):
     text = plan(loans.loans_by_type(warehouse.snapshot(ReportFilter(year_from=2004))))
     assert "GreaterThanOrEqual(board_approval_date,2004-01-01)" in text

@@ -127,7 +127,8 @@ def test_every_published_table_holds_its_report(spark, awkward, tmp_path):
 
 
 def test_publishing_again_replaces_every_table(spark, warehouse, tmp_path):
-    publish_reports(spark, warehouse.root, str(tmp_path))
+    april = publish_reports(spark, warehouse.root, str(tmp_path), period=APRIL)
+    assert {line.end_of_period for line in april.collect()} == {APRIL}
     manifest = publish_reports(
         spark, warehouse.root, str(tmp_path), filters=ReportFilter(country="NAMIBIA")
     )
