@@ -2,7 +2,8 @@
 
 The ``parse_*`` functions return every input row: its identifying columns, the typed columns,
 and ``reason`` and ``record``. These two are null for a clean row; for any other they say what
-is wrong and hold the row as it came. Parsing API rows never shuffles.
+is wrong and hold the row as it came, and its typed values are not to be relied on. Parsing API
+rows never shuffles.
 """
 
 from __future__ import annotations
