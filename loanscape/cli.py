@@ -33,6 +33,7 @@ from loanscape.quality import queries as quality
 from loanscape.reports import queries as reports
 from loanscape.session import get_session
 from loanscape.sources.csv_export import NULL_STYLES
+from loanscape.sources.store import TableStore
 from loanscape.streaming import landing, loan_state, records
 
 _MODULES = (
@@ -76,6 +77,13 @@ def show_table(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     return Ledger.open(spark, tables_dir)[table]
 
 
+def stage_export(
+    spark: SparkSession, tables_dir: str, export_dir: str, null_style: str
+) -> DataFrame:
+    """Replace a folder's staging table with an already cleaned CSV export."""
+    return staging.stage_export(TableStore(spark, tables_dir), export_dir, null_style)
+
+
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every report, check and job by name."""
     return {
@@ -110,9 +118,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("loanscape", description="Loan-ledger jobs and reports.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in {**jobs(), "sql": sql, "show_table": show_table}.items():
+    for job in (*jobs().values(), stage_export, sql, show_table):
         about = inspect.getdoc(job)
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        command = commands.add_parser(job.__name__, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
         command.add_argument("tables_dir", help="a warehouse or a folder of Parquet tables")
         command.add_argument("--master", help="the Spark master, if not set by spark-submit")

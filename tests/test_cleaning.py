@@ -206,6 +206,11 @@ def test_downloaded_files_are_each_read_under_their_own_header(spark, tmp_path):
     assert refused.file_path.endswith("/lacking.csv")
 
 
+def test_aliases_are_refused_where_they_would_have_no_effect(spark, awkward, tmp_path):
+    with pytest.raises(ValueError, match="only to CSV headers"):
+        stage(TableStore(spark, str(tmp_path)), "api", awkward, aliases={"Area": "region"})
+
+
 def test_an_unknown_source_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="unknown source"):
         stage(TableStore(spark, str(tmp_path)), "spreadsheet", str(tmp_path))

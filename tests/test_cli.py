@@ -38,6 +38,13 @@ def test_a_written_table_can_be_shown(run, awkward, tmp_path, caplog):
     assert "bad_number" in run("show_table", str(tmp_path), "--table", "raw_quarantine")
 
 
+def test_an_export_can_be_staged_and_checked(run, awkward, tmp_path):
+    run("export_clean_csv", awkward, "--output-dir", f"{tmp_path}/out", "--null-style", "word")
+    staged = f"{tmp_path}/staged"
+    run("stage_export", staged, "--export-dir", f"{tmp_path}/out/export", "--null-style", "word")
+    assert "board_approval_date" in run("check_not_null", staged, "--show", "500")
+
+
 def test_a_refused_delivery_ends_with_a_message(run, awkward, capsys):
     with pytest.raises(SystemExit, match="1"):
         run("clean_api_snapshot", awkward, "--strict")
