@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -22,6 +23,7 @@ from loanscape.errors import LedgerError
 from loanscape.sources.files import FileSystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Name = TypeVar("Name")
 Result = TypeVar("Result")
@@ -57,19 +59,19 @@ class Scratch:
     and gives the optimizer its true size. An aggregate that is joined back to rows with a hot key
     goes through here too, since Spark splits a skewed join only if it shuffles both sides for it.
 
-    Used in a ``with`` block, the folder is removed at the end; otherwise it stays, for results
-    that are still to be read from it.
+    The folder is removed at the end of a ``with`` block; :func:`keep` saves the block's result.
     """
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._folder = fresh_folder(spark, "scratch")
 
-    def table(self, rows: DataFrame) -> DataFrame:
-        """Write ``rows`` once and return them as read back."""
-        path = f"{self._folder}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
+    def table(self, *parts: DataFrame, **options: str) -> DataFrame:
+        """Write the rows once, one part after the other, and return them as read back."""
+        paths = [f"{self._folder}/{uuid.uuid4().hex}" for _ in parts]
+        for rows, path in zip(parts, paths):
+            rows.write.options(**options).parquet(path)
+        return self._spark.read.schema(parts[0].schema).parquet(*paths)
 
     def __enter__(self) -> Scratch:
         return self
@@ -78,6 +80,22 @@ class Scratch:
         FileSystem(self._spark, self._folder).remove_tree(self._folder)
 
 
+def keep(result: DataFrame) -> DataFrame:
+    """Write a result to a folder of its own, so that it outlives the scratch tables behind it."""
+    return Scratch(result.sparkSession).table(result)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each action's shuffle files when it ends, not at some later collection."""
+    earlier = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, earlier)
+
+
 def concurrently(
     spark: SparkSession, actions: Mapping[Name, Callable[[], Result]]
 ) -> dict[Name, Result]:
