@@ -73,6 +73,14 @@ class Scratch:
             rows.write.options(**options).parquet(path)
         return self._spark.read.schema(parts[0].schema).parquet(*paths)
 
+    def replace_all(self, rows: DataFrame) -> DataFrame:
+        """Write the next state of a loop, and remove every table written here before it."""
+        earlier, self._folder = self._folder, fresh_folder(self._spark, "scratch")
+        try:
+            return self.table(rows)
+        finally:
+            FileSystem(self._spark, earlier).remove_tree(earlier)
+
     def __enter__(self) -> Scratch:
         return self
 
