@@ -7,15 +7,16 @@ and within four bits of one or six. A codeword is named by a 12-bit index. It fo
   the one nearest to a word halfway between them;
 - of two words one bit apart, the one of even weight needs only its nearest codeword.
 
-A fingerprint is cut into three segments. Four differing bits either leave two segments with at
-most one each, or fall as 0, 2 and 2. One table of keys for each of these six cases makes sure
-that two fingerprints within four bits share a key. A fingerprint gets about 47 keys.
+A fingerprint is cut into three segments. If four differing bits spare one segment, another has at
+most two of them, and a key joins the whole of the one to a codeword of the other. If they spare
+none, two segments have one each and the third at most two, and a key joins three codewords. So two
+fingerprints within four bits always share one of their 120 or so keys, each of over 30 bits.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, permutations
 
 import numpy as np
 
@@ -38,17 +39,27 @@ def nearby_codewords(words: np.ndarray) -> np.ndarray:
 def fuzzy_keys(fingerprints: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Arrays of keys, each with the signed 64-bit fingerprints that the keys belong to."""
     segments = [(fingerprints >> lowest) & ((1 << width) - 1) for lowest, width in _SEGMENTS]
-    within_two = [nearby_codewords(segment) for segment in segments]
-    within_one = [codewords.copy() for codewords in within_two]
-    for segment, codewords in zip(segments, within_one):
-        codewords[np.bitwise_count(segment) % 2 == 0, 1:] = _NONE
-
-    tables = [(within_one[index - 1], within_one[index]) for index in range(3)]
-    tables += [(segments[index - 1][:, None], within_two[index]) for index in range(3)]
-    for number, (left, right) in enumerate(tables):
-        row, i, j = np.nonzero((left != _NONE)[:, :, None] & (right != _NONE)[:, None, :])
-        keys = (number << _LENGTH | left[row, i]) << _INDEX_BITS | right[row, j]
-        yield keys, fingerprints[row]
+    codewords = [nearby_codewords(segment) for segment in segments]
+    # The codewords that a segment needs only against one that is two bits away.
+    for_two_bits = [(np.bitwise_count(s) % 2 == 0)[:, None] & (np.arange(6) > 0) for s in segments]
+
+    for table, (exact, fuzzy) in enumerate(permutations(range(3), 2), start=1):
+        wanted = codewords[fuzzy] != _NONE
+        if fuzzy != (exact + 1) % 3:
+            # Where both other segments differ in two bits, the next one finds the pair.
+            wanted &= ~for_two_bits[fuzzy]
+        row, i = np.nonzero(wanted)
+        yield _key(table, segments[exact][row], codewords[fuzzy][row, i]), fingerprints[row]
+
+    # In a key of three codewords, at most one is there for a two-bit difference.
+    a, b, c = (np.where(own == _NONE, np.int8(2), far) for own, far in zip(codewords, for_two_bits))
+    row, i, j, k = np.nonzero(a[:, :, None, None] + b[:, None, :, None] + c[:, None, None, :] < 2)
+    first_two = codewords[0][row, i] << _INDEX_BITS | codewords[1][row, j]
+    yield _key(0, first_two, codewords[2][row, k]), fingerprints[row]
+
+
+def _key(table: int, first_part: np.ndarray, codeword: np.ndarray) -> np.ndarray:
+    return (table << 2 * _INDEX_BITS | first_part) << _INDEX_BITS | codeword
 
 
 def _syndromes(words: np.ndarray) -> np.ndarray:

@@ -24,6 +24,8 @@ from loanscape.runtime import Scratch, keep
 
 _HASH_SEED = 42
 _SHINGLES_AT_ONCE = 1 << 16
+# A table of fingerprints is far smaller than its keys, so its size must not set the tasks.
+_FINGERPRINTS_PER_TASK = 25_000
 
 
 def near_duplicate_groups(
@@ -96,20 +98,22 @@ def _tiles(fingerprints: DataFrame, side: int, scratch: Scratch) -> DataFrame:
     """Pairs of arrays, such that any two fingerprints with a common key face each other in one.
 
     A key's fingerprints are dealt to chunks, and each chunk is joined to itself and those before.
+    Close fingerprints share many keys, but a tile that several keys give is compared only once.
     """
-    keyed = fingerprints.mapInArrow(_key_batches, "key long, fingerprint long")
+    spread = fingerprints.repartition(fingerprints.count() // _FINGERPRINTS_PER_TASK + 1)
+    keyed = spread.mapInArrow(_key_batches, "key long, fingerprint long")
     sizes = keyed.groupBy("key").count().where("count > 1")
     shared = scratch.table(sizes.select("key", F.ceil(F.col("count") / side).alias("n_chunks")))
     chunks = scratch.table(
         keyed.join(shared, "key")
         .groupBy("key", F.expr("pmod(xxhash64(fingerprint), n_chunks) AS chunk"))
-        .agg(F.collect_list("fingerprint").alias("members"))
+        .agg(F.sort_array(F.collect_list("fingerprint")).alias("members"))
     )
     later = chunks.where("chunk > 0").selectExpr(
         "key", "explode(sequence(0, chunk - 1)) AS chunk", "members AS others"
     )
     across = chunks.join(later, ["key", "chunk"]).select("members", "others")
-    return chunks.selectExpr("members", "members AS others").union(across)
+    return chunks.selectExpr("members", "members AS others").union(across).distinct()
 
 
 def _key_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -61,6 +61,12 @@ def test_fingerprints_within_four_bits_share_a_key(seed, flipped):
     assert keys_of(bits) & keys_of(bits ^ sum(1 << bit for bit in set(flipped)))
 
 
+def test_unrelated_fingerprints_seldom_share_a_key():
+    prints = np.frombuffer(np.random.default_rng(0).bytes(8 * 10_000), np.int64)
+    keys = np.concatenate([keys for keys, _ in fuzzy_keys(prints)])
+    assert len(keys) - len(np.unique(keys)) < 500
+
+
 def test_sample_documents(spark):
     rows = [(row["doc_id"], row["text"]) for row in sample("documents")]
     wanted = [(doc_id, f"{bits:016x}", least) for doc_id, bits, least in plain_groups(rows)]
