@@ -22,6 +22,8 @@ from loanscape.runtime import Scratch, keep, releasing_shuffles
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _UNITS_PER_NAT = 1 << 28
+# A vocabulary soon outgrows Parquet's dictionary, while zstd still finds the frequent words.
+_HASH_STORAGE = {"compression": "zstd", "parquet.enable.dictionary": "false"}
 
 
 @dataclass(frozen=True)
@@ -31,8 +33,8 @@ class StupidBackoff:
     N-grams of up to ``order`` words are known if the corpus has them ``min_count`` times, so that
     a text and a few copies cannot vouch for themselves. An unknown word counts as seen once.
 
-    The n-grams are counted and looked up in ``hash_slices`` turns, each shuffling its own part of
-    the hash space, which divides the disk needed at once. The ``n_frequent`` most frequent
+    The n-grams are counted and looked up in ``hash_slices`` turns, by the hash of their last
+    word, which divides the disk needed at once. The ``n_frequent`` most frequent
     n-grams are broadcast, so their occurrences are never shuffled and no join key is hot.
     """
 
@@ -59,7 +61,7 @@ def score_documents(
         texts = _hashed_words(docs.select("doc_id", "text"), scratch)
         training = texts if corpus is None else _hashed_words(corpus.select("text"), scratch)
         corpus_words = training.agg(F.sum("n_words")).first()[0] or 1
-        counts = scratch.table(*(_counts(part, model) for part in _ngram_slices(training, model)))
+        counts = scratch.table(*(_counts(training, model, n) for n in range(model.hash_slices)))
         gains = scratch.table(_gains(counts, corpus_words, model, scratch))
         gained = _gains_per_text(texts, gains, model, scratch)
 
@@ -80,44 +82,41 @@ def _hashed_words(docs: DataFrame, scratch: Scratch) -> DataFrame:
     numbered = hashed.drop("text").withColumns(
         {"row": F.monotonically_increasing_id(), "n_words": F.size("words").cast("long")}
     )
-    return scratch.table(numbered, compression="zstd")
+    return scratch.table(numbered, **_HASH_STORAGE)
 
 
-def _ngrams(texts: DataFrame, order: int) -> DataFrame:
-    """Every occurrence of an n-gram as ``row``, its hash ``ngram`` and its words.
+def _ngrams(texts: DataFrame, model: StupidBackoff, hash_slice: int | None = None) -> DataFrame:
+    """Every occurrence of an n-gram, or those of one slice: ``row``, hash ``ngram`` and words.
 
     ``back_0`` is the last word, ``back_1`` the one before, and so on; those beyond the n-gram's
     length are null, which the hash passes over.
     """
-    backs = [f"if(length > {n}, get(words, position - {n}), NULL) AS back_{n}" for n in range(order)]
+    ends = texts.selectExpr("row", "words", "posexplode(words) AS (position, back_0)")
+    if hash_slice is not None:
+        ends = ends.where(f"pmod(back_0, {model.hash_slices}) = {hash_slice}")
+    backs = [
+        f"if(length > {n}, get(words, position - {n}), NULL) AS back_{n}"
+        for n in range(1, model.order)
+    ]
     return (
-        texts.selectExpr("row", "words", f"explode(sequence(1, {order})) AS length")
-        .selectExpr("*", "posexplode(words) AS (position, word)")
-        .where("position + 1 >= length")
-        .selectExpr("row", *backs)
-        .withColumn("ngram", F.xxhash64(*_word_columns(order)))
+        ends.withColumn("length", F.explode(F.lit(list(range(1, model.order + 1)))))
+        .where("length <= position + 1")
+        .selectExpr("row", "back_0", *backs)
+        .withColumn("ngram", F.xxhash64(*_word_columns(model.order)))
     )
 
 
-def _ngram_slices(texts: DataFrame, model: StupidBackoff) -> list[DataFrame]:
-    return _slices(_ngrams(texts, model.order), model)
-
-
-def _slices(rows: DataFrame, model: StupidBackoff) -> list[DataFrame]:
-    turns = range(model.hash_slices)
-    return [rows.where(f"pmod(ngram, {model.hash_slices}) = {turn}") for turn in turns]
-
-
 def _word_columns(order: int) -> list[str]:
     return [f"back_{n}" for n in range(order)]
 
 
-def _counts(ngrams: DataFrame, model: StupidBackoff) -> DataFrame:
+def _counts(texts: DataFrame, model: StupidBackoff, hash_slice: int) -> DataFrame:
     """The known n-grams with their ``count`` and the hashes of their ``context`` and ``suffix``."""
     words = _word_columns(model.order)
     all_but_first = (F.expr(f"nvl2({before}, {w}, NULL)") for w, before in zip(words, words[1:]))
-    known = ngrams.groupBy(*words).count().where(f"count >= {model.min_count}")
-    return known.select(
+    counted = _ngrams(texts, model, hash_slice).groupBy(*words).count()
+    return counted.where(f"count >= {model.min_count}").select(
+        F.lit(hash_slice).alias("slice"),
         F.xxhash64(*words).alias("ngram"),
         F.size(F.array_compact(F.array(*words))).alias("length"),
         F.xxhash64(F.lit(None), *words[1:]).alias("context"),
@@ -136,15 +135,16 @@ def _gains(
     shares = scratch.table(
         longer.join(contexts, "context")
         .unionByName(single.withColumn("out_of", F.lit(corpus_words)))
-        .selectExpr("ngram", "length", "suffix", "count", "ln(count / out_of) AS log_share")
+        .withColumn("log_share", F.expr("ln(count / out_of)"))
+        .drop("context", "out_of")
     )
     suffixes = shares.where(not_longest).selectExpr("ngram AS suffix", "log_share AS of_suffix")
     over_suffix = F.col("log_share") - F.col("of_suffix") - math.log(model.backoff)
     return (
         shares.where("length > 1")
         .join(suffixes, "suffix")
-        .select("ngram", "count", over_suffix.alias("gain"))
-        .union(single.selectExpr("ngram", "count", "ln(count)"))
+        .select("slice", "ngram", "count", over_suffix.alias("gain"))
+        .union(single.selectExpr("slice", "ngram", "count", "ln(count)"))
         .withColumn("gain", F.rint(F.col("gain") * _UNITS_PER_NAT).cast("long"))
     )
 
@@ -159,11 +159,11 @@ def _gains_per_text(
 
     most_frequent = gains.orderBy(F.desc("count"), "ngram").limit(model.n_frequent)
     frequent = F.broadcast(scratch.table(most_frequent.select("ngram", "gain")))
-    occurrences = _ngrams(texts, model.order).select("row", "ngram")
-    rare = occurrences.join(frequent, "ngram", "left_anti")
-    parts = [occurrences.join(frequent, "ngram")]
-    for some_rare, some_gains in zip(_slices(rare, model), _slices(gains, model)):
-        parts.append(some_rare.join(some_gains, "ngram"))
+    parts = [_ngrams(texts, model).join(frequent, "ngram")]
+    for hash_slice in range(model.hash_slices):
+        rare = _ngrams(texts, model, hash_slice).join(frequent, "ngram", "left_anti")
+        # Gains have distinct, evenly spread keys, and hashing them spares sorting the occurrences.
+        parts.append(rare.join(gains.where(f"slice = {hash_slice}").hint("shuffle_hash"), "ngram"))
     return summed(scratch.table(*map(summed, parts)))
 
 

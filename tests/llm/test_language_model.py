@@ -36,7 +36,7 @@ def brute_force(rows: list[tuple], corpus: list[tuple], model: StupidBackoff) ->
         total = sum(math.log(score(ngram)) for ngram in ngrams)
         return doc_id, len(words), total, math.exp(-total / len(words)) if words else None
 
-    return [pytest.approx(scored(doc_id, words_of(text)), abs=1e-6, rel=1e-6) for doc_id, text in rows]
+    return [pytest.approx(scored(doc_id, words_of(text))) for doc_id, text in rows]
 
 
 def babble(seed: int, n_words: int) -> str:
