@@ -146,7 +146,7 @@ def format_conversations(
             "array_compact(turns.loss_span) AS loss_spans",
             "flatten(turns.attachments) AS attachments",
         )
-        .withColumn("attachment_tokens", F.expr("reduce(attachments.n_tokens, 0L, (a, b) -> a + b)"))
+        .selectExpr("*", "reduce(attachments.n_tokens, 0L, (a, b) -> a + b) AS attachment_tokens")
     )
 
 

@@ -61,7 +61,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     in_order = F.array_sort(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
     sequences = packed.where("sequence_id IS NOT NULL").groupBy("sequence_id").agg(in_order)
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda done, more: F.concat(done, more))
-    return sequences.select("sequence_id", ids.alias("ids"), F.col("pieces.offset").alias("offsets"))
+    return sequences.select("sequence_id", ids.alias("ids"), F.expr("pieces.offset AS offsets"))
 
 
 def _steps(state: DataFrame, capacity: int, scratch: Scratch) -> Iterator[DataFrame]:

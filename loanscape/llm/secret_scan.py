@@ -59,7 +59,7 @@ DETECTORS = (
 )
 
 # What people write where a real credential is meant to go.
-_PLACEHOLDER_WORDS = r"(?i)example|sample|dummy|placeholder|change_?me|redacted|your[_-]|xxxxx|123456"
+_STAND_INS = r"(?i)example|sample|dummy|placeholder|change_?me|redacted|your[_-]|xxxxx|123456"
 _DOCUMENT = ["doc_id", "text_hash"]
 
 
@@ -196,7 +196,7 @@ def _looks_random(value: Column) -> Column:
     """At least eight characters, varied, not just one kind of letter, and no stand-in word."""
     varied = F.size(F.array_distinct(F.split(value, ""))) >= 6
     plain_word = value.rlike(r"^(?:[A-Z]?[a-z_.-]++|[A-Z_.-]++|[$<{%].*)$")
-    return (F.length(value) >= 8) & varied & ~plain_word & ~value.rlike(_PLACEHOLDER_WORDS)
+    return (F.length(value) >= 8) & varied & ~plain_word & ~value.rlike(_STAND_INS)
 
 
 def _ownership(matches: DataFrame) -> DataFrame:

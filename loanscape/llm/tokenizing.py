@@ -49,8 +49,8 @@ def tokenize_into_pieces(
         max_length=max_length,
         end_id=end_id,
     )
-    schema = "doc_id long, piece int, start long, length long, ids binary"
-    return docs.selectExpr("bigint(doc_id) AS doc_id", "nvl(text, '') AS text").mapInArrow(cut, schema)
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "nvl(text, '') AS text")
+    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 class _TextEncoder:

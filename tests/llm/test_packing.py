@@ -55,7 +55,7 @@ def count_sequences(packed: list[dict], capacity: int) -> int:
     return len(filled)
 
 
-@pytest.mark.parametrize(("name", "word_by_word"), [("word_bpe_49k", True), ("byte_bpe_50k", False)])
+@pytest.mark.parametrize("name, word_by_word", [("word_bpe_49k", True), ("byte_bpe_50k", False)])
 def test_pieces_hold_the_tokenizers_own_ids(spark, name, word_by_word):
     texts = [None, "", " \n", "It's 42 ~ a~b ~~", "e ́ é ΟΔΟΣ İ x\x1fy   😀"]
     texts += ["a<|endoftext|>b <|startoftext|>", "a " * 15, "a " * 16, prose(1, 30_000)]
@@ -95,8 +95,8 @@ def test_a_hot_length_packs_alike_on_any_partitioning(spark, setting):
 def test_odd_pieces_and_the_assembled_sequences(spark):
     rows = [(1, 0, 4, b"abcd"), (1, 0, 4, b"abcd"), (None, None, 8, b"12345678")]
     rows += [(2, 0, None, b""), (3, 0, 0, b""), (4, 0, 9, b"too long!")]
-    pieces = with_clashes(small_frame(spark, rows, f"{PIECES}, ids binary"), "Item", "offset", "size")
-    packed = pack_pieces(pieces, 8)
+    pieces = small_frame(spark, rows, f"{PIECES}, ids binary")
+    packed = pack_pieces(with_clashes(pieces, "Item", "offset", "size"), 8)
     unplaced = packed.where("sequence_id IS NULL").select("doc_id", "Item", "size")
     assert unordered(unplaced) == [(doc_id, "extra", "extra") for doc_id in (2, 3, 4)]
     sequences = assemble_sequences(packed).drop("sequence_id")

@@ -19,8 +19,9 @@ from tests.llm.support import plan_of, records, sample, with_clashes
 from tests.support import unordered
 
 FILES = "doc_id long, owner string, repository string, text string"
+ASSIGN = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 PATTERNS = {
-    "assign": (r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 6),
+    "assign": (ASSIGN, 6),
     "access": (r"(AKIA[A-Z0-9]+)", 20),
     "hex": (r"([0-9a-f]+)", 24),
 }
