@@ -24,15 +24,15 @@ class Ledger:
     def __init__(self, read: Callable[[str], DataFrame]):
         self._read = cache(read)
 
-    @classmethod
-    def open(cls, spark: SparkSession, location: str, version: int | None = None) -> Ledger:
+    @staticmethod
+    def open(spark: SparkSession, location: str, version: int | None = None) -> Ledger:
         """The tables of a warehouse, all at one commit, or of a folder of Parquet tables."""
-        return cls(TableStore(spark, location, version).read)
+        return StoredLedger(TableStore(spark, location, version))
 
-    @classmethod
-    def of(cls, tables: Mapping[str, DataFrame]) -> Ledger:
+    @staticmethod
+    def of(tables: Mapping[str, DataFrame]) -> Ledger:
         """A ledger of DataFrames that are already at hand."""
-        return cls(tables.__getitem__)
+        return Ledger(tables.__getitem__)
 
     def __getitem__(self, table: str) -> DataFrame:
         return self._read(table)
@@ -66,6 +66,29 @@ class Ledger:
             self[table].createOrReplaceTempView(table)
 
 
+class StoredLedger(Ledger):
+    """A store's tables. Their periods come from its commit; only plain files are scanned."""
+
+    def __init__(self, store: TableStore):
+        self._store, self._link = store, cache(store.link)
+        super().__init__(lambda table: store.read_part(self._link(table)))
+
+    @cached_property
+    def latest_period(self) -> date | None:
+        scanned = self._unlisted and self._unlisted.latest_period
+        return max(filter(None, [scanned, *self._link("loans").listed_periods]), default=None)
+
+    @cached_property
+    def periods(self) -> list[date]:
+        scanned = self._unlisted.periods if self._unlisted else []
+        return sorted(self._link("loans").listed_periods.union(scanned))
+
+    @cached_property
+    def _unlisted(self) -> Ledger | None:
+        part = self._link("loans").unlisted
+        return Ledger.of({"loans": self._store.read_part(part)}) if part.folders else None
+
+
 class Snapshot:
     """The ledger at one period, narrowed to the loans that pass the report filters.
 

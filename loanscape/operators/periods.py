@@ -9,9 +9,6 @@ from pyspark.sql import DataFrame
 
 from loanscape.schema import PERIOD
 
-# Up to this many periods, letting every task write a file for each is cheaper than a shuffle.
-_FEW_PERIODS = 3
-
 
 def periods_of(rows: DataFrame) -> list[date]:
     """The distinct periods of ``rows``, rising. The calendar bounds their number."""
@@ -30,6 +27,6 @@ def in_periods(rows: DataFrame, periods: Iterable[date]) -> DataFrame:
     return rows.where(f"{PERIOD} IN ({days})" if days else "false")
 
 
-def cluster_by_period(rows: DataFrame, periods: list[date]) -> DataFrame:
+def cluster_by_period(rows: DataFrame) -> DataFrame:
     """Bring each period's rows together for a partitioned write, splitting large periods."""
-    return rows.hint("rebalance", PERIOD) if len(periods) > _FEW_PERIODS else rows
+    return rows.hint("rebalance", PERIOD)

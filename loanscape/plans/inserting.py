@@ -15,7 +15,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from loanscape.operators.dimensions import ONE_TURN, merged_countries, unseen_projects
-from loanscape.operators.periods import cluster_by_period, in_periods
+from loanscape.operators.periods import in_periods
 from loanscape.schema import LOAN_KEY, SATELLITES, TABLES
 from loanscape.sources.store import Part, TableStore
 
@@ -26,11 +26,10 @@ def table_writes(
     """One action per stored table, for staging rows whose keys are distinct and not in loans.
 
     ``periods`` must cover the rows; no other period of the history is read. ``turn`` orders the
-    rows that compete to name a new project or country.
+    rows that compete to name a new project or country. Pass the rows as a table written in period
+    clusters, so that one shuffle lays out all four history tables.
     """
-
-    def write_history(table: str, rows: DataFrame) -> Part:
-        return store.write(table, cluster_by_period(rows, periods), by_period=True)
+    write_history = partial(store.write, by_period=True)
 
     def append_satellite(table: str) -> Part:
         stored = in_periods(store.read(table), periods)

@@ -19,7 +19,7 @@ from loanscape.operators.admission import (
 from loanscape.operators.assembly import assemble
 from loanscape.operators.dimensions import merged_countries, unseen_projects
 from loanscape.operators.keys import PRESENCE_FLAGS, key_presence
-from loanscape.operators.periods import in_periods, periods_of
+from loanscape.operators.periods import cluster_by_period, in_periods, periods_of
 from loanscape.plans.inserting import commit_loans, table_writes
 from loanscape.runtime import Scratch, concurrently, small_frame
 from loanscape.schema import HISTORY_TABLES, PERIOD, SATELLITES, STAGING_COLUMNS
@@ -58,7 +58,8 @@ def load_snapshot_strict(
 ) -> DataFrame:
     """Load the staged batch only if it breaks no constraint; return the count for each rule.
 
-    The offending rows go to the table ``load_violations``.
+    The offending rows go to the table ``load_violations``. All six tables change in one commit,
+    so a stopped load leaves nothing behind that its retry would take for a stored key.
     """
     store = open_warehouse(spark, tables_dir, output_dir)
     batch = read_table(spark, tables_dir, "import_data")
@@ -67,7 +68,8 @@ def load_snapshot_strict(
         store.commit(replace=[store.write("load_violations", violations)])
     broken = dict(store.read("load_violations").groupBy("rule").count().collect())
     if not broken:
-        load_batch(store, batch)
+        with store.single_commit():
+            load_batch(store, batch)
     verdicts = [(rule, broken.get(rule, 0), not broken) for rule in STRICT_RULES]
     return small_frame(spark, verdicts, "rule string, n_rows bigint, loaded boolean")
 
@@ -105,7 +107,8 @@ def load_batch(store: TableStore, batch: DataFrame) -> Load:
     batch = batch.selectExpr(*STAGING_COLUMNS)
     periods = periods_of(batch)
     with Scratch(store.spark) as scratch:
-        decided = scratch.table(classify_keys(batch, in_periods(store.read("loans"), periods)))
+        classified = classify_keys(batch, in_periods(store.read("loans"), periods))
+        decided = scratch.table(cluster_by_period(classified))
         actions = table_writes(store, decided.where("verdict = 'accepted'"), periods)
         actions["quarantine"] = lambda: store.write("load_quarantine", refused_rows(batch, decided))
         done = concurrently(store.spark, {**actions, "counts": lambda: _counts(batch, decided)})

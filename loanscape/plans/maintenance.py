@@ -6,14 +6,15 @@ Each job commits all the tables it changes at once, together with a table of its
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date
 from functools import partial, reduce
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanscape.ledger import Ledger
-from loanscape.operators.periods import cluster_by_period, in_periods
+from loanscape.ledger import Ledger, StoredLedger
+from loanscape.operators.periods import cluster_by_period, in_periods, periods_of
 from loanscape.operators.rekeying import (
     apply_rekeys,
     cascade_outcomes,
@@ -23,7 +24,7 @@ from loanscape.operators.rekeying import (
 )
 from loanscape.quality.integrity import satellite_key_problems, table_inventory
 from loanscape.runtime import Scratch, concurrently, small_frame
-from loanscape.schema import LOAN_KEY, PERIOD, SATELLITES, STORED_TABLES
+from loanscape.schema import DATE, HISTORY_TABLES, LOAN_KEY, PERIOD, SATELLITES, STORED_TABLES
 from loanscape.sources.store import Part, TableStore, read_table
 from loanscape.sources.warehouse import open_warehouse
 
@@ -137,7 +138,7 @@ def purge_unreferenced_rows(
             return store.write(table, before[table].join(keys, _DIMENSION_KEYS[table], "left_anti"))
         keys = doomed.selectExpr(PERIOD, "key_value AS loan_number")
         kept = in_periods(before[table], periods[table]).join(keys, LOAN_KEY, "left_anti")
-        return store.write(table, cluster_by_period(kept, periods[table]), by_period=True)
+        return store.write(table, cluster_by_period(kept), by_period=True)
 
     parts = concurrently(spark, {table: partial(rewrite, table) for table in periods})
     satellites = [table for table in parts if table in SATELLITES]
@@ -146,7 +147,46 @@ def purge_unreferenced_rows(
         append=[parts[table] for table in satellites],
         replace=[purged_part, *(parts[table] for table in parts if table in _DIMENSION_KEYS)],
     )
-    return _purge_counts(before, purged, Ledger(store.read))
+    return _purge_counts(before, purged, StoredLedger(store))
+
+
+def withdraw_snapshot(
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    *,
+    period: date | None = None,
+) -> DataFrame:
+    """Take a wrongly loaded period out of the history; return row counts per table and period.
+
+    The default is the latest period of the given tables. All four history tables lose it in one
+    commit, which rewrites no file, and a later load takes its keys as new.
+    """
+    given = Ledger.open(spark, tables_dir)
+    period = period or given.latest_period
+    store = open_warehouse(spark, tables_dir, output_dir)
+    if period:
+        store.commit(drop_periods=dict.fromkeys(HISTORY_TABLES, [period]))
+
+    def row_counts(ledger: Ledger, name: str) -> DataFrame:
+        rows = (ledger[t].selectExpr(f"'{t}' AS table_name", PERIOD) for t in HISTORY_TABLES)
+        by_period = reduce(DataFrame.union, rows).groupBy("table_name", PERIOD)
+        return by_period.agg(F.count("*").alias(name))
+
+    written = StoredLedger(store)
+    return (
+        row_counts(given, "rows_before")
+        .join(row_counts(written, "rows_after"), ["table_name", PERIOD], "left")
+        .fillna(0, ["rows_after"])
+        .selectExpr(
+            "table_name",
+            PERIOD,
+            "rows_before",
+            "rows_before - rows_after AS rows_removed",
+            "rows_after",
+        )
+        .withColumn("latest_eop", F.lit(written.latest_period).cast(DATE))
+    )
 
 
 def compact_warehouse(
@@ -163,30 +203,39 @@ def compact_warehouse(
         rows = store.read(table)
         if table in _DIMENSION_KEYS:
             return store.write(table, rows.orderBy(_DIMENSION_KEYS[table]))
-        clustered = rows.hint("rebalance", PERIOD).sortWithinPartitions(*LOAN_KEY)
+        clustered = cluster_by_period(rows).sortWithinPartitions(*LOAN_KEY)
         return store.write(table, clustered, by_period=True)
 
     parts = concurrently(spark, {table: partial(rewrite, table) for table in STORED_TABLES})
     store.commit(replace=parts.values())
-    return table_inventory(Ledger(store.read))
+    return table_inventory(StoredLedger(store))
 
 
 def _cascade(store: TableStore, verdicts: Part, dimension: str, columns: list[str]) -> DataFrame:
-    """Rekey a dimension and the loan columns that point to it; return the written loans."""
-    decided = store.read_part(verdicts)
-    rekeyed = apply_rekeys(store.read(dimension), _DIMENSION_KEYS[dimension], decided)
-    loans = store.read("loans")
+    """Rekey a dimension and the loan columns that point to it; return the written loans.
+
+    Only the periods in which a loan uses a changed key are rewritten.
+    """
+    decided, history = store.read_part(verdicts), store.read("loans")
+    applied = decided.where("outcome = 'applied'")
+    writes, periods = {}, []
+    if not applied.isEmpty():
+        rekeyed = apply_rekeys(store.read(dimension), _DIMENSION_KEYS[dimension], decided)
+        writes[dimension] = partial(store.write, dimension, rekeyed)
+        used = history.select(PERIOD, F.explode(F.array(*columns)).alias("old_key")).distinct()
+        periods = periods_of(used.join(applied, "old_key", "left_semi"))
+
+    loans = in_periods(history, periods)
     for column in columns:
         loans = apply_rekeys(loans, column, decided)
-    written = concurrently(
-        store.spark,
-        {
-            dimension: lambda: store.write(dimension, rekeyed),
-            "loans": lambda: store.write("loans", loans.hint("rebalance", PERIOD), by_period=True),
-        },
+    if periods:
+        writes["loans"] = partial(store.write, "loans", loans, by_period=True)
+    written = concurrently(store.spark, writes)
+    rewritten = written.pop("loans", Part("loans", loans.schema))
+    store.commit(
+        drop_periods={"loans": periods}, append=[rewritten], replace=[verdicts, *written.values()]
     )
-    store.commit(replace=[verdicts, *written.values()])
-    return store.read_part(written["loans"])
+    return store.read_part(rewritten)
 
 
 def _unused_keys(ledger: Ledger) -> DataFrame:

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from loanscape.filters import ReportFilter
-from loanscape.ledger import Ledger, Snapshot
+from loanscape.ledger import Ledger, Snapshot, StoredLedger
 from loanscape.operators.assembly import assemble
 from loanscape.plans.loading import load_batch
 from loanscape.plans.staging import check_source, stage
@@ -95,7 +95,7 @@ def refresh_and_report(
     warehouse = open_warehouse(spark, tables_dir, warehouse_dir)
     load_batch(warehouse, stage(warehouse, source, input_dir or tables_dir, strict, aliases))
 
-    snapshot = Ledger(warehouse.read).snapshot()
+    snapshot = StoredLedger(warehouse).snapshot()
     report = exposure_by_region(snapshot).select(snapshot.day.alias("latest_eop"), "*")
     reports = TableStore.for_job(spark, output_dir, "reports")
     reports.commit(replace=[reports.write("exposure_by_region", report)])

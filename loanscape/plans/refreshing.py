@@ -6,28 +6,33 @@ Any number of fetches is loaded in one pass with the result of loading them one
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanscape.ledger import Ledger
+from loanscape.ledger import StoredLedger
 from loanscape.operators.admission import first_arrivals
 from loanscape.operators.cleaning import API_IDS, parse_api_rows
-from loanscape.operators.periods import in_periods, periods_of
+from loanscape.operators.periods import cluster_by_period, in_periods, periods_of
 from loanscape.plans.inserting import commit_loans, table_writes
 from loanscape.runtime import Scratch, concurrently
 from loanscape.schema import DATE, LOAN_KEY, PERIOD
 from loanscape.sources.store import Part, TableStore, read_table
-from loanscape.sources.warehouse import create_warehouse, open_warehouse
+from loanscape.sources.warehouse import open_warehouse, reset_warehouse
 
 JOURNAL = "fetch_journal"
 QUARANTINE = "fetch_quarantine"
 # The commit note that holds the newest fetch which a backfill took in.
 _BACKFILLED = "backfilled_fetch_id"
+# A stream cannot know that a fetch is whole. This note lists the fetches that may still grow,
+# and the table holds the ids of their rows that are already accounted for.
+_OPEN_FETCHES = "open_fetch_ids"
+_OPEN_ROWS = "open_fetch_rows"
 
 
 def incremental_refresh(
@@ -44,19 +49,8 @@ def incremental_refresh(
     that a stop can lose against the number of passes.
     """
     store = open_warehouse(spark, tables_dir, output_dir)
-    api_rows = read_table(spark, tables_dir, "api_rows")
-    waiting = api_rows.select("fetch_id").distinct()
-    if store.notes.get(_BACKFILLED) is not None:
-        waiting = waiting.where(F.col("fetch_id") > store.notes[_BACKFILLED])
-    if JOURNAL in store:
-        waiting = waiting.join(store.read(JOURNAL), "fetch_id", "left_anti")
-    fetch_ids = sorted(row.fetch_id for row in waiting.collect())
-    for start in range(0, len(fetch_ids), fetches_per_commit):
-        in_turn = F.col("fetch_id").isin(fetch_ids[start : start + fetches_per_commit])
-        load_fetches(store, api_rows.where(in_turn))
-    if JOURNAL not in store:
-        # There has never been a new fetch; loading none creates the journal with its columns.
-        load_fetches(store, api_rows.where("false"))
+    parsed = parse_api_rows(read_table(spark, tables_dir, "api_rows"))
+    load_new_fetches(store, parsed, fetches_per_commit=fetches_per_commit)
     return store.read(JOURNAL).orderBy("fetch_id")
 
 
@@ -67,18 +61,21 @@ def backfill_warehouse(
 
     New projects and countries are named as if the periods had been loaded in calendar order,
     whatever order they were fetched in. The tables become views under their names, and a later
-    refresh goes on with the next fetch.
+    refresh goes on with the next fetch. Earlier tables stay current until the new ones are whole.
     """
-    api_rows = read_table(spark, tables_dir, "api_rows")
-    store = create_warehouse(spark, output_dir)
-    with Scratch(spark) as scratch:
-        intake = _admit(api_rows, store.read("loans"), ["row_id"], scratch)
+    parsed = parse_api_rows(read_table(spark, tables_dir, "api_rows"))
+    store = TableStore.for_job(spark, output_dir, "warehouse")
+    archive = [store.link("api_rows")] if "api_rows" in store else []
+    with Scratch(spark) as scratch, store.single_commit():
+        reset_warehouse(store)
+        intake = _admit(parsed, store.read("loans"), ["row_id"], scratch)
         newest = intake.arrived.selectExpr("max(fetch_id)")
         actions = {**_writes(store, intake, turn=PERIOD), "newest": lambda: newest.first()[0]}
         done = concurrently(spark, actions)
-    commit_loans(store, done, replace=[done[QUARANTINE]], notes={_BACKFILLED: done["newest"]})
+        notes = {_BACKFILLED: done["newest"]}
+        commit_loans(store, done, replace=[done[QUARANTINE], *archive], notes=notes)
 
-    ledger = Ledger(store.read)
+    ledger = StoredLedger(store)
     ledger.create_views()
     use = (
         ledger["loans"]
@@ -89,22 +86,56 @@ def backfill_warehouse(
     return countries.fillna(0, ["n_loan_rows", "n_projects"])
 
 
-def load_fetches(
-    store: TableStore, api_rows: DataFrame, notes: Mapping[str, object] | None = None
+def load_new_fetches(
+    store: TableStore, parsed: DataFrame, *, whole: bool = True, fetches_per_commit: int = 24
 ) -> None:
-    """Clean raw API rows and insert, for each key not yet in loans, its first complete row.
+    """Load the parsed API rows that the journal does not account for yet, by rising fetch.
+
+    Without ``whole``, rows may repeat and more of a fetch may come later; it still ends with one
+    journal line, in which each of its rows counts once.
+    """
+    fetches = parsed.select("fetch_id").distinct()
+    if store.notes.get(_BACKFILLED) is not None:
+        fetches = fetches.where(F.col("fetch_id") > store.notes[_BACKFILLED])
+    if JOURNAL in store:
+        is_open = F.col("fetch_id").isin(store.notes.get(_OPEN_FETCHES, []))
+        fetches = fetches.join(store.read(JOURNAL).where(~is_open), "fetch_id", "left_anti")
+    for fetch_ids in batched(sorted(row.fetch_id for row in fetches.collect()), fetches_per_commit):
+        _load_fetches(store, parsed, set(fetch_ids), whole)
+    if JOURNAL not in store:
+        # There has never been a new fetch; loading none creates the journal with its columns.
+        _load_fetches(store, parsed, set(), whole)
+
+
+def _load_fetches(store: TableStore, parsed: DataFrame, fetch_ids: set[int], whole: bool) -> None:
+    """Insert, for each key not yet in loans, its first clean and complete row of these fetches.
 
-    Late rows enter; restated values do not. Rejected rows are added to ``fetch_quarantine`` and
-    a line per fetch to the journal, in the commit that shows the loans.
+    Late rows enter; restated values do not. The rejected rows and the journal change in the commit
+    that shows the loans.
     """
-    before = Ledger.of({"loans": store.read("loans")})
+    still_open = set(store.notes.get(_OPEN_FETCHES, []))
+    in_turn = F.col("fetch_id").isin(*fetch_ids)
+    rows = parsed.where(in_turn) if whole else parsed.where(in_turn).dropDuplicates(list(API_IDS))
+    if fetch_ids & still_open:
+        rows = rows.join(store.read(_OPEN_ROWS).where(in_turn), list(API_IDS), "left_anti")
+
     with Scratch(store.spark) as scratch:
-        intake = _admit(api_rows, before["loans"], API_IDS, scratch)
+        intake = _admit(rows, store.read("loans"), API_IDS, scratch)
         actions = _writes(store, intake, turn="fetch_id")
+        if not whole:
+            actions[_OPEN_ROWS] = lambda: store.write(_OPEN_ROWS, rows.select(*API_IDS))
+        before = StoredLedger(store)
         done = concurrently(store.spark, {**actions, "latest": lambda: before.latest_period})
         projects, countries = (store.read_part(done[name]) for name in ("projects", "countries"))
-        journal = store.write(JOURNAL, _journal(intake, projects, countries, done["latest"]))
-    commit_loans(store, done, append=[done[QUARANTINE], journal], notes=notes)
+        lines = _journal(intake, projects, countries, done["latest"])
+        journal = store.write(JOURNAL, _added_up(store.with_stored(JOURNAL, lines)))
+    commit_loans(
+        store,
+        done,
+        append=[done[table] for table in (QUARANTINE, _OPEN_ROWS) if table in done],
+        replace=[journal],
+        notes={_OPEN_FETCHES: sorted(still_open - fetch_ids if whole else still_open | fetch_ids)},
+    )
 
 
 @dataclass(frozen=True)
@@ -117,15 +148,12 @@ class _Intake:
     rejected: DataFrame
 
 
-def _admit(
-    api_rows: DataFrame, loans: DataFrame, order: Sequence[str], scratch: Scratch
-) -> _Intake:
+def _admit(parsed: DataFrame, loans: DataFrame, order: Sequence[str], scratch: Scratch) -> _Intake:
     """Accept the first usable row, by ``order``, of each key that is not in ``loans``."""
-    parsed = parse_api_rows(api_rows)
     arrived = scratch.table(parsed.groupBy("fetch_id", PERIOD).count())
     periods = periods_of(arrived)
     unseen = first_arrivals(parsed, order).join(in_periods(loans, periods), LOAN_KEY, "left_anti")
-    rows = scratch.table(unseen)
+    rows = scratch.table(cluster_by_period(unseen))
     rejected = rows.where("reason IS NOT NULL").selectExpr(*API_IDS, "reason", "record")
     return _Intake(arrived, periods, rows.where("reason IS NULL"), rejected)
 
@@ -163,3 +191,9 @@ def _journal(
         "new_countries",
         F.greatest(newest_so_far, F.lit(latest_before).cast(DATE)).alias("latest_eop"),
     )
+
+
+def _added_up(lines: DataFrame) -> DataFrame:
+    """One journal line per fetch, however many loads it took."""
+    counts = [F.sum(name).alias(name) for name in lines.drop("fetch_id", "latest_eop").columns]
+    return lines.groupBy("fetch_id").agg(*counts, F.max("latest_eop").alias("latest_eop"))

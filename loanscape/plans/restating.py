@@ -41,7 +41,7 @@ def upsert_balances(store: TableStore, batch: DataFrame) -> DataFrame:
     rewritten = periods_of(updated)
     untouched = in_periods(stored, rewritten).join(updated, LOAN_KEY, "left_anti")
     changed = outcomes.where("outcome IN ('updated', 'inserted')").selectExpr(*_COLUMNS)
-    merged = cluster_by_period(untouched.unionByName(changed), periods)
+    merged = cluster_by_period(untouched.unionByName(changed))
     written = concurrently(
         store.spark,
         {

@@ -49,7 +49,11 @@ class FileSystem:
             stream.close()
 
     def create_text(self, path: str, text: str) -> bool:
-        """Make a file that appears whole or not at all; false if the name is already taken."""
+        """Make a file that appears whole or not at all; false if the name is already taken.
+
+        Where a rename overwrites, as on local disks and object stores, two writers at the same
+        moment can both succeed.
+        """
         draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
@@ -58,6 +62,12 @@ class FileSystem:
             stream.close()
         return not self.exists(path) and self._fs.rename(draft, self._path(path))
 
+    def move(self, path: str, target: str) -> None:
+        """Give a file a new path that is not yet taken, making the folders on the way."""
+        self._fs.mkdirs(self._path(target).getParent())
+        if self.exists(target) or not self._fs.rename(self._path(path), self._path(target)):
+            raise OSError(f"{path} cannot be moved to {target}")
+
     def remove_tree(self, folder: str) -> None:
         """Delete a folder with all that is in it. Only for folders that this run has made."""
         self._fs.delete(self._path(folder), True)

@@ -18,7 +18,8 @@ from __future__ import annotations
 import logging
 import threading
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
@@ -46,6 +47,16 @@ class Part:
     schema: StructType
     folders: tuple[dict, ...] = ()
 
+    @property
+    def listed_periods(self) -> set[date]:
+        """The periods that were noted when the part's folders were written."""
+        return {date.fromisoformat(day) for f in self.folders for day in f.get("periods", ())}
+
+    @property
+    def unlisted(self) -> Part:
+        """The folders whose periods only a scan can tell, such as linked plain files."""
+        return Part(self.table, self.schema, tuple(f for f in self.folders if "periods" not in f))
+
 
 class TableStore:
     """The tables under ``root``, as of the newest commit or of an earlier ``version``."""
@@ -56,6 +67,8 @@ class TableStore:
         self.root = self._files.qualified(root)
         self._log = CommitLog(spark, self.root, version)
         self._lock = threading.Lock()
+        self._uncommitted: dict | None = None
+        self._own_writes: dict[str, list[str]] = defaultdict(list)
 
     @classmethod
     def for_job(cls, spark: SparkSession, root: str | None, label: str) -> TableStore:
@@ -73,11 +86,20 @@ class TableStore:
     @property
     def notes(self) -> dict:
         """Small values committed together with the tables, such as a stream's progress."""
-        return self._log.state.get("notes", {})
+        return self._state.get("notes", {})
+
+    @property
+    def reset_at(self) -> int:
+        """The version at which the tables were last reset; 0 if they never were."""
+        return self._state.get("reset_at", 0)
+
+    @property
+    def _state(self) -> dict:
+        return self._log.state if self._uncommitted is None else self._uncommitted
 
     @property
     def _tables(self) -> dict[str, dict]:
-        return self._log.state.get("tables", {})
+        return self._state.get("tables", {})
 
     def __contains__(self, table: str) -> bool:
         return table in self._tables
@@ -90,6 +112,12 @@ class TableStore:
         """A table as of this store's commit; later commits do not change the DataFrame."""
         return self.read_part(self.link(table))
 
+    def with_stored(self, table: str, rows: DataFrame) -> DataFrame:
+        """``rows`` together with what the table holds so far, if it exists yet."""
+        if table not in self:
+            return rows
+        return rows.unionByName(self.read(table), allowMissingColumns=True)
+
     def link(self, table: str) -> Part:
         """A whole table as a part; committing it to another store copies it without any I/O.
 
@@ -121,7 +149,12 @@ class TableStore:
         """Write ``rows`` to a new folder, with one subfolder per period if asked."""
         path = f"{table}/write={unique_name()}"
         rows.write.parquet(f"{self.root}/{path}", partitionBy=PERIOD if by_period else None)
-        return Part(table, rows.schema, (_folder(path, _BY_PERIOD if by_period else _FLAT),))
+        self._own_writes[table].append(f"{self.root}/{path}")
+        folder = _folder(path, _BY_PERIOD if by_period else _FLAT)
+        if by_period:
+            names = (name.partition("=") for name in self._files.names_in(f"{self.root}/{path}"))
+            folder["periods"] = [day for column, _, day in names if column == PERIOD]
+        return Part(table, rows.schema, (folder,))
 
     def write_split(
         self, rows: DataFrame, target: str, columns: Mapping[str, list[str]]
@@ -150,22 +183,40 @@ class TableStore:
 
         ``drop_periods`` takes whole periods out of tables before the appends, which lets a job
         rewrite a few periods and leave the rest of the history where it lies. ``reset``
-        starts from no tables at all.
+        starts from no tables and no notes at all.
         """
         with self._lock:
-            tables = {} if reset else dict(self._tables)
+            state = {"reset_at": self.version + 1} if reset else self._state
+            tables = dict(state.get("tables", {}))
             for table, periods in (drop_periods or {}).items():
                 days = {period.isoformat() for period in periods}
-                folders = [
-                    {**folder, "dropped_periods": sorted(days.union(folder["dropped_periods"]))}
-                    for folder in tables[table]["folders"]
-                ]
-                tables[table] = {**tables[table], "folders": folders}
+                folders = (_without_days(folder, days) for folder in tables[table]["folders"])
+                in_use = [folder for folder in folders if folder.get("periods") != []]
+                tables[table] = {**tables[table], "folders": in_use}
             for part in replace:
                 tables[part.table] = _entry(part, [])
             for part in append:
                 tables[part.table] = _entry(part, tables.get(part.table, {}).get("folders", []))
-            self._log.append({"tables": tables, "notes": {**self.notes, **(notes or {})}})
+            notes = {**state.get("notes", {}), **(notes or {})}
+            if self._uncommitted is None:
+                self._log.append({**state, "tables": tables, "notes": notes})
+            else:
+                self._uncommitted = {**state, "tables": tables, "notes": notes}
+
+    @contextmanager
+    def single_commit(self) -> Iterator[None]:
+        """Turn a block's commits into one at its end; until then only this object sees them."""
+        self._uncommitted = self._log.state
+        try:
+            yield
+            self._log.append(self._uncommitted)
+        finally:
+            self._uncommitted = None
+
+    def discard_own_writes(self, table: str) -> None:
+        """Delete what this object wrote for a working table that has since been emptied."""
+        for folder in self._own_writes.pop(table, []):
+            self._files.remove_tree(folder)
 
     def superseded_folders(self) -> list[str]:
         """Folders of earlier versions and failed writes, for the operator's retention policy.
@@ -212,6 +263,13 @@ def _folder(path: str, layout: str) -> dict:
     return {"path": path, "layout": layout, "dropped_periods": []}
 
 
+def _without_days(folder: dict, days: set[str]) -> dict:
+    if "periods" in folder:
+        days = days.intersection(folder["periods"])
+        folder = {**folder, "periods": [day for day in folder["periods"] if day not in days]}
+    return {**folder, "dropped_periods": sorted(days.union(folder["dropped_periods"]))}
+
+
 def _entry(part: Part, earlier: list[dict]) -> dict:
     """A ledger table shows its declared columns, whatever lineage columns its files add."""
     schema = TABLES.get(part.table, part.schema)

@@ -11,10 +11,15 @@ from loanscape.sources.store import Part, TableStore
 def create_warehouse(spark: SparkSession, warehouse_dir: str | None = None) -> TableStore:
     """Create the six tables, typed and empty, or reset them to that."""
     store = TableStore.for_job(spark, warehouse_dir, "warehouse")
-    store.commit(replace=[Part(table, TABLES[table]) for table in STORED_TABLES], reset=True)
+    reset_warehouse(store)
     return store
 
 
+def reset_warehouse(store: TableStore) -> None:
+    """Leave only the six empty tables; refreshes and streams then start from the beginning."""
+    store.commit(replace=[Part(table, TABLES[table]) for table in STORED_TABLES], reset=True)
+
+
 def open_warehouse(
     spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None
 ) -> TableStore:

@@ -5,5 +5,6 @@ folder, it goes on from its saved progress. ``files_per_batch`` bounds a micro-b
 
 No ledger row is ever too late, so no watermark could bound Spark's state store. What must be
 remembered per loan is therefore kept in Parquet tables beside the results, where it can be
-pruned by period, and both are committed together with the number of the batch.
+pruned by period, and both are committed together. No result depends on the order of the files or
+on how they are cut into batches.
 """

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanscape.functions.measures import totals
 from loanscape.functions.parsing import API_DATES, readable_date
-from loanscape.plans.refreshing import load_fetches
+from loanscape.operators.cleaning import parse_api_rows
+from loanscape.plans.refreshing import load_new_fetches
 from loanscape.schema import LOAN_KEY, PERIOD
 from loanscape.sources.store import TableStore
 from loanscape.sources.warehouse import open_warehouse
-from loanscape.streaming.runner import drain, read_landing
+from loanscape.streaming.runner import drain, drain_and_settle, read_landing
 
 # The commit note that holds the warehouse's version when the landing stream first started.
 _STARTED = "landing_started_at"
@@ -28,13 +30,15 @@ def stream_landing_refresh(
 ) -> DataFrame:
     """Load each landed API fetch into the warehouse exactly once; return every period's totals.
 
-    ``n_added`` counts the loans gained since the stream first started, across restarts.
+    Files are cleaned as they are read and loaded in the order of their rows. ``n_added`` counts the
+    loans gained since the stream first started, across restarts.
     """
     store = open_warehouse(spark, tables_dir, output_dir)
     if _STARTED not in store.notes:
         store.commit(notes={_STARTED: store.version})
     fetches = read_landing(spark, tables_dir, "api_rows", files_per_batch)
-    drain(fetches, store, "landing", load_fetches)
+    load = partial(load_new_fetches, whole=False)
+    drain_and_settle(fetches, store, "landing", parse_api_rows, load)
 
     at_start = TableStore(spark, store.root, store.notes[_STARTED])
     given = at_start.read("loans").groupBy(PERIOD).count()

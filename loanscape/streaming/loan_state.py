@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from loanscape.operators.picking import first_per_key, last_per_key
 from loanscape.runtime import Scratch, concurrently
 from loanscape.schema import LOAN_KEY, PERIOD
 from loanscape.sources.store import TableStore
-from loanscape.streaming.runner import BatchStep, drain, read_landing, with_stored
+from loanscape.streaming.runner import drain, drain_and_settle, read_landing
 
 
 def stream_period_kpis(
@@ -26,7 +27,10 @@ def stream_period_kpis(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep each period's totals per country current, counting only a loan key's first row."""
-    return _follow(spark, tables_dir, output_dir, files_per_batch, "period_totals", add_to_totals)
+    store = TableStore.for_job(spark, output_dir, "streams")
+    api_rows = read_landing(spark, tables_dir, "api_rows", files_per_batch)
+    drain(api_rows, store, "period_totals", _add_to_totals)
+    return store.read("period_totals")
 
 
 def stream_current_loans(
@@ -37,7 +41,10 @@ def stream_current_loans(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep each loan's newest state, taking corrections and ignoring late older snapshots."""
-    return _follow(spark, tables_dir, output_dir, files_per_batch, "current_loans", upsert_current)
+    store = TableStore.for_job(spark, output_dir, "streams")
+    api_rows = read_landing(spark, tables_dir, "api_rows", files_per_batch)
+    drain_and_settle(api_rows, store, "current_loans", _newest_states, _upsert_current)
+    return store.read("current_loans")
 
 
 def stream_status_changes(
@@ -47,41 +54,57 @@ def stream_status_changes(
     *,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Append an event whenever a newer snapshot shows a loan in another status."""
-    return _follow(spark, tables_dir, output_dir, files_per_batch, "status_changes", append_changes)
+    """Append an event whenever a newer snapshot shows a loan in another status.
+
+    If a row lands in a later run than rows that follow it, its loan's events are put right.
+    """
+    store = TableStore.for_job(spark, output_dir, "streams")
+    api_rows = read_landing(spark, tables_dir, "api_rows", files_per_batch)
+    drain_and_settle(api_rows, store, "status_changes", _first_statuses, _record_changes)
+    return store.read("status_changes")
+
 
+def _add_to_totals(store: TableStore, api_rows: DataFrame, notes: Mapping[str, object]) -> None:
+    """Add the batch's uncounted loan keys to ``counted_rows`` and their sums to the totals.
 
-def add_to_totals(store: TableStore, api_rows: DataFrame, notes: Mapping[str, object]) -> None:
-    """Add the batch's uncounted loan keys to ``counted_rows`` and their sums to the totals."""
+    A row that comes after a counted one with a higher id takes its place, and only the periods in
+    which that happens are summed anew.
+    """
     amounts = [AMOUNTS[name] for name in HEADLINE]
     rows = _usable(api_rows).selectExpr(*LOAN_KEY, "row_id", "country_code", *amounts)
+    stored = store.with_stored("counted_rows", rows.where("false"))
     with Scratch(store.spark) as scratch:
-        fresh = scratch.table(first_per_key(rows, LOAN_KEY, ["row_id"]))
-        periods = periods_of(fresh)
-        if "counted_rows" in store:
-            earlier = in_periods(store.read("counted_rows"), periods)
-            fresh = fresh.join(earlier, LOAN_KEY, "left_anti")
-        counted = store.write("counted_rows", cluster_by_period(fresh, periods), by_period=True)
+        firsts = scratch.table(first_per_key(rows, LOAN_KEY, ["row_id"]))
+        rivals = in_periods(stored, periods_of(firsts)).selectExpr(*LOAN_KEY, "row_id AS rival")
+        fresh = scratch.table(
+            firsts.join(rivals, LOAN_KEY, "left").where("rival IS NULL OR row_id < rival")
+        )
+        corrected = periods_of(fresh.where("rival IS NOT NULL"))
+        standing = in_periods(stored, corrected).join(fresh, LOAN_KEY, "left_anti")
+        to_count = cluster_by_period(standing.unionByName(fresh.drop("rival")))
+        counted = store.write("counted_rows", to_count, by_period=True)
 
     cell = [PERIOD, "country_code"]
     added = (
         store.read_part(counted)
         .groupBy(*cell)
-        .agg(F.expr("count(*) AS total_loans"), *totals(*HEADLINE))
+        .agg(F.expr("count(*) AS total_loans"), *totals(*HEADLINE), F.lit(True).alias("is_new"))
     )
     current = (
-        with_stored(store, "period_totals", added)
+        store.with_stored("period_totals", added)
+        .where(F.col("is_new") | ~F.col(PERIOD).isin(corrected))
         .groupBy(*cell)
         .agg(F.expr("sum(total_loans) AS total_loans"), *grand_totals(*HEADLINE))
     )
-    store.commit(append=[counted], replace=[store.write("period_totals", current)], notes=notes)
-
+    store.commit(
+        drop_periods={"counted_rows": corrected} if corrected else None,
+        append=[counted],
+        replace=[store.write("period_totals", current)],
+        notes=notes,
+    )
 
-def upsert_current(store: TableStore, api_rows: DataFrame, notes: Mapping[str, object]) -> None:
-    """Merge the batch into ``current_loans``.
 
-    A fetch restates nearly every loan, so rewriting the table costs no more than the batch does.
-    """
+def _newest_states(api_rows: DataFrame) -> DataFrame:
     rows = _usable(api_rows).selectExpr(
         "loan_number",
         "row_id",
@@ -92,24 +115,74 @@ def upsert_current(store: TableStore, api_rows: DataFrame, notes: Mapping[str, o
         "disbursed_amount",
         "borrowers_obligation",
     )
-    known = with_stored(store, "current_loans", rows)
-    newest = last_per_key(known, ["loan_number"], [PERIOD, "row_id"])
-    store.commit(replace=[store.write("current_loans", newest)], notes=notes)
+    return _newest_per_loan(rows)
 
 
-def append_changes(store: TableStore, api_rows: DataFrame, notes: Mapping[str, object]) -> None:
-    """Append the batch's events to ``status_changes`` and move ``last_statuses`` on.
+def _upsert_current(store: TableStore, states: DataFrame) -> None:
+    newest = _newest_per_loan(store.with_stored("current_loans", states))
+    store.commit(replace=[store.write("current_loans", newest)])
 
-    Only the first row of a loan key can advance its loan, so the window sees one row per period
-    however often a loan is repeated. The remembered row has no ``row_id`` and sorts first.
-    """
+
+def _newest_per_loan(states: DataFrame) -> DataFrame:
+    return last_per_key(states, ["loan_number"], [PERIOD, "row_id"])
+
+
+def _first_statuses(api_rows: DataFrame) -> DataFrame:
+    """Only the first row of a loan key can advance its loan."""
     rows = _usable(api_rows).where("loan_status IS NOT NULL")
     statuses = rows.select(*LOAN_KEY, "row_id", folded("loan_status"))
-    firsts = first_per_key(statuses, LOAN_KEY, ["row_id"])
+    return first_per_key(statuses, LOAN_KEY, ["row_id"])
+
+
+def _record_changes(store: TableStore, arrived: DataFrame) -> None:
+    """Add the arrived statuses' events to ``status_changes`` and move ``last_statuses`` on.
+
+    ``status_history`` keeps every row that has advanced a loan. It is read only when rows come out
+    of order, to work out their loans' events again from the start.
+    """
+    rows = store.with_stored("last_statuses", arrived.withColumn("is_new", F.lit(True)))
+    with Scratch(store.spark) as scratch:
+        is_late = F.expr("min(if(is_new, row_id, NULL)) <= max(if(is_new, NULL, row_id)) AS late")
+        late = scratch.table(rows.groupBy("loan_number").agg(is_late).where("late"))
+        in_order = late.isEmpty()
+        if not in_order:
+            earlier = store.read("status_history").join(late, "loan_number", "left_semi")
+            rows = rows.unionByName(earlier, allowMissingColumns=True)
+
+        advances = scratch.table(_advances(rows))
+        events = advances.where("old_status != loan_status").selectExpr(
+            "row_id",
+            "loan_number",
+            "previous_period",
+            PERIOD,
+            "old_status",
+            "loan_status AS new_status",
+        )
+        if not in_order:
+            standing = store.read("status_changes").join(late, "loan_number", "left_anti")
+            events = events.unionByName(standing)
+        tables = {
+            "status_changes": events,
+            "status_history": advances.where("is_new").select(arrived.columns),
+            "last_statuses": advances.where("is_last").select(arrived.columns),
+        }
+        writes = {table: partial(store.write, table, rows) for table, rows in tables.items()}
+        changes, history, last = concurrently(store.spark, writes).values()
+    if in_order:
+        store.commit(append=[history, changes], replace=[last])
+    else:
+        store.commit(append=[history], replace=[last, changes])
+
+
+def _advances(statuses: DataFrame) -> DataFrame:
+    """The rows that show their loan at a later period than all before, each with the one before.
+
+    The window sees one row per period, however often a loan is repeated.
+    """
     arrival = Window.partitionBy("loan_number").orderBy("row_id")
     reached = F.max(PERIOD).over(arrival.rowsBetween(Window.unboundedPreceding, -1))
-    advances = (
-        with_stored(store, "last_statuses", firsts)
+    return (
+        first_per_key(statuses, LOAN_KEY, ["row_id", "is_new"])
         .withColumn("previous_period", reached)
         .where(f"previous_period IS NULL OR {PERIOD} > previous_period")
         .withColumns(
@@ -119,39 +192,7 @@ def append_changes(store: TableStore, api_rows: DataFrame, notes: Mapping[str, o
             }
         )
     )
-    with Scratch(store.spark) as scratch:
-        notable = scratch.table(advances.where("is_last OR old_status != loan_status"))
-        events = notable.where("old_status != loan_status").selectExpr(
-            "row_id",
-            "loan_number",
-            "previous_period",
-            PERIOD,
-            "old_status",
-            "loan_status AS new_status",
-        )
-        last = notable.where("is_last").selectExpr(*LOAN_KEY, "loan_status")
-        written = concurrently(
-            store.spark,
-            {
-                "events": lambda: store.write("status_changes", events),
-                "last": lambda: store.write("last_statuses", last),
-            },
-        )
-    store.commit(append=[written["events"]], replace=[written["last"]], notes=notes)
 
 
 def _usable(api_rows: DataFrame) -> DataFrame:
     return complete_rows(clean_rows(parse_api_rows(api_rows)))
-
-
-def _follow(
-    spark: SparkSession,
-    tables_dir: str,
-    output_dir: str | None,
-    files_per_batch: int | None,
-    table: str,
-    step: BatchStep,
-) -> DataFrame:
-    store = TableStore.for_job(spark, output_dir, "streams")
-    drain(read_landing(spark, tables_dir, "api_rows", files_per_batch), store, table, step)
-    return store.read(table)

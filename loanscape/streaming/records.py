@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from loanscape.functions.measures import AMOUNTS, PRINCIPAL_DUE
 from loanscape.schema import LOAN_KEY
 from loanscape.sources.store import TableStore
-from loanscape.streaming.runner import drain, read_landing, with_stored
+from loanscape.streaming.runner import drain, read_landing
 
 # What each table contributes to a record.
 _PIECES = {
@@ -53,7 +53,7 @@ def append_complete(store: TableStore, pieces: DataFrame, notes: Mapping[str, ob
     only_values = [F.max(name).alias(name) for name in pieces.columns if name not in LOAN_KEY]
     complete = " AND ".join(f"in_{table}" for table in _PIECES)
     records = (
-        with_stored(store, "waiting_records", pieces)
+        store.with_stored("waiting_records", pieces)
         .groupBy(*LOAN_KEY)
         .agg(*only_values)
         .selectExpr(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from os.path import commonprefix
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +11,7 @@ from loanscape.errors import LedgerError
 from loanscape.runtime import small_frame
 from loanscape.schema import TABLES
 from loanscape.sources.files import FileSystem
-from loanscape.sources.store import TableStore
+from loanscape.sources.store import Part, TableStore
 
 # Writes one micro-batch to the store, and passes the notes to the commit that completes it.
 BatchStep = Callable[[TableStore, DataFrame, Mapping[str, object]], None]
@@ -19,11 +20,15 @@ BatchStep = Callable[[TableStore, DataFrame, Mapping[str, object]], None]
 def read_landing(
     spark: SparkSession, tables_dir: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files of ``<tables_dir>/<table>.parquet`` as a stream, oldest file first."""
-    path = f"{tables_dir}/{table}.parquet"
-    if FileSystem(spark, path).is_file(path):
-        # A stream takes a folder or a pattern, but not the name of a single file.
-        path = f"{tables_dir}/{{{table}.parquet}}"
+    """The Parquet files of a table as a stream, oldest file first.
+
+    The table is the landing folder ``<tables_dir>/<table>.parquet``, or one that jobs append to.
+    """
+    part = TableStore(spark, tables_dir).link(table)
+    # A stream takes one folder or pattern, but neither a list nor the name of a single file.
+    paths = [folder["path"] for folder in part.folders]
+    parent = commonprefix(paths).rpartition("/")[0]
+    path = f"{parent}/{{{','.join(path.removeprefix(f'{parent}/') for path in paths)}}}"
     reader = spark.readStream.schema(TABLES[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -39,7 +44,8 @@ def drain(
     After a stop, Spark offers the last batch again unless it had recorded it as done. The batch
     number in the store's own last commit tells whether that batch had already been applied.
     """
-    progress, checkpoint = f"{name}_batch", f"{store.root}/_progress/{name}"
+    since_reset = f"-{store.reset_at}" if store.reset_at else ""
+    progress, checkpoint = f"{name}_batch", f"{store.root}/_progress/{name}{since_reset}"
     if progress in store.notes and not FileSystem(store.spark, checkpoint).exists(checkpoint):
         raise LedgerError(f"{checkpoint} is gone, so new files cannot be told from applied ones")
 
@@ -66,6 +72,28 @@ def drain(
         step(store, small_frame(store.spark, [], stream.schema), {progress: -1})
 
 
-def with_stored(store: TableStore, table: str, rows: DataFrame) -> DataFrame:
-    """``rows`` together with what the table holds so far, if it exists yet."""
-    return rows.unionByName(store.read(table), allowMissingColumns=True) if table in store else rows
+def drain_and_settle(
+    stream: DataFrame,
+    store: TableStore,
+    name: str,
+    prepare: Callable[[DataFrame], DataFrame],
+    settle: Callable[[TableStore, DataFrame], None],
+) -> None:
+    """Set every prepared micro-batch aside, and ``settle`` them together when no file is waiting.
+
+    Files written side by side come in no particular order, so a result that depends on the order
+    of rows cannot be settled batch by batch. This way a batch also costs only its own rows. What a
+    stopped run has set aside is settled by the next one.
+    """
+    unsettled = f"unsettled_{name}"
+
+    def set_aside(store: TableStore, batch: DataFrame, notes: Mapping[str, object]) -> None:
+        store.commit(append=[store.write(unsettled, prepare(batch))], notes=notes)
+
+    drain(stream, store, name, set_aside)
+    waiting = store.link(unsettled)
+    if waiting.folders:
+        with store.single_commit():
+            settle(store, store.read_part(waiting))
+            store.commit(replace=[Part(unsettled, waiting.schema)])
+        store.discard_own_writes(unsettled)

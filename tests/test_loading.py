@@ -86,6 +86,32 @@ def test_a_strict_load_stores_all_or_nothing(spark, tmp_path, batch, n_stored):
     assert tuples(store.read("load_violations").select("rule", "loan_number")) == offenders
 
 
+def test_a_strict_load_stopped_at_any_table_stores_nothing_and_can_be_retried(spark, tmp_path):
+    tables, output = write_tables(tmp_path / "in", import_data=MAY_ROWS), str(tmp_path / "out")
+    for table in STORED_TABLES:
+        with stop_at_write(table), pytest.raises(Stop):
+            load_snapshot_strict(spark, tables, output)
+        assert not any(stored_rows(TableStore(spark, output)).values())
+    assert load_snapshot_strict(spark, tables, output).first().loaded
+    assert [read_table(spark, output, table).count() for table in HISTORY_TABLES] == [5] * 4
+
+
+def test_a_stopped_backfill_leaves_the_warehouse_and_a_reset_starts_afresh(spark, tmp_path):
+    rows = [api_row(1), api_row(2, fetch_id=2)]
+    tables, output = write_tables(tmp_path / "in", api_rows=rows), str(tmp_path / "out")
+    backfill_warehouse(spark, tables, output)
+    before = TableStore(spark, output)
+    for table in STORED_TABLES:
+        with stop_at_write(table), pytest.raises(Stop):
+            backfill_warehouse(spark, tables, output)
+    assert TableStore(spark, output).version == before.version
+    assert before.read("loans").count() == 2
+
+    create_warehouse(spark, output)
+    journal = incremental_refresh(spark, tables, output)
+    assert tuples(journal.select("fetch_id", "n_inserted")) == [(1, 1), (2, 1)]
+
+
 def test_a_failed_merge_leaves_the_earlier_table(spark, awkward, tmp_path):
     with stop_at_write("countries"), pytest.raises(Stop):
         merge_countries(spark, awkward, str(tmp_path))

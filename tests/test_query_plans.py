@@ -53,6 +53,16 @@ def test_a_report_reads_one_period_and_forces_no_broadcast(warehouse, report):
     assert bool(whole_history) == (report is loans.loans_year_to_date)
 
 
+def test_finding_a_warehouses_periods_starts_no_job(spark, awkward, tmp_path):
+    compact_warehouse(spark, awkward, str(tmp_path))
+    scanned = Ledger.open(spark, awkward).periods
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    n_jobs = scheduler.numTotalJobs()
+    ledger = Ledger.open(spark, str(tmp_path))
+    assert (ledger.periods, ledger.snapshot().period) == (scanned, scanned[-1])
+    assert scheduler.numTotalJobs() == n_jobs
+
+
 def test_a_single_headline_figure_reads_a_single_column(warehouse):
     text = plan(kpis.portfolio_kpis(warehouse.snapshot()).select("total_due"))
     assert re.findall("ReadSchema: (.*)", text) == ["struct<borrowers_obligation:decimal(12,2)>"]

@@ -13,10 +13,20 @@ from pyspark.errors import StreamingQueryException
 from loanscape import TableStore
 from loanscape.definitions import definition
 from loanscape.errors import LedgerError
+from loanscape.plans.refreshing import incremental_refresh
 from loanscape.schema import STORED_TABLES
+from loanscape.sources.warehouse import create_warehouse
 from loanscape.streaming import landing, loan_state, records
 from tests.awkward_ledger import awkward_tables
-from tests.support import arrow_table, assert_same_rows, sql_rows, stop_after_batch, stop_at_write
+from tests.small_ledger import api_row
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    sql_rows,
+    stop_after_batch,
+    stop_at_write,
+    tuples,
+)
 
 TABLES = awkward_tables(seed=1)
 API_STREAMS = {
@@ -62,6 +72,60 @@ def test_rows_delivered_again_change_nothing(spark, awkward, tmp_path, statement
     assert_same_rows(result.toArrow(), sql_rows(awkward, definition(statement)))
 
 
+@pytest.mark.parametrize("statement", ["landed_period_totals", "period_totals", "status_changes"])
+def test_the_order_of_the_files_does_not_matter(spark, awkward, tmp_path, statement):
+    for table in STORED_TABLES:
+        land(tmp_path, table, TABLES[table])
+    for piece in (2, 0, 1):
+        land(tmp_path, "api_rows", TABLES["api_rows"][piece::3])
+    result = API_STREAMS[statement](spark, str(tmp_path), files_per_batch=1)
+    assert_same_rows(result.toArrow(), sql_rows(awkward, definition(statement)))
+
+
+def test_earlier_rows_in_a_later_run_put_the_events_right(spark, awkward, tmp_path):
+    folder, output = tmp_path / "in", str(tmp_path / "out")
+    for rows in (TABLES["api_rows"][150:300], TABLES["api_rows"][300:], TABLES["api_rows"][:200]):
+        land(folder, "api_rows", rows)
+        result = loan_state.stream_status_changes(spark, str(folder), output)
+    assert_same_rows(result.toArrow(), sql_rows(awkward, definition("status_changes")))
+
+
+def test_a_split_stopped_and_repeated_fetch_has_one_journal_line(spark, tmp_path):
+    folder, output = tmp_path / "in", create_warehouse(spark, str(tmp_path / "out")).root
+    first, second, third = [api_row(1), api_row(2, project_id=None)], [api_row(3)], [api_row(4)]
+
+    def accounts() -> tuple:
+        store = TableStore(spark, output)
+        lines = [line[:5] for line in tuples(store.read("fetch_journal"))]
+        return lines, store.read("fetch_quarantine").count()
+
+    for rows in (first, second, first):
+        land(folder, "api_rows", rows)
+    with stop_after_batch(0), pytest.raises(StreamingQueryException):
+        landing.stream_landing_refresh(spark, str(folder), output, files_per_batch=1)
+    assert "fetch_journal" not in TableStore(spark, output)
+    landing.stream_landing_refresh(spark, str(folder), output, files_per_batch=1)
+    assert accounts() == ([(1, 3, 1, 0, 2)], 1)
+
+    land(folder, "api_rows", third + first)
+    for job in (incremental_refresh, landing.stream_landing_refresh):
+        job(spark, str(folder), output)
+        assert accounts() == ([(1, 4, 1, 0, 3)], 1)
+
+    create_warehouse(spark, output)
+    landing.stream_landing_refresh(spark, str(folder), output)
+    assert accounts() == ([(1, 4, 1, 0, 3)], 1)
+
+
+def test_micro_batches_do_not_each_rewrite_the_state(spark, tmp_path):
+    for row_id in range(3):
+        land(tmp_path, "api_rows", [api_row(row_id)])
+    output = tmp_path / "out"
+    found = loan_state.stream_current_loans(spark, str(tmp_path), str(output), files_per_batch=1)
+    assert found.count() == 3
+    assert [path.parent.name for path in output.glob("*/write=*")] == ["current_loans"]
+
+
 def test_records_complete_in_any_order_and_survive_a_failed_batch(spark, awkward, tmp_path):
     folder, output = tmp_path / "in", str(tmp_path / "out")
     for seed, table in enumerate(("loans", "loan_money", "loan_thirdparty")):
