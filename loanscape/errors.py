@@ -19,3 +19,7 @@ class DirtyDataError(LedgerError):
 
 class ConcurrentWriteError(LedgerError):
     """Another writer committed to the same folder first."""
+
+
+class FetchError(LedgerError):
+    """An endpoint's pages do not add up to a whole ledger."""

@@ -4,50 +4,52 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanscape.operators.ordered import running_totals
+from loanscape.errors import MissingTableError
 from loanscape.runtime import Scratch
-from loanscape.schema import API_COLUMNS
-from loanscape.sources.api_pages import read_pages
-from loanscape.sources.files import FileSystem
-from loanscape.sources.store import read_table
+from loanscape.schema import API_COLUMNS, TABLES
+from loanscape.sources.api_pages import read_all_pages
+from loanscape.sources.store import Part, TableStore
+
+_ARCHIVE = "api_rows"
 
 
 def fetch_ledger(
     spark: SparkSession,
     tables_dir: str,
+    output_dir: str | None = None,
     *,
     url_template: str,
-    n_pages: int,
     page_size: int = 10_000,
-    limit: int | None = None,
     connections: int | None = None,
 ) -> DataFrame:
-    """Fetch the endpoint's pages and add them to ``api_rows`` as a new fetch; return its rows.
+    """Pull all of an endpoint's pages into ``api_rows`` as a new fetch; return it as read back.
 
-    ``url_template`` may use ``{page_no}`` (from 1), ``{offset}`` and ``{page_size}``. Nothing is
-    added unless every page arrives. The folder ``api_rows.parquet`` is also the landing folder
-    that the streaming jobs watch.
+    ``url_template`` uses ``{page_no}`` (from 1) or ``{offset}``, and may use ``{page_size}``. The
+    first short page is the last. The archive in ``output_dir`` starts as a copy of that in
+    ``tables_dir``, if there is one, and gains the fetch in one commit or not at all.
     """
-    archive = f"{tables_dir}/api_rows.parquet"
-    last_fetch = last_row = 0
-    if FileSystem(spark, archive).exists(archive):
-        earlier = read_table(spark, tables_dir, "api_rows")
-        newest = earlier.selectExpr("nvl(max(fetch_id), 0)", "nvl(max(row_id), 0)")
-        last_fetch, last_row = newest.first()
-
-    pages = spark.range(n_pages).selectExpr(
-        "int(id + 1) AS page_no", f"id * {page_size:d} AS offset", f"{page_size:d} AS page_size"
-    )
+    store = TableStore.for_job(spark, output_dir, "archive")
+    earlier = _archive_of(store if _ARCHIVE in store else TableStore(spark, tables_dir))
+    newest = store.read_part(earlier).selectExpr("nvl(max(fetch_id), 0)", "nvl(max(row_id), 0)")
+    last_fetch, last_row = newest.first()
+
     with Scratch(spark) as scratch:
-        read = read_pages(pages, url_template, limit=limit, connections=connections)
-        rows = scratch.table(read.rows)
-        sizes = rows.groupBy("page_no").count()
-        ends = running_totals(sizes, ["page_no"], {"n": "count"}, scratch)
-        rows.join(ends, "page_no").selectExpr(
-            f"{last_row}L + running_n - count + record_no AS row_id",
+        records = read_all_pages(spark, url_template, page_size, scratch, connections=connections)
+        rows = records.selectExpr(
+            f"{last_row}L + offset + record_no AS row_id",
             f"{last_fetch + 1}L AS fetch_id",
             "current_timestamp() AS fetched_at",
             "page_no",
+            "record_no",
             *API_COLUMNS,
-        ).write.parquet(archive, mode="append")
-    return read_table(spark, tables_dir, "api_rows").where(f"fetch_id = {last_fetch + 1}")
+        )
+        fetch = store.write(_ARCHIVE, rows)
+    store.commit(replace=[earlier], append=[fetch])
+    return store.read_part(fetch).select("fetch_id", "page_no", "record_no", "row_id", *API_COLUMNS)
+
+
+def _archive_of(store: TableStore) -> Part:
+    try:
+        return store.link(_ARCHIVE)
+    except MissingTableError:
+        return Part(_ARCHIVE, TABLES[_ARCHIVE])

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
-from pyspark.sql.types import LongType, StringType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import LongType, StringType, StructType
 
-from loanscape.runtime import Scratch
+from loanscape.errors import FetchError
+from loanscape.operators.ordered import running_totals
+from loanscape.runtime import Scratch, keep
 from loanscape.schema import API_COLUMNS, struct_of
 from loanscape.sources import page_fetcher
 
@@ -18,6 +21,9 @@ cloudpickle.register_pickle_by_value(page_fetcher)
 
 logger = logging.getLogger(__name__)
 
+# A wave asks for one more page per this many already fetched, so few requests go past the end.
+_WAVE_GROWTH = 4
+
 
 @dataclass(frozen=True)
 class PageRead:
@@ -46,22 +52,75 @@ def read_pages(
     order, and never does so silently.
     """
     spark = pages.sparkSession
-    schema = struct_of(
-        **{field.name: field.dataType for field in pages.schema},
-        record_no=LongType(),
-        **dict.fromkeys(API_COLUMNS, StringType()),
-    )
     fetch = partial(
         page_fetcher.fetch_pages, url_template=url_template, header=API_COLUMNS, timeout=timeout
     )
     spread = pages.distinct().repartition(connections or spark.sparkContext.defaultParallelism)
-    rows = spread.mapInArrow(fetch, schema)
+    rows = spread.mapInArrow(fetch, _record_schema(pages))
     if limit is None:
         return PageRead(rows)
 
-    fetched = Scratch(spark).table(rows)
-    n_cut_off = max(fetched.count() - limit, 0)
-    if not n_cut_off:
-        return PageRead(fetched)
-    logger.warning("the limit of %d rows cut off %d more", limit, n_cut_off)
-    return PageRead(fetched.orderBy(*pages.columns, "record_no").limit(limit), n_cut_off)
+    with Scratch(spark) as scratch:
+        fetched = scratch.table(rows)
+        n_cut_off = max(fetched.count() - limit, 0)
+        if n_cut_off:
+            logger.warning("the limit of %d rows cut off %d more", limit, n_cut_off)
+        return PageRead(keep(first_records(fetched, pages.columns, limit, scratch)), n_cut_off)
+
+
+def first_records(rows: DataFrame, page: list[str], limit: int, scratch: Scratch) -> DataFrame:
+    """The first rows in page order, found by each page's offset and so without sorting them."""
+    ends = running_totals(rows.groupBy(*page).count(), page, {"n": "count"}, scratch)
+    room = ends.selectExpr(*page, f"{limit:d} - (running_n - count) AS room").where("room > 0")
+    return rows.join(scratch.table(room), page).where("record_no <= room").drop("room")
+
+
+def read_all_pages(
+    spark: SparkSession,
+    url_template: str,
+    page_size: int,
+    scratch: Scratch,
+    *,
+    connections: int | None = None,
+    timeout: float = 60,
+) -> DataFrame:
+    """Fetch pages in growing waves until one is short; return rows as :func:`read_pages` does.
+
+    ``url_template`` uses ``{page_no}`` (from 1) or ``{offset}``, and may use ``{page_size}``. It
+    fails if a page up to the short one is missing, foreign or too long, or a later one has records.
+    """
+    if page_size < 1 or "{page_no" not in url_template and "{offset" not in url_template:
+        raise ValueError("paging needs a positive page size and {page_no} or {offset} in the URL")
+    connections = connections or spark.sparkContext.defaultParallelism
+    request = {"url_template": url_template, "header": API_COLUMNS, "timeout": timeout}
+    waves, n_asked, last = [], 0, None
+    while last is None or last.page_no == n_asked:
+        n_more = 1 if last else max(connections, n_asked // _WAVE_GROWTH)
+        pages = spark.range(n_asked, n_asked + n_more, numPartitions=connections).selectExpr(
+            "int(id + 1) AS page_no", f"id * {page_size:d} AS offset", f"{page_size:d} AS page_size"
+        )
+        schema = _record_schema(pages).add("n_records", LongType()).add("failure", StringType())
+        probe = partial(page_fetcher.probe_pages, schema=to_arrow_schema(schema), **request)
+        waves.append(scratch.table(pages.mapInArrow(probe, schema)))
+        n_asked += n_more
+
+        outcomes = waves[-1].where("record_no IS NULL")
+        not_full, last_filled = outcomes.selectExpr(
+            f"min(if(n_records = {page_size:d}, NULL, struct(page_no, n_records, failure)))",
+            "nvl(max(if(n_records > 0, page_no, NULL)), 0)",
+        ).first()
+        last = last or not_full
+        if last and last.failure is not None:
+            raise FetchError(f"the fetch stopped at page {last.page_no}: {last.failure}")
+        if last and (last.n_records > page_size or last_filled > last.page_no):
+            raise FetchError(f"page {last.page_no} has {last.n_records} records, not {page_size}")
+    records = reduce(DataFrame.union, waves).where(f"record_no > 0 AND page_no <= {last.page_no}")
+    return records.drop("n_records", "failure")
+
+
+def _record_schema(pages: DataFrame) -> StructType:
+    return struct_of(
+        **{field.name: field.dataType for field in pages.schema},
+        record_no=LongType(),
+        **dict.fromkeys(API_COLUMNS, StringType()),
+    )

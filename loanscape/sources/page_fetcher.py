@@ -33,6 +33,25 @@ def fetch_pages(
                 done += len(block)
 
 
+def probe_pages(
+    batches: Iterator[pa.RecordBatch], schema: pa.Schema, **request: object
+) -> Iterator[pa.RecordBatch]:
+    """Like :func:`fetch_pages`, for pages that may lie past the end and so must not fail the task.
+
+    After its records, each page has a closing row with its ``n_records`` or its ``failure``.
+    """
+    for page in (pages[index : index + 1] for pages in batches for index in range(len(pages))):
+        outcome: dict = {"n_records": 0}
+        try:
+            for block in fetch_pages(iter([page]), **request):
+                outcome["n_records"] += len(block)
+                unset = [pa.nulls(len(block), kind) for kind in schema.types[block.num_columns :]]
+                yield pa.RecordBatch.from_arrays([*block.columns, *unset], schema.names)
+        except (OSError, ValueError) as error:
+            outcome = {"failure": str(error)}
+        yield pa.RecordBatch.from_pylist([page.to_pylist()[0] | outcome], schema)
+
+
 def _page_blocks(url: str, header: list[str], timeout: float) -> Iterator[pa.RecordBatch]:
     as_text = csv.ConvertOptions(
         column_types=dict.fromkeys(header, pa.string()), strings_can_be_null=True, null_values=[""]

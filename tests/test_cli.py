@@ -45,6 +45,11 @@ def test_an_export_can_be_staged_and_checked(run, awkward, tmp_path):
     assert "board_approval_date" in run("check_not_null", staged, "--show", "500")
 
 
+def test_the_tables_can_be_bucketed_into_the_catalog(run, spark, awkward):
+    assert "loan_money" in run("bucket_warehouse", awkward, "--schema", "fast", "--buckets", "2")
+    assert spark.catalog.tableExists("fast.loans")
+
+
 def test_a_refused_delivery_ends_with_a_message(run, awkward, capsys):
     with pytest.raises(SystemExit, match="1"):
         run("clean_api_snapshot", awkward, "--strict")

@@ -9,23 +9,28 @@ import urllib.error
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
 from loanscape import TableStore
-from loanscape.plans.exports import export_clean_csv
+from loanscape.errors import FetchError, LedgerError
+from loanscape.plans.exports import Destination, deliver_exports, export_clean_csv
 from loanscape.plans.fetching import fetch_ledger
-from loanscape.plans.staging import stage_export
+from loanscape.plans.staging import stage, stage_export
 from loanscape.runtime import small_frame
 from loanscape.schema import API_COLUMNS, STAGING_COLUMNS
 from loanscape.sources import page_fetcher
-from loanscape.sources.api_pages import read_pages
+from loanscape.sources.api_pages import first_records, read_pages
 from loanscape.sources.csv_export import NULL_STYLES, read_export, write_export
 from loanscape.sources.database import Database, approval_span, read_staging, write_staging
 from loanscape.sources.downloads import read_downloads
+from loanscape.sources.files import FileSystem
+from loanscape.sources.store import read_table
+from loanscape.streaming.loan_state import stream_current_loans
 from tests.awkward_ledger import csv_line
-from tests.small_ledger import loan
-from tests.support import frame, tuples, unordered
+from tests.small_ledger import JUNE, api_row, loan
+from tests.support import Stop, frame, stop_at_write, tuples, unordered, write_tables
 
 HARD_NAMES = ["NA", " a ", "a,b", '"', 'a ""b', "a\\", '\\"', "a\nb", "a\r\nb", "a\rb", "#", "河𝟙"]
 
@@ -42,11 +47,11 @@ def hard_rows(spark):
 
 @pytest.mark.parametrize("style", NULL_STYLES)
 def test_an_export_reads_back_unchanged_and_as_standard_csv(spark, hard_rows, tmp_path, style):
-    edition = write_export(hard_rows, str(tmp_path), style)
+    write_export(hard_rows, str(tmp_path), style)
     assert unordered(read_export(spark, str(tmp_path), style)) == unordered(hard_rows)
 
     records = []
-    for path in Path(edition).glob("*.csv"):
+    for path in tmp_path.glob("*.csv"):
         with open(path, encoding="utf-8", newline="") as file:
             reader = csv.DictReader(file)
             records += reader
@@ -65,10 +70,38 @@ def test_every_short_mix_of_special_characters_survives_an_export(spark, tmp_pat
     assert sorted(read_back.to_pylist()) == sorted(texts)
 
 
-def test_an_export_replaces_the_earlier_one(spark, hard_rows, tmp_path):
-    write_export(hard_rows, str(tmp_path), "empty")
-    write_export(hard_rows.limit(1), str(tmp_path), "empty")
+def test_an_export_replaces_the_earlier_one_also_after_a_stop(spark, hard_rows, tmp_path):
+    (tmp_path / "notes.txt").write_text("not the export's own")
+    write_export(hard_rows.repartition(3), str(tmp_path), "empty")
+    with mock.patch.object(FileSystem, "move", side_effect=Stop), pytest.raises(Stop):
+        write_export(hard_rows, str(tmp_path), "empty")
+    with pytest.raises(LedgerError, match="stopped halfway"):
+        read_export(spark, str(tmp_path), "empty")
+
+    assert write_export(hard_rows.limit(1), str(tmp_path), "empty") == f"file:{tmp_path}"
     assert read_export(spark, str(tmp_path), "empty").count() == 1
+    assert [path.parent for path in tmp_path.rglob("*.csv")] == [tmp_path]
+    assert (tmp_path / "notes.txt").exists()
+
+
+def test_deliveries_show_the_same_totals_however_often_they_ran(spark, tmp_path):
+    rows = [api_row(1, country="Namibia"), api_row(2, borrowers_obligation="2.5")]
+    rows += [api_row(3, end_of_period=None), api_row(4, disbursed_amount="much")]
+    tables, output = write_tables(tmp_path / "in", api_rows=rows), str(tmp_path / "out")
+    importers = [Destination(style, str(tmp_path / style), style) for style in NULL_STYLES]
+    with pytest.raises(ValueError, match="unknown null style"):
+        deliver_exports(spark, tables, output, destinations=[*importers, ("x", output, "none")])
+    assert [path.name for path in tmp_path.iterdir()] == ["in"]
+
+    for _ in range(2):
+        totals = deliver_exports(spark, tables, output, destinations=importers)
+    assert unordered(totals) == [
+        (name, period, folder, *figures)
+        for name, folder, _ in importers
+        for period, *figures in [(None, 1, 28, 1, None), (JUNE, 2, 52, 2, 2.5)]
+    ]
+    assert read_table(spark, output, "raw_quarantine").first().row_id == 4
+    assert deliver_exports(spark, write_tables(tmp_path / "nothing")).isEmpty()
 
 
 def test_an_unknown_null_style_is_refused_before_any_work(spark, tmp_path):
@@ -100,6 +133,31 @@ def test_a_large_download_keeps_its_records_in_order(spark, scratch, setting, tm
     assert unordered(found) == list(enumerate(records))
 
 
+def test_downloads_are_split_whatever_their_quotes_and_line_ends(spark, scratch, setting, tmp_path):
+    setting("spark.sql.files.maxPartitionBytes", "300")
+    records = ['5" pipe,x', '"a\r\n\r\nb","c\n""d""\ne"', 'x,"\n",y', 'ends "oddly', "a,,"] * 40
+    (tmp_path / "awkward.csv").write_bytes("\r\n\r\n".join(["", *records]).encode())
+    plain = [f"{number},x" for number in range(300)]
+    (tmp_path / "plain.csv").write_text("\n".join(plain))
+
+    found = read_downloads(spark, str(tmp_path), scratch)
+    by_file = unordered(found.select("file_path", "record_no", "record_text"))
+    assert [row[1:] for row in by_file] == [*enumerate(records), *enumerate(plain)]
+    pieces = spark.read.schema("file_path string, piece long").parquet(*found.inputFiles())
+    assert min(n for _, n in tuples(pieces.distinct().groupBy("file_path").count())) > 5
+
+
+def test_a_download_may_have_any_number_of_columns(spark, tmp_path):
+    header = [*(f"extra {n}" for n in range(70)), *API_COLUMNS]
+    for row_id, names in enumerate([header, [*header, "region"]]):
+        fields = [api_row(row_id).get(name) for name in names]
+        (tmp_path / f"{row_id}.csv").write_text(f"{csv_line(names)}\n{csv_line(fields)}\n")
+    store = TableStore(spark, str(tmp_path / "out"))
+    staged = stage(store, "api_files", f"{tmp_path}/*.csv")
+    assert tuples(staged.select("loan_number")) == [("LN0",)]
+    assert tuples(store.read("raw_quarantine").select("reason")) == [("repeated_column:region",)]
+
+
 @pytest.fixture
 def endpoint(tmp_path) -> str:
     """The URL template of three pages with 2, 0 and 3 records."""
@@ -125,7 +183,7 @@ def test_every_page_is_read_once_with_its_text_unchanged(spark, endpoint):
 
 def test_a_row_limit_says_how_much_it_cut_off(spark, endpoint, caplog):
     read = read_pages(page_list(spark, 2, 1, 0), endpoint, limit=3)
-    assert tuples(read.rows.select("loan_number")) == [("0-0",), ("0-1",), ("2-0",)]
+    assert unordered(read.rows.select("loan_number")) == [("0-0",), ("0-1",), ("2-0",)]
     assert read.n_cut_off == 2 and "cut off 2" in caplog.text
     assert read_pages(page_list(spark, 0), endpoint, limit=2).n_cut_off == 0
 
@@ -136,16 +194,55 @@ def test_a_missing_or_foreign_page_fails(spark, endpoint, page, message):
         read_pages(page_list(spark, 0, page), endpoint).rows.collect()
 
 
-def test_fetches_are_archived_in_arrival_order_and_only_when_whole(spark, endpoint, tmp_path):
-    tables = str(tmp_path / "tables")
-    fetch_ledger(spark, tables, url_template=endpoint.replace("{page}", "{page_no}"), n_pages=2)
-    by_offset = {"url_template": endpoint.replace("{page}", "{offset}"), "page_size": 2}
-    with pytest.raises(Exception, match="cannot be fetched"):
-        fetch_ledger(spark, tables, n_pages=3, **by_offset)
-    second = fetch_ledger(spark, tables, n_pages=2, **by_offset)
-    assert unordered(second.select("row_id", "fetch_id", "loan_number")) == [
-        (row_id, 2, number) for row_id, number in enumerate(("0-0", "0-1", "2-0", "2-1", "2-2"), 4)
-    ]
+def test_a_row_limit_keeps_the_rows_spread_over_tasks(spark, scratch):
+    rows = spark.range(0, 400, 1, 4).selectExpr("id DIV 50 AS page", "id % 50 + 1 AS record_no")
+    kept = first_records(rows, ["page"], 320, scratch).selectExpr("page", "spark_partition_id()")
+    found = tuples(kept)
+    assert len(found) == 320 and max(found)[0] == 6 and len({task for _, task in found}) == 4
+
+
+def serve(folder: Path, *sizes: int | None) -> str:
+    """Pages of the given sizes under their offsets, for two records a page; None is missing."""
+    folder.mkdir()
+    for page, size in enumerate(sizes):
+        if size is not None:
+            rows = [api_row(2 * page + n) for n in range(size)]
+            records = [API_COLUMNS, *([row[name] for name in API_COLUMNS] for row in rows)]
+            (folder / f"{2 * page}.csv").write_text("".join(f"{csv_line(r)}\n" for r in records))
+    return folder.as_uri() + "/{offset}.csv"
+
+
+def test_a_fetch_reads_to_the_last_page_and_is_archived_only_when_whole(spark, tmp_path):
+    archive, state = str(tmp_path / "archive"), str(tmp_path / "state")
+
+    def fetch(url: str):
+        return fetch_ledger(spark, archive, archive, url_template=url, page_size=2, connections=2)
+
+    fetch(serve(tmp_path / "first", 2, 0))
+    assert stream_current_loans(spark, archive, state).count() == 2
+    longer = serve(tmp_path / "second", 2, 2, 2, 2, 1)
+    with stop_at_write("api_rows"), pytest.raises(Stop):
+        fetch(longer)
+    found = unordered(fetch(longer).select("row_id", "fetch_id", "page_no", "loan_number"))
+    assert found == [(n + 3, 2, n // 2 + 1, f"LN{n}") for n in range(9)]
+    assert read_table(spark, archive, "api_rows").count() == 11
+    assert stream_current_loans(spark, archive, state).count() == 9
+
+
+@pytest.mark.parametrize(
+    "sizes, message",
+    [
+        ((2, 2), "cannot be fetched"),
+        ((2, None, 1), "cannot be fetched"),
+        ((2, 1, 2), "page 2 has 1 records"),
+        ((3, 1), "page 1 has 3 records"),
+    ],
+)
+def test_pages_that_do_not_add_up_archive_nothing(spark, tmp_path, sizes, message):
+    archive, url = str(tmp_path / "archive"), serve(tmp_path / "pages", *sizes)
+    with pytest.raises(FetchError, match=message):
+        fetch_ledger(spark, archive, archive, url_template=url, page_size=2, connections=2)
+    assert "api_rows" not in TableStore(spark, archive)
 
 
 def test_a_busy_server_is_asked_again(monkeypatch):
