@@ -98,6 +98,6 @@ def _fit_without(cells: DataFrame, fold: int, n_loans: int) -> LinearRegressionM
         predictionCol=f"without_{fold}",
         regParam=_RATE_SPREAD * _SHRINKAGE / n_loans,
         standardization=False,
-        solver="normal",
+        solver="l-bfgs",
     )
     return regression.fit(cells.where(f"fold != {fold}"))

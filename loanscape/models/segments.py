@@ -19,8 +19,6 @@ _SHARES = {
     "undisbursed_share": "undisbursed_amount",
     "due_share": "borrowers_obligation",
 }
-# Loans are pooled on a grid with this many steps per share before the centres are sought.
-_GRID = 50
 # k-means can settle in a poor optimum, so the best of a few starts is kept.
 _STARTS = 4
 
@@ -71,17 +69,14 @@ def segment_profiles(loans: DataFrame) -> DataFrame:
 
 def _centres(loans: DataFrame, segments: int, scratch: Scratch) -> list[list[float]]:
     """The centres in rising order, so that segment numbers do not depend on the start."""
-    grid = [F.expr(f"int({name} * {_GRID}) AS {name}_step") for name in _SHARES]
-    mean = F.array(*(F.round(F.avg(name), 9) for name in _SHARES)).alias("mean")
-    cells = scratch.table(
-        loans.groupBy(*grid).agg(F.expr("count(*) AS count"), mean).orderBy("mean")
-    )
-    first_cells = cells.take(segments + 1)
-    if len(first_cells) <= segments:
-        # With no more cells than segments, each cell is a segment of its own.
-        return sorted(cell.mean for cell in first_cells) or [[0.0] * len(_SHARES)]
+    triples = loans.groupBy(F.array(*_SHARES).alias("shares")).count()
+    triples = scratch.table(triples.orderBy("shares"))
+    first_triples = triples.take(segments + 1)
+    if len(first_triples) <= segments:
+        # With no more distinct points than segments, each point is a centre.
+        return sorted(triple.shares for triple in first_triples) or [[0.0] * len(_SHARES)]
 
-    points = cells.select("count", array_to_vector("mean").alias("features"))
+    points = triples.select("count", array_to_vector("shares").alias("features"))
     # The block solver fails when a start finds fewer centres than asked for.
     k_means = partial(KMeans, k=segments, weightCol="count", tol=1e-3, solver="row")
     fits = {seed: partial(k_means(seed=seed).fit, points) for seed in range(_STARTS)}

@@ -24,9 +24,6 @@ LOAN_TERMS = {
 # The principal's order of magnitude in doublings; null unless it is positive.
 SIZE_STEP = "int(log2(original_principal_amount))"
 
-# Beyond this many trait values the rarest count as unseen; it keeps exact solvers usable.
-_MOST_TRAITS = 2048
-
 
 def described_loans(snapshot: Snapshot) -> DataFrame:
     """The snapshot's loans that have balances and dates, with a region where one is stored."""
@@ -41,9 +38,8 @@ def traits(features: Mapping[str, str]) -> Column:
 
 
 def trait_encoder(cells: DataFrame) -> CountVectorizerModel:
-    """One indicator in ``features`` per word of ``traits``; unseen words are ignored."""
-    encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MOST_TRAITS)
-    return encoder.fit(cells)
+    """One indicator in ``features`` for every word of ``traits``; unseen words are ignored."""
+    return CountVectorizer(inputCol="traits", outputCol="features", vocabSize=2**31 - 1).fit(cells)
 
 
 def publish_estimates(

@@ -15,6 +15,7 @@ from loanscape.models.cancellation import cancellation_risk
 from loanscape.models.drawdown import disbursement_forecast
 from loanscape.models.rates import estimate_missing_rates
 from loanscape.models.segments import loan_segments
+from loanscape.models.shared import trait_encoder
 from loanscape.schema import HISTORY_TABLES
 from loanscape.sources.store import read_table
 from tests.awkward_ledger import awkward_tables
@@ -139,6 +140,17 @@ def test_five_segments_explain_most_of_the_spread(spark):
     assert within < 0.1 * ((loans[SHARES] - loans[SHARES].mean()) ** 2).values.sum()
 
 
+def test_shares_that_lie_close_together_still_make_five_segments(spark, tmp_path):
+    rows = [loan(f"L{n}", cancelled_amount=Decimal(n) / 10) for n in range(50)]
+    tables = write_tables(tmp_path, **dict.fromkeys(HISTORY_TABLES, rows))
+    assert set(by_loan(loan_segments(spark, tables)).segment) == set(range(5))
+
+
+def test_every_trait_value_becomes_a_feature(spark):
+    cells = spark.range(5000).selectExpr("array(string(id)) AS traits")
+    assert len(trait_encoder(cells).transform(cells).first().features) == 5000
+
+
 def test_segments_hold_clipped_shares_and_keep_equal_loans_together(spark, awkward):
     loans = by_loan(loan_segments(spark, awkward))
     expected = sql_rows(
