@@ -130,25 +130,31 @@ def exposure_bridge(earlier: Snapshot, later: Snapshot) -> DataFrame:
 
     The causes always add up to the change: whatever new loans, departed loans, disbursements,
     repayments and exchange rates do not explain is ``other``. A loan that changes its country
-    leaves one and enters the other. Missing amounts count as zero.
+    leaves one and enters the other. Only ``loans`` says which loans there are, and a movement
+    counts only if both of its balances are known, so a missing amount shows only in ``other``.
     """
 
     def balances(snapshot: Snapshot, side: str) -> DataFrame:
-        sold = snapshot.rows("loan_thirdparty")
-        return snapshot.rows("loans", "loan_money").join(sold, "loan_number", "left").selectExpr(
-            "loan_number",
-            "country_code",
-            f"""named_struct(
-                'due', nvl(borrowers_obligation, 0),
-                'disbursed', disbursed_amount,
-                'repaid', -nvl(repaid_to_bank, 0) - nvl(repaid_third_party, 0),
-                'revalued', nvl(exchange_adjustment, 0)) AS {side}""",
+        amounts = (
+            "borrowers_obligation AS due, disbursed_amount, repaid_to_bank, repaid_third_party,"
+            " exchange_adjustment"
+        )
+        return (
+            snapshot.rows("loans")
+            .join(snapshot.rows("loan_money"), "loan_number", "left")
+            .join(snapshot.rows("loan_thirdparty"), "loan_number", "left")
+            .selectExpr("loan_number", "country_code", f"struct({amounts}) AS {side}")
         )
 
+    def moved(amount: str) -> str:
+        return f"nvl(new.{amount} - old.{amount}, 0)"
+
     causes = {
         "entered": "if(old IS NULL, new.due, 0)",
         "departed": "if(new IS NULL, -old.due, 0)",
-        **{name: f"new.{name} - old.{name}" for name in ("disbursed", "repaid", "revalued")},
+        "disbursed": moved("disbursed_amount"),
+        "repaid": f"-{moved('repaid_to_bank')} - {moved('repaid_third_party')}",
+        "revalued": moved("exchange_adjustment"),
     }
     amounts = {"opening_due": "old.due", **causes, "closing_due": "new.due"}
     other = F.expr(" - ".join(["closing_due", "opening_due", *causes])).cast(TOTAL)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loanscape.analytics import borrowers, exposure, history, networks, schedules, sketches
 from loanscape.filters import ReportFilter
 from loanscape.ledger import Ledger, Snapshot
-from loanscape.runtime import Scratch
+from loanscape.runtime import Scratch, keep
 from loanscape.sources.store import TableStore, read_table
 
 # The date shown when none is given; it need not be a stored period.
@@ -79,7 +79,8 @@ def top_loans_per_country(
 
 def exposure_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How strongly the amount due is concentrated in few loans and countries, per snapshot."""
-    return exposure.exposure_concentration(Ledger.open(spark, tables_dir), Scratch(spark))
+    with Scratch(spark) as scratch:
+        return keep(exposure.exposure_concentration(Ledger.open(spark, tables_dir), scratch))
 
 
 def project_summary(
@@ -93,7 +94,8 @@ def audit_sample(
     spark: SparkSession, tables_dir: str, filters: ReportFilter | None = None, *, size: int = 200
 ) -> DataFrame:
     """A repeatable sample of loans to check by hand, drawn in proportion to the amount owed."""
-    return exposure.audit_sample(Snapshot.open(spark, tables_dir, filters), size, Scratch(spark))
+    with Scratch(spark) as scratch:
+        return keep(exposure.audit_sample(Snapshot.open(spark, tables_dir, filters), size, scratch))
 
 
 def maturity_ladder(
@@ -119,19 +121,22 @@ def signing_lags(
 
 def resolve_project_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each renumbered project's final id, and the requests that go in a circle."""
-    return networks.project_chains(Ledger.open(spark, tables_dir), Scratch(spark))
+    with Scratch(spark) as scratch:
+        return keep(networks.project_chains(Ledger.open(spark, tables_dir), scratch))
 
 
 def connected_borrowers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of projects tied by shared borrowers, and what each group owes."""
-    return networks.connected_borrowers(Ledger.open(spark, tables_dir), Scratch(spark))
+    with Scratch(spark) as scratch:
+        return keep(networks.connected_borrowers(Ledger.open(spark, tables_dir), scratch))
 
 
 def guarantee_reach(
     spark: SparkSession, tables_dir: str, filters: ReportFilter | None = None
 ) -> DataFrame:
     """Every country that a borrower's default could reach through chains of guarantees."""
-    return networks.guarantee_reach(Snapshot.open(spark, tables_dir, filters), Scratch(spark))
+    with Scratch(spark) as scratch:
+        return keep(networks.guarantee_reach(Snapshot.open(spark, tables_dir, filters), scratch))
 
 
 def approx_distinct_projects(
@@ -154,7 +159,8 @@ def approx_commitment_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
 
 def borrower_name_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Borrower names within a country that are probably misspellings of each other."""
-    return borrowers.name_matches(read_table(spark, tables_dir, "loans"), Scratch(spark))
+    with Scratch(spark) as scratch:
+        return keep(borrowers.name_matches(read_table(spark, tables_dir, "loans"), scratch))
 
 
 def borrower_master(

@@ -17,24 +17,16 @@ def near_matches(names: DataFrame, scope: str, scratch: Scratch) -> DataFrame:
     Two such names become equal when at most two characters are deleted from each (Bocek, Hunt
     and Stiller, "Fast similarity search in large dictionaries", 2007). So names meet on their
     shortened forms: none is missed, and names that merely share a common word never meet. A
-    name of n characters has about n * n / 2 forms, which travel as a hash and a number.
+    name of n characters has about n * n / 2 forms, which travel as a hash and a number. Only those
+    that several names hold reach the join, and Spark splits it where many names hold one.
     """
     numbered = scratch.table(names.selectExpr(scope, "name", "monotonically_increasing_id() AS id"))
-    tasks = _task_count(numbered)
-    # Deleting at the place just past the end deletes nothing, which gives the longer forms.
-    forms = (
-        numbered.repartition(tasks, "id")
-        .selectExpr("*", "explode(sequence(1, length(name) + 1)) AS i")
-        .selectExpr(scope, "id", "i", "overlay(name, '', i, 1) AS rest")
-        .selectExpr(scope, "id", "rest", "explode(sequence(i, length(rest) + 1)) AS j")
-        .selectExpr(f"xxhash64({scope}, overlay(rest, '', j, 1)) AS form", "id")
-        .repartition(tasks, "form")
-    )
-    # The optimizer takes an exploded table to be as small as its input and would broadcast it.
+    forms = shortened_forms(numbered, scope)
+    shared = scratch.table(forms.groupBy("form").count().where("count > 1").select("form"))
+    holders = scratch.table(forms.join(shared, "form", "left_semi"))
     candidates = (
-        forms.toDF("form", "id_a")
-        .hint("merge")
-        .join(forms.toDF("form", "id_b"), "form")
+        holders.toDF("form", "id_a")
+        .join(holders.toDF("form", "id_b"), "form")
         .where("id_a < id_b")
         .select("id_a", "id_b")
         .distinct()
@@ -52,6 +44,19 @@ def near_matches(names: DataFrame, scope: str, scratch: Scratch) -> DataFrame:
     )
 
 
+def shortened_forms(names: DataFrame, scope: str) -> DataFrame:
+    """Each ``id`` with every ``form`` of its name, once: a hash of it less up to two characters."""
+    # Deleting at the place just past the end deletes nothing, which gives the longer forms.
+    return (
+        names.repartition(_task_count(names), "id")
+        .selectExpr("*", "explode(sequence(1, length(name) + 1)) AS i")
+        .selectExpr(scope, "id", "i", "overlay(name, '', i, 1) AS rest")
+        .selectExpr(scope, "id", "rest", "explode(sequence(i, length(rest) + 1)) AS j")
+        .selectExpr(f"xxhash64({scope}, overlay(rest, '', j, 1)) AS form", "id")
+        .distinct()
+    )
+
+
 def completions(names: DataFrame, scope: str, least_kept: int, least_lost: int) -> DataFrame:
     """Pairs of a ``name`` and a longer ``full_name`` of the same scope that begins with it."""
     beginnings = (

@@ -81,8 +81,7 @@ def obligation_mismatches(ledger: Ledger) -> DataFrame:
             *LOAN_KEY, "borrowers_obligation", f"{PRINCIPAL_DUE} + exchange_adjustment AS expected"
         )
         .selectExpr("*", "borrowers_obligation - expected AS difference")
-        .where("NOT difference <=> 0")
-        .selectExpr("*", "if(difference IS NULL, 'incomplete', 'mismatch') AS problem")
+        .transform(_unless_balanced)
     )
 
 
@@ -93,10 +92,16 @@ def commitment_mismatches(ledger: Ledger) -> DataFrame:
         ledger["loan_money"]
         .selectExpr(*LOAN_KEY, "original_principal_amount", f"{parts} AS accounted_for")
         .selectExpr("*", "original_principal_amount - accounted_for AS difference")
-        .where("difference != 0")
+        .transform(_unless_balanced)
     )
 
 
+def _unless_balanced(rows: DataFrame) -> DataFrame:
+    """The rows whose ``difference`` is not zero, or cannot be told for a missing amount."""
+    problem = "if(difference IS NULL, 'incomplete', 'mismatch') AS problem"
+    return rows.where("NOT difference <=> 0").selectExpr("*", problem)
+
+
 def misordered_dates(ledger: Ledger) -> DataFrame:
     """Pairs of a loan's dates that stand in an impossible order, and since when they have.
 

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from loanscape.ledger import Ledger
 from loanscape.operators.cleaning import domain_problems
 from loanscape.operators.keys import key_clashes
-from loanscape.quality import batches, deliveries, integrity
-from loanscape.runtime import Scratch
+from loanscape.quality import batches, deliveries, integrity, restatements
+from loanscape.runtime import Scratch, keep
 from loanscape.schema import PERIOD
 from loanscape.sources.store import TableStore, read_table
 
@@ -21,7 +21,8 @@ def check_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shape_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row and column counts of every delivery before and after cleaning."""
     ledger = Ledger.open(spark, tables_dir)
-    return deliveries.delivery_shapes(ledger["csv_records"], ledger["api_rows"], Scratch(spark))
+    with Scratch(spark) as scratch:
+        return keep(deliveries.delivery_shapes(ledger["csv_records"], ledger["api_rows"], scratch))
 
 
 def profile_raw_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,6 +55,13 @@ def reconcile_sources(
     return store.read_part(counts)
 
 
+def restated_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every amount that the publisher changed after first delivering it, which a refresh skips."""
+    api_rows = read_table(spark, tables_dir, "api_rows")
+    with Scratch(spark) as scratch:
+        return keep(restatements.restated_amounts(api_rows, scratch))
+
+
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The staged rows that lack a required value."""
     return batches.missing_values(read_table(spark, tables_dir, "import_data"))
@@ -78,7 +86,8 @@ def check_satellite_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_dimension_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loans whose project, borrowing country or guarantor is not stored."""
-    return integrity.dimension_key_problems(Ledger.open(spark, tables_dir), Scratch(spark))
+    with Scratch(spark) as scratch:
+        return keep(integrity.dimension_key_problems(Ledger.open(spark, tables_dir), scratch))
 
 
 def check_obligation_identity(spark: SparkSession, tables_dir: str) -> DataFrame:
