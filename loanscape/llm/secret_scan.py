@@ -25,7 +25,8 @@ class Detector:
     """A Java pattern whose ``value_group``, the secret itself, ends where the match ends.
 
     Matches are leftmost and do not overlap; those with a value under ``min_length`` are dropped.
-    A ``tentative`` detector's matches are reported only if the corpus shows them to be private.
+    A ``tentative`` detector's matches are reported only if the corpus shows them to be private
+    and no other secret covers them.
     """
 
     kind: str
@@ -56,6 +57,13 @@ DETECTORS = (
         r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]++-----END [A-Z ]*PRIVATE KEY-----",
         tentative=True,
     ),
+    # A long token with both cases and scattered digits, and with no word in it.
+    Detector(
+        "random",
+        r"(?<![\w/-])(?=\w{24,128}+(?![\w/-]))(?=\w*[A-Z])(?=\w*[a-z])"
+        r"(?=(?:[A-Za-z_]*+\d++){3})(?!\w*[a-z]{7})\w+",
+        tentative=True,
+    ),
 )
 
 # What people write where a real credential is meant to go.
@@ -144,13 +152,14 @@ def _secrets_by_document(docs: DataFrame, policy: SecretPolicy) -> DataFrame:
         ownership = scratch.table(_ownership(matches))
         return keep(
             matches.drop("repository", "owner")
-            .join(ownership, "sha256")
             .distinct()
             .withColumn("end", F.sum("advance").over(so_far))
-            .withColumns({"start": F.col("end") - F.col("length"), "verdict": _verdict(policy)})
             .where(F.col("length") >= of_detector("min_length"))
+            .join(ownership, "sha256")
+            .withColumns({"start": F.col("end") - F.col("length"), "verdict": _verdict(policy)})
             .where(~of_detector("tentative") | F.col("verdict").isin(LIVE, SHARED))
             .withColumn("covered_to", F.coalesce(covered_to, F.lit(0)))
+            .where(~of_detector("tentative") | (F.col("end") > F.col("covered_to")))
             .groupBy(*_DOCUMENT)
             .agg(in_order["secret"].alias("secrets"))
         )

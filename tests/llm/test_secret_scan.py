@@ -16,7 +16,7 @@ from loanscape.llm.queries import document_secrets
 from loanscape.llm.secret_scan import SecretPolicy, redact_secrets, scan_secrets
 from loanscape.runtime import small_frame
 from tests.llm.support import plan_of, records, sample, with_clashes
-from tests.support import unordered
+from tests.support import tuples, unordered
 
 FILES = "doc_id long, owner string, repository string, text string"
 ASSIGN = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
@@ -53,9 +53,12 @@ def test_spans_of_sample_random_and_odd_texts(spark, tmp_path):
         counts = (spans.count(kind) for kind in PATTERNS)
         return doc_id, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans
 
+    def without_added(spans: str) -> str:
+        return ",".join(span for span in spans.split(",") if not span.startswith("random"))
+
     found = document_secrets(spark, str(tmp_path))
     wanted = sorted((digest(*row) for row in rows), key=str)
-    assert sorted((row[:6] for row in unordered(found)), key=str) == wanted
+    assert sorted(((*row[:5], without_added(row[5])) for row in tuples(found)), key=str) == wanted
     assert "Python" not in plan_of(found)
 
 
@@ -64,6 +67,7 @@ def test_owners_tell_copied_examples_from_live_credentials(spark):
     rows = [(n, f"owner{n % 5}", f"repo{n}", copied) for n in range(10)]
     rows += [(n, "owner0", f"repo{n}", f"{PROVIDER} db://app:u8Kd-w2Qp@host") for n in range(10, 30)]
     rows += [(30, "owner1", "fork", HEX), (31, None, None, HEX), (32, "x", "y", "token: changeme")]
+    rows += [(33, "x", "y", "p4Kq8ZxW2mT7vBn5Lr9YcD3h parseUtf8StringIntoBase64Buffer")]
     found = records(scan_secrets(small_frame(spark, rows, FILES), SecretPolicy()))
     fields = ("kind", "verdict", "n_repositories", "n_owners")
     verdicts = {
@@ -74,6 +78,7 @@ def test_owners_tell_copied_examples_from_live_credentials(spark):
     assert verdicts[10] == [("provider", "live", 20, 1), ("url_password", "live", 20, 1)]
     assert verdicts[31] == [("hex", "shared", 2, 2)]
     assert verdicts[32] == [("assign", "placeholder", 1, 1)]
+    assert verdicts[33] == [("random", "live", 1, 1)]
 
 
 def test_redaction_masks_secrets_and_leaves_the_rest(spark):
