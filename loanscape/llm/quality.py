@@ -70,7 +70,7 @@ def fit_rule_ensemble(
     is left, the ensemble has no rules and scores every text with the smoothed share of ones.
     """
     with Scratch(docs.sparkSession) as scratch:
-        sample = scratch.table(_training_sample(docs, labels, max_rows, seed))
+        sample = scratch.table(_training_sample(docs, labels, max_rows, scratch))
         n_good, n_bad = sample.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
         rules = _candidate_rules(sample, n_trees, max_conditions, seed) if n_good and n_bad else []
         if not rules:
@@ -93,16 +93,17 @@ def score_quality(docs: DataFrame, ensemble: RuleEnsemble, output: str = "score"
     return measured.withColumn(output, F.expr(ensemble.sql(statistics))).drop(statistics)
 
 
-def _training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, seed: int) -> DataFrame:
+def _training_sample(
+    docs: DataFrame, labels: DataFrame, max_rows: int, scratch: Scratch
+) -> DataFrame:
     """At most ``max_rows`` rows in one fixed order, so that the fit can be repeated."""
     docs = docs.select("doc_id", "text")
     usable = labels.selectExpr("doc_id", "double(label) AS label").where("label IN (0, 1)")
-    chosen = (
-        usable.distinct()
-        .join(docs.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id", F.lit(seed)), "label")
-        .limit(max_rows)
-    )
+    usable = scratch.table(usable.distinct().join(docs.select("doc_id"), "doc_id", "left_semi"))
+    # Hashes are even, so only about twice as many labels as are wanted need to be sorted.
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    likely = usable.where(draw * usable.count() <= 2 * max_rows + 100)
+    chosen = likely.orderBy(draw, "label").limit(max_rows)
     return (
         docs.join(F.broadcast(chosen), "doc_id")
         .select("doc_id", "label", statistics_of("text").alias("statistics"))
