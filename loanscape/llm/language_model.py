@@ -34,7 +34,7 @@ class StupidBackoff:
     a text and a few copies cannot vouch for themselves. An unknown word counts as seen once.
 
     The n-grams are counted and looked up in ``hash_slices`` turns, by the hash of their last
-    word, which divides the disk needed at once. The ``n_frequent`` most frequent
+    word, which divides the disk needed at once. Up to ``n_frequent`` of the most frequent
     n-grams are broadcast, so their occurrences are never shuffled and no join key is hot.
     """
 
@@ -157,8 +157,7 @@ def _gains_per_text(
     def summed(found: DataFrame) -> DataFrame:
         return found.groupBy("row").agg(F.sum("gain").alias("gain"))
 
-    most_frequent = gains.orderBy(F.desc("count"), "ngram").limit(model.n_frequent)
-    frequent = F.broadcast(scratch.table(most_frequent.select("ngram", "gain")))
+    frequent = F.broadcast(scratch.table(_most_frequent(gains, model.n_frequent)))
     parts = [_ngrams(texts, model).join(frequent, "ngram")]
     for hash_slice in range(model.hash_slices):
         rare = _ngrams(texts, model, hash_slice).join(frequent, "ngram", "left_anti")
@@ -167,6 +166,17 @@ def _gains_per_text(
     return summed(scratch.table(*map(summed, parts)))
 
 
+def _most_frequent(gains: DataFrame, at_most: int) -> DataFrame:
+    """A histogram of the counts finds the cut, so that no task has to rank the n-grams."""
+    level = F.floor(16 * F.log2("count"))
+    n_above, histogram = 0, sorted(gains.groupBy(level).count().collect(), reverse=True)
+    for own_level, n_ngrams in histogram:
+        n_above += n_ngrams
+        if n_above > at_most:
+            return gains.where(level > own_level).select("ngram", "gain")
+    return gains.select("ngram", "gain")
+
+
 def _all_unknown(corpus_words: int, model: StupidBackoff) -> Column:
     """The log score of ``n_words`` unknown words, each backing off through all its context."""
     n_words = F.col("n_words")
