@@ -104,15 +104,16 @@ def _tiles(fingerprints: DataFrame, side: int, scratch: Scratch) -> DataFrame:
     keyed = spread.mapInArrow(_key_batches, "key long, fingerprint long")
     sizes = keyed.groupBy("key").count().where("count > 1")
     shared = scratch.table(sizes.select("key", F.ceil(F.col("count") / side).alias("n_chunks")))
+    # Without the hints, Spark would take expanded tables for small ones and broadcast them.
     chunks = scratch.table(
-        keyed.join(shared, "key")
+        keyed.join(shared.hint("shuffle_hash"), "key")
         .groupBy("key", F.expr("pmod(xxhash64(fingerprint), n_chunks) AS chunk"))
         .agg(F.sort_array(F.collect_list("fingerprint")).alias("members"))
     )
     later = chunks.where("chunk > 0").selectExpr(
         "key", "explode(sequence(0, chunk - 1)) AS chunk", "members AS others"
     )
-    across = chunks.join(later, ["key", "chunk"]).select("members", "others")
+    across = chunks.join(later.hint("merge"), ["key", "chunk"]).select("members", "others")
     return chunks.selectExpr("members", "members AS others").union(across).distinct()
 
 
