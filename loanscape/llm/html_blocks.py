@@ -7,8 +7,9 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 
-# What an element says about itself: it is the article, the page's main part, or furniture.
-ARTICLE, MAIN, FURNITURE = "article", "main", "furniture"
+# The zones that markup can declare, each overriding those before it: none, something named like
+# content, the page's main part, the article, and furniture such as menus and adverts.
+UNDECLARED, CONTENT, MAIN, ARTICLE, FURNITURE = range(5)
 
 # HTML elements by the part that they play in a page.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -35,7 +36,8 @@ _ENDED_BY_SIBLING = {
     "tr": {"tr"},
     "p": _BLOCKS,
 }
-# Words that mark furniture in a class, id or role.
+# Words that mark content or furniture in a class, id or role.
+_CONTENT_WORDS = frozenset("article content entry main post story".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies dialog footer header masthead menu modal "
@@ -66,7 +68,7 @@ class Element:
     tag: str
     parent: Element | None
     depth: int
-    zone: str | None
+    zone: int
     n_chars: int = 0
     has_title: bool = False
 
@@ -109,7 +111,7 @@ class _Reader:
     """Follows the open tags and gathers the text between block boundaries."""
 
     def __init__(self) -> None:
-        self.elements = [Element("html", None, 0, None)]
+        self.elements = [Element("html", None, 0, UNDECLARED)]
         self.blocks: list[Block] = []
         self._open = [_OpenTag("", self.elements[0], False, False)]
         self._n_open: Counter[str] = Counter()
@@ -178,43 +180,44 @@ def _is_unread(tag: str, attributes: dict[str, str]) -> bool:
     return tag in _UNREAD or bool(invisible) and tag not in ("html", "body")
 
 
-def _declared_zone(tag: str, attributes: dict[str, str]) -> str | None:
+def _declared_zone(tag: str, attributes: dict[str, str]) -> int:
     if tag in ("html", "body"):
-        return None
+        return UNDECLARED
     role = attributes.get("role", "")
-    if MAIN in (tag, role):
+    if "main" in (tag, role):
         return MAIN
     names = f"{attributes.get('class', '')} {role}".split()
     # A heading's id repeats its words, and says nothing about its part in the page.
     names += attributes.get("id", "").split() if tag not in HEADINGS else []
     own_names = " ".join(name for name in names if not name.startswith(_MODIFIER_PREFIXES))
-    words = map(str.lower, _NAME_WORD.findall(own_names))
-    if tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words):
+    words = {word.lower() for word in _NAME_WORD.findall(own_names)}
+    if tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS:
         return FURNITURE
-    is_article = ARTICLE in (tag, role) or attributes.get("itemprop") == "articleBody"
-    return ARTICLE if is_article else None
+    if "article" in (tag, role):
+        return ARTICLE
+    return CONTENT if words & _CONTENT_WORDS and tag in ("div", "section", "td") else UNDECLARED
 
 
 def _spread_zones(elements: list[Element]) -> None:
-    """Pass each zone down to the elements inside it.
+    """Pass each zone down to the elements inside it, correcting three misleading declarations.
 
-    Two things only look like furniture: a wrapper around the title and most of the page, and
-    the title in an article's own header.
+    A wrapper around the title and most of the page is no furniture, and nor is the title in an
+    article's own header. Articles beside the one with the title are teasers or comments.
     """
     page, *inner = elements
     for element in reversed(inner):
         element.parent.n_chars += element.n_chars
         element.parent.has_title |= element.has_title
+    has_titled_article = any(element.zone == ARTICLE and element.has_title for element in inner)
 
-    content_around = {page: None}
+    content_around = {page: UNDECLARED}
     for element in inner:
-        own, outer = element.zone, element.parent.zone
+        own, around = element.zone, content_around[element.parent]
         wraps_page = element.has_title and 2 * element.n_chars > page.n_chars
         if own == FURNITURE and wraps_page and element.tag != "header":
-            own = None
-        if element.tag == "h1" and content_around[element.parent]:
-            element.zone = content_around[element.parent]
-        else:
-            element.zone = own if own == MAIN or own and outer != FURNITURE else outer
-        is_furniture = element.zone == FURNITURE
-        content_around[element] = content_around[element.parent] if is_furniture else element.zone
+            own = UNDECLARED
+        elif own == ARTICLE and has_titled_article and not element.has_title:
+            own = FURNITURE
+        escapes_furniture = own == MAIN or element.tag == "h1" and around >= MAIN
+        element.zone = max(around, MAIN) if escapes_furniture else max(own, element.parent.zone)
+        content_around[element] = around if element.zone == FURNITURE else element.zone

@@ -20,9 +20,11 @@ from loanscape.llm.columns import per_row
 from loanscape.llm.html_blocks import (
     ARTICLE,
     CONTAINERS,
+    CONTENT,
     FURNITURE,
     HEADINGS,
     MAIN,
+    UNDECLARED,
     Block,
     page_blocks,
 )
@@ -63,35 +65,36 @@ def main_text(page: str | None, rules: BlockRules = BlockRules()) -> str:
     blocks = page_blocks(page or "")
     zone = _main_zone(blocks)
     blocks = list(_blocks_in(zone, blocks))
-    labels = [_first_label(block, rules, declared=zone is not None) for block in blocks]
+    labels = [_first_label(block, rules, declared=zone != UNDECLARED) for block in blocks]
     if None in labels and True not in labels:
         undecided = (index for index, label in enumerate(labels) if label is None)
         labels[max(undecided, key=lambda index: len(blocks[index].text))] = True
-    kept = _inherited_labels(blocks, labels, declared=zone is not None)
+    kept = _inherited_labels(blocks, labels, declared=zone != UNDECLARED)
     return "\n".join(block.text for block, is_kept in zip(blocks, kept) if is_kept)
 
 
-def _main_zone(blocks: list[Block]) -> str | None:
-    """The declared article or main part, if it holds the title or a fair share of the prose."""
+def _main_zone(blocks: list[Block]) -> int:
+    """The narrowest declared zone that holds the title and more, or a fair share of the prose."""
 
     def prose(some: Iterable[Block]) -> float:
         return sum(len(block.text) * (1 - block.link_density) for block in some)
 
     whole = prose(block for block in blocks if block.element.zone != FURNITURE)
-    for zone in (ARTICLE, MAIN):
-        inside = [block for block in blocks if block.element.zone == zone]
-        if any(block.element.tag == "h1" for block in inside) or 4 * prose(inside) > whole:
+    for zone in (ARTICLE, MAIN, CONTENT):
+        inside = [block for block in blocks if zone <= block.element.zone < FURNITURE]
+        is_titled = len(inside) > 1 and any(block.element.tag == "h1" for block in inside)
+        # Class names are weaker evidence than tags: a title bar is often named like the article.
+        if is_titled and zone != CONTENT or 3 * prose(inside) > whole:
             return zone
-    return None
+    return UNDECLARED
 
 
-def _blocks_in(zone: str | None, blocks: list[Block]) -> Iterator[Block]:
+def _blocks_in(zone: int, blocks: list[Block]) -> Iterator[Block]:
     """The zone's blocks. Furniture is passed over, so an advert does not part two paragraphs."""
-    wanted = {ARTICLE: (ARTICLE,), MAIN: (ARTICLE, MAIN), None: (ARTICLE, MAIN, None)}[zone]
     shared_depth = math.inf
     for block in blocks:
         shared_depth = min(shared_depth, block.shared_depth)
-        if block.element.zone in wanted or (block.element.zone, block.element.tag) == (MAIN, "h1"):
+        if zone <= block.element.zone < FURNITURE:
             yield Block(block.text, block.link_density, block.element, shared_depth)
             shared_depth = math.inf
 

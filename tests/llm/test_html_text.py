@@ -51,6 +51,13 @@ def test_a_short_block_inherits_from_its_neighbours(before, after, kept):
     assert ("Short words" in main_text(page)) == kept
 
 
+def test_class_names_and_the_title_point_to_the_article():
+    named = f"<div><p>{ASIDE}</div><div id='story'><p>{FIRST}<p>{KEYWORDS}<div>Short</div></div>"
+    assert main_text(named).split("\n") == [FIRST, KEYWORDS, "Short"]
+    nested = f"<article><h1>Title</h1><p>Short.<article>{ASIDE}</article></article><article>{FIRST}"
+    assert main_text(nested) == "Title\nShort."
+
+
 def test_a_wrapper_around_the_whole_page_is_not_furniture():
     page = f"<form><div class='content-sidebar-wrap'><h1>Title</h1><p>{FIRST}</div></form>"
     assert main_text(page) == f"Title\n{FIRST}"
