@@ -69,16 +69,16 @@ def segment_profiles(loans: DataFrame) -> DataFrame:
 
 def _centres(loans: DataFrame, segments: int, scratch: Scratch) -> list[list[float]]:
     """The centres in rising order, so that segment numbers do not depend on the start."""
-    triples = loans.groupBy(F.array(*_SHARES).alias("shares")).count()
-    triples = scratch.table(triples.orderBy("shares"))
-    first_triples = triples.take(segments + 1)
+    triples = scratch.table(loans.select(F.array(*_SHARES).alias("shares")).orderBy("shares"))
+    first_triples = triples.distinct().take(segments + 1)
     if len(first_triples) <= segments:
         # With no more distinct points than segments, each point is a centre.
         return sorted(triple.shares for triple in first_triples) or [[0.0] * len(_SHARES)]
 
-    points = triples.select("count", array_to_vector("shares").alias("features"))
+    # Equal loans are not pooled under a weight, since the choice of starting centres ignores it.
+    points = triples.select(array_to_vector("shares").alias("features"))
     # The block solver fails when a start finds fewer centres than asked for.
-    k_means = partial(KMeans, k=segments, weightCol="count", tol=1e-3, solver="row")
+    k_means = partial(KMeans, k=segments, tol=1e-3, solver="row")
     fits = {seed: partial(k_means(seed=seed).fit, points) for seed in range(_STARTS)}
     models = concurrently(loans.sparkSession, fits).values()
     best = min(models, key=lambda model: model.summary.trainingCost)
