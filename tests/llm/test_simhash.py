@@ -83,7 +83,7 @@ def test_a_crowd_of_near_copies_over_small_tiles_and_odd_rows(spark):
         for row in records(near_duplicate_groups(docs, tile_side=8))
     ]
     assert sorted(found, key=str) == sorted(plain_groups(rows), key=str)
-    assert 3 < len({least for *_, least in found}) < 200
+    assert len({bits for _, bits, least in found if least == 0}) > 100
 
 
 def test_one_document_of_each_group_stays(spark):
