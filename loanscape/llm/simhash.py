@@ -1,8 +1,9 @@
 """Near-duplicate documents by SimHash fingerprints, matched through Golay-code keys.
 
 Only fingerprints are shuffled, and copies are reduced to one fingerprint first. Fingerprints that
-share a key are compared in tiles of bounded size, so a crowded key spreads over many tasks, and a
-tile gives only enough links to connect its members, not every close pair.
+share a key are compared in tiles of bounded size, and a tile gives only enough links to connect its
+members. A crowded key is spread over many tasks, and most of its pairs are never compared, because
+a first look within each chunk already shows them to be connected.
 """
 
 from __future__ import annotations
@@ -47,9 +48,8 @@ def near_duplicate_groups(
     with Scratch(docs.sparkSession) as scratch:
         prints = scratch.table(docs.select("doc_id", of_text("text").alias("fingerprint")))
         distinct = scratch.table(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
-        tiles = _tiles(distinct.select("fingerprint"), tile_side, scratch)
-        links = tiles.mapInArrow(partial(_link_tiles, max_distance=max_distance), "a long, b long")
-        components = connected_components(links, scratch).toDF("fingerprint", "component")
+        chunks = scratch.table(_chunks(distinct.select("fingerprint"), tile_side, scratch))
+        components = _components(chunks, max_distance, tile_side, scratch)
 
         members = scratch.table(
             distinct.join(components, "fingerprint", "left").withColumn(
@@ -94,27 +94,67 @@ def fingerprint(text: str | None, shingle_words: int = 4) -> int:
     return int(np.packbits(2 * votes > n_shingles).view("<i8")[0])
 
 
-def _tiles(fingerprints: DataFrame, side: int, scratch: Scratch) -> DataFrame:
-    """Pairs of arrays, such that any two fingerprints with a common key face each other in one.
-
-    A key's fingerprints are dealt to chunks, and each chunk is joined to itself and those before.
-    Close fingerprints share many keys, but a tile that several keys give is compared only once.
-    """
+def _chunks(fingerprints: DataFrame, side: int, scratch: Scratch) -> DataFrame:
+    """The ``members`` of every ``key`` that several fingerprints have, dealt to ``n_chunks``."""
     spread = fingerprints.repartition(fingerprints.count() // _FINGERPRINTS_PER_TASK + 1)
     keyed = spread.mapInArrow(_key_batches, "key long, fingerprint long")
     sizes = keyed.groupBy("key").count().where("count > 1")
     shared = scratch.table(sizes.select("key", F.ceil(F.col("count") / side).alias("n_chunks")))
-    # Without the hints, Spark would take expanded tables for small ones and broadcast them.
-    chunks = scratch.table(
-        keyed.join(shared.hint("shuffle_hash"), "key")
-        .groupBy("key", F.expr("pmod(xxhash64(fingerprint), n_chunks) AS chunk"))
+    # Without a hint, Spark would take the expanded table for a small one and broadcast it.
+    return _dealt(keyed.join(shared.hint("shuffle_hash"), "key"), "n_chunks")
+
+
+def _dealt(keyed: DataFrame, count: str) -> DataFrame:
+    """Each key's fingerprints in as many arrays as its column ``count`` says, spread over tasks."""
+    return (
+        keyed.withColumn("chunk", F.pmod(F.xxhash64("fingerprint"), F.col(count)))
+        .repartition("key", "chunk")
+        .groupBy("key", "n_chunks", "chunk")
         .agg(F.sort_array(F.collect_list("fingerprint")).alias("members"))
     )
-    later = chunks.where("chunk > 0").selectExpr(
-        "key", "explode(sequence(0, chunk - 1)) AS chunk", "members AS others"
+
+
+def _components(chunks: DataFrame, max_distance: int, side: int, scratch: Scratch) -> DataFrame:
+    """Each linked ``fingerprint`` with its ``component``."""
+
+    def links(tiles: DataFrame) -> DataFrame:
+        return tiles.mapInArrow(partial(_link_tiles, max_distance=max_distance), "a long, b long")
+
+    def connected(edges: DataFrame) -> DataFrame:
+        return connected_components(edges, scratch).toDF("fingerprint", "component")
+
+    # Close fingerprints share many keys, but a chunk that several keys give is compared once.
+    within = chunks.select("members").distinct().withColumn("others", F.col("members"))
+    components = connected(links(within))
+    crowded = chunks.where("n_chunks > 1")
+    if crowded.isEmpty():
+        return components
+    components = scratch.table(components)
+    return connected(links(_tiles_across(crowded, components, side, scratch)).union(components))
+
+
+def _tiles_across(
+    crowded: DataFrame, components: DataFrame, side: int, scratch: Scratch
+) -> DataFrame:
+    """Every chunk of a key against the ``others``: its members outside its largest component.
+
+    Any link that is still missing has an end among those.
+    """
+    members = scratch.table(
+        crowded.selectExpr("key", "n_chunks", "explode(members) AS fingerprint")
+        .join(components, "fingerprint", "left")
+        .withColumn("component", F.coalesce("component", "fingerprint"))
+    )
+    sizes = members.groupBy("key", "component").count()
+    largest = sizes.groupBy("key").agg(
+        F.max_by("component", "count").alias("largest"),
+        F.ceil((F.sum("count") - F.max("count")) / side).alias("n_parts"),
+    )
+    outsiders = members.join(scratch.table(largest), "key").where("component != largest")
+    for_each_chunk = _dealt(outsiders, "n_parts").selectExpr(
+        "key", "explode(sequence(0, n_chunks - 1)) AS chunk", "members AS others"
     )
-    across = chunks.join(later.hint("merge"), ["key", "chunk"]).select("members", "others")
-    return chunks.selectExpr("members", "members AS others").union(across).distinct()
+    return crowded.join(for_each_chunk.hint("merge"), ["key", "chunk"]).select("members", "others")
 
 
 def _key_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
