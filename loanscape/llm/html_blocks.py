@@ -181,14 +181,13 @@ def _is_unread(tag: str, attributes: dict[str, str]) -> bool:
 
 
 def _declared_zone(tag: str, attributes: dict[str, str]) -> int:
-    if tag in ("html", "body"):
+    # The names of a body or a heading say what it has or is about, not what part it plays.
+    if tag in ("html", "body") or tag in HEADINGS:
         return UNDECLARED
     role = attributes.get("role", "")
     if "main" in (tag, role):
         return MAIN
-    names = f"{attributes.get('class', '')} {role}".split()
-    # A heading's id repeats its words, and says nothing about its part in the page.
-    names += attributes.get("id", "").split() if tag not in HEADINGS else []
+    names = f"{attributes.get('class', '')} {attributes.get('id', '')} {role}".split()
     own_names = " ".join(name for name in names if not name.startswith(_MODIFIER_PREFIXES))
     words = {word.lower() for word in _NAME_WORD.findall(own_names)}
     if tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS:
