@@ -62,9 +62,9 @@ class Scratch:
     The folder is removed at the end of a ``with`` block; :func:`keep` saves the block's result.
     """
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, label: str = "scratch"):
         self._spark = spark
-        self._folder = fresh_folder(spark, "scratch")
+        self._folder = fresh_folder(spark, label)
 
     def table(self, *parts: DataFrame, **options: str) -> DataFrame:
         """Write the rows once, one part after the other, and return them as read back."""
@@ -90,7 +90,7 @@ class Scratch:
 
 def keep(result: DataFrame) -> DataFrame:
     """Write a result to a folder of its own, so that it outlives the scratch tables behind it."""
-    return Scratch(result.sparkSession).table(result)
+    return Scratch(result.sparkSession, "result").table(result)
 
 
 @contextmanager

@@ -194,9 +194,10 @@ class TableStore:
                 in_use = [folder for folder in folders if folder.get("periods") != []]
                 tables[table] = {**tables[table], "folders": in_use}
             for part in replace:
-                tables[part.table] = _entry(part, [])
+                tables[part.table] = self._entry(part, [])
             for part in append:
-                tables[part.table] = _entry(part, tables.get(part.table, {}).get("folders", []))
+                earlier = tables.get(part.table, {}).get("folders", [])
+                tables[part.table] = self._entry(part, earlier)
             notes = {**state.get("notes", {}), **(notes or {})}
             if self._uncommitted is None:
                 self._log.append({**state, "tables": tables, "notes": notes})
@@ -235,6 +236,12 @@ class TableStore:
             if name.startswith("write=") and f"{table}/{name}" not in current
         ]
 
+    def _entry(self, part: Part, earlier: list[dict]) -> dict:
+        """A ledger table shows its declared columns, whatever lineage columns its files add."""
+        schema = TABLES.get(part.table, part.schema)
+        added = [{**f, "path": f["path"].removeprefix(f"{self.root}/")} for f in part.folders]
+        return {"schema": schema.jsonValue(), "folders": [*earlier, *added]}
+
     def _absolute(self, folder: dict) -> str:
         """Own folders are kept relative to the root, so that a store can be moved."""
         path = folder["path"]
@@ -268,9 +275,3 @@ def _without_days(folder: dict, days: set[str]) -> dict:
         days = days.intersection(folder["periods"])
         folder = {**folder, "periods": [day for day in folder["periods"] if day not in days]}
     return {**folder, "dropped_periods": sorted(days.union(folder["dropped_periods"]))}
-
-
-def _entry(part: Part, earlier: list[dict]) -> dict:
-    """A ledger table shows its declared columns, whatever lineage columns its files add."""
-    schema = TABLES.get(part.table, part.schema)
-    return {"schema": schema.jsonValue(), "folders": [*earlier, *part.folders]}

@@ -226,6 +226,7 @@ def test_a_fetch_reads_to_the_last_page_and_is_archived_only_when_whole(spark, t
     found = unordered(fetch(longer).select("row_id", "fetch_id", "page_no", "loan_number"))
     assert found == [(n + 3, 2, n // 2 + 1, f"LN{n}") for n in range(9)]
     assert read_table(spark, archive, "api_rows").count() == 11
+    assert len(TableStore(spark, archive).superseded_folders()) == 1
     assert stream_current_loans(spark, archive, state).count() == 9
 
 
