@@ -1,14 +1,19 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes what the one before it kept. All but the last return documents with the columns
-that they were given; a null text counts as empty, and an empty table stays empty.
+that they were given, whatever those are named. A null text counts as empty, other nulls pass
+through, texts of any length are taken whole, and an empty table stays empty. Repeated rows and
+rows without an id go in the second stage; the other stages treat them like any row.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanscape import get_session
 from loanscape.llm import queries
 from loanscape.llm.columns import unused_name
 from loanscape.llm.decontamination import find_benchmark_overlap, is_contaminated
@@ -66,3 +71,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = scratch.replace_all(stage(spark, docs, sf_dir))
         return keep(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables_dir", help="a folder with documents, labels and benchmark tables")
+    parser.add_argument("output_dir", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(get_session(), options.tables_dir).write.parquet(options.output_dir)
+
+
+if __name__ == "__main__":
+    main()
