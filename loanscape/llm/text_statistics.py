@@ -14,9 +14,8 @@ from loanscape.llm.columns import per_row
 from loanscape.llm.stop_words import STOP_WORDS
 
 _LOWER, _UPPER, _DIGIT, _SPACE, _PUNCTUATION, _SYMBOL = range(6)
-# The marks of ordinary prose, and those among them that end a sentence.
+# The marks of ordinary prose.
 _PROSE_MARKS = ".,;:!?'\"()-–—‘’“”«»¿¡、。，！？"
-_SENTENCE_ENDS = tuple(".!?\"”»。！？")
 
 
 class TextStatistics(NamedTuple):
@@ -35,7 +34,6 @@ class TextStatistics(NamedTuple):
     top_word_share: float
     doubled_word_share: float
     distinct_line_share: float
-    ended_line_share: float
 
 
 def statistics_of(text: Column | str) -> Column:
@@ -66,7 +64,6 @@ def text_statistics(text: str | None) -> TextStatistics:
         top_word_share=_ratio(max(counts.values(), default=0), len(words)),
         doubled_word_share=_ratio(sum(map(operator.eq, words, words[1:])), len(words)),
         distinct_line_share=_ratio(len(set(lines)), len(lines)),
-        ended_line_share=_ratio(sum(line.endswith(_SENTENCE_ENDS) for line in lines), len(lines)),
     )
 
 
