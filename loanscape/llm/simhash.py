@@ -98,10 +98,10 @@ def _chunks(fingerprints: DataFrame, side: int, scratch: Scratch) -> DataFrame:
     """The ``members`` of every ``key`` that several fingerprints have, dealt to ``n_chunks``."""
     spread = fingerprints.repartition(fingerprints.count() // _FINGERPRINTS_PER_TASK + 1)
     keyed = spread.mapInArrow(_key_batches, "key long, fingerprint long")
-    sizes = keyed.groupBy("key").count().where("count > 1")
-    shared = scratch.table(sizes.select("key", F.ceil(F.col("count") / side).alias("n_chunks")))
-    # Without a hint, Spark would take the expanded table for a small one and broadcast it.
-    return _dealt(keyed.join(shared.hint("shuffle_hash"), "key"), "n_chunks")
+    sizes = keyed.groupBy("key").count().where(F.col("count") > side)
+    crowded = scratch.table(sizes.select("key", F.ceil(F.col("count") / side).alias("n_chunks")))
+    chunks = _dealt(keyed.join(crowded, "key", "left").fillna(1, ["n_chunks"]), "n_chunks")
+    return chunks.where("size(members) > 1 OR n_chunks > 1")
 
 
 def _dealt(keyed: DataFrame, count: str) -> DataFrame:
