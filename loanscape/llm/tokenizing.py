@@ -18,7 +18,7 @@ ID_TYPE = np.dtype("<u4")
 
 _DOCUMENTS_AT_ONCE = 64
 _WORDS_AT_ONCE = 256
-_WORDS_REMEMBERED = 600_000
+_WORDS_REMEMBERED, _WORDS_KEPT = 650_000, 500_000
 _WORD_SEPARATOR = "~"
 
 
@@ -42,13 +42,9 @@ def tokenize_into_pieces(
     same, but each distinct word is tokenized once, which is several times faster.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    cut = partial(
-        _piece_batches,
-        definition=docs.sparkSession.sparkContext.broadcast(definition),
-        encoder_type=_WordEncoder if word_by_word else _TextEncoder,
-        max_length=max_length,
-        end_id=end_id,
-    )
+    # A worker keeps its copy of a broadcast between tasks, and with it the words that it has met.
+    shipped = docs.sparkSession.sparkContext.broadcast((definition, {} if word_by_word else None))
+    cut = partial(_piece_batches, shipped=shipped, max_length=max_length, end_id=end_id)
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "nvl(text, '') AS text")
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
@@ -72,14 +68,16 @@ class _TextEncoder:
 class _WordEncoder(_TextEncoder):
     """Remembers the ids of a bounded number of words, and puts texts together from them."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, known: dict[bytes, bytes]):
         super().__init__(definition)
-        self._known: dict[bytes, bytes] = {}
+        self._known = known
         self._separator = self._ids(_WORD_SEPARATOR)
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         if len(self._known) > _WORDS_REMEMBERED:
-            self._known.clear()
+            # Frequent words are met early, so the latest arrivals make room.
+            for _ in range(len(self._known) - _WORDS_KEPT):
+                self._known.popitem()
         split = [text.encode().split() for text in texts]
         new_words = set(chain.from_iterable(split)).difference(self._known)
         for words in batched(new_words, _WORDS_AT_ONCE):
@@ -99,12 +97,13 @@ class _WordEncoder(_TextEncoder):
 
 def _piece_batches(
     batches: Iterator[pa.RecordBatch],
-    definition: Broadcast[str],
-    encoder_type: type[_TextEncoder],
+    shipped: Broadcast[tuple[str, dict[bytes, bytes] | None]],
     max_length: int,
     end_id: int,
 ) -> Iterator[pa.RecordBatch]:
-    encoder, end = encoder_type(definition.value), np.array([end_id], ID_TYPE).tobytes()
+    definition, known = shipped.value
+    encoder = _TextEncoder(definition) if known is None else _WordEncoder(definition, known)
+    end = np.array([end_id], ID_TYPE).tobytes()
     long = pa.int64()
     piece_type = pa.struct(
         {"doc_id": long, "piece": pa.int32(), "start": long, "length": long, "ids": pa.binary()}

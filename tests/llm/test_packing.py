@@ -7,11 +7,13 @@ import random
 import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from loanscape.llm import tokenizing
 from loanscape.llm.packing import assemble_sequences, pack_pieces
 from loanscape.llm.queries import packed_documents
 from loanscape.llm.tokenizing import tokenize_into_pieces
@@ -66,6 +68,15 @@ def test_pieces_hold_the_tokenizers_own_ids(spark, name, word_by_word):
     assert tokenize_into_pieces(docs.limit(0), file).count() == 0
 
 
+def test_forgetting_words_changes_no_ids(monkeypatch):
+    monkeypatch.setattr(tokenizing, "_WORDS_REMEMBERED", 50)
+    monkeypatch.setattr(tokenizing, "_WORDS_KEPT", 20)
+    definition, known = Path(tokenizer_file()).read_text(encoding="utf-8"), {}
+    by_word, whole = tokenizing._WordEncoder(definition, known), tokenizing._TextEncoder(definition)
+    for texts in ([prose(seed % 4, 40)] for seed in range(12)):
+        assert by_word.encode(texts) == whole.encode(texts) and len(known) <= 90
+
+
 def test_sample_documents_pack_about_as_tightly_as_sequential_best_fit(spark):
     packed = records(packed_documents(spark, sample_tables(SMALL)))
     rows = [(row["doc_id"], row["text"]) for row in sample("documents")]
