@@ -23,7 +23,6 @@ from loanscape.errors import LedgerError
 from loanscape.sources.files import FileSystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Name = TypeVar("Name")
 Result = TypeVar("Result")
@@ -94,14 +93,16 @@ def keep(result: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free each action's shuffle files when it ends, not at some later collection."""
-    earlier = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some of Spark's own settings for the actions of a block."""
+    earlier = {name: spark.conf.get(name) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, earlier)
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
 
 
 def concurrently(
