@@ -1,4 +1,4 @@
-"""Stupid-backoff language-model scores, computed with joins and sums.
+"""Stupid-backoff language-model scores, computed as count tables, a join and a sum.
 
 After Brants et al., "Large language models in machine translation" (2007), a word's score is the
 relative frequency of the longest known n-gram that ends in it, times a fixed factor for each word
@@ -14,27 +14,35 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanscape.runtime import Scratch, keep, releasing_shuffles
+from loanscape.llm import ngram_tasks as tasks
+from loanscape.llm.columns import per_row
+from loanscape.runtime import Scratch, keep, session_settings
 
-_WORD = r"[\p{L}\p{M}\p{N}]+"
 _UNITS_PER_NAT = 1 << 28
-# A vocabulary soon outgrows Parquet's dictionary, while zstd still finds the frequent words.
-_HASH_STORAGE = {"compression": "zstd", "parquet.enable.dictionary": "false"}
+_SETTINGS = {
+    # Free a turn's shuffle files when it ends, not at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is copied several times on its way to Python, and then exploded.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "7m",
+}
 
 
 @dataclass(frozen=True)
 class StupidBackoff:
-    """The model's settings, and two that only shape the plan.
+    """The model's settings, and three that only shape the plan.
 
     N-grams of up to ``order`` words are known if the corpus has them ``min_count`` times, so that
     a text and a few copies cannot vouch for themselves. An unknown word counts as seen once.
 
     The n-grams are counted and looked up in ``hash_slices`` turns, by the hash of their last
-    word, which divides the disk needed at once. Up to ``n_frequent`` of the most frequent
+    word, which divides the disk needed at once. A turn's tables are partitioned by hash into
+    buckets of about ``bucket_ngrams`` occurrences. Up to ``n_frequent`` of the most frequent
     n-grams are broadcast, so their occurrences are never shuffled and no join key is hot.
     """
 
@@ -42,8 +50,15 @@ class StupidBackoff:
     backoff: float = 0.4
     min_count: int = 5
     hash_slices: int = 4
+    bucket_ngrams: int = 2_000_000
     n_frequent: int = 200_000
 
+    def exploder(self, *slices: int) -> tasks.Exploder:
+        return tasks.Exploder(self.order, self.hash_slices, slices)
+
+    def n_buckets(self, n_words: int) -> int:
+        return math.ceil(n_words * self.order / self.hash_slices / self.bucket_ngrams)
+
 
 def score_documents(
     docs: DataFrame, corpus: DataFrame | None = None, model: StupidBackoff = StupidBackoff()
@@ -57,13 +72,15 @@ def score_documents(
     word and counts as one word long. Columns other than ``doc_id`` and ``text`` are ignored.
     """
     spark = docs.sparkSession
-    with Scratch(spark) as scratch, releasing_shuffles(spark):
+    with Scratch(spark) as scratch, session_settings(spark, _SETTINGS):
         texts = _hashed_words(docs.select("doc_id", "text"), scratch)
         training = texts if corpus is None else _hashed_words(corpus.select("text"), scratch)
-        corpus_words = training.agg(F.sum("n_words")).first()[0] or 1
-        counts = scratch.table(*(_counts(training, model, n) for n in range(model.hash_slices)))
+        corpus_words = _total_words(training)
+        turns = range(model.hash_slices)
+        counts = scratch.table(*(_counts(training, corpus_words, model, turn) for turn in turns))
         gains = scratch.table(_gains(counts, corpus_words, model, scratch))
-        gained = _gains_per_text(texts, gains, model, scratch)
+        n_buckets = model.n_buckets(max(corpus_words, _total_words(texts)))
+        gained = _gains_per_text(texts, gains, n_buckets, model, scratch)
 
         log_score = _all_unknown(corpus_words, model) + F.expr(f"nvl(gain, 0) / {_UNITS_PER_NAT}")
         scores = texts.join(gained, "row", "left").select(
@@ -76,52 +93,27 @@ def score_documents(
 
 
 def _hashed_words(docs: DataFrame, scratch: Scratch) -> DataFrame:
-    """The texts as arrays of word hashes, each under a ``row`` number of its own."""
-    words = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(_WORD), 0)
-    hashed = docs.withColumn("words", F.transform(words, lambda word: F.xxhash64(word)))
-    numbered = hashed.drop("text").withColumns(
-        {"row": F.monotonically_increasing_id(), "n_words": F.size("words").cast("long")}
-    )
-    return scratch.table(numbered, **_HASH_STORAGE)
-
-
-def _ngrams(texts: DataFrame, model: StupidBackoff, hash_slice: int | None = None) -> DataFrame:
-    """Every occurrence of an n-gram, or those of one slice: ``row``, hash ``ngram`` and words.
-
-    ``back_0`` is the last word, ``back_1`` the one before, and so on; those beyond the n-gram's
-    length are null, which the hash passes over.
-    """
-    ends = texts.selectExpr("row", "words", "posexplode(words) AS (position, back_0)")
-    if hash_slice is not None:
-        ends = ends.where(f"pmod(back_0, {model.hash_slices}) = {hash_slice}")
-    backs = [
-        f"if(length > {n}, get(words, position - {n}), NULL) AS back_{n}"
-        for n in range(1, model.order)
-    ]
-    return (
-        ends.withColumn("length", F.explode(F.lit(list(range(1, model.order + 1)))))
-        .where("length <= position + 1")
-        .selectExpr("row", "back_0", *backs)
-        .withColumn("ngram", F.xxhash64(*_word_columns(model.order)))
+    """The texts as hashed ``words``, each under a ``row`` number of its own."""
+    hashed = docs.withColumn("words", per_row(tasks.word_hashes, "binary")("text")).drop("text")
+    numbered = hashed.withColumns(
+        {"row": F.monotonically_increasing_id(), "n_words": F.expr("length(words) DIV 8")}
     )
+    return scratch.table(numbered, compression="zstd")
 
 
-def _word_columns(order: int) -> list[str]:
-    return [f"back_{n}" for n in range(order)]
+def _total_words(texts: DataFrame) -> int:
+    return texts.agg(F.sum("n_words")).first()[0] or 1
 
 
-def _counts(texts: DataFrame, model: StupidBackoff, hash_slice: int) -> DataFrame:
-    """The known n-grams with their ``count`` and the hashes of their ``context`` and ``suffix``."""
-    words = _word_columns(model.order)
-    all_but_first = (F.expr(f"nvl2({before}, {w}, NULL)") for w, before in zip(words, words[1:]))
-    counted = _ngrams(texts, model, hash_slice).groupBy(*words).count()
-    return counted.where(f"count >= {model.min_count}").select(
-        F.lit(hash_slice).alias("slice"),
-        F.xxhash64(*words).alias("ngram"),
-        F.size(F.array_compact(F.array(*words))).alias("length"),
-        F.xxhash64(F.lit(None), *words[1:]).alias("context"),
-        F.xxhash64(F.lit(None), *all_but_first).alias("suffix"),
-        "count",
+def _counts(texts: DataFrame, n_words: int, model: StupidBackoff, turn: int) -> DataFrame:
+    """One ``slice`` of the table of known n-grams."""
+    explode, n_buckets = model.exploder(turn), model.n_buckets(n_words)
+    count = partial(tasks.counted_blocks, explode=explode, n_buckets=n_buckets)
+    return (
+        texts.mapInPandas(count, tasks.BLOCKS)
+        .groupBy("bucket")
+        .applyInPandas(lambda rows: tasks.bucket_counts(rows, model.min_count), tasks.COUNT_TABLE)
+        .withColumn("slice", F.lit(turn))
     )
 
 
@@ -150,31 +142,43 @@ def _gains(
 
 
 def _gains_per_text(
-    texts: DataFrame, gains: DataFrame, model: StupidBackoff, scratch: Scratch
+    texts: DataFrame, gains: DataFrame, n_buckets: int, model: StupidBackoff, scratch: Scratch
 ) -> DataFrame:
     """The summed ``gain`` of each ``row`` that has a known n-gram."""
+    frequent = texts.sparkSession.sparkContext.broadcast(_most_frequent(gains, model.n_frequent))
+
+    def joined(turn: int) -> DataFrame:
+        known = partial(tasks.gain_blocks, n_buckets=n_buckets)
+        occurring = partial(
+            tasks.occurrence_blocks,
+            explode=model.exploder(turn),
+            frequent=frequent,
+            n_buckets=n_buckets,
+        )
+        return (
+            gains.where(F.col("slice") == turn)
+            .mapInPandas(known, tasks.BLOCKS)
+            .union(texts.mapInPandas(occurring, tasks.BLOCKS))
+            .repartition("bucket")
+            .sortWithinPartitions("bucket", "kind")
+            .mapInPandas(partial(tasks.join_buckets, n_buckets=n_buckets), tasks.BLOCKS)
+            .groupBy("bucket")
+            .applyInPandas(tasks.bucket_sums, tasks.ROW_GAINS)
+        )
 
-    def summed(found: DataFrame) -> DataFrame:
-        return found.groupBy("row").agg(F.sum("gain").alias("gain"))
-
-    frequent = F.broadcast(scratch.table(_most_frequent(gains, model.n_frequent)))
-    parts = [_ngrams(texts, model).join(frequent, "ngram")]
-    for hash_slice in range(model.hash_slices):
-        rare = _ngrams(texts, model, hash_slice).join(frequent, "ngram", "left_anti")
-        # Gains have distinct, evenly spread keys, and hashing them spares sorting the occurrences.
-        parts.append(rare.join(gains.where(f"slice = {hash_slice}").hint("shuffle_hash"), "ngram"))
-    return summed(scratch.table(*map(summed, parts)))
+    by_turn = scratch.table(*map(joined, range(model.hash_slices)))
+    return by_turn.groupBy("row").agg(F.sum("gain").alias("gain"))
 
 
-def _most_frequent(gains: DataFrame, at_most: int) -> DataFrame:
-    """A histogram of the counts finds the cut, so that no task has to rank the n-grams."""
-    level = F.floor(16 * F.log2("count"))
-    n_above, histogram = 0, sorted(gains.groupBy(level).count().collect(), reverse=True)
-    for own_level, n_ngrams in histogram:
+def _most_frequent(gains: DataFrame, at_most: int) -> pd.Series:
+    """Gains by n-gram. A histogram of the counts finds the cut, so no task has to rank them."""
+    level, n_above = F.floor(16 * F.log2("count")), 0
+    for own_level, n_ngrams in sorted(gains.groupBy(level).count().collect(), reverse=True):
         n_above += n_ngrams
         if n_above > at_most:
-            return gains.where(level > own_level).select("ngram", "gain")
-    return gains.select("ngram", "gain")
+            gains = gains.where(level > own_level)
+            break
+    return gains.select("ngram", "gain").toArrow().to_pandas().groupby("ngram")["gain"].max()
 
 
 def _all_unknown(corpus_words: int, model: StupidBackoff) -> Column:

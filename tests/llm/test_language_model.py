@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 import regex
 
+from loanscape.llm import ngram_tasks
 from loanscape.llm.language_model import StupidBackoff, score_documents
 from loanscape.llm.queries import language_model_scores
 from tests.llm.support import SMALL, documents, sample
@@ -52,8 +53,10 @@ def test_sample_documents(spark):
 
 
 @pytest.mark.parametrize("order", [1, 4])
-def test_odd_rows_with_frequent_and_rare_ngrams(spark, order):
-    model = StupidBackoff(order=order, min_count=2, hash_slices=2, n_frequent=10)
+def test_odd_rows_with_frequent_and_rare_ngrams(spark, setting, monkeypatch, order):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "40")
+    monkeypatch.setattr(ngram_tasks, "_WORDS_AT_ONCE", 5000)
+    model = StupidBackoff(order, min_count=2, hash_slices=2, bucket_ngrams=5000, n_frequent=10)
     rows = [(None, "a b"), *((n, babble(n, n)) for n in range(40)), (39, babble(39, 39))]
     rows += [(40, None), (41, ""), (42, "?!"), (43, babble(43, 20_000))]
     docs = documents(spark, rows, "row", "words", "ngram", "gain")
