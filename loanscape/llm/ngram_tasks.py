@@ -9,13 +9,14 @@ its ``suffix`` (all but the first). A single word has context 0 and its own hash
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import product
 
 import numpy as np
 import pandas as pd
-import regex
 import xxhash
 from pyspark import Broadcast
 
@@ -23,7 +24,8 @@ BLOCKS = "bucket long, kind long, block binary"
 COUNT_TABLE = "ngram long, context long, suffix long, length long, count long"
 ROW_GAINS = "row long, gain long"
 
-_WORD = regex.compile(r"[\p{L}\p{M}\p{N}]+")
+_ASCII_SEPARATORS_TO_SPACES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
+_OTHER_SEPARATOR_OR_MARK = re.compile(r"[^\x00-\x7F\w]")
 _WORDS_AT_ONCE = 1 << 20
 # An odd multiplier: 2^64 divided by the golden ratio, as a signed number.
 _MIXER = -0x61C8864680B583EB
@@ -41,8 +43,14 @@ Frames = Iterator[pd.DataFrame]
 
 
 def word_hashes(text: str | None) -> bytes:
-    """Eight bytes for each lower-cased run of letters and digits."""
-    return b"".join(map(xxhash.xxh64_digest, map(str.encode, _WORD.findall((text or "").lower()))))
+    """Eight bytes for each lower-cased run of letters, their marks and digits."""
+
+    def space_unless_mark(found: re.Match) -> str:
+        return found[0] if unicodedata.category(found[0]).startswith("M") else " "
+
+    spaced = _OTHER_SEPARATOR_OR_MARK.sub(space_unless_mark, (text or "").lower())
+    words = spaced.encode().translate(_ASCII_SEPARATORS_TO_SPACES).split()
+    return b"".join(map(xxhash.xxh64_digest, words))
 
 
 @dataclass(frozen=True)

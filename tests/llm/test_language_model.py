@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 import regex
+import xxhash
 
 from loanscape.llm import ngram_tasks
 from loanscape.llm.language_model import StupidBackoff, score_documents
@@ -46,6 +47,12 @@ def babble(seed: int, n_words: int) -> str:
     return " ".join(chance.choices(words, [30] * 7 + [1] * 40, k=n_words))
 
 
+def test_words_are_letters_marks_and_digits_of_any_script():
+    text = "It’s snake_case—«Ünï» हिन्दी x²\u00a0😀3.5\x1fend"
+    hashes = [xxhash.xxh64_digest(word.encode()) for word in words_of(text)]
+    assert ngram_tasks.word_hashes(text) == b"".join(hashes) and len(hashes) == 10
+
+
 def test_sample_documents(spark):
     rows = sorted((row["doc_id"], row["text"]) for row in sample("documents"))
     found = unordered(language_model_scores(spark, sample_tables(SMALL)))
