@@ -13,11 +13,8 @@ from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.ml.classification import (
-    DecisionTreeClassificationModel,
-    LogisticRegression,
-    RandomForestClassifier,
-)
+import numpy as np
+from pyspark.ml.classification import DecisionTreeClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +24,7 @@ from loanscape.llm.text_statistics import TextStatistics, statistics_of
 from loanscape.runtime import Scratch
 
 _SPLIT_LINE = re.compile(r"^( +)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)$", re.MULTILINE)
+_MOST_SWEEPS, _SWEEPS_OF_RULES_IN_USE = 50, 20
 
 
 class Condition(NamedTuple):
@@ -75,12 +73,15 @@ def fit_rule_ensemble(
         rules = _candidate_rules(sample, n_trees, max_conditions, seed) if n_good and n_bad else []
         if not rules:
             return RuleEnsemble(math.log((n_good + 1) / (n_bad + 1)), {})
-        lasso = LogisticRegression(
-            elasticNetParam=1.0, regParam=penalty, standardization=False, maxIter=60, tol=1e-5
-        )
-        fitted = lasso.fit(_with_features(sample, [_rule_sql(r, "statistics") for r in rules]))
-    weights = zip(rules, fitted.coefficients.toArray().tolist())
-    return RuleEnsemble(fitted.intercept, {rule: weight for rule, weight in weights if weight})
+        rows = sample.select("label", "statistics.*").toArrow()
+
+    def holds(rule: Rule) -> np.ndarray:
+        tests = [(rows[name].to_numpy() > bound) == (sign == ">") for name, sign, bound in rule]
+        return np.all(tests, axis=0)
+
+    indicators = np.column_stack([holds(rule) for rule in rules])
+    intercept, *weights = lasso_logistic(indicators, rows["label"].to_numpy() == 1, penalty)
+    return RuleEnsemble(intercept, {rule: w for rule, w in zip(rules, weights) if w})
 
 
 def score_quality(docs: DataFrame, ensemble: RuleEnsemble, output: str = "score") -> DataFrame:
@@ -93,6 +94,39 @@ def score_quality(docs: DataFrame, ensemble: RuleEnsemble, output: str = "score"
     return measured.withColumn(output, F.expr(ensemble.sql(statistics))).drop(statistics)
 
 
+def lasso_logistic(indicators: np.ndarray, labels: np.ndarray, penalty: float) -> list[float]:
+    """The intercept and a weight per boolean column, by coordinate descent with Newton steps.
+
+    It minimises the mean log loss plus ``penalty`` times the weights' absolute sum. The rules sort
+    a sample into few distinct rows, so this takes a moment, where a distributed solver would spend
+    a Spark job on each of a hundred iterations.
+    """
+    packed = np.packbits(np.column_stack([indicators, labels]), axis=1)
+    _, distinct, counts = np.unique(packed, axis=0, return_index=True, return_counts=True)
+    labels, shares = labels[distinct], counts / counts.sum()
+    members = [np.arange(len(distinct)), *map(np.flatnonzero, indicators[distinct].T)]
+    weights, log_odds = np.zeros(len(members)), np.zeros(len(distinct))
+
+    def improve(column: int) -> float:
+        rows = members[column]
+        chance = 1 / (1 + np.exp(-log_odds[rows]))
+        curvature = shares[rows] @ (chance * (1 - chance)) + 1e-12
+        best = weights[column] - shares[rows] @ (chance - labels[rows]) / curvature
+        if column:
+            best = math.copysign(max(abs(best) - penalty / curvature, 0), best)
+        step = min(max(best - weights[column], -1), 1)
+        weights[column] += step
+        log_odds[rows] += step
+        return abs(step)
+
+    for _ in range(_MOST_SWEEPS):
+        if max(map(improve, range(len(members)))) < 1e-3:
+            break
+        for column in np.tile(np.flatnonzero(weights), _SWEEPS_OF_RULES_IN_USE):
+            improve(column)
+    return weights.round(6).tolist()
+
+
 def _training_sample(
     docs: DataFrame, labels: DataFrame, max_rows: int, scratch: Scratch
 ) -> DataFrame:
@@ -118,8 +152,8 @@ def _candidate_rules(sample: DataFrame, n_trees: int, depth: int, seed: int) ->
     forest = RandomForestClassifier(
         numTrees=n_trees, maxDepth=depth, maxBins=128, minInstancesPerNode=2, seed=seed
     )
-    statistics = [f"statistics.{name}" for name in TextStatistics._fields]
-    trees = forest.fit(_with_features(sample, statistics)).trees
+    statistics = F.array(*(f"statistics.{name}" for name in TextStatistics._fields))
+    trees = forest.fit(sample.select("label", array_to_vector(statistics).alias("features"))).trees
     return sorted({rule for tree in trees for rule in _paths(tree)})
 
 
@@ -137,8 +171,3 @@ def _paths(tree: DecisionTreeClassificationModel) -> Iterator[Rule]:
 
 def _rule_sql(rule: Rule, statistics: str) -> str:
     return " AND ".join(f"{statistics}.{name} {sign} {bound!r}D" for name, sign, bound in rule)
-
-
-def _with_features(sample: DataFrame, expressions: list[str]) -> DataFrame:
-    features = F.expr(f"array({', '.join(f'double({e})' for e in expressions)})")
-    return sample.select("label", array_to_vector(features).alias("features"))

@@ -6,11 +6,12 @@ import math
 import operator
 import zlib
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from loanscape.llm.quality import fit_rule_ensemble, score_quality
+from loanscape.llm.quality import fit_rule_ensemble, lasso_logistic, score_quality
 from loanscape.llm.queries import quality_model, quality_scores
 from loanscape.llm.text_statistics import text_statistics
 from loanscape.runtime import small_frame
@@ -28,11 +29,22 @@ def test_statistics_of_a_hand_counted_text():
     found = text_statistics("The the É1 #\n\nGo on.\nGo on.")
     assert found == pytest.approx(
         (8, 19 / 8, 8 / 3, 15 / 19, 4 / 19, 1 / 19, 2 / 19, 1 / 19)
-        + (2 / 8, 5 / 8, 2 / 8, 1 / 8, 2 / 3, 2 / 3)
+        + (2 / 8, 5 / 8, 2 / 8, 1 / 8, 2 / 3)
     )
     assert set(text_statistics(None)) == set(text_statistics(" ")) == {0}
 
 
+def test_the_lasso_reaches_its_optimum_and_drops_useless_rules():
+    chance = np.random.default_rng(0)
+    indicators = chance.random((4000, 30)) < 0.4
+    labels = chance.logistic(size=4000) < 3 * indicators[:, 0] - 2 * indicators[:, 1]
+    intercept, *weights = lasso_logistic(indicators, labels, penalty=0.015)
+    errors = 1 / (1 + np.exp(-intercept - indicators @ weights)) - labels
+    slopes = errors @ indicators / 4000
+    assert np.flatnonzero(weights).tolist() == [0, 1] and np.abs(slopes[2:]).max() <= 0.015
+    assert [errors.mean(), *slopes[:2]] == pytest.approx([0, -0.015, 0.015], abs=1e-4)
+
+
 def test_held_out_accuracy_on_the_sample(spark):
     scores = {row["doc_id"]: row for row in records(quality_scores(spark, sample_tables("sf0.01")))}
     assert len(scores) == len(sample("documents", "sf0.01"))
