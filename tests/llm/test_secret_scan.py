@@ -65,7 +65,8 @@ def test_spans_of_sample_random_and_odd_texts(spark, tmp_path):
 def test_owners_tell_copied_examples_from_live_credentials(spark):
     copied = f"password=Tr0ub4dor-3 {PROVIDER}x"
     rows = [(n, f"owner{n % 5}", f"repo{n}", copied) for n in range(10)]
-    rows += [(n, "owner0", f"repo{n}", f"{PROVIDER} db://app:u8Kd-w2Qp@host") for n in range(10, 30)]
+    private = f"{PROVIDER} db://app:u8Kd-w2Qp@host"
+    rows += [(n, "owner0", f"repo{n}", private) for n in range(10, 30)]
     rows += [(30, "owner1", "fork", HEX), (31, None, None, HEX), (32, "x", "y", "token: changeme")]
     rows += [(33, "x", "y", "p4Kq8ZxW2mT7vBn5Lr9YcD3h parseUtf8StringIntoBase64Buffer")]
     found = records(scan_secrets(small_frame(spark, rows, FILES), SecretPolicy()))

@@ -90,7 +90,8 @@ def test_one_document_of_each_group_stays(spark):
     text, other = prose(3, 800), prose(4, 50)
     rows = [(5, text), (2, text.upper()), (9, f"{text} more"), (7, other), (7, other), (None, "x")]
     docs = documents(spark, rows, "copy")
-    assert unordered(drop_near_duplicates(docs)) == [(2, text.upper(), "extra"), (7, other, "extra")]
+    kept = unordered(drop_near_duplicates(docs))
+    assert kept == [(2, text.upper(), "extra"), (7, other, "extra")]
     assert drop_near_duplicates(docs.limit(0)).count() == 0
     with pytest.raises(ValueError, match="max_distance"):
         near_duplicate_groups(docs, max_distance=5)
