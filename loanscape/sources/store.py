@@ -8,9 +8,9 @@ commit then names the folders that make up every table::
     root/countries/write=<id>/part-....parquet
     root/_commits/0000000007.json
 
-An append costs only the new rows, and copying a table costs nothing. Superseded folders are
-never deleted here, so running readers and earlier versions keep working. One writer at a time
-is assumed.
+An append costs only the new rows, and copying a table costs nothing. Superseded folders stay,
+except a run's own working rows, so running readers and earlier versions keep working. One writer
+at a time is assumed.
 """
 
 from __future__ import annotations
