@@ -8,8 +8,11 @@ never the values, and everything runs in the JVM.
 
 from __future__ import annotations
 
+import operator
+import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,7 +29,8 @@ class Detector:
 
     Matches are leftmost and do not overlap; those with a value under ``min_length`` are dropped.
     A ``tentative`` detector's matches are reported only if the corpus shows them to be private
-    and no other secret covers them.
+    and no other secret covers them. If there are ``hints``, every match holds one of them, and a
+    text without any is spared the far slower pattern.
     """
 
     kind: str
@@ -34,6 +38,11 @@ class Detector:
     value_group: int = 0
     min_length: int = 1
     tentative: bool = False
+    hints: Sequence[str] = ()
+
+    def matches(self, text: Column) -> Column:
+        found = text.rlike(self.pattern)
+        return reduce(operator.or_, map(text.contains, self.hints)) & found if self.hints else found
 
 
 DETECTORS = (
@@ -42,20 +51,34 @@ DETECTORS = (
         r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
         value_group=1,
         min_length=6,
+        hints=(":", "="),
     ),
-    Detector("access", r"AKIA[A-Z0-9]{16,}"),
+    Detector("access", r"AKIA[A-Z0-9]{16,}", hints=("AKIA",)),
     Detector("hex", r"[0-9a-f]{24,}"),
     Detector(
         "provider",
         r"(?<![\w-])(?:gh[oprsu]_|github_pat_|glpat-|xox[abprs]-|[rs]k_live_|AIza)[\w-]{20,}",
         tentative=True,
+        hints=("_", "glpat-", "xox", "AIza"),
+    ),
+    Detector(
+        "web_token",
+        r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}",
+        tentative=True,
+        hints=("eyJ",),
+    ),
+    Detector(
+        "url_password",
+        r"://[^\s:/@]++:([^\s:/@]++)(?=@)",
+        value_group=1,
+        tentative=True,
+        hints=("://",),
     ),
-    Detector("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}", tentative=True),
-    Detector("url_password", r"://[^\s:/@]++:([^\s:/@]++)(?=@)", value_group=1, tentative=True),
     Detector(
         "private_key",
         r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]++-----END [A-Z ]*PRIVATE KEY-----",
         tentative=True,
+        hints=("-----BEGIN ",),
     ),
     # A long token with both cases and scattered digits, and with no word in it.
     Detector(
@@ -63,6 +86,7 @@ DETECTORS = (
         r"(?<![\w/-])(?=\w{24,128}+(?![\w/-]))(?=\w*[A-Z])(?=\w*[a-z])"
         r"(?=(?:[A-Za-z_]*+\d++){3})(?!\w*[a-z]{7})\w+",
         tentative=True,
+        hints=tuple(string.digits),
     ),
 )
 
@@ -106,7 +130,7 @@ def redact_secrets(docs: DataFrame, policy: SecretPolicy) -> DataFrame:
     Private values become ``<SECRET>``, examples and placeholders ``<EXAMPLE>``, and secrets that
     overlap become one mark. Only documents in which a pattern matches take part in the join.
     """
-    patterns = [F.col("text").rlike(detector.pattern) for detector in policy.detectors]
+    patterns = [detector.matches(F.col("text")) for detector in policy.detectors]
     suspect = F.greatest(F.lit(False), *patterns)
     secrets, characters = unused_name(docs, "secrets"), unused_name(docs, "characters")
     redacted = (
@@ -176,7 +200,7 @@ def _matches(docs: DataFrame, policy: SecretPolicy) -> DataFrame:
             F.transform(F.regexp_extract_all(text, pattern, 0), F.length).alias("matched"),
             F.regexp_extract_all(text, pattern, detector.value_group).alias("value"),
         )
-        return F.when(text.rlike(detector.pattern), found)
+        return F.when(detector.matches(text), found)
 
     document = [*_DOCUMENT, "repository", "owner", "detector"]
     return (
