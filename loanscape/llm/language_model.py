@@ -4,10 +4,9 @@ After Brants et al., "Large language models in machine translation" (2007), a wo
 relative frequency of the longest known n-gram that ends in it, times a fixed factor for each word
 of context that had to be given up.
 
-Every suffix of a known n-gram is known too. So each n-gram gets a *gain*, its log score less that
-of its suffix, and a document's log score is that of all-unknown words plus the gains of all its
-known n-grams. Scoring is then one join on a 64-bit hash and a sum, and word positions never
-travel through a shuffle. Gains are fixed-point integers, so sums do not depend on their order.
+Every n-gram is counted, however rare. The count table is partitioned by hash, and each partition
+is joined to the texts' n-grams where it is added up. The counts then return to the texts, which
+subtract their own occurrences and sum their words' log scores, always in the order of the words.
 """
 
 from __future__ import annotations
@@ -16,54 +15,57 @@ import math
 from dataclasses import dataclass
 from functools import partial
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanscape.llm import ngram_tasks as tasks
-from loanscape.llm.columns import per_row
 from loanscape.runtime import Scratch, keep, session_settings
 
-_UNITS_PER_NAT = 1 << 28
 _SETTINGS = {
     # Free a turn's shuffle files when it ends, not at some later garbage collection.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # A batch is copied several times on its way to Python, and then exploded.
     "spark.sql.execution.arrow.maxBytesPerBatch": "7m",
 }
+# Parquet would otherwise hold hundreds of these large, already compressed rows at once.
+_LARGE_ROWS = {
+    "compression": "none",
+    "parquet.block.size": str(8 << 20),
+    "parquet.page.size.row.check.min": "1",
+}
 
 
 @dataclass(frozen=True)
 class StupidBackoff:
     """The model's settings, and three that only shape the plan.
 
-    N-grams of up to ``order`` words are known if the corpus has them ``min_count`` times, so that
-    a text and a few copies cannot vouch for themselves. An unknown word counts as seen once.
+    N-grams of up to ``order`` words are known if the corpus has them ``min_count`` times, by
+    default if it has them at all. An unknown word counts as seen once.
 
-    The n-grams are counted and looked up in ``hash_slices`` turns, by the hash of their last
-    word, which divides the disk needed at once. A turn's tables are partitioned by hash into
-    buckets of about ``bucket_ngrams`` occurrences. Up to ``n_frequent`` of the most frequent
-    n-grams are broadcast, so their occurrences are never shuffled and no join key is hot.
+    The n-grams are counted and looked up in ``hash_slices`` turns, which divides the disk needed
+    at once. A turn's tables are partitioned by hash into buckets of about ``bucket_ngrams``
+    occurrences. Texts are exploded and scored whole, about ``chunk_words`` words at a time.
     """
 
     order: int = 3
     backoff: float = 0.4
-    min_count: int = 5
+    min_count: int = 1
     hash_slices: int = 4
     bucket_ngrams: int = 2_000_000
-    n_frequent: int = 200_000
-
-    def exploder(self, *slices: int) -> tasks.Exploder:
-        return tasks.Exploder(self.order, self.hash_slices, slices)
+    chunk_words: int = 500_000
 
-    def n_buckets(self, n_words: int) -> int:
-        return math.ceil(n_words * self.order / self.hash_slices / self.bucket_ngrams)
+    def buckets_per_turn(self, n_words: int) -> int:
+        return max(math.ceil(n_words * self.order / self.hash_slices / self.bucket_ngrams), 1)
 
 
 def score_documents(
     docs: DataFrame, corpus: DataFrame | None = None, model: StupidBackoff = StupidBackoff()
 ) -> DataFrame:
-    """Score each document under the n-gram counts of ``corpus``, by default of ``docs`` itself.
+    """Score each document under the n-gram counts of ``corpus``, by default of the other ``docs``.
+
+    Without a ``corpus``, a text and its copies, the rows with the same words in the same order,
+    cannot vouch for themselves: their occurrences are subtracted from every count and from the
+    corpus's length. A given ``corpus`` is used as it is.
 
     Returns ``doc_id``, ``n_words``, ``log_score`` (natural log, summed over the words) and
     ``perplexity``. Words are lower-cased runs of letters and digits; a text's first words have a
@@ -73,116 +75,64 @@ def score_documents(
     """
     spark = docs.sparkSession
     with Scratch(spark) as scratch, session_settings(spark, _SETTINGS):
-        texts = _hashed_words(docs.select("doc_id", "text"), scratch)
-        training = texts if corpus is None else _hashed_words(corpus.select("text"), scratch)
-        corpus_words = _total_words(training)
-        turns = range(model.hash_slices)
-        counts = scratch.table(*(_counts(training, corpus_words, model, turn) for turn in turns))
-        gains = scratch.table(_gains(counts, corpus_words, model, scratch))
-        n_buckets = model.n_buckets(max(corpus_words, _total_words(texts)))
-        gained = _gains_per_text(texts, gains, n_buckets, model, scratch)
-
-        log_score = _all_unknown(corpus_words, model) + F.expr(f"nvl(gain, 0) / {_UNITS_PER_NAT}")
-        scores = texts.join(gained, "row", "left").select(
-            "doc_id",
-            "n_words",
-            log_score.alias("log_score"),
-            F.exp(-F.try_divide(log_score, "n_words")).alias("perplexity"),
+        texts = training = _chunks(docs, model, scratch)
+        all_words = corpus_words = _total_words(texts)
+        if corpus is not None:
+            training = _chunks(corpus.select(F.lit(0).alias("doc_id"), "text"), model, scratch)
+            corpus_words = _total_words(training)
+            all_words += corpus_words
+        turns = (_totals(texts, training, all_words, model, n) for n in range(model.hash_slices))
+        totals = scratch.table(*turns, **_LARGE_ROWS)
+
+        score = partial(
+            tasks.chunk_scores,
+            order=model.order,
+            backoff=model.backoff,
+            min_count=max(model.min_count, 1),
+            corpus_words=corpus_words,
+            in_corpus=corpus is None,
         )
-        return keep(scores)
-
-
-def _hashed_words(docs: DataFrame, scratch: Scratch) -> DataFrame:
-    """The texts as hashed ``words``, each under a ``row`` number of its own."""
-    hashed = docs.withColumn("words", per_row(tasks.word_hashes, "binary")("text")).drop("text")
-    numbered = hashed.withColumns(
-        {"row": F.monotonically_increasing_id(), "n_words": F.expr("length(words) DIV 8")}
-    )
-    return scratch.table(numbered, compression="zstd")
+        schema = f"doc_id {_id_type(docs)}, n_words long, log_score double"
+        scores = (
+            texts.groupBy("chunk")
+            .cogroup(totals.groupBy("chunk"))
+            .applyInArrow(lambda chunk, answers: score(chunk, answers), schema)
+        )
+        return keep(scores.withColumn("perplexity", F.exp(-F.try_divide("log_score", "n_words"))))
 
 
-def _total_words(texts: DataFrame) -> int:
-    return texts.agg(F.sum("n_words")).first()[0] or 1
+def _id_type(docs: DataFrame) -> str:
+    return docs.select("doc_id").dtypes[0][1]
 
 
-def _counts(texts: DataFrame, n_words: int, model: StupidBackoff, turn: int) -> DataFrame:
-    """One ``slice`` of the table of known n-grams."""
-    explode, n_buckets = model.exploder(turn), model.n_buckets(n_words)
-    count = partial(tasks.counted_blocks, explode=explode, n_buckets=n_buckets)
-    return (
-        texts.mapInPandas(count, tasks.BLOCKS)
-        .groupBy("bucket")
-        .applyInPandas(lambda rows: tasks.bucket_counts(rows, model.min_count), tasks.COUNT_TABLE)
-        .withColumn("slice", F.lit(turn))
+def _chunks(docs: DataFrame, model: StupidBackoff, scratch: Scratch) -> DataFrame:
+    """The texts as hashed ``words``, many to a row, each row under a ``chunk`` number."""
+    chunks = docs.select("doc_id", "text").mapInArrow(
+        partial(tasks.chunks, chunk_words=model.chunk_words),
+        f"doc_ids array<{_id_type(docs)}>, lengths array<long>, words binary",
     )
+    return scratch.table(chunks.withColumn("chunk", F.monotonically_increasing_id()), **_LARGE_ROWS)
 
 
-def _gains(
-    counts: DataFrame, corpus_words: int, model: StupidBackoff, scratch: Scratch
-) -> DataFrame:
-    """Each known ``ngram`` with its ``count`` and its ``gain`` over backing off from it."""
-    single, longer = counts.where("length = 1"), counts.where("length > 1")
-    not_longest = f"length < {model.order}"
-    contexts = counts.where(not_longest).selectExpr("ngram AS context", "count AS out_of")
-    shares = scratch.table(
-        longer.join(contexts, "context")
-        .unionByName(single.withColumn("out_of", F.lit(corpus_words)))
-        .withColumn("log_share", F.expr("ln(count / out_of)"))
-        .drop("context", "out_of")
-    )
-    suffixes = shares.where(not_longest).selectExpr("ngram AS suffix", "log_share AS of_suffix")
-    over_suffix = F.col("log_share") - F.col("of_suffix") - math.log(model.backoff)
-    return (
-        shares.where("length > 1")
-        .join(suffixes, "suffix")
-        .select("slice", "ngram", "count", over_suffix.alias("gain"))
-        .union(single.selectExpr("slice", "ngram", "count", "ln(count)"))
-        .withColumn("gain", F.rint(F.col("gain") * _UNITS_PER_NAT).cast("long"))
-    )
+def _total_words(chunks: DataFrame) -> int:
+    return chunks.select(F.explode("lengths").alias("length")).agg(F.sum("length")).first()[0] or 0
 
 
-def _gains_per_text(
-    texts: DataFrame, gains: DataFrame, n_buckets: int, model: StupidBackoff, scratch: Scratch
+def _totals(
+    texts: DataFrame, training: DataFrame, n_words: int, model: StupidBackoff, turn: int
 ) -> DataFrame:
-    """The summed ``gain`` of each ``row`` that has a known n-gram."""
-    frequent = texts.sparkSession.sparkContext.broadcast(_most_frequent(gains, model.n_frequent))
-
-    def joined(turn: int) -> DataFrame:
-        known = partial(tasks.gain_blocks, n_buckets=n_buckets)
-        occurring = partial(
-            tasks.occurrence_blocks,
-            explode=model.exploder(turn),
-            frequent=frequent,
-            n_buckets=n_buckets,
-        )
-        return (
-            gains.where(F.col("slice") == turn)
-            .mapInPandas(known, tasks.BLOCKS)
-            .union(texts.mapInPandas(occurring, tasks.BLOCKS))
-            .repartition("bucket")
-            .sortWithinPartitions("bucket", "kind")
-            .mapInPandas(partial(tasks.join_buckets, n_buckets=n_buckets), tasks.BLOCKS)
-            .groupBy("bucket")
-            .applyInPandas(tasks.bucket_sums, tasks.ROW_GAINS)
-        )
-
-    by_turn = scratch.table(*map(joined, range(model.hash_slices)))
-    return by_turn.groupBy("row").agg(F.sum("gain").alias("gain"))
-
-
-def _most_frequent(gains: DataFrame, at_most: int) -> pd.Series:
-    """Gains by n-gram. A histogram of the counts finds the cut, so no task has to rank them."""
-    level, n_above = F.floor(16 * F.log2("count")), 0
-    for own_level, n_ngrams in sorted(gains.groupBy(level).count().collect(), reverse=True):
-        n_above += n_ngrams
-        if n_above > at_most:
-            gains = gains.where(level > own_level)
-            break
-    return gains.select("ngram", "gain").toArrow().to_pandas().groupby("ngram")["gain"].max()
+    """How often ``training`` has each n-gram of ``texts`` that falls in one turn's buckets."""
+    per_turn = model.buckets_per_turn(n_words)
+    count = partial(
+        tasks.counted_blocks,
+        order=model.order,
+        n_buckets=per_turn * model.hash_slices,
+        wanted=range(turn * per_turn, (turn + 1) * per_turn),
+    )
 
+    def counted(chunks: DataFrame) -> DataFrame:
+        roles = {"is_scored": F.lit(chunks is texts), "is_corpus": F.lit(chunks is training)}
+        return chunks.drop("doc_ids").mapInArrow(count, tasks.BLOCKS).withColumns(roles)
 
-def _all_unknown(corpus_words: int, model: StupidBackoff) -> Column:
-    """The log score of ``n_words`` unknown words, each backing off through all its context."""
-    n_words = F.col("n_words")
-    n_backoffs = sum(F.greatest(n_words - n, F.lit(0)) for n in range(1, model.order))
-    return n_backoffs * math.log(model.backoff) - n_words * math.log(corpus_words)
+    blocks = counted(texts) if training is texts else counted(texts).union(counted(training))
+    return blocks.groupBy("bucket").applyInArrow(tasks.bucket_totals, tasks.TOTALS)

@@ -1,45 +1,34 @@
-"""What tasks do to explode texts into n-grams, count them and join them to their gains.
+"""What tasks do to explode texts into n-grams, count them and score the texts by those counts.
 
 A corpus has several n-grams per word, and a Spark row for each costs far more than its few bytes.
-So a task groups its n-grams by hash ``bucket``, and each group crosses the shuffle as one block.
+So whole texts are gathered into a ``chunk``, whose distinct n-grams cross the shuffle as one block
+per ``bucket``. A bucket is a range of hashes and answers each block with bare counts, in the same
+order; a chunk's answers, sorted by bucket, therefore line up with its sorted n-grams.
 
-An n-gram is named by a 64-bit hash made from those of its ``context`` (all words but the last) and
-its ``suffix`` (all but the first). A single word has context 0 and its own hash as the suffix.
+An n-gram is named by a 64-bit hash. Each whole text is hashed and counted like one more n-gram,
+which tells it how many copies it has.
 """
 
 from __future__ import annotations
 
 import re
 import unicodedata
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
-from itertools import product
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
-from pyspark import Broadcast
 
-BLOCKS = "bucket long, kind long, block binary"
-COUNT_TABLE = "ngram long, context long, suffix long, length long, count long"
-ROW_GAINS = "row long, gain long"
+BLOCKS = "bucket long, chunk long, ngrams binary, counts binary"
+TOTALS = "bucket long, chunk long, totals binary"
 
 _ASCII_SEPARATORS_TO_SPACES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 _OTHER_SEPARATOR_OR_MARK = re.compile(r"[^\x00-\x7F\w]")
-_WORDS_AT_ONCE = 1 << 20
 # An odd multiplier: 2^64 divided by the golden ratio, as a signed number.
 _MIXER = -0x61C8864680B583EB
 
-# The kinds of block, in the order in which a bucket is read, and the columns of each.
-_COUNTS, _GAINS, _OCCURRENCES, _SUMS = range(4)
-_COLUMNS = {
-    _COUNTS: np.dtype([("context", "<i8"), ("suffix", "<i8"), ("count", "<i4"), ("length", "i1")]),
-    _GAINS: np.dtype([("ngram", "<i8"), ("gain", "<i8")]),
-    _OCCURRENCES: np.dtype([("ngram", "<i8"), ("row", "<i8")]),
-    _SUMS: np.dtype([("row", "<i8"), ("gain", "<i8")]),
-}
-
-Frames = Iterator[pd.DataFrame]
+Batches = Iterator[pa.RecordBatch]
 
 
 def word_hashes(text: str | None) -> bytes:
@@ -53,129 +42,132 @@ def word_hashes(text: str | None) -> bytes:
     return b"".join(map(xxhash.xxh64_digest, words))
 
 
-@dataclass(frozen=True)
-class Exploder:
-    """Yields the n-grams whose last word's hash falls in one of ``slices`` out of ``n_slices``."""
-
-    order: int
-    n_slices: int
-    slices: Sequence[int]
-
-    def __call__(self, texts: Frames) -> Frames:
-        """Occurrences in frames of bounded size, from frames of ``row`` and hashed ``words``."""
-        for batch in texts:
-            words = np.frombuffer(b"".join(batch["words"]), "<i8")
-            starts = (batch["n_words"].cumsum() - batch["n_words"]).to_numpy()
-            for first, own in product(range(0, len(words), _WORDS_AT_ONCE), self.slices):
-                some = words[first : first + _WORDS_AT_ONCE]
-                ends = first + np.flatnonzero(some % self.n_slices == own)
-                text = np.searchsorted(starts, ends, side="right") - 1
-                rows = batch["row"].to_numpy()[text]
-                yield from self._ending_at(words, ends, rows, positions=ends - starts[text])
-
-    def _ending_at(
-        self, words: np.ndarray, ends: np.ndarray, rows: np.ndarray, positions: np.ndarray
-    ) -> Frames:
-        # The n-grams of the current length that end 0, 1, 2 and so on words before each end.
-        hashes = [words.take(ends - back, mode="clip") for back in range(self.order + 1)]
-        context, suffix = np.zeros_like(ends), hashes[0]
-        for length in range(1, self.order + 1):
-            columns = {"row": rows, "ngram": hashes[0], "context": context, "suffix": suffix}
-            fits = positions >= length - 1
-            inside = {name: values[fits] for name, values in columns.items()}
-            yield pd.DataFrame({**inside, "length": length}, copy=False)
-            context, suffix = hashes[1], hashes[0]
-            hashes = [_ngram(earlier, later) for later, earlier in zip(hashes, hashes[1:])]
-
-
-def counted_blocks(texts: Frames, explode: Exploder, n_buckets: int) -> Frames:
-    """Each frame's distinct n-grams with their counts, so that a common one is no hot key."""
-    for occurrences in explode(texts):
-        yield _blocks(_added_up(occurrences), _COUNTS, n_buckets)
-
-
-def bucket_counts(blocks: pd.DataFrame, min_count: int) -> pd.DataFrame:
-    """One partition of the count table: its n-grams that occur at least ``min_count`` times."""
-    partial = _rows(blocks["block"], _COUNTS)
-    partial["ngram"] = _ngram(partial["context"], partial["suffix"])
-    counts = _added_up(partial)
-    return counts[counts["count"] >= min_count]
-
-
-def gain_blocks(gains: Frames, n_buckets: int) -> Frames:
-    return (_blocks(some, _GAINS, n_buckets) for some in gains)
-
-
-def occurrence_blocks(
-    texts: Frames, explode: Exploder, frequent: Broadcast[pd.Series], n_buckets: int
-) -> Frames:
-    """The rare n-grams of each row, and the sum of its frequent ones, which are joined here."""
-    for occurrences in explode(texts):
-        sums, rare = _joined(occurrences, frequent.value)
-        yield _blocks(rare, _OCCURRENCES, n_buckets)
-        yield _blocks(sums, _SUMS, n_buckets)
-
-
-def join_buckets(batches: Frames, n_buckets: int) -> Frames:
-    """A hash join per bucket, of blocks sorted by bucket and kind; only its gains are held."""
-    current, held, gains = None, [], None
-    for batch in batches:
-        for (bucket, kind), blocks in batch.groupby(["bucket", "kind"], sort=False)["block"]:
-            if bucket != current:
-                current, held, gains = bucket, [], None
-            if kind == _GAINS:
-                held.extend(blocks)
-            elif kind == _SUMS:
-                yield batch.loc[blocks.index]
-            else:
-                if gains is None:
-                    gains = _rows(held, _GAINS).groupby("ngram", sort=False)["gain"].max()
-                sums, _ = _joined(_rows(blocks, _OCCURRENCES), gains)
-                yield _blocks(sums, _SUMS, n_buckets)
-
-
-def bucket_sums(blocks: pd.DataFrame) -> pd.DataFrame:
-    return _rows(blocks["block"], _SUMS).groupby("row", as_index=False, sort=False).sum()
-
-
-def _ngram(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
-    return context * _MIXER + suffix
-
-
-def _added_up(rows: pd.DataFrame) -> pd.DataFrame:
-    """One row per ``ngram``; its ``count`` sums those of its rows, or counts them."""
-    group, distinct = pd.factorize(rows["ngram"].to_numpy())
-    any_row = np.empty(len(distinct), np.int64)
-    any_row[group] = np.arange(len(rows))
-    counts = np.bincount(group, rows.get("count")).astype(np.int64)
-    columns = {name: values.to_numpy()[any_row] for name, values in rows.items()}
-    return pd.DataFrame({**columns, "count": counts}, copy=False)
-
-
-def _joined(occurrences: pd.DataFrame, gains: pd.Series) -> tuple[pd.DataFrame, pd.DataFrame]:
-    """The summed ``gain`` of each ``row``, and the occurrences that found none."""
-    ngrams, rows = occurrences["ngram"].to_numpy(), occurrences["row"].to_numpy()
-    place = gains.index.get_indexer(ngrams)
-    known, unknown = np.flatnonzero(place >= 0), np.flatnonzero(place < 0)
-    found = pd.DataFrame({"row": rows[known], "gain": gains.to_numpy()[place[known]]}, copy=False)
-    rest = pd.DataFrame({"ngram": ngrams[unknown], "row": rows[unknown]}, copy=False)
-    return found.groupby("row", as_index=False, sort=False).sum(), rest
-
-
-def _blocks(rows: pd.DataFrame, kind: int, n_buckets: int) -> pd.DataFrame:
-    """The rows as one block per bucket: sums by their row, all else by its n-gram."""
-    hashes = rows["row"].to_numpy() * _MIXER if kind == _SUMS else rows["ngram"].to_numpy()
-    # A word's low bits choose its slice, so the bucket comes from the high ones.
-    buckets = ((hashes >> 32) % n_buckets).astype(np.min_scalar_type(n_buckets))
-    order = np.argsort(buckets, kind="stable")
-    records = np.empty(len(rows), _COLUMNS[kind])
-    for name in records.dtype.names:
-        records[name] = rows[name].to_numpy()[order]
-    sizes = np.bincount(buckets)
-    used, ends = np.flatnonzero(sizes), np.cumsum(sizes)
-    blocks = [records[end - size : end].tobytes() for size, end in zip(sizes[used], ends[used])]
-    return pd.DataFrame({"bucket": used, "kind": kind, "block": pd.Series(blocks, dtype=object)})
-
-
-def _rows(blocks: Iterable[bytes], kind: int) -> pd.DataFrame:
-    return pd.DataFrame(np.frombuffer(b"".join(blocks), _COLUMNS[kind]))
+def chunks(docs: Batches, chunk_words: int) -> Batches:
+    """Rows of ``doc_ids``, their ``lengths`` and all their hashed ``words``; no text is split."""
+    ids, texts, size = [], [], 0
+
+    def chunk() -> pa.RecordBatch:
+        return pa.record_batch(
+            {
+                "doc_ids": pa.array([[doc_id.as_py() for doc_id in ids]], pa.list_(ids[0].type)),
+                "lengths": [[len(text) // 8 for text in texts]],
+                "words": [_packed(np.frombuffer(b"".join(texts), "<i8"))],
+            }
+        )
+
+    for batch in docs:
+        for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            ids.append(doc_id)
+            texts.append(word_hashes(text.as_py()))
+            size += len(texts[-1]) // 8 + 1
+            if size >= chunk_words:
+                yield chunk()
+                ids, texts, size = [], [], 0
+    if ids:
+        yield chunk()
+
+
+def counted_blocks(rows: Batches, order: int, n_buckets: int, wanted: range) -> Batches:
+    """Each chunk's distinct n-grams with their counts, so that a common one is no hot key."""
+    for batch in rows:
+        for chunk, lengths, words in zip(batch["chunk"], batch["lengths"], batch["words"]):
+            keys = np.concatenate(_keys(_unpacked(words), lengths.values.to_numpy(), order))
+            buckets = _buckets(keys, n_buckets)
+            in_turn = (buckets >= wanted.start) & (buckets < wanted.stop)
+            ngrams, counts = np.unique(keys[in_turn], return_counts=True)
+            used, starts = np.unique(_buckets(ngrams, n_buckets), return_index=True)
+            if len(used):
+                yield pa.record_batch(
+                    {
+                        "bucket": used,
+                        "chunk": pa.repeat(chunk, len(used)),
+                        "ngrams": [_packed(some) for some in np.split(ngrams, starts[1:])],
+                        "counts": [_packed(some) for some in np.split(counts, starts[1:])],
+                    }
+                )
+
+
+def bucket_totals(blocks: pa.Table) -> pa.Table:
+    """Add up one partition of the count table, and join it to each block that ``is_scored``."""
+    ngrams = [_unpacked(block) for block in blocks["ngrams"]]
+    sizes = [len(some) for some in ngrams]
+    counts = np.concatenate([_unpacked(block) for block in blocks["counts"]])
+    counts *= np.repeat(blocks["is_corpus"].to_numpy(), sizes)
+    totals = np.split(_added_up(np.concatenate(ngrams), counts), np.cumsum(sizes)[:-1])
+    scored = np.flatnonzero(blocks["is_scored"].to_numpy())
+    answers = pa.array((_packed(totals[block]) for block in scored), pa.binary())
+    return blocks.select(["bucket", "chunk"]).take(scored).append_column("totals", answers)
+
+
+def chunk_scores(
+    chunk: pa.Table,
+    answers: pa.Table,
+    order: int,
+    backoff: float,
+    min_count: int,
+    corpus_words: int,
+    in_corpus: bool,
+) -> pa.Table:
+    """The ``log_score`` of each text; one ``in_corpus`` is first taken out, with its copies."""
+    lengths = chunk["lengths"][0].values.to_numpy()
+    keys = _keys(_unpacked(chunk["words"][0]), lengths, order)
+    _, places = np.unique(np.concatenate(keys), return_inverse=True)
+    text_places, *ngram_places = np.split(places, np.cumsum([len(some) for some in keys])[:-1])
+    totals = np.concatenate([_unpacked(block) for block in answers.sort_by("bucket")["totals"]])
+
+    text, positions = np.repeat(np.arange(len(lengths)), lengths), _positions(lengths)
+    copies = (totals[text_places] * in_corpus)[text]
+    n_others = np.maximum(corpus_words - copies * lengths[text], 1)
+    scores, counts = 1 / n_others, np.zeros_like(text)
+    for back, place in enumerate(ngram_places):
+        ends = np.flatnonzero(positions >= back)
+        # A context is the n-gram, one word shorter, that ends one word earlier.
+        out_of = counts[ends - 1] if back else n_others
+        if_unknown = scores[ends] * backoff if back else scores
+        seen = totals[place] - copies[ends] * _added_up(text[ends] * len(totals) + place)
+        scores[ends] = np.where(seen >= min_count, seen / np.maximum(out_of, 1), if_unknown)
+        counts[ends] = seen
+    return pa.table(
+        {
+            "doc_id": chunk["doc_ids"][0].values,
+            "n_words": lengths,
+            "log_score": np.bincount(text, np.log(scores), len(lengths)).astype(float),
+        }
+    )
+
+
+def _keys(words: np.ndarray, lengths: np.ndarray, order: int) -> list[np.ndarray]:
+    """The hashes of the whole texts, then those of their n-grams of 1, 2 and so on words."""
+    texts = np.split(words, np.cumsum(lengths)[:-1])
+    keys = [np.frombuffer(b"".join(xxhash.xxh64_digest(t.tobytes(), 1) for t in texts), "<i8")]
+    ngrams, positions = np.zeros_like(words), _positions(lengths)
+    for back in range(order):
+        ngrams = np.roll(ngrams, 1) * _MIXER + words
+        keys.append(ngrams[positions >= back])
+    return keys
+
+
+def _positions(lengths: np.ndarray) -> np.ndarray:
+    """How many words of its own text come before each word."""
+    return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+
+
+def _buckets(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
+    """Equal ranges of signed hashes, numbered in rising order."""
+    return ((hashes >> 32) + (1 << 31)) * n_buckets >> 32
+
+
+def _added_up(keys: np.ndarray, counts: np.ndarray | None = None) -> np.ndarray:
+    """For each key, the summed ``counts`` of all keys equal to it, or their number."""
+    group, _ = pd.factorize(keys)
+    return np.bincount(group, counts).astype(np.int64)[group]
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    plain = numbers.astype("<i8", copy=False).tobytes()
+    return len(plain).to_bytes(8) + pa.compress(plain, "zstd", asbytes=True)
+
+
+def _unpacked(block: pa.BinaryScalar) -> np.ndarray:
+    packed = memoryview(block.as_buffer())
+    return np.frombuffer(pa.decompress(packed[8:], int.from_bytes(packed[:8]), "zstd"), "<i8")

@@ -21,21 +21,29 @@ def words_of(text: str | None) -> tuple[str, ...]:
     return tuple(regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower()))
 
 
-def brute_force(rows: list[tuple], corpus: list[tuple], model: StupidBackoff) -> list:
+def ngram_counts(texts: list[tuple[str, ...]], order: int) -> Counter:
     counts: Counter = Counter()
-    for words in (words_of(text) for _, text in corpus):
+    for words in texts:
         counts[()] += len(words)
-        for n in range(1, model.order + 1):
+        for n in range(1, order + 1):
             counts.update(words[start : start + n] for start in range(len(words) - n + 1))
+    return counts
 
-    def score(ngram: tuple[str, ...]) -> float:
-        if counts[ngram] >= model.min_count:
-            return counts[ngram] / counts[ngram[:-1]]
-        return model.backoff * score(ngram[1:]) if len(ngram) > 1 else 1 / max(counts[()], 1)
+
+def brute_force(rows: list[tuple], corpus: list[tuple] | None, model: StupidBackoff) -> list:
+    texts = [words_of(text) for _, text in (rows if corpus is None else corpus)]
+    counts = ngram_counts(texts, model.order)
+
+    def score(ngram: tuple[str, ...], own: Counter) -> float:
+        seen, out_of = (counts[key] - own[key] for key in (ngram, ngram[:-1]))
+        if seen >= model.min_count:
+            return seen / out_of
+        return model.backoff * score(ngram[1:], own) if len(ngram) > 1 else 1 / max(out_of, 1)
 
     def scored(doc_id: int | None, words: tuple[str, ...]) -> tuple:
+        own = ngram_counts([words] * texts.count(words) if corpus is None else [], model.order)
         ngrams = (words[max(end - model.order, 0) : end] for end in range(1, len(words) + 1))
-        total = sum(math.log(score(ngram)) for ngram in ngrams)
+        total = sum(math.log(score(ngram, own)) for ngram in ngrams)
         return doc_id, len(words), total, math.exp(-total / len(words)) if words else None
 
     return [pytest.approx(scored(doc_id, words_of(text))) for doc_id, text in rows]
@@ -56,18 +64,17 @@ def test_words_are_letters_marks_and_digits_of_any_script():
 def test_sample_documents(spark):
     rows = sorted((row["doc_id"], row["text"]) for row in sample("documents"))
     found = unordered(language_model_scores(spark, sample_tables(SMALL)))
-    assert found == brute_force(rows, rows, StupidBackoff())
+    assert found == brute_force(rows, None, StupidBackoff())
 
 
 @pytest.mark.parametrize("order", [1, 4])
-def test_odd_rows_with_frequent_and_rare_ngrams(spark, setting, monkeypatch, order):
+def test_odd_rows_with_frequent_and_rare_ngrams(spark, setting, order):
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", "40")
-    monkeypatch.setattr(ngram_tasks, "_WORDS_AT_ONCE", 5000)
-    model = StupidBackoff(order, min_count=2, hash_slices=2, bucket_ngrams=5000, n_frequent=10)
+    model = StupidBackoff(order, min_count=2, hash_slices=2, bucket_ngrams=5000, chunk_words=5000)
     rows = [(None, "a b"), *((n, babble(n, n)) for n in range(40)), (39, babble(39, 39))]
     rows += [(40, None), (41, ""), (42, "?!"), (43, babble(43, 20_000))]
     docs = documents(spark, rows, "row", "words", "ngram", "gain")
-    assert unordered(score_documents(docs, model=model)) == brute_force(rows, rows, model)
+    assert unordered(score_documents(docs, model=model)) == brute_force(rows, None, model)
 
 
 def test_another_corpus_and_empty_tables(spark):
@@ -79,3 +86,17 @@ def test_another_corpus_and_empty_tables(spark):
     assert found == brute_force(rows, corpus, model) and found[0][3] < found[1][3]
     assert unordered(score_documents(docs, docs.limit(0), model)) == brute_force(rows, [], model)
     assert score_documents(docs.limit(0), model=model).count() == 0
+
+
+def test_an_ngram_seen_once_elsewhere_is_known(spark):
+    docs = documents(spark, [(1, "a b c"), (2, "a b c a b d")])
+    wanted = pytest.approx(math.log(2 / 6 * 2 / 2 * 1 / 2))
+    assert unordered(score_documents(docs))[0][2] == wanted
+    assert unordered(score_documents(docs, docs.where("doc_id = 2")))[0][2] == wanted
+
+
+def test_a_text_and_its_copies_do_not_vouch_for_themselves(spark):
+    rows = [*((n, "x y z") for n in range(6)), (6, "X, y, Z!"), (7, "q " * 9)]
+    found = unordered(score_documents(documents(spark, rows).repartition(3)))
+    copy, repeating = math.log(0.4**3 / 9**3), math.log(0.4**15 / 21**9)
+    assert [row[2] for row in found] == pytest.approx([copy] * 7 + [repeating])
