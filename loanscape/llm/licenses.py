@@ -1,8 +1,9 @@
 """Licences of files, by TF-IDF cosine to templates and inheritance down the folder tree.
 
-Headers and licence files are cut into passages, and each distinct passage is compared once, as a
-sparse vector of words and word pairs that meets the templates in a join on the term. A file that
-names no licence takes that of the nearest folder above it with a recognised licence file.
+Legal words only locate a header. Every unbroken run of sentences around them is a passage, as is a
+whole licence file, and each distinct passage is compared once, as a sparse vector of words and word
+pairs that meets the templates in a join on the term. A file that names no licence takes that of the
+nearest folder above it with a recognised licence file.
 """
 
 from __future__ import annotations
@@ -19,8 +20,6 @@ _LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[sc]e|copying)(?:[-._][^/]*)?$"
 _LEGAL_WORDS = (
     r"(?i)licen[sc]e|rights reserved|public domain|permission (?:is|to)|redistribut|cc[ -]by|cc0"
 )
-# A line that is empty but for comment marks ends a paragraph.
-_PARAGRAPH_END = r"\n[ \t\r#*/;%-]*+\n"
 _SENTENCE_END = r"\n|(?<=[.!?]) ++(?=[A-Z])"
 _TERM_WORD = r"[0-9]++(?:\.[0-9]++)?|\p{L}++"
 
@@ -34,23 +33,27 @@ def scan_licenses(
     the path of the file that states it; all three are null if none applies. ``templates`` has rows
     of ``license`` and ``text`` and defaults to the usual wordings of common licences.
 
-    The whole text is searched. Its best passage decides, with ties going to the last licence by
-    name, except that any licence beats a bare reservation of rights; the same goes for several
-    licence files in one folder. A null text states nothing. A file with a null repository or path
-    inherits nothing and passes nothing on. Every row gives one row; other columns are ignored.
+    The whole text is searched. Matching passages that overlap form one header, which states the
+    licence of which it has the most wording, so that no part of it outvotes the whole. The most
+    similar header decides, with ties going to the last licence by name, except that any licence
+    beats a bare reservation of rights; the same goes for several licence files in one folder.
+    A null text states nothing. A file with a null repository or path inherits nothing and passes
+    nothing on. Every row gives one row; other columns are ignored.
     """
     spark = files.sparkSession
     if templates is None:
         templates = small_frame(spark, standard_templates(), "license string, text string")
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
+    longest = templates.agg(F.max(_n_words(F.col("text")))).first()[0] or 0
     with Scratch(spark) as scratch:
         files = scratch.table(
-            files.select(
+            files.withColumn("sentences", _sentences(F.col("text"))).select(
                 F.monotonically_increasing_id().alias("file"),
                 *("doc_id", "repository", "path"),
                 _folder(F.col("path")).alias("folder"),
                 is_license_file.alias("is_license_file"),
-                _passages(F.col("text"), is_license_file).alias("passages"),
+                F.when(is_license_file, F.col("text")).alias("license_text"),
+                _surroundings(F.col("sentences"), longest).alias("surroundings"),
             )
         )
         stated = scratch.table(_stated_licenses(files, templates, min_similarity, scratch))
@@ -70,16 +73,55 @@ def _folder(path: Column) -> Column:
     return F.array_join(F.filter(steps, lambda step: ~step.isin("", ".")), "/")
 
 
-def _passages(text: Column, is_license_file: Column) -> Column:
-    """Paragraphs and sentences with legal words, those paragraphs together, and licence files."""
+def _n_words(text: Column) -> Column:
+    return F.regexp_count(text, F.lit(_TERM_WORD))
 
-    def legal(pieces: Column) -> Column:
-        return F.filter(pieces, lambda piece: piece.rlike(_LEGAL_WORDS))
 
-    paragraphs = legal(F.split(text, _PARAGRAPH_END))
-    whole = F.when(is_license_file, text).otherwise(F.array_join(paragraphs, "\n"))
-    passages = F.concat(F.array(whole), paragraphs, legal(F.split(text, _SENTENCE_END)))
-    return F.when(is_license_file | text.rlike(_LEGAL_WORDS), F.array_distinct(passages))
+def _sentences(text: Column) -> Column:
+    """All lines and sentences that have a word, if the text has legal words anywhere."""
+    sentences = F.filter(F.split(text, _SENTENCE_END), lambda piece: piece.rlike(_TERM_WORD))
+    return F.when(text.rlike(_LEGAL_WORDS), sentences)
+
+
+def _surroundings(sentences: Column, longest: int) -> Column:
+    """Each sentence with legal words, by ``number``, amid the ``sentences`` of its header.
+
+    These reach far enough to hold the ``longest`` template's words on either side of it.
+    """
+
+    def n_reached(neighbours: Column) -> Column:
+        def step(so_far: Column, sentence: Column) -> Column:
+            further = F.array(so_far[0] + 1, so_far[1] + _n_words(sentence))
+            return F.when(so_far[1] < longest, further).otherwise(so_far)
+
+        return F.aggregate(neighbours, F.lit([0, 0]), step)[0]
+
+    def around(sentence: Column, number: Column) -> Column:
+        n_earlier = F.least(number, F.lit(longest))
+        n_before = n_reached(F.reverse(F.slice(sentences, number - n_earlier + 1, n_earlier)))
+        n_after = n_reached(F.slice(sentences, number + 2, longest))
+        reached = F.slice(sentences, number - n_before + 1, n_before + 1 + n_after)
+        fields = number.alias("number"), n_before.alias("n_before"), reached.alias("sentences")
+        return F.when(sentence.rlike(_LEGAL_WORDS), F.struct(*fields))
+
+    return F.array_compact(F.transform(sentences, around))
+
+
+def _passages(files: DataFrame, key: list[str]) -> DataFrame:
+    """The ``text`` of every passage, with the numbers of its ``first`` and ``last`` sentence."""
+    runs = (
+        files.select(*key, F.inline("surroundings"))
+        .selectExpr("*", "explode(sequence(0, n_before)) AS back")
+        .selectExpr("*", "explode(sequence(0, size(sentences) - n_before - 1)) AS ahead")
+        .selectExpr(
+            *key,
+            "number - back AS first",
+            "number + ahead AS last",
+            "array_join(slice(sentences, n_before - back + 1, back + 1 + ahead), ' ') AS text",
+        )
+    )
+    whole = files.where("is_license_file").select(*key, F.lit(0), F.lit(1 << 31), "license_text")
+    return runs.union(whole)
 
 
 def _term_counts(texts: DataFrame, key: list[str]) -> DataFrame:
@@ -105,32 +147,33 @@ def _vocabulary(templates: DataFrame, n_licenses: int) -> DataFrame:
     return (
         _term_counts(numbered, ["template", "license"])
         .withColumn("idf", 1 + F.log(F.lit(n_licenses) / n_holding))
-        .withColumn("weight", weight / norm)
+        .withColumns({"weight": weight / norm, "size": norm})
         .groupBy("term", "idf")
-        .agg(F.collect_list(F.struct("template", "license", "weight")).alias("postings"))
+        .agg(F.collect_list(F.struct("template", "license", "size", "weight")).alias("postings"))
     )
 
 
 def _best_templates(passages: DataFrame, templates: DataFrame, scratch: Scratch) -> DataFrame:
-    """The ``license`` and cosine ``similarity`` of the template nearest to each ``passage``."""
+    """Each ``passage``'s nearest template: its ``license``, ``similarity`` and vector ``size``."""
     n_licenses = max(templates.select("license").distinct().count(), 1)
     vocabulary = scratch.table(_vocabulary(templates, n_licenses))
     # A term of no template adds to the passage's length, with the weight of a middling term.
     weight = F.col("tf") * F.coalesce("idf", F.lit(1 + math.log(n_licenses) / 2))
     once_per_term = F.when(F.coalesce("number", F.lit(0)) == 0, weight * weight)
-    nearest = F.max(F.struct(F.round("product", 9).alias("product"), "license"))
+    nearest = F.max(F.struct(F.round("product", 9).alias("product"), "license", "size"))
     return (
         _term_counts(passages, ["passage"])
         .join(vocabulary, "term", "left")
         .select("*", F.posexplode_outer("postings").alias("number", "posting"))
-        .groupBy("passage", "posting.template", "posting.license")
+        .groupBy("passage", "posting.template", "posting.license", "posting.size")
         .agg(
             F.sum(weight * F.col("posting.weight")).alias("product"),
             F.sum(once_per_term).alias("squares"),
         )
         .groupBy("passage")
         .agg(nearest.alias("nearest"), F.sqrt(F.sum("squares")).alias("norm"))
-        .selectExpr("passage", "nearest.license", "round(nearest.product / norm, 6) AS similarity")
+        .withColumn("similarity", F.expr("round(nearest.product / norm, 6)"))
+        .select("passage", "nearest.license", "similarity", "nearest.size")
     )
 
 
@@ -139,9 +182,7 @@ def _stated_licenses(
 ) -> DataFrame:
     """The files that state a licence, each with its best ``grant``."""
     file = ["file", "repository", "folder", "is_license_file"]
-    passages = files.select(*file, "path", F.explode("passages").alias("text")).withColumn(
-        "passage", F.unhex(F.md5("text"))
-    )
+    passages = _passages(files, [*file, "path"]).withColumn("passage", F.unhex(F.md5("text")))
     distinct = passages.groupBy("passage").agg(F.any_value("text").alias("text"))
     matches = _best_templates(distinct, templates, scratch)
     matches = scratch.table(matches.where(F.col("similarity") >= min_similarity))
@@ -149,7 +190,20 @@ def _stated_licenses(
         (F.col("license") != RIGHTS_RESERVED).alias("grants_rights"),
         *("similarity", "license", F.col("path").alias("granted_in")),
     )
-    return passages.join(matches, "passage").groupBy(*file).agg(F.max(grant).alias("grant"))
+    in_text = Window.partitionBy("file").orderBy("first", "last")
+    covered_to = F.max("last").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    wording = F.round(F.col("similarity") * F.col("size"), 6)
+    return (
+        passages.join(matches, "passage")
+        .withColumn("opens_header", F.col("first") > covered_to)
+        .withColumn("header", F.count_if("opens_header").over(in_text))
+        .groupBy(*file, "header", "license")
+        .agg(F.max(wording).alias("wording"), F.max(grant).alias("grant"))
+        .groupBy(*file, "header")
+        .agg(F.max(F.struct("grant.grants_rights", "wording", "grant"))["grant"].alias("grant"))
+        .groupBy(*file)
+        .agg(F.max("grant").alias("grant"))
+    )
 
 
 def _folder_licenses(files: DataFrame, stated: DataFrame, scratch: Scratch) -> DataFrame:

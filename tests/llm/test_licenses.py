@@ -28,6 +28,22 @@ GPL_HEADER = """/* Tool is free software; you can redistribute it and/or modify
  * (at your option) any later version.
  */
 int main() { return 0; }"""
+# The copyright holder is made up for the test.
+BSD_3_PARAGRAPHS = [
+    "Copyright (c) 2020 Acme Widgets Inc.\nAll rights reserved.",
+    "Redistribution and use in source and binary forms, with or without\n"
+    "modification, are permitted provided that the following conditions are met:",
+    "* Redistributions of source code must retain the above copyright\n"
+    "notice, this list of conditions and the following disclaimer.",
+    "* Redistributions in binary form must reproduce the above copyright\n"
+    "notice, this list of conditions and the following disclaimer in the\n"
+    "documentation and/or other materials provided with the distribution.",
+    "* Neither the name of Acme Widgets Inc. nor the names of its\n"
+    "contributors may be used to endorse or promote products derived from\n"
+    "this software without specific prior written permission.",
+    'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"\n'
+    "AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED.",
+]
 
 
 def test_files_state_or_inherit_their_licence(spark):
@@ -56,6 +72,23 @@ def test_files_state_or_inherit_their_licence(spark):
     assert scan_licenses(files.limit(0)).count() == 0
 
 
+def test_clauses_without_legal_words_belong_to_their_header(spark):
+    def layouts(paragraphs: list[str]) -> list[tuple[str, str]]:
+        header = "\n\n".join(paragraphs)
+        lines = [paragraph.replace("\n", " ") for paragraph in paragraphs]
+        return [
+            ("plain.py", f"{header}\n\n{prose(1, 2000)}"),
+            ("comment.py", re.sub(r"(?m)^", "# ", header) + "\nimport os"),
+            ("unparted.txt", "\n".join([prose(2, 2000), *lines, prose(3, 2000)])),
+            ("LICENSE", header),
+        ]
+
+    texts = layouts(BSD_3_PARAGRAPHS) + layouts(BSD_3_PARAGRAPHS[:4] + BSD_3_PARAGRAPHS[5:])
+    files = small_frame(spark, [(n, f"r{n}", *file) for n, file in enumerate(texts)], FILES)
+    found = records(scan_licenses(files).orderBy("doc_id"))
+    assert [row["license"] for row in found] == ["BSD-3-Clause"] * 4 + ["BSD-2-Clause"] * 4
+
+
 def test_similarity_is_the_cosine_of_tf_idf_vectors(spark):
     templates = {"A": "red green green blue", "B": "red yellow", "C": "red yellow", "D": "black"}
     texts = ["green green blue violet red", "yellow red yellow", "violet"]
