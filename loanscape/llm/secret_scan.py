@@ -83,7 +83,7 @@ DETECTORS = (
     # A long token with both cases and scattered digits, and with no word in it.
     Detector(
         "random",
-        r"(?<![\w/-])(?=\w{24,128}+(?![\w/-]))(?=\w*[A-Z])(?=\w*[a-z])"
+        r"(?<![\w/-])(?=\w{24,}+(?![\w/-]))(?=\w*[A-Z])(?=\w*[a-z])"
         r"(?=(?:[A-Za-z_]*+\d++){3})(?!\w*[a-z]{7})\w+",
         tentative=True,
         hints=tuple(string.digits),

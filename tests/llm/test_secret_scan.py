@@ -82,6 +82,17 @@ def test_owners_tell_copied_examples_from_live_credentials(spark):
     assert verdicts[33] == [("random", "live", 1, 1)]
 
 
+def test_random_tokens_of_any_length_are_found_and_masked(spark):
+    # Tokens made up for the test.
+    lengths = [24, 128, 129, 50_000]
+    tokens = [("p4Kq8ZxW2mT7vBn5Lr9YcD3h" * 2100)[:length] for length in lengths]
+    docs = small_frame(spark, [(n, "x", "y", f"a {t} b") for n, t in enumerate(tokens)], FILES)
+    found = scan_secrets(docs, SecretPolicy()).selectExpr("doc_id", "inline(secrets)")
+    wanted = [(n, "random", "live", 2, 2 + length) for n, length in enumerate(lengths)]
+    assert unordered(found.select("doc_id", "kind", "verdict", "start", "end")) == wanted
+    assert unordered(redact_secrets(docs, SecretPolicy()).select("text")) == [("a <SECRET> b",)] * 4
+
+
 def test_redaction_masks_secrets_and_leaves_the_rest(spark):
     texts = {
         f'😀 token = "x{HEX}y{HEX}z", {HEX}': '😀 token = "<SECRET>", <SECRET>',
