@@ -27,20 +27,20 @@ from loanscape.plans import (
     publishing,
     refreshing,
     restating,
+    sharing,
     staging,
+    withdrawing,
 )
 from loanscape.quality import queries as quality
-from loanscape.quality.integrity import table_inventory
 from loanscape.reports import queries as reports
 from loanscape.session import get_session
-from loanscape.sources.catalog import save_bucketed
 from loanscape.sources.csv_export import NULL_STYLES
 from loanscape.sources.store import TableStore
 from loanscape.streaming import landing, loan_state, records
 
 _MODULES = (
-    *(fetching, staging, exports, loading, refreshing, restating, maintenance, publishing),
-    *(reports, quality, analytics),
+    *(fetching, staging, exports, loading, refreshing, restating, maintenance, withdrawing),
+    *(publishing, sharing, reports, quality, analytics),
     *(cancellation, drawdown, rates, segments),
     *(landing, loan_state, records),
 )
@@ -52,13 +52,14 @@ _FILTER_OPTIONS = {
     "statuses": {"nargs": "+"},
     "loan_types": {"nargs": "+"},
 }
-_MAPPINGS = ("codes", "aliases")
+_MAPPINGS = ("codes", "aliases", "folders")
 _PAIRS = {"nargs": 2, "action": "append", "metavar": ("OLD", "NEW")}
 _OPTIONS_BY_NAME = {
     "source": {"choices": staging.SOURCES},
     "null_style": {"choices": list(NULL_STYLES)},
     "aliases": _PAIRS,
     "codes": {**_PAIRS, "required": True},
+    "folders": {**_PAIRS, "metavar": ("TABLE", "FOLDER")},
     "destinations": {"nargs": 3, "action": "append", "metavar": ("NAME", "FOLDER", "NULL_STYLE")},
 }
 _OPTIONS_BY_TYPE = {
@@ -87,14 +88,6 @@ def stage_export(
     return staging.stage_export(TableStore(spark, tables_dir), export_dir, null_style)
 
 
-def bucket_warehouse(
-    spark: SparkSession, tables_dir: str, schema: str, buckets: int = 256
-) -> DataFrame:
-    """Copy the stored tables into a catalog schema, bucketed so that their joins never shuffle."""
-    spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:schema)", {"schema": schema})
-    return table_inventory(save_bucketed(Ledger.open(spark, tables_dir), schema, buckets))
-
-
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every report, check and job by name."""
     return {
@@ -129,7 +122,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("loanscape", description="Loan-ledger jobs and reports.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for job in (*jobs().values(), stage_export, bucket_warehouse, sql, show_table):
+    for job in (*jobs().values(), stage_export, sql, show_table):
         about = inspect.getdoc(job)
         command = commands.add_parser(job.__name__, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)

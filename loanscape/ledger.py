@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from dataclasses import replace
 from datetime import date
 from functools import cache, cached_property, reduce
 
@@ -11,9 +12,13 @@ from pyspark.sql import functions as F
 
 from loanscape.filters import ReportFilter
 from loanscape.operators.periods import periods_of
-from loanscape.schema import DATE, LOAN_KEY, PERIOD, STORED_TABLES
+from loanscape.schema import DATE, LOAN_KEY, PERIOD, STORED_TABLES, TABLES
+from loanscape.sources.footers import greatest_value
+from loanscape.sources.partitions import layout_of, period_of
 from loanscape.sources.store import TableStore
 
+_CATALOG = "catalog:"
+
 
 class Ledger:
     """Tables by name: ``ledger["loans"]``. Each is opened once, when first used.
@@ -25,9 +30,14 @@ class Ledger:
         self._read = cache(read)
 
     @staticmethod
-    def open(spark: SparkSession, location: str, version: int | None = None) -> Ledger:
-        """The tables of a warehouse, all at one commit, or of a folder of Parquet tables."""
-        return StoredLedger(TableStore(spark, location, version))
+    def open(spark: SparkSession, location: str) -> Ledger:
+        """The tables of a warehouse, all at one commit, or of a folder of Parquet tables.
+
+        The location ``catalog:<schema>`` names the tables of a schema in Spark's catalog.
+        """
+        if location.startswith(_CATALOG):
+            return CatalogLedger(spark, location.removeprefix(_CATALOG))
+        return StoredLedger(TableStore(spark, location))
 
     @staticmethod
     def of(tables: Mapping[str, DataFrame]) -> Ledger:
@@ -40,13 +50,17 @@ class Ledger:
     @cached_property
     def latest_period(self) -> date | None:
         """The greatest period in ``loans``. Satellites may run ahead while a load is under way."""
-        return self["loans"].selectExpr(f"max({PERIOD})").first()[0]
+        return self.greatest("loans", PERIOD)
 
     @cached_property
     def periods(self) -> list[date]:
         """The periods in ``loans``, rising."""
         return periods_of(self["loans"])
 
+    def greatest(self, table: str, column: str) -> date | None:
+        """The greatest value of a history table's date column, over all periods."""
+        return self[table].selectExpr(f"max({column})").first()[0]
+
     def history(self, *tables: str) -> DataFrame:
         """The loan keys of all periods that every named table holds, with all their columns."""
         return reduce(lambda left, right: left.join(right, LOAN_KEY), map(self._read, tables))
@@ -67,26 +81,42 @@ class Ledger:
 
 
 class StoredLedger(Ledger):
-    """A store's tables. Their periods come from its commit; only plain files are scanned."""
+    """A store's tables. Periods come from partition names, and greatest dates from file footers."""
 
     def __init__(self, store: TableStore):
         self._store, self._link = store, cache(store.link)
+        self._layout = cache(lambda table: layout_of(store.spark, self._link(table)))
         super().__init__(lambda table: store.read_part(self._link(table)))
 
     @cached_property
-    def latest_period(self) -> date | None:
-        scanned = self._unlisted and self._unlisted.latest_period
-        return max(filter(None, [scanned, *self._link("loans").listed_periods]), default=None)
+    def periods(self) -> list[date]:
+        layout = self._layout("loans")
+        periods = set(layout.partitions.values())
+        if layout.plain:
+            plain = replace(self._link("loans"), folders=layout.plain)
+            periods.update(periods_of(self._store.read_part(plain)))
+        return sorted(periods)
+
+    def greatest(self, table: str, column: str) -> date | None:
+        schema = self._link(table).schema
+        return greatest_value(self._store.spark, self._layout(table), schema, column)
+
+
+class CatalogLedger(Ledger):
+    """A schema's tables, the history partitioned by period. The catalog lists the periods."""
+
+    def __init__(self, spark: SparkSession, schema: str):
+        self._spark, self._schema = spark, schema
+        super().__init__(lambda table: spark.table(f"{schema}.{table}")[TABLES[table].names])
 
     @cached_property
-    def periods(self) -> list[date]:
-        scanned = self._unlisted.periods if self._unlisted else []
-        return sorted(self._link("loans").listed_periods.union(scanned))
+    def latest_period(self) -> date | None:
+        return max(self.periods, default=None)
 
     @cached_property
-    def _unlisted(self) -> Ledger | None:
-        part = self._link("loans").unlisted
-        return Ledger.of({"loans": self._store.read_part(part)}) if part.folders else None
+    def periods(self) -> list[date]:
+        listed = self._spark.sql("SHOW PARTITIONS IDENTIFIER(?)", [f"{self._schema}.loans"])
+        return sorted(period_of(row.partition) for row in listed.collect())
 
 
 class Snapshot:

@@ -27,6 +27,12 @@ def in_periods(rows: DataFrame, periods: Iterable[date]) -> DataFrame:
     return rows.where(f"{PERIOD} IN ({days})" if days else "false")
 
 
+def outside_periods(rows: DataFrame, periods: Iterable[date]) -> DataFrame:
+    """The rows of all other periods."""
+    days = date_literals(periods)
+    return rows.where(f"{PERIOD} NOT IN ({days})") if days else rows
+
+
 def cluster_by_period(rows: DataFrame) -> DataFrame:
     """Bring each period's rows together for a partitioned write, splitting large periods."""
     return rows.hint("rebalance", PERIOD)

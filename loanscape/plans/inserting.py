@@ -1,9 +1,8 @@
 """The write path that all loads share: distributing accepted rows over the six tables.
 
-All six tables are written side by side. Each satellite is committed as soon as it is done, so a
-load that stops keeps that work and the next one writes only what is still missing. The loans
-appear last, in one commit with their projects and countries. Since ``loans`` decides which
-period is the latest, reports never see half a snapshot.
+All six tables are written side by side. The loans appear last, in one commit with their projects
+and countries. Since ``loans`` decides which period is the latest, reports never see half a
+snapshot.
 """
 
 from __future__ import annotations
@@ -14,42 +13,46 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from loanscape.ledger import Ledger
 from loanscape.operators.dimensions import ONE_TURN, merged_countries, unseen_projects
 from loanscape.operators.periods import in_periods
-from loanscape.schema import LOAN_KEY, SATELLITES, TABLES
+from loanscape.schema import LOAN_KEY, SATELLITES, STORED_TABLES, TABLES
+from loanscape.sources.partitions import write_history
 from loanscape.sources.store import Part, TableStore
+from loanscape.sources.warehouse import commit_tables
 
 
 def table_writes(
-    store: TableStore, accepted: DataFrame, periods: list[date], turn: str = ONE_TURN
+    store: TableStore,
+    stored: Ledger,
+    accepted: DataFrame,
+    periods: list[date],
+    turn: str = ONE_TURN,
 ) -> dict[str, Callable[[], Part]]:
-    """One action per stored table, for staging rows whose keys are distinct and not in loans.
+    """One action per table, for staging rows whose keys are distinct and not in ``stored`` loans.
 
     ``periods`` must cover the rows; no other period of the history is read. ``turn`` orders the
     rows that compete to name a new project or country. Pass the rows as a table written in period
     clusters, so that one shuffle lays out all four history tables.
     """
-    write_history = partial(store.write, by_period=True)
 
-    def append_satellite(table: str) -> Part:
-        stored = in_periods(store.read(table), periods)
-        lacking = accepted.selectExpr(*TABLES[table].names).join(stored, LOAN_KEY, "left_anti")
-        part = write_history(table, lacking)
-        store.commit(append=[part])
-        return part
+    def write_satellite(table: str) -> Part:
+        held = in_periods(stored[table], periods)
+        lacking = accepted.selectExpr(*TABLES[table].names).join(held, LOAN_KEY, "left_anti")
+        return write_history(store, table, lacking)
 
     def write_projects() -> Part:
-        unseen = unseen_projects(store.read("projects"), accepted, turn)
+        unseen = unseen_projects(stored["projects"], accepted, turn)
         return store.write("projects", unseen.sortWithinPartitions("project_id"))
 
     def write_countries() -> Part:
-        return store.write("countries", merged_countries(store.read("countries"), accepted, turn))
+        return store.write("countries", merged_countries(stored["countries"], accepted, turn))
 
     return {
-        **{table: partial(append_satellite, table) for table in SATELLITES},
+        **{table: partial(write_satellite, table) for table in SATELLITES},
         "projects": write_projects,
         "countries": write_countries,
-        "loans": lambda: write_history("loans", accepted.selectExpr(*TABLES["loans"].names)),
+        "loans": lambda: write_history(store, "loans", accepted.selectExpr(*TABLES["loans"].names)),
     }
 
 
@@ -60,10 +63,14 @@ def commit_loans(
     append: Iterable[Part] = (),
     replace: Iterable[Part] = (),
     notes: Mapping[str, object] | None = None,
+    reset: bool = False,
 ) -> None:
-    """End a load: show the written loans and dimensions, with the load's own records."""
-    store.commit(
-        append=[written["projects"], written["loans"], *append],
+    """End a load: show the written tables that are not committed yet, with the load's records."""
+    grown = [written[name] for name in STORED_TABLES if name != "countries" and written[name]]
+    commit_tables(
+        store,
+        append=[*grown, *append],
         replace=[written["countries"], *replace],
         notes=notes,
+        reset=reset,
     )

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +24,8 @@ from loanscape.operators.periods import cluster_by_period, in_periods, periods_o
 from loanscape.plans.inserting import commit_loans, table_writes
 from loanscape.runtime import Scratch, concurrently, small_frame
 from loanscape.schema import HISTORY_TABLES, PERIOD, SATELLITES, STAGING_COLUMNS
-from loanscape.sources.store import TableStore, read_table
-from loanscape.sources.warehouse import open_warehouse
+from loanscape.sources.store import Part, TableStore, read_table
+from loanscape.sources.warehouse import commit_tables, open_warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -68,8 +69,7 @@ def load_snapshot_strict(
         store.commit(replace=[store.write("load_violations", violations)])
     broken = dict(store.read("load_violations").groupBy("rule").count().collect())
     if not broken:
-        with store.single_commit():
-            load_batch(store, batch)
+        load_batch(store, batch, in_one_commit=True)
     verdicts = [(rule, broken.get(rule, 0), not broken) for rule in STRICT_RULES]
     return small_frame(spark, verdicts, "rule string, n_rows bigint, loaded boolean")
 
@@ -82,7 +82,7 @@ def merge_projects(
     stored = store.read("projects")
     unseen = unseen_projects(stored, read_table(spark, tables_dir, "import_data")).drop("turn")
     part = store.write("projects", unseen.sortWithinPartitions("project_id"))
-    store.commit(append=[part])
+    commit_tables(store, append=[part])
     added = store.read_part(part).withColumn("is_new", F.lit(True))
     return stored.withColumn("is_new", F.lit(False)).unionByName(added)
 
@@ -94,22 +94,29 @@ def merge_countries(
     store = open_warehouse(spark, tables_dir, output_dir)
     merged = merged_countries(store.read("countries"), read_table(spark, tables_dir, "import_data"))
     part = store.write("countries", merged.drop("turn"))
-    store.commit(replace=[part])
+    commit_tables(store, replace=[part])
     return store.read_part(part)
 
 
-def load_batch(store: TableStore, batch: DataFrame) -> Load:
+def load_batch(store: TableStore, batch: DataFrame, in_one_commit: bool = False) -> Load:
     """Load staging rows into a warehouse. Loading them again, or after a stop, doubles nothing.
 
     Incomplete rows and differing rows under one key go to ``load_quarantine``. Identical rows
-    count once, and keys that ``loans`` already holds are skipped.
+    count once, and keys that ``loans`` already holds are skipped. Unless ``in_one_commit``, each
+    satellite is committed when it is done, so that a load which stops keeps that work.
     """
+
+    def append_at_once(write: Callable[[], Part]) -> None:
+        store.commit(append=[write()])
+
     batch = batch.selectExpr(*STAGING_COLUMNS)
-    periods = periods_of(batch)
+    stored, periods = Ledger(store.read), periods_of(batch)
     with Scratch(store.spark) as scratch:
-        classified = classify_keys(batch, in_periods(store.read("loans"), periods))
+        classified = classify_keys(batch, in_periods(stored["loans"], periods))
         decided = scratch.table(cluster_by_period(classified))
-        actions = table_writes(store, decided.where("verdict = 'accepted'"), periods)
+        actions = table_writes(store, stored, decided.where("verdict = 'accepted'"), periods)
+        if not in_one_commit:
+            actions |= {table: partial(append_at_once, actions[table]) for table in SATELLITES}
         actions["quarantine"] = lambda: store.write("load_quarantine", refused_rows(batch, decided))
         done = concurrently(store.spark, {**actions, "counts": lambda: _counts(batch, decided)})
     counts = done["counts"]

@@ -6,7 +6,6 @@ Each job commits all the tables it changes at once, together with a table of its
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import date
 from functools import partial, reduce
 from types import MappingProxyType
 
@@ -24,9 +23,10 @@ from loanscape.operators.rekeying import (
 )
 from loanscape.quality.integrity import satellite_key_problems, table_inventory
 from loanscape.runtime import Scratch, concurrently, small_frame
-from loanscape.schema import DATE, HISTORY_TABLES, LOAN_KEY, PERIOD, SATELLITES, STORED_TABLES
+from loanscape.schema import LOAN_KEY, PERIOD, SATELLITES, STORED_TABLES
+from loanscape.sources.partitions import without_periods, write_history
 from loanscape.sources.store import Part, TableStore, read_table
-from loanscape.sources.warehouse import open_warehouse
+from loanscape.sources.warehouse import commit_tables, open_warehouse
 
 EXAMPLE_COUNTRY_CODES = MappingProxyType({"EC": "XE", "NA": "XN"})
 
@@ -93,7 +93,7 @@ def rekey_projects_restrict(
         decided = restricted_outcomes(requests, projects, "project_id", loans, scratch)
         verdicts = store.write("project_rekeys", decided)
     renumbered = apply_rekeys(projects, "project_id", store.read_part(verdicts))
-    store.commit(replace=[verdicts, store.write("projects", renumbered)])
+    commit_tables(store, replace=[verdicts, store.write("projects", renumbered)])
     return store.read_part(verdicts).selectExpr(
         "change_id",
         "old_key AS old_project_id",
@@ -113,7 +113,7 @@ def delete_projects_guarded(
     verdicts = store.write("project_deletes", delete_outcomes(changes, projects, loans))
     decided = store.read_part(verdicts)
     kept = projects.join(decided.where("outcome = 'deleted'"), "project_id", "left_anti")
-    store.commit(replace=[verdicts, store.write("projects", kept)])
+    commit_tables(store, replace=[verdicts, store.write("projects", kept)])
     return decided
 
 
@@ -138,57 +138,19 @@ def purge_unreferenced_rows(
             return store.write(table, before[table].join(keys, _DIMENSION_KEYS[table], "left_anti"))
         keys = doomed.selectExpr(PERIOD, "key_value AS loan_number")
         kept = in_periods(before[table], periods[table]).join(keys, LOAN_KEY, "left_anti")
-        return store.write(table, cluster_by_period(kept), by_period=True)
+        return write_history(store, table, cluster_by_period(kept))
 
     parts = concurrently(spark, {table: partial(rewrite, table) for table in periods})
     satellites = [table for table in parts if table in SATELLITES]
-    store.commit(
-        drop_periods={table: periods[table] for table in satellites},
+    standing = {name: partial(without_periods, store, name, periods[name]) for name in satellites}
+    commit_tables(
+        store,
+        replace=[purged_part, *(parts | concurrently(spark, standing)).values()],
         append=[parts[table] for table in satellites],
-        replace=[purged_part, *(parts[table] for table in parts if table in _DIMENSION_KEYS)],
     )
     return _purge_counts(before, purged, StoredLedger(store))
 
 
-def withdraw_snapshot(
-    spark: SparkSession,
-    tables_dir: str,
-    output_dir: str | None = None,
-    *,
-    period: date | None = None,
-) -> DataFrame:
-    """Take a wrongly loaded period out of the history; return row counts per table and period.
-
-    The default is the latest period of the given tables. All four history tables lose it in one
-    commit, which rewrites no file, and a later load takes its keys as new.
-    """
-    given = Ledger.open(spark, tables_dir)
-    period = period or given.latest_period
-    store = open_warehouse(spark, tables_dir, output_dir)
-    if period:
-        store.commit(drop_periods=dict.fromkeys(HISTORY_TABLES, [period]))
-
-    def row_counts(ledger: Ledger, name: str) -> DataFrame:
-        rows = (ledger[t].selectExpr(f"'{t}' AS table_name", PERIOD) for t in HISTORY_TABLES)
-        by_period = reduce(DataFrame.union, rows).groupBy("table_name", PERIOD)
-        return by_period.agg(F.count("*").alias(name))
-
-    written = StoredLedger(store)
-    return (
-        row_counts(given, "rows_before")
-        .join(row_counts(written, "rows_after"), ["table_name", PERIOD], "left")
-        .fillna(0, ["rows_after"])
-        .selectExpr(
-            "table_name",
-            PERIOD,
-            "rows_before",
-            "rows_before - rows_after AS rows_removed",
-            "rows_after",
-        )
-        .withColumn("latest_eop", F.lit(written.latest_period).cast(DATE))
-    )
-
-
 def compact_warehouse(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -204,10 +166,10 @@ def compact_warehouse(
         if table in _DIMENSION_KEYS:
             return store.write(table, rows.orderBy(_DIMENSION_KEYS[table]))
         clustered = cluster_by_period(rows).sortWithinPartitions(*LOAN_KEY)
-        return store.write(table, clustered, by_period=True)
+        return write_history(store, table, clustered)
 
     parts = concurrently(spark, {table: partial(rewrite, table) for table in STORED_TABLES})
-    store.commit(replace=parts.values())
+    commit_tables(store, replace=parts.values())
     return table_inventory(StoredLedger(store))
 
 
@@ -229,12 +191,11 @@ def _cascade(store: TableStore, verdicts: Part, dimension: str, columns: list[st
     for column in columns:
         loans = apply_rekeys(loans, column, decided)
     if periods:
-        writes["loans"] = partial(store.write, "loans", loans, by_period=True)
+        writes["standing"] = partial(without_periods, store, "loans", periods)
+        writes["loans"] = partial(write_history, store, "loans", loans)
     written = concurrently(store.spark, writes)
     rewritten = written.pop("loans", Part("loans", loans.schema))
-    store.commit(
-        drop_periods={"loans": periods}, append=[rewritten], replace=[verdicts, *written.values()]
-    )
+    commit_tables(store, replace=[verdicts, *written.values()], append=[rewritten])
     return store.read_part(rewritten)
 
 

@@ -13,6 +13,7 @@ from loanscape.ledger import Ledger, Snapshot, StoredLedger
 from loanscape.operators.assembly import assemble
 from loanscape.plans.loading import load_batch
 from loanscape.plans.staging import check_source, stage
+from loanscape.quality.dashboard import dashboard_problems, open_dashboard
 from loanscape.quality.integrity import dimension_key_problems, satellite_key_problems
 from loanscape.reports import PAGES
 from loanscape.reports.countries import exposure_by_region
@@ -55,6 +56,24 @@ def publish_reports(
     return store.read("manifest")
 
 
+def audit_dashboard(
+    spark: SparkSession,
+    tables_dir: str,
+    *,
+    dashboard_dir: str,
+    filters: ReportFilter | None = None,
+    period: date | None = None,
+) -> DataFrame:
+    """List each value on a dashboard that is wrong or stale, and each row missing or extra.
+
+    ``dashboard_dir`` holds what :func:`publish_reports` wrote, or a ``<report>.parquet`` for each
+    report, and is only read. It is held against the stored tables at their latest period, unless
+    the ``period`` and ``filters`` of another view are given. A missing report or column raises.
+    """
+    snapshot = Ledger.open(spark, tables_dir).snapshot(filters, period)
+    return dashboard_problems(open_dashboard(spark, dashboard_dir), snapshot)
+
+
 def assemble_fact(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Join the six tables into the wide table ``loan_fact``, partitioned by period; return it.
 

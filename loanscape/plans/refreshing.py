@@ -12,27 +12,23 @@ from datetime import date
 from functools import partial, reduce
 from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanscape.ledger import StoredLedger
+from loanscape.ledger import Ledger, StoredLedger
 from loanscape.operators.admission import first_arrivals
 from loanscape.operators.cleaning import API_IDS, parse_api_rows
 from loanscape.operators.periods import cluster_by_period, in_periods, periods_of
+from loanscape.plans.fetch_memory import JOURNAL, QUARANTINE, remember, uncounted_rows
 from loanscape.plans.inserting import commit_loans, table_writes
-from loanscape.runtime import Scratch, concurrently
-from loanscape.schema import DATE, LOAN_KEY, PERIOD
+from loanscape.runtime import Scratch, concurrently, empty_frame
+from loanscape.schema import DATE, LOAN_KEY, PERIOD, TABLES
 from loanscape.sources.store import Part, TableStore, read_table
-from loanscape.sources.warehouse import open_warehouse, reset_warehouse
+from loanscape.sources.warehouse import open_warehouse
 
-JOURNAL = "fetch_journal"
-QUARANTINE = "fetch_quarantine"
 # The commit note that holds the newest fetch which a backfill took in.
 _BACKFILLED = "backfilled_fetch_id"
-# A stream cannot know that a fetch is whole. This note lists the fetches that may still grow,
-# and the table holds the ids of their rows that are already accounted for.
-_OPEN_FETCHES = "open_fetch_ids"
-_OPEN_ROWS = "open_fetch_rows"
+_COUNTS = ("n_rows", "n_rejected", "n_skipped", "n_inserted", "new_projects", "new_countries")
 
 
 def incremental_refresh(
@@ -51,7 +47,7 @@ def incremental_refresh(
     store = open_warehouse(spark, tables_dir, output_dir)
     parsed = parse_api_rows(read_table(spark, tables_dir, "api_rows"))
     load_new_fetches(store, parsed, fetches_per_commit=fetches_per_commit)
-    return store.read(JOURNAL).orderBy("fetch_id")
+    return store.read(JOURNAL).select("fetch_id", *_COUNTS, "latest_eop").orderBy("fetch_id")
 
 
 def backfill_warehouse(
@@ -66,14 +62,14 @@ def backfill_warehouse(
     parsed = parse_api_rows(read_table(spark, tables_dir, "api_rows"))
     store = TableStore.for_job(spark, output_dir, "warehouse")
     archive = [store.link("api_rows")] if "api_rows" in store else []
-    with Scratch(spark) as scratch, store.single_commit():
-        reset_warehouse(store)
-        intake = _admit(parsed, store.read("loans"), ["row_id"], scratch)
+    nothing = Ledger(lambda table: empty_frame(spark, TABLES[table]))
+    with Scratch(spark) as scratch:
+        intake = _admit(parsed, nothing["loans"], ["row_id"], scratch)
         newest = intake.arrived.selectExpr("max(fetch_id)")
-        actions = {**_writes(store, intake, turn=PERIOD), "newest": lambda: newest.first()[0]}
+        actions = {**_writes(store, nothing, intake, PERIOD), "newest": lambda: newest.first()[0]}
         done = concurrently(spark, actions)
-        notes = {_BACKFILLED: done["newest"]}
-        commit_loans(store, done, replace=[done[QUARANTINE], *archive], notes=notes)
+    notes = {_BACKFILLED: done["newest"]}
+    commit_loans(store, done, replace=[done[QUARANTINE], *archive], notes=notes, reset=True)
 
     ledger = StoredLedger(store)
     ledger.create_views()
@@ -98,8 +94,7 @@ def load_new_fetches(
     if store.notes.get(_BACKFILLED) is not None:
         fetches = fetches.where(F.col("fetch_id") > store.notes[_BACKFILLED])
     if JOURNAL in store:
-        is_open = F.col("fetch_id").isin(store.notes.get(_OPEN_FETCHES, []))
-        fetches = fetches.join(store.read(JOURNAL).where(~is_open), "fetch_id", "left_anti")
+        fetches = fetches.join(store.read(JOURNAL).where("is_whole"), "fetch_id", "left_anti")
     for fetch_ids in batched(sorted(row.fetch_id for row in fetches.collect()), fetches_per_commit):
         _load_fetches(store, parsed, set(fetch_ids), whole)
     if JOURNAL not in store:
@@ -113,34 +108,32 @@ def _load_fetches(store: TableStore, parsed: DataFrame, fetch_ids: set[int], who
     Late rows enter; restated values do not. The rejected rows and the journal change in the commit
     that shows the loans.
     """
-    still_open = set(store.notes.get(_OPEN_FETCHES, []))
-    in_turn = F.col("fetch_id").isin(*fetch_ids)
+    in_turn, before = F.col("fetch_id").isin(*fetch_ids), StoredLedger(store)
     rows = parsed.where(in_turn) if whole else parsed.where(in_turn).dropDuplicates(list(API_IDS))
-    if fetch_ids & still_open:
-        rows = rows.join(store.read(_OPEN_ROWS).where(in_turn), list(API_IDS), "left_anti")
-
     with Scratch(store.spark) as scratch:
-        intake = _admit(rows, store.read("loans"), API_IDS, scratch)
-        actions = _writes(store, intake, turn="fetch_id")
-        if not whole:
-            actions[_OPEN_ROWS] = lambda: store.write(_OPEN_ROWS, rows.select(*API_IDS))
-        before = StoredLedger(store)
+        rows = uncounted_rows(store, rows, fetch_ids, scratch)
+        intake = _admit(rows, before["loans"], API_IDS, scratch)
+        if not whole and JOURNAL in store and intake.arrived.isEmpty():
+            return
+        actions = _writes(store, before, intake, "fetch_id")
+        actions["memory"] = partial(remember, store, rows, fetch_ids, whole)
         done = concurrently(store.spark, {**actions, "latest": lambda: before.latest_period})
         projects, countries = (store.read_part(done[name]) for name in ("projects", "countries"))
-        lines = _journal(intake, projects, countries, done["latest"])
-        journal = store.write(JOURNAL, _added_up(store.with_stored(JOURNAL, lines)))
+        lines = store.with_stored(JOURNAL, _journal(intake, projects, countries, done["latest"]))
+        journal = store.write(JOURNAL, _added_up(lines, now_whole=in_turn & F.lit(whole)))
+    memory = done["memory"]
     commit_loans(
         store,
         done,
-        append=[done[table] for table in (QUARANTINE, _OPEN_ROWS) if table in done],
-        replace=[journal],
-        notes={_OPEN_FETCHES: sorted(still_open - fetch_ids if whole else still_open | fetch_ids)},
+        append=[done[QUARANTINE], *memory.append],
+        replace=[journal, *memory.replace],
+        notes=memory.notes,
     )
 
 
 @dataclass(frozen=True)
 class _Intake:
-    """Raw rows sorted out: their ``count`` per fetch and period, and those that go somewhere."""
+    """Raw rows sorted out: a tally per fetch and period, and the rows that go somewhere."""
 
     arrived: DataFrame
     periods: list[date]
@@ -150,7 +143,8 @@ class _Intake:
 
 def _admit(parsed: DataFrame, loans: DataFrame, order: Sequence[str], scratch: Scratch) -> _Intake:
     """Accept the first usable row, by ``order``, of each key that is not in ``loans``."""
-    arrived = scratch.table(parsed.groupBy("fetch_id", PERIOD).count())
+    tally = ("count(*) AS n_rows", "min(row_id) AS first_row_id", "max(row_id) AS last_row_id")
+    arrived = scratch.table(parsed.groupBy("fetch_id", PERIOD).agg(*map(F.expr, tally)))
     periods = periods_of(arrived)
     unseen = first_arrivals(parsed, order).join(in_periods(loans, periods), LOAN_KEY, "left_anti")
     rows = scratch.table(cluster_by_period(unseen))
@@ -158,9 +152,11 @@ def _admit(parsed: DataFrame, loans: DataFrame, order: Sequence[str], scratch: S
     return _Intake(arrived, periods, rows.where("reason IS NULL"), rejected)
 
 
-def _writes(store: TableStore, intake: _Intake, turn: str) -> dict[str, Callable[[], Part]]:
+def _writes(
+    store: TableStore, stored: Ledger, intake: _Intake, turn: str
+) -> dict[str, Callable[[], Part]]:
     return {
-        **table_writes(store, intake.accepted, intake.periods, turn),
+        **table_writes(store, stored, intake.accepted, intake.periods, turn),
         QUARANTINE: lambda: store.write(QUARANTINE, intake.rejected),
     }
 
@@ -170,7 +166,7 @@ def _journal(
 ) -> DataFrame:
     """One line per fetch, from one aggregation over everything that happened to its rows."""
     tallies = [
-        intake.arrived.selectExpr("fetch_id", "count AS n_rows"),
+        intake.arrived.drop(PERIOD),
         intake.rejected.selectExpr("fetch_id", "1 AS n_rejected"),
         intake.accepted.selectExpr("fetch_id", "1 AS n_inserted", PERIOD),
         projects.selectExpr("turn AS fetch_id", "1 AS new_projects"),
@@ -179,7 +175,7 @@ def _journal(
     names = ("n_rows", "n_rejected", "n_inserted", "new_projects", "new_countries")
     counts = [F.expr(f"nvl(sum({name}), 0) AS {name}") for name in names]
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tallies)
-    lines = stacked.groupBy("fetch_id").agg(*counts, F.max(PERIOD).alias("newest"))
+    lines = stacked.groupBy("fetch_id").agg(*counts, *_span(), F.max(PERIOD).alias("newest"))
     newest_so_far = F.max("newest").over(Window.orderBy("fetch_id"))
     return lines.select(
         "fetch_id",
@@ -190,10 +186,21 @@ def _journal(
         "new_projects",
         "new_countries",
         F.greatest(newest_so_far, F.lit(latest_before).cast(DATE)).alias("latest_eop"),
+        "first_row_id",
+        "last_row_id",
+        F.lit(False).alias("is_whole"),
     )
 
 
-def _added_up(lines: DataFrame) -> DataFrame:
+def _added_up(lines: DataFrame, now_whole: Column) -> DataFrame:
     """One journal line per fetch, however many loads it took."""
-    counts = [F.sum(name).alias(name) for name in lines.drop("fetch_id", "latest_eop").columns]
-    return lines.groupBy("fetch_id").agg(*counts, F.max("latest_eop").alias("latest_eop"))
+    return lines.groupBy("fetch_id").agg(
+        *(F.sum(name).alias(name) for name in _COUNTS),
+        F.max("latest_eop").alias("latest_eop"),
+        *_span(),
+        F.bool_or(F.col("is_whole") | now_whole).alias("is_whole"),
+    )
+
+
+def _span() -> list[Column]:
+    return [F.min("first_row_id").alias("first_row_id"), F.max("last_row_id").alias("last_row_id")]

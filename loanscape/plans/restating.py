@@ -9,8 +9,9 @@ from loanscape.operators.keys import collapse_keys
 from loanscape.operators.periods import cluster_by_period, in_periods, periods_of
 from loanscape.runtime import concurrently
 from loanscape.schema import LOAN_KEY, TABLES, value_columns
+from loanscape.sources.partitions import without_periods, write_history
 from loanscape.sources.store import TableStore, read_table
-from loanscape.sources.warehouse import open_warehouse
+from loanscape.sources.warehouse import commit_tables, open_warehouse
 
 _COLUMNS = TABLES["loan_money"].names
 _VALUES = f"struct({', '.join(value_columns('loan_money'))})"
@@ -45,14 +46,15 @@ def upsert_balances(store: TableStore, batch: DataFrame) -> DataFrame:
     written = concurrently(
         store.spark,
         {
-            "balances": lambda: store.write("loan_money", merged, by_period=True),
+            "standing": lambda: without_periods(store, "loan_money", rewritten),
+            "balances": lambda: write_history(store, "loan_money", merged),
             "refused": lambda: store.write("balance_quarantine", _refused(balances, outcomes)),
         },
     )
-    store.commit(
-        drop_periods={"loan_money": rewritten},
+    commit_tables(
+        store,
+        replace=[written["standing"], written["refused"], outcomes_part],
         append=[written["balances"]],
-        replace=[written["refused"], outcomes_part],
     )
 
     read_back = in_periods(store.read("loan_money"), periods).selectExpr(

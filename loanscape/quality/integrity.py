@@ -5,6 +5,7 @@ Windows here are per loan, and a loan has at most one row for each period.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -30,13 +31,13 @@ _DATE_ORDER = (
 )
 
 
-def table_inventory(ledger: Ledger) -> DataFrame:
+def table_inventory(ledger: Ledger, tables: Sequence[str] = STORED_TABLES) -> DataFrame:
     """The rows of each stored table, per period where it has periods."""
     rows = [
         ledger[table].selectExpr(
             f"'{table}' AS table_name", PERIOD if table in HISTORY_TABLES else "NULL"
         )
-        for table in STORED_TABLES
+        for table in tables
     ]
     stacked = reduce(DataFrame.union, rows)
     return stacked.groupBy("table_name", PERIOD).agg(F.expr("count(*) AS n_rows"))

@@ -25,3 +25,19 @@ PAGES = {
         details.upcoming_maturities,
     ),
 }
+
+# The column that identifies a report's rows. The other reports have a single row.
+KEYS = {
+    loans.loans_change_per_year: "year_approval",
+    loans.loans_running_total: "year_approval",
+    loans.loans_by_type: "loan_type",
+    loans.loans_by_status_group: "status_group",
+    loans.loans_by_status: "loan_status",
+    countries.loans_by_country: "country_code",
+    countries.countries_per_year: "year_approval",
+    countries.exposure_by_region: "region",
+    countries.exposure_by_country: "country_code",
+    details.recent_approvals: "loan_number",
+    details.recent_disbursements: "loan_number",
+    details.upcoming_maturities: "loan_number",
+}

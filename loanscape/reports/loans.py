@@ -16,9 +16,11 @@ from loanscape.ledger import Snapshot
 def loans_year_to_date(snapshot: Snapshot) -> DataFrame:
     """One row: all loans, those of the newest approval year and those of the year before it.
 
-    The newest year is the greatest in the whole history, whatever the filters or the clock say.
+    The newest year is the greatest in the whole history, whatever the filters or the clock say. It
+    comes from the files' footers, so the rows of other periods are not read.
     """
-    newest = snapshot.ledger["loan_dates"].agg(F.year(F.max("board_approval_date"))).scalar()
+    approved = snapshot.ledger.greatest("loan_dates", "board_approval_date")
+    newest = F.lit(approved and approved.year).cast("int")
     ages = snapshot.rows("loan_dates").select((newest - F.year("board_approval_date")).alias("age"))
     counts = ages.selectExpr("count_if(age = 0) AS loans_ytd", "count_if(age = 1) AS loans_pytd")
     total = snapshot.rows("loans").selectExpr("count(*)").scalar()

@@ -11,11 +11,13 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import lru_cache
 from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -105,6 +107,19 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(name, value)
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like this one but for some settings; jobs on the original are not affected."""
+    return _sibling_session(spark, frozenset({**spark.conf.getAll, **settings}.items()))
+
+
+@lru_cache(maxsize=8)
+def _sibling_session(spark: SparkSession, settings: frozenset[tuple[str, str]]) -> SparkSession:
+    sibling = spark.newSession()
+    for name, value in settings - sibling.conf.getAll.items():
+        sibling.conf.set(name, value)
+    return sibling
+
+
 def concurrently(
     spark: SparkSession, actions: Mapping[Name, Callable[[], Result]]
 ) -> dict[Name, Result]:
@@ -125,3 +140,9 @@ def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType |
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows, in a form that lets the optimizer drop every join and union with them."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(1).select(*nulls).where("false")

@@ -1,24 +1,72 @@
-"""A bucketed copy of the stored tables in Spark's catalog, for heavy read use."""
+"""Folders of stored tables as external tables in Spark's catalog.
+
+The history is partitioned by period and bucketed by loan number. A report's joins between loans
+and their satellites, and windows over a loan's history, then need no shuffle at all. The tables
+are external, so nothing that is done to them in the catalog touches their files.
+"""
 
 from __future__ import annotations
 
-from loanscape.ledger import Ledger
-from loanscape.schema import HISTORY_TABLES, PERIOD, STORED_TABLES
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from loanscape.errors import LedgerError
+from loanscape.schema import HISTORY_TABLES, PERIOD, TABLES
+
+_BUCKET_COLUMN = "loan_number"
+
+
+def is_declared(spark: SparkSession, schema: str, table: str, folder: str, buckets: int) -> bool:
+    """Whether ``schema.table`` stands for the folder. Raises if it stands for something else."""
+    name = f"{_identifier(schema)}.{table}"
+    exists = spark.catalog.tableExists(name)
+    if exists and spark.catalog.getTable(name).description != _comment(table, folder, buckets):
+        raise LedgerError(f"{name} is another table already; choose another schema or drop it")
+    return exists
+
+
+def declare_table(spark: SparkSession, schema: str, table: str, folder: str, buckets: int) -> None:
+    """Create ``schema.table`` over a folder, and the schema too if need be."""
+    layout = f"""PARTITIONED BY ({PERIOD})
+        CLUSTERED BY ({_BUCKET_COLUMN}) SORTED BY ({_BUCKET_COLUMN}) INTO {buckets:d} BUCKETS"""
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_identifier(schema)}")
+    spark.sql(
+        f"""CREATE TABLE {_identifier(schema)}.{table} ({TABLES[table].toDDL()}) USING parquet
+        {layout if table in HISTORY_TABLES else ""}
+        LOCATION {_literal(folder)} COMMENT {_literal(_comment(table, folder, buckets))}"""
+    )
 
 
-def save_bucketed(ledger: Ledger, database: str, buckets: int) -> Ledger:
-    """Create the six tables in an existing catalog database and return them as a ledger.
+def refresh_table(spark: SparkSession, schema: str, table: str) -> None:
+    """Let the catalog list the table's folder anew, adding and dropping partitions to match."""
+    name = f"{_identifier(schema)}.{table}"
+    if table in HISTORY_TABLES:
+        spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
+    spark.catalog.refreshTable(name)
 
-    The history is partitioned by period and bucketed by loan number. A report's joins between
-    loans and their satellites, and windows over a loan's history, then need no shuffle at all.
+
+def write_bucketed(rows: DataFrame, schema: str, folder: str, buckets: int) -> None:
+    """Write history rows to a new folder, as one sorted file for each period and bucket.
+
+    Spark writes buckets only for a table, so one is declared for as long as the write takes.
     """
-    for table in STORED_TABLES:
-        rows = ledger[table]
-        if table in HISTORY_TABLES:
-            writer = rows.repartition(buckets, "loan_number").write.partitionBy(PERIOD)
-            writer = writer.bucketBy(buckets, "loan_number").sortBy("loan_number")
-        else:
-            writer = rows.write
-        writer.saveAsTable(f"{database}.{table}", format="parquet")
-    spark = ledger["loans"].sparkSession
-    return Ledger(lambda table: spark.table(f"{database}.{table}"))
+    name = f"{_identifier(schema)}.incoming_{uuid.uuid4().hex}"
+    writer = rows.repartition(buckets, _BUCKET_COLUMN).write.partitionBy(PERIOD)
+    try:
+        writer.bucketBy(buckets, _BUCKET_COLUMN).sortBy(_BUCKET_COLUMN)
+        writer.saveAsTable(name, format="parquet", path=folder)
+    finally:
+        rows.sparkSession.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def _comment(table: str, folder: str, buckets: int) -> str:
+    return f"Published to {folder}" + (f" in {buckets} buckets" if table in HISTORY_TABLES else "")
+
+
+def _identifier(name: str) -> str:
+    return "`{}`".format(name.replace("`", "``"))
+
+
+def _literal(text: str) -> str:
+    return "'{}'".format(text.replace("\\", "\\\\").replace("'", "\\'"))

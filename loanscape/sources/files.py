@@ -17,6 +17,12 @@ def unique_name() -> str:
     return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
 
 
+def beside(folder: str, area: str) -> str:
+    """A place for ``folder``'s files in a sibling ``area``, where its readers never look."""
+    parent, _, name = folder.rpartition("/")
+    return f"{parent}/{area}/{name}"
+
+
 class FileSystem:
     """The Hadoop file system that holds ``location``."""
 
@@ -59,8 +65,11 @@ class FileSystem:
             stream.close()
         return not self.exists(path) and self._fs.rename(draft, self._path(path))
 
+    def make_folder(self, folder: str) -> None:
+        self._fs.mkdirs(self._path(folder))
+
     def move(self, path: str, target: str) -> None:
-        """Give a file a new path that is not yet taken, making the folders on the way."""
+        """Give a file or folder a new path that is not yet taken, making the folders above it."""
         self._fs.mkdirs(self._path(target).getParent())
         if self.exists(target) or not self._fs.rename(self._path(path), self._path(target)):
             raise OSError(f"{path} cannot be moved to {target}")
@@ -77,10 +86,10 @@ class CommitLog:
     failed write leaves the earlier state readable, and nothing is overwritten in place.
     """
 
-    def __init__(self, spark: SparkSession, root: str, version: int | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self._files = FileSystem(spark, root)
         self._folder = f"{root}/_commits"
-        self.version = self._newest_version() if version is None else version
+        self.version = self._newest_version()
         self.state: dict = {}
         if self.version:
             self.state = json.loads(self._files.read_text(self._file(self.version)))

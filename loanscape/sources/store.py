@@ -1,74 +1,57 @@
 """A folder of Parquet tables that change together.
 
-Plain Parquet has no transactions, yet a load or a change of keys must never show readers one
-table changed without the other. Each write therefore goes to a folder of its own, and a single
-commit then names the folders that make up every table::
+A load or a change of keys must never show readers one table changed without the other. Each
+write therefore goes to a new folder, and one small file then names the folders of every table::
 
     root/loans/write=<id>/end_of_period=2024-05-31/part-....parquet
     root/countries/write=<id>/part-....parquet
     root/_commits/0000000007.json
 
-An append costs only the new rows, and copying a table costs nothing. Superseded folders stay,
-except a run's own working rows, so running readers and earlier versions keep working. One writer
-at a time is assumed.
+Swapping folders is all that the store does. A table is exactly the rows in its folders, as
+``spark.read.parquet`` finds them. One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
 import logging
+import re
 import threading
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loanscape.errors import MissingTableError
-from loanscape.runtime import fresh_folder
+from loanscape.runtime import empty_frame, fresh_folder
 from loanscape.schema import PERIOD, TABLES
 from loanscape.sources.files import CommitLog, FileSystem, unique_name
 
 logger = logging.getLogger(__name__)
 
-# How a folder holds its rows: as plain files, in a subfolder per period, or as its owner chose.
-_FLAT, _BY_PERIOD, _LINKED = "flat", "by_period", "linked"
+_PARTITION_STEPS = re.compile(r"(?:/[^/=]+=[^/]*)+$")
 
 
 @dataclass(frozen=True)
 class Part:
-    """Written rows of one table that no reader sees until they are committed."""
+    """Folders that hold rows of one table. No reader sees them until they are committed."""
 
     table: str
     schema: StructType
-    folders: tuple[dict, ...] = ()
-
-    @property
-    def listed_periods(self) -> set[date]:
-        """The periods that were noted when the part's folders were written."""
-        return {date.fromisoformat(day) for f in self.folders for day in f.get("periods", ())}
-
-    @property
-    def unlisted(self) -> Part:
-        """The folders whose periods only a scan can tell, such as linked plain files."""
-        return Part(self.table, self.schema, tuple(f for f in self.folders if "periods" not in f))
+    folders: tuple[str, ...] = ()
 
 
 class TableStore:
-    """The tables under ``root``, as of the newest commit or of an earlier ``version``."""
+    """The tables under ``root``, as of the newest commit when this object was made or wrote."""
 
-    def __init__(self, spark: SparkSession, root: str, version: int | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self._files = FileSystem(spark, root)
         self.root = self._files.qualified(root)
-        self._log = CommitLog(spark, self.root, version)
+        self._log = CommitLog(spark, self.root)
         self._lock = threading.Lock()
-        self._uncommitted: dict | None = None
-        self._own_writes: dict[str, list[str]] = defaultdict(list)
 
     @classmethod
     def for_job(cls, spark: SparkSession, root: str | None, label: str) -> TableStore:
@@ -86,20 +69,11 @@ class TableStore:
     @property
     def notes(self) -> dict:
         """Small values committed together with the tables, such as a stream's progress."""
-        return self._state.get("notes", {})
-
-    @property
-    def reset_at(self) -> int:
-        """The version at which the tables were last reset; 0 if they never were."""
-        return self._state.get("reset_at", 0)
-
-    @property
-    def _state(self) -> dict:
-        return self._log.state if self._uncommitted is None else self._uncommitted
+        return self._log.state.get("notes", {})
 
     @property
     def _tables(self) -> dict[str, dict]:
-        return self._state.get("tables", {})
+        return self._log.state.get("tables", {})
 
     def __contains__(self, table: str) -> bool:
         return table in self._tables
@@ -109,7 +83,7 @@ class TableStore:
         return sorted(self._tables)
 
     def read(self, table: str) -> DataFrame:
-        """A table as of this store's commit; later commits do not change the DataFrame."""
+        """A table as it is now; later commits do not change the DataFrame."""
         return self.read_part(self.link(table))
 
     def with_stored(self, table: str, rows: DataFrame) -> DataFrame:
@@ -125,49 +99,42 @@ class TableStore:
         """
         if table in self:
             entry = self._tables[table]
-            folders = [{**folder, "path": self._absolute(folder)} for folder in entry["folders"]]
+            folders = (path if ":/" in path else f"{self.root}/{path}" for path in entry["folders"])
             return Part(table, StructType.fromJson(entry["schema"]), tuple(folders))
         path = f"{self.root}/{table}.parquet"
         if table not in TABLES or not self._files.exists(path):
             raise MissingTableError(f"there is no table {table!r} in {self.root}")
-        return Part(table, TABLES[table], (_folder(path, _LINKED),))
+        return Part(table, TABLES[table], (path,))
 
     def read_part(self, part: Part) -> DataFrame:
-        """The rows of a part, committed or not. Folders of one layout make a single scan."""
-        scans = defaultdict(list)
+        """The rows of a part, committed or not. Folders under one base make a single scan."""
+        by_base = defaultdict(list)
         for folder in part.folders:
-            path, layout = self._absolute(folder), folder["layout"]
-            base = path.rpartition("/")[0] if layout == _BY_PERIOD else None
-            scans[layout, base, tuple(folder["dropped_periods"])].append(path)
-        frames = [
-            self._scan(part.schema, paths, base, dropped)
-            for (_, base, dropped), paths in scans.items()
-        ]
-        return reduce(DataFrame.union, frames) if frames else self._empty(part.schema)
+            by_base[_PARTITION_STEPS.sub("", folder)].append(folder)
+        scans = []
+        for base, folders in by_base.items():
+            reader = self.spark.read.schema(part.schema)
+            reader = reader if base in folders else reader.option("basePath", base)
+            rows = reader.parquet(*folders)
+            scans.append(rows if rows.columns == part.schema.names else rows[part.schema.names])
+        return reduce(DataFrame.union, scans) if scans else empty_frame(self.spark, part.schema)
 
     def write(self, table: str, rows: DataFrame, by_period: bool = False) -> Part:
         """Write ``rows`` to a new folder, with one subfolder per period if asked."""
-        path = f"{table}/write={unique_name()}"
-        rows.write.parquet(f"{self.root}/{path}", partitionBy=PERIOD if by_period else None)
-        self._own_writes[table].append(f"{self.root}/{path}")
-        folder = _folder(path, _BY_PERIOD if by_period else _FLAT)
-        if by_period:
-            names = (name.partition("=") for name in self._files.names_in(f"{self.root}/{path}"))
-            folder["periods"] = [day for column, _, day in names if column == PERIOD]
+        folder = f"{self.root}/{table}/write={unique_name()}"
+        rows.write.parquet(folder, partitionBy=PERIOD if by_period else None)
         return Part(table, rows.schema, (folder,))
 
     def write_split(
         self, rows: DataFrame, target: str, columns: Mapping[str, list[str]]
     ) -> list[Part]:
         """Write several tables in one pass: column ``target`` names each row's table."""
-        path = f"{'+'.join(columns)}/write={unique_name()}"
-        rows.write.parquet(f"{self.root}/{path}", partitionBy=target)
-        written = self._files.names_in(f"{self.root}/{path}")
+        folder = f"{self.root}/{'+'.join(columns)}/write={unique_name()}"
+        rows.write.parquet(folder, partitionBy=target)
         parts = []
         for table, names in columns.items():
-            name = f"{target}={table}"
-            folders = (_folder(f"{path}/{name}", _FLAT),) if name in written else ()
-            parts.append(Part(table, StructType([rows.schema[n] for n in names]), folders))
+            folders = filter(self._files.exists, [f"{folder}/{target}={table}"])
+            parts.append(Part(table, StructType([rows.schema[n] for n in names]), tuple(folders)))
         return parts
 
     def commit(
@@ -175,103 +142,45 @@ class TableStore:
         *,
         replace: Iterable[Part] = (),
         append: Iterable[Part] = (),
-        drop_periods: Mapping[str, Iterable[date]] | None = None,
         notes: Mapping[str, object] | None = None,
         reset: bool = False,
     ) -> None:
-        """Make all the given changes visible at once.
+        """Replace some tables' folders and then add to others', all at once.
 
-        ``drop_periods`` takes whole periods out of tables before the appends, which lets a job
-        rewrite a few periods and leave the rest of the history where it lies. ``reset``
-        starts from no tables and no notes at all.
+        ``reset`` starts from no tables and no notes at all.
         """
         with self._lock:
-            state = {"reset_at": self.version + 1} if reset else self._state
-            tables = dict(state.get("tables", {}))
-            for table, periods in (drop_periods or {}).items():
-                days = {period.isoformat() for period in periods}
-                folders = (_without_days(folder, days) for folder in tables[table]["folders"])
-                in_use = [folder for folder in folders if folder.get("periods") != []]
-                tables[table] = {**tables[table], "folders": in_use}
+            tables, earlier_notes = ({}, {}) if reset else (dict(self._tables), self.notes)
             for part in replace:
                 tables[part.table] = self._entry(part, [])
             for part in append:
                 earlier = tables.get(part.table, {}).get("folders", [])
                 tables[part.table] = self._entry(part, earlier)
-            notes = {**state.get("notes", {}), **(notes or {})}
-            if self._uncommitted is None:
-                self._log.append({**state, "tables": tables, "notes": notes})
-            else:
-                self._uncommitted = {**state, "tables": tables, "notes": notes}
-
-    @contextmanager
-    def single_commit(self) -> Iterator[None]:
-        """Turn a block's commits into one at its end; until then only this object sees them."""
-        self._uncommitted = self._log.state
-        try:
-            yield
-            self._log.append(self._uncommitted)
-        finally:
-            self._uncommitted = None
-
-    def discard_own_writes(self, table: str) -> None:
-        """Delete what this object wrote for a working table that has since been emptied."""
-        for folder in self._own_writes.pop(table, []):
-            self._files.remove_tree(folder)
+            self._log.append({"tables": tables, "notes": {**earlier_notes, **(notes or {})}})
 
     def superseded_folders(self) -> list[str]:
-        """Folders of earlier versions and failed writes, for the operator's retention policy.
+        """Folders that were swapped out or never committed, for the operator's retention policy.
 
-        A copy of this store made at an earlier version may still point at them.
+        An earlier copy of this store may still point at them.
         """
-        current = {
-            "/".join(folder["path"].split("/")[:2])
-            for entry in self._tables.values()
-            for folder in entry["folders"]
-        }
-        return [
-            f"{self.root}/{table}/{name}"
-            for table in self._files.names_in(self.root)
-            for name in self._files.names_in(f"{self.root}/{table}")
-            if name.startswith("write=") and f"{table}/{name}" not in current
-        ]
-
-    def _entry(self, part: Part, earlier: list[dict]) -> dict:
-        """A ledger table shows its declared columns, whatever lineage columns its files add."""
-        schema = TABLES.get(part.table, part.schema)
-        added = [{**f, "path": f["path"].removeprefix(f"{self.root}/")} for f in part.folders]
-        return {"schema": schema.jsonValue(), "folders": [*earlier, *added]}
+        current = {folder for table in self.names() for folder in self.link(table).folders}
+        partly_current = {folder.rpartition("/")[0] for folder in current}
 
-    def _absolute(self, folder: dict) -> str:
-        """Own folders are kept relative to the root, so that a store can be moved."""
-        path = folder["path"]
-        return path if ":/" in path else f"{self.root}/{path}"
+        def unused(parent: str, mark: str) -> Iterable[str]:
+            for folder in (f"{parent}/{n}" for n in self._files.names_in(parent) if mark in n):
+                if folder not in current:
+                    yield from unused(folder, "=") if folder in partly_current else [folder]
 
-    def _scan(
-        self, schema: StructType, paths: list[str], base: str | None, dropped: tuple[str, ...]
-    ) -> DataFrame:
-        reader = self.spark.read.schema(schema)
-        rows = (reader.option("basePath", base) if base else reader).parquet(*paths)
-        if dropped:
-            rows = rows.where(~F.col(PERIOD).isin([date.fromisoformat(day) for day in dropped]))
-        return rows if rows.columns == schema.names else rows.selectExpr(*schema.names)
+        tables = self._files.names_in(self.root)
+        return [folder for table in tables for folder in unused(f"{self.root}/{table}", "write=")]
 
-    def _empty(self, schema: StructType) -> DataFrame:
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-        return self.spark.range(1).select(*nulls).where("false")
+    def _entry(self, part: Part, earlier: list[str]) -> dict:
+        """A ledger table shows its declared columns. Paths are relative, so a store can move."""
+        added = [folder.removeprefix(f"{self.root}/") for folder in part.folders]
+        schema = TABLES.get(part.table, part.schema)
+        return {"schema": schema.jsonValue(), "folders": [*earlier, *added]}
 
 
 def read_table(spark: SparkSession, location: str, table: str) -> DataFrame:
     """One table of a store or of a folder of plain Parquet tables, with its declared schema."""
     return TableStore(spark, location).read(table)
-
-
-def _folder(path: str, layout: str) -> dict:
-    return {"path": path, "layout": layout, "dropped_periods": []}
-
-
-def _without_days(folder: dict, days: set[str]) -> dict:
-    if "periods" in folder:
-        days = days.intersection(folder["periods"])
-        folder = {**folder, "periods": [day for day in folder["periods"] if day not in days]}
-    return {**folder, "dropped_periods": sorted(days.union(folder["dropped_periods"]))}

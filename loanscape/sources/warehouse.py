@@ -1,35 +1,70 @@
-"""Creating and opening a warehouse: a table store that holds the six stored tables."""
+"""A warehouse: a table store that holds the six stored tables, and perhaps publishes them."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
+from dataclasses import asdict
+
 from pyspark.sql import SparkSession
 
 from loanscape.schema import STORED_TABLES, TABLES
+from loanscape.sources.publication import Publication, update_publication
 from loanscape.sources.store import Part, TableStore
 
+# The commit note that says where the tables are published.
+_PUBLICATION = "publication"
+
 
 def create_warehouse(spark: SparkSession, warehouse_dir: str | None = None) -> TableStore:
-    """Create the six tables, typed and empty, or reset them to that."""
+    """Create the six tables, typed and empty, or reset the warehouse to just these.
+
+    After a reset, refreshes and streams start from the beginning.
+    """
     store = TableStore.for_job(spark, warehouse_dir, "warehouse")
-    reset_warehouse(store)
+    commit_tables(store, replace=[Part(name, TABLES[name]) for name in STORED_TABLES], reset=True)
     return store
 
 
-def reset_warehouse(store: TableStore) -> None:
-    """Leave only the six empty tables; refreshes and streams then start from the beginning."""
-    store.commit(replace=[Part(table, TABLES[table]) for table in STORED_TABLES], reset=True)
-
-
 def open_warehouse(
     spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None
 ) -> TableStore:
     """The warehouse at ``warehouse_dir``; a new one starts as a copy of ``tables_dir``'s tables.
 
-    The copy points at the original files, which are never changed and must stay in place.
+    The copy points at the original files, which are never changed and must stay in place. If the
+    last job stopped before its published tables were up to date, that is made up for now.
     """
     store = TableStore.for_job(spark, warehouse_dir, "warehouse")
     lacking = [table for table in STORED_TABLES if table not in store]
     if lacking:
         original = TableStore(spark, tables_dir)
         store.commit(replace=[original.link(table) for table in lacking])
+    if publication := publication_of(store):
+        update_publication(store, publication)
     return store
+
+
+def publication_of(store: TableStore) -> Publication | None:
+    """Where a warehouse publishes its tables, if it does."""
+    note = store.notes.get(_PUBLICATION)
+    return note and Publication(**note)
+
+
+def commit_tables(
+    store: TableStore,
+    *,
+    replace: Iterable[Part] = (),
+    append: Iterable[Part] = (),
+    notes: Mapping[str, object] | None = None,
+    reset: bool = False,
+    publication: Publication | None = None,
+) -> None:
+    """Commit a change of the stored tables, and then bring the published ones up to date.
+
+    A ``publication`` is remembered for all later commits, even through a reset.
+    """
+    publication = publication or publication_of(store)
+    if publication:
+        notes = {**(notes or {}), _PUBLICATION: asdict(publication)}
+    store.commit(replace=replace, append=append, notes=notes, reset=reset)
+    if publication:
+        update_publication(store, publication)

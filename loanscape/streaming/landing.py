@@ -17,8 +17,8 @@ from loanscape.sources.store import TableStore
 from loanscape.sources.warehouse import open_warehouse
 from loanscape.streaming.runner import drain, drain_and_settle, read_landing
 
-# The commit note that holds the warehouse's version when the landing stream first started.
-_STARTED = "landing_started_at"
+# The table of the loans per period that the warehouse held when the landing stream first started.
+_AT_START = "loans_before_landing"
 
 
 def stream_landing_refresh(
@@ -34,20 +34,18 @@ def stream_landing_refresh(
     loans gained since the stream first started, across restarts.
     """
     store = open_warehouse(spark, tables_dir, output_dir)
-    if _STARTED not in store.notes:
-        store.commit(notes={_STARTED: store.version})
+    if _AT_START not in store:
+        store.commit(replace=[store.write(_AT_START, store.read("loans").groupBy(PERIOD).count())])
     fetches = read_landing(spark, tables_dir, "api_rows", files_per_batch)
     load = partial(load_new_fetches, whole=False)
     drain_and_settle(fetches, store, "landing", parse_api_rows, load)
 
-    at_start = TableStore(spark, store.root, store.notes[_STARTED])
-    given = at_start.read("loans").groupBy(PERIOD).count()
     return (
         store.read("loans")
         .join(store.read("loan_money"), LOAN_KEY, "left")
         .groupBy(PERIOD)
         .agg(F.expr("count(*) AS n_loans"), *totals("total_disbursed", "total_due"))
-        .join(given, PERIOD, "left")
+        .join(store.read(_AT_START), PERIOD, "left")
         .selectExpr(
             PERIOD, "n_loans", "n_loans - nvl(count, 0) AS n_added", "total_disbursed", "total_due"
         )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -11,11 +12,12 @@ from pyspark.sql import functions as F
 from loanscape.functions.measures import AMOUNTS, HEADLINE, grand_totals, totals
 from loanscape.functions.text import folded
 from loanscape.operators.cleaning import clean_rows, complete_rows, parse_api_rows
-from loanscape.operators.periods import cluster_by_period, in_periods, periods_of
+from loanscape.operators.periods import cluster_by_period, in_periods, outside_periods, periods_of
 from loanscape.operators.picking import first_per_key, last_per_key
 from loanscape.runtime import Scratch, concurrently
 from loanscape.schema import LOAN_KEY, PERIOD
-from loanscape.sources.store import TableStore
+from loanscape.sources.partitions import without_periods, write_history
+from loanscape.sources.store import Part, TableStore
 from loanscape.streaming.runner import drain, drain_and_settle, read_landing
 
 
@@ -82,7 +84,7 @@ def _add_to_totals(store: TableStore, api_rows: DataFrame, notes: Mapping[str, o
         corrected = periods_of(fresh.where("rival IS NOT NULL"))
         standing = in_periods(stored, corrected).join(fresh, LOAN_KEY, "left_anti")
         to_count = cluster_by_period(standing.unionByName(fresh.drop("rival")))
-        counted = store.write("counted_rows", to_count, by_period=True)
+        counted = write_history(store, "counted_rows", to_count)
 
     cell = [PERIOD, "country_code"]
     added = (
@@ -96,12 +98,9 @@ def _add_to_totals(store: TableStore, api_rows: DataFrame, notes: Mapping[str, o
         .groupBy(*cell)
         .agg(F.expr("sum(total_loans) AS total_loans"), *grand_totals(*HEADLINE))
     )
-    store.commit(
-        drop_periods={"counted_rows": corrected} if corrected else None,
-        append=[counted],
-        replace=[store.write("period_totals", current)],
-        notes=notes,
-    )
+    others = [without_periods(store, "counted_rows", corrected)] if corrected else []
+    replaced = [*others, store.write("period_totals", current)]
+    store.commit(replace=replaced, append=[counted], notes=notes)
 
 
 def _newest_states(api_rows: DataFrame) -> DataFrame:
@@ -137,19 +136,21 @@ def _first_statuses(api_rows: DataFrame) -> DataFrame:
 def _record_changes(store: TableStore, arrived: DataFrame) -> None:
     """Add the arrived statuses' events to ``status_changes`` and move ``last_statuses`` on.
 
-    ``status_history`` keeps every row that has advanced a loan. It is read only when rows come out
-    of order, to work out their loans' events again from the start.
+    Rows that cannot advance their loan, such as those delivered again, go first; if no other is
+    left, nothing is written. ``status_history`` keeps every row that has advanced a loan, to work
+    out again the events of loans whose rows come out of order.
     """
-    rows = store.with_stored("last_statuses", arrived.withColumn("is_new", F.lit(True)))
+    nothing = arrived.where("false")
+    last, history = (store.with_stored(t, nothing) for t in ("last_statuses", "status_history"))
     with Scratch(store.spark) as scratch:
-        is_late = F.expr("min(if(is_new, row_id, NULL)) <= max(if(is_new, NULL, row_id)) AS late")
-        late = scratch.table(rows.groupBy("loan_number").agg(is_late).where("late"))
+        fresh = _possible_advances(arrived, last, history, scratch)
+        if "status_changes" in store and fresh.isEmpty():
+            return
+        late = scratch.table(fresh.where("is_late").select("loan_number").distinct())
         in_order = late.isEmpty()
-        if not in_order:
-            earlier = store.read("status_history").join(late, "loan_number", "left_semi")
-            rows = rows.unionByName(earlier, allowMissingColumns=True)
-
-        advances = scratch.table(_advances(rows))
+        known = last if in_order else last.unionByName(history.join(late, "loan_number", "semi"))
+        rows = fresh.drop("is_late").withColumn("is_new", F.lit(True))
+        advances = scratch.table(_advances(rows.unionByName(known, allowMissingColumns=True)))
         events = advances.where("old_status != loan_status").selectExpr(
             "row_id",
             "loan_number",
@@ -158,20 +159,59 @@ def _record_changes(store: TableStore, arrived: DataFrame) -> None:
             "old_status",
             "loan_status AS new_status",
         )
+        standing = []
         if not in_order:
-            standing = store.read("status_changes").join(late, "loan_number", "left_anti")
-            events = events.unionByName(standing)
-        tables = {
-            "status_changes": events,
-            "status_history": advances.where("is_new").select(arrived.columns),
-            "last_statuses": advances.where("is_last").select(arrived.columns),
+            events, rewritten = _corrections(events, store.read("status_changes"), late)
+            standing = [without_periods(store, "status_changes", rewritten)]
+
+        def write_advances(table: str, flag: str) -> Part:
+            return store.write(table, advances.where(flag).select(arrived.columns))
+
+        writes = {
+            "events": partial(write_history, store, "status_changes", cluster_by_period(events)),
+            "history": partial(write_advances, "status_history", "is_new"),
+            "last": partial(write_advances, "last_statuses", "is_last"),
         }
-        writes = {table: partial(store.write, table, rows) for table, rows in tables.items()}
-        changes, history, last = concurrently(store.spark, writes).values()
-    if in_order:
-        store.commit(append=[history, changes], replace=[last])
-    else:
-        store.commit(append=[history], replace=[last, changes])
+        *appended, newest = concurrently(store.spark, writes).values()
+    store.commit(replace=[*standing, newest], append=appended)
+
+
+def _possible_advances(
+    arrived: DataFrame, last: DataFrame, history: DataFrame, scratch: Scratch
+) -> DataFrame:
+    """The arrived rows that no known row precedes with the same period or a later one.
+
+    A loan's last row settles that unless the arrived one ``is_late``, with a lower id. The history
+    is read only for these.
+    """
+
+    def known(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("loan_number AS known", "row_id AS known_id", f"{PERIOD} AS reached")
+
+    same_loan = F.expr("loan_number = known")
+    precedes = F.expr(f"known_id <= row_id AND reached >= {PERIOD}")
+    rows = scratch.table(
+        arrived.join(known(last), same_loan, "left")
+        .where(F.col("known").isNull() | ~precedes)
+        .selectExpr(*arrived.columns, "nvl(row_id < known_id, false) AS is_late")
+    )
+    if rows.where("is_late").isEmpty():
+        return rows
+    unseen = rows.where("is_late").join(known(history), same_loan & precedes, "left_anti")
+    return scratch.table(rows.where("NOT is_late").union(unseen))
+
+
+def _corrections(
+    events: DataFrame, stored: DataFrame, late: DataFrame
+) -> tuple[DataFrame, list[date]]:
+    """The events to write and the periods that they replace, given all events of ``late`` loans.
+
+    Only a period that holds an event which has become wrong is replaced; the others just grow.
+    """
+    rewritten = periods_of(stored.join(late, "loan_number", "semi")[stored.columns].subtract(events))
+    untouched = outside_periods(stored, rewritten).join(late, "loan_number", "semi")
+    others = in_periods(stored, rewritten).join(late, "loan_number", "left_anti")
+    return events.subtract(untouched[stored.columns]).unionByName(others), rewritten
 
 
 def _advances(statuses: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loanscape.errors import LedgerError
 from loanscape.runtime import small_frame
 from loanscape.schema import TABLES
-from loanscape.sources.files import FileSystem
+from loanscape.sources.files import FileSystem, unique_name
 from loanscape.sources.store import Part, TableStore
 
 # Writes one micro-batch to the store, and passes the notes to the commit that completes it.
@@ -24,9 +24,8 @@ def read_landing(
 
     The table is the landing folder ``<tables_dir>/<table>.parquet``, or one that jobs append to.
     """
-    part = TableStore(spark, tables_dir).link(table)
+    paths = TableStore(spark, tables_dir).link(table).folders
     # A stream takes one folder or pattern, but neither a list nor the name of a single file.
-    paths = [folder["path"] for folder in part.folders]
     parent = commonprefix(paths).rpartition("/")[0]
     path = f"{parent}/{{{','.join(path.removeprefix(f'{parent}/') for path in paths)}}}"
     reader = spark.readStream.schema(TABLES[table])
@@ -44,9 +43,13 @@ def drain(
     After a stop, Spark offers the last batch again unless it had recorded it as done. The batch
     number in the store's own last commit tells whether that batch had already been applied.
     """
-    since_reset = f"-{store.reset_at}" if store.reset_at else ""
-    progress, checkpoint = f"{name}_batch", f"{store.root}/_progress/{name}{since_reset}"
-    if progress in store.notes and not FileSystem(store.spark, checkpoint).exists(checkpoint):
+    progress, saved_in = f"{name}_batch", f"{name}_checkpoint"
+    if saved_in not in store.notes:
+        # A reset forgets this note with all others, and the stream then starts from the beginning.
+        store.commit(notes={saved_in: f"_progress/{name}-{unique_name()}"})
+    checkpoint = f"{store.root}/{store.notes[saved_in]}"
+    has_begun = store.notes.get(progress, -1) >= 0
+    if has_begun and not FileSystem(store.spark, checkpoint).exists(checkpoint):
         raise LedgerError(f"{checkpoint} is gone, so new files cannot be told from applied ones")
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
@@ -83,17 +86,19 @@ def drain_and_settle(
 
     Files written side by side come in no particular order, so a result that depends on the order
     of rows cannot be settled batch by batch. This way a batch also costs only its own rows. What a
-    stopped run has set aside is settled by the next one.
+    stopped run has set aside is settled by the next one, so settling rows again must do no harm.
     """
-    unsettled = f"unsettled_{name}"
+    unsettled, own_folders = f"unsettled_{name}", []
 
     def set_aside(store: TableStore, batch: DataFrame, notes: Mapping[str, object]) -> None:
-        store.commit(append=[store.write(unsettled, prepare(batch))], notes=notes)
+        part = store.write(unsettled, prepare(batch))
+        own_folders.extend(part.folders)
+        store.commit(append=[part], notes=notes)
 
     drain(stream, store, name, set_aside)
     waiting = store.link(unsettled)
     if waiting.folders:
-        with store.single_commit():
-            settle(store, store.read_part(waiting))
-            store.commit(replace=[Part(unsettled, waiting.schema)])
-        store.discard_own_writes(unsettled)
+        settle(store, store.read_part(waiting))
+        store.commit(replace=[Part(unsettled, waiting.schema)])
+    for folder in own_folders:
+        FileSystem(store.spark, folder).remove_tree(folder)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import io
 import itertools
 import math
 import os
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from unittest import mock
 
@@ -60,6 +61,16 @@ def unordered(rows: DataFrame | pa.Table) -> list[tuple]:
     return sorted(tuples(rows), key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan(rows: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain(mode=mode)
+    return text.getvalue()
+
+
+def jobs_started(spark: SparkSession) -> int:
+    return spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs()
+
+
 def stored_rows(store: TableStore) -> dict[str, list[tuple]]:
     return {table: unordered(store.read(table)) for table in STORED_TABLES}
 

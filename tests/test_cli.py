@@ -45,9 +45,11 @@ def test_an_export_can_be_staged_and_checked(run, awkward, tmp_path):
     assert "board_approval_date" in run("check_not_null", staged, "--show", "500")
 
 
-def test_the_tables_can_be_bucketed_into_the_catalog(run, spark, awkward):
-    assert "loan_money" in run("bucket_warehouse", awkward, "--schema", "fast", "--buckets", "2")
+def test_the_tables_can_be_bucketed_into_the_catalog(run, spark, awkward, tmp_path):
+    options = ("--schema", "fast", "--buckets", "2", "--folders", "loans", f"{tmp_path}/loans")
+    assert f"{tmp_path}/loans" in run("publish_stored_tables", awkward, *options)
     assert spark.catalog.tableExists("fast.loans")
+    assert run("loans_by_type", "catalog:fast") == run("loans_by_type", awkward)
 
 
 def test_a_refused_delivery_ends_with_a_message(run, awkward, capsys):

@@ -7,6 +7,7 @@ import pytest
 from loanscape import Ledger, TableStore
 from loanscape.definitions import definition
 from loanscape.plans.loading import LoadCounts, load_batch, load_snapshot_strict, merge_countries
+from loanscape.plans.maintenance import compact_warehouse
 from loanscape.plans.publishing import assemble_fact, refresh_and_report
 from loanscape.plans.refreshing import backfill_warehouse, incremental_refresh
 from loanscape.plans.restating import upsert_restated_balances
@@ -178,6 +179,8 @@ def test_restated_balances_rewrite_only_their_period_and_only_once(spark, tmp_pa
     ]
     tables = write_tables(tmp_path / "in", loan_money=stored, import_data=batch)
     output = tmp_path / "out"
+    compact_warehouse(spark, tables, str(tmp_path / "partitioned"))
+    open_warehouse(spark, str(tmp_path / "partitioned"), str(output))
     for expected in (["inserted", "updated"], ["unchanged"] * 2):
         outcomes = upsert_restated_balances(spark, tables, str(output)).collect()
         assert sorted(row.outcome for row in outcomes) == expected

@@ -6,11 +6,9 @@ import pytest
 
 from loanscape import Ledger, TableStore
 from loanscape.plans import maintenance
-from loanscape.plans.loading import load_batch
 from loanscape.quality.queries import check_dimension_keys
-from loanscape.schema import STORED_TABLES
-from tests.small_ledger import APRIL, JUNE, MAY, loan
-from tests.support import Stop, frame, stop_at_write, stored_rows, unordered, write_tables
+from tests.small_ledger import APRIL, MAY, loan
+from tests.support import Stop, stop_at_write, stored_rows, unordered, write_tables
 
 REQUESTS = [
     ("rekey", "used", "U2"),
@@ -76,6 +74,8 @@ def test_readers_never_see_one_table_rekeyed_without_the_other(spark, folders):
 
 
 def test_a_rekey_rewrites_only_the_periods_that_it_changes(spark, folders, tmp_path):
+    maintenance.compact_warehouse(spark, folders[0], str(tmp_path / "partitioned"))
+    folders = str(tmp_path / "partitioned"), folders[1]
     assert maintenance.rekey_countries_cascade(spark, *folders, codes={"EC": "FR"}).isEmpty()
     assert maintenance.rekey_countries_cascade(spark, *folders, codes={"NA": "XN"}).isEmpty()
     assert not (tmp_path / "out" / "loans").exists()
@@ -85,27 +85,6 @@ def test_a_rekey_rewrites_only_the_periods_that_it_changes(spark, folders, tmp_p
     assert unordered(loans) == [(APRIL, "FR"), (MAY, "XE")]
 
 
-def test_a_withdrawn_snapshot_can_be_loaded_anew(spark, tmp_path):
-    stored = dict.fromkeys(STORED_TABLES, [loan("A")]) | {"loans": [loan("A", APRIL), loan("A")]}
-    stored["loan_money"] = [loan("A"), loan("orphan"), loan("A", JUNE)]
-    folders = write_tables(tmp_path / "in", **stored), str(tmp_path / "out")
-    for _ in range(2):
-        assert unordered(maintenance.withdraw_snapshot(spark, *folders)) == [
-            ("loan_dates", MAY, 1, 1, 0, APRIL),
-            ("loan_money", MAY, 2, 2, 0, APRIL),
-            ("loan_money", JUNE, 1, 0, 1, APRIL),
-            ("loan_thirdparty", MAY, 1, 1, 0, APRIL),
-            ("loans", APRIL, 1, 0, 1, APRIL),
-            ("loans", MAY, 1, 1, 0, APRIL),
-        ]
-    corrected = frame(spark, "import_data", [loan("A", disbursed_amount=7)])
-    assert load_batch(TableStore(spark, folders[1]), corrected).counts.accepted == 1
-    snapshot = Ledger.open(spark, folders[1]).snapshot()
-    assert unordered(snapshot.rows("loans", "loan_money").select("disbursed_amount")) == [(7,)]
-    maintenance.withdraw_snapshot(spark, *folders)
-    assert Ledger.open(spark, folders[1]).periods == [APRIL]
-
-
 def test_a_restricted_rekey_changes_only_projects_without_loans(spark, folders):
     maintenance.rekey_projects_restrict(spark, *folders)
     projects = Ledger.open(spark, folders[1])["projects"]

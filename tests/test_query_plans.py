@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import contextlib
-import io
 import re
 
 import pytest
@@ -16,14 +14,7 @@ from loanscape.operators.cleaning import clean_rows, file_layouts, parse_api_row
 from loanscape.plans.maintenance import compact_warehouse
 from loanscape.reports import PAGES, kpis, loans, saved_filters
 from loanscape.schema import value_columns
-from loanscape.sources.catalog import save_bucketed
-from tests.support import unordered
-
-
-def plan(rows, mode: str = "simple") -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        rows.explain(mode=mode)
-    return text.getvalue()
+from tests.support import jobs_started, plan
 
 
 @pytest.fixture(scope="module")
@@ -47,20 +38,16 @@ def test_a_report_reads_one_period_and_forces_no_broadcast(warehouse, report):
     text = plan(report(warehouse.snapshot()))
     assert not re.search("Broadcast|Cartesian|Python", text)
     scans = [line for line in text.splitlines() if "FileScan" in line and "end_of_period" in line]
-    whole_history = [s for s in scans if not re.search(r"PartitionFilters[^]]*2024-05-31", s)]
-    # Only the newest approval year looks at all periods, and then at one column.
-    assert scans and all(s.endswith("struct<board_approval_date:date>") for s in whole_history)
-    assert bool(whole_history) == (report is loans.loans_year_to_date)
+    assert scans and all(re.search(r"PartitionFilters[^]]*2024-05-31", scan) for scan in scans)
 
 
 def test_finding_a_warehouses_periods_starts_no_job(spark, awkward, tmp_path):
     compact_warehouse(spark, awkward, str(tmp_path))
     scanned = Ledger.open(spark, awkward).periods
-    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
-    n_jobs = scheduler.numTotalJobs()
+    n_jobs = jobs_started(spark)
     ledger = Ledger.open(spark, str(tmp_path))
     assert (ledger.periods, ledger.snapshot().period) == (scanned, scanned[-1])
-    assert scheduler.numTotalJobs() == n_jobs
+    assert jobs_started(spark) == n_jobs
 
 
 def test_a_single_headline_figure_reads_a_single_column(warehouse):
@@ -131,11 +118,3 @@ def test_a_project_with_a_third_of_the_loans_is_split_over_tasks(spark, awkward,
 
 def test_status_spells_shuffle_once(warehouse):
     assert plan(history.status_spells(warehouse)).count("Exchange") == 1
-
-
-def test_bucketed_tables_join_and_window_without_a_shuffle(spark, warehouse):
-    spark.sql("CREATE DATABASE bucketed")
-    bucketed = save_bucketed(warehouse, "bucketed", buckets=2)
-    joined = [ledger.snapshot().rows("loans", "loan_money") for ledger in (bucketed, warehouse)]
-    assert "Exchange" not in plan(joined[0]) + plan(history.status_spells(bucketed))
-    assert unordered(joined[0]) == unordered(joined[1])

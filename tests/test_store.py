@@ -12,6 +12,7 @@ from loanscape import TableStore
 from loanscape.errors import ConcurrentWriteError, LedgerError, MissingTableError
 from loanscape.runtime import Scratch, concurrently, shared_folder
 from loanscape.schema import STORED_TABLES, TABLES
+from loanscape.sources.partitions import period_of, without_periods
 from loanscape.sources.warehouse import create_warehouse, open_warehouse
 from tests.small_ledger import APRIL, MAY, loan
 from tests.support import frame, unordered
@@ -46,11 +47,13 @@ def test_written_rows_show_only_once_committed(spark, store):
     assert (numbers(reader), numbers(TableStore(spark, store.root))) == ("AB", "ABC")
 
 
-def test_earlier_versions_stay_readable_and_are_listed_as_superseded(spark, store):
-    version = store.version
+def test_swapped_out_folders_stay_readable_and_are_listed_as_superseded(spark, store):
+    running_reader = TableStore(spark, store.root)
     assert store.superseded_folders() == []
+    store.commit(replace=[without_periods(store, "loans", [APRIL])])
+    assert [period_of(folder) for folder in store.superseded_folders()] == [APRIL]
     store.commit(replace=[loans_part(store, loan("C"))])
-    assert (numbers(store), numbers(TableStore(spark, store.root, version))) == ("C", "AB")
+    assert (numbers(store), numbers(running_reader)) == ("C", "AB")
     assert len(store.superseded_folders()) == 1
 
 
@@ -63,13 +66,15 @@ def test_the_newest_commit_is_found_at_any_length_of_the_log(spark, tmp_path):
 
 def test_one_period_can_be_replaced_repeatedly(store):
     for number in "CD":
-        store.commit(drop_periods={"loans": [MAY]}, append=[loans_part(store, loan(number))])
+        others = without_periods(store, "loans", [MAY])
+        store.commit(replace=[others], append=[loans_part(store, loan(number))])
     assert numbers(store) == "AD"
 
 
 def test_a_copy_changes_without_its_original(spark, store, tmp_path):
     copy = open_warehouse(spark, store.root, str(tmp_path / "copy"))
-    copy.commit(drop_periods={"loans": [APRIL]}, append=[loans_part(copy, loan("C"))])
+    others = without_periods(copy, "loans", [APRIL])
+    copy.commit(replace=[others], append=[loans_part(copy, loan("C"))])
     assert (numbers(copy), numbers(TableStore(spark, store.root))) == ("BC", "AB")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -14,11 +15,13 @@ from loanscape import TableStore
 from loanscape.definitions import definition
 from loanscape.errors import LedgerError
 from loanscape.plans.refreshing import incremental_refresh
+from loanscape.plans.withdrawing import withdraw_period
 from loanscape.schema import STORED_TABLES
+from loanscape.sources.partitions import period_of
 from loanscape.sources.warehouse import create_warehouse
 from loanscape.streaming import landing, loan_state, records
 from tests.awkward_ledger import awkward_tables
-from tests.small_ledger import api_row
+from tests.small_ledger import APRIL, JUNE, MAY, api_row
 from tests.support import (
     arrow_table,
     assert_same_rows,
@@ -26,8 +29,10 @@ from tests.support import (
     stop_after_batch,
     stop_at_write,
     tuples,
+    unordered,
 )
 
+MARCH = date(2024, 3, 31)
 TABLES = awkward_tables(seed=1)
 API_STREAMS = {
     "landed_period_totals": landing.stream_landing_refresh,
@@ -90,6 +95,68 @@ def test_earlier_rows_in_a_later_run_put_the_events_right(spark, awkward, tmp_pa
     assert_same_rows(result.toArrow(), sql_rows(awkward, definition("status_changes")))
 
 
+def status_row(row_id: int, loan: str, day: date, status: str) -> dict:
+    period = f"{day}T00:00:00.000"
+    return api_row(row_id, loan_number=loan, end_of_period=period, loan_status=status)
+
+
+def test_events_are_written_only_where_they_change(spark, tmp_path):
+    folder, output = tmp_path / "in", tmp_path / "out"
+    first = [
+        *(status_row(n, "A", day, s) for n, day, s in ((10, MARCH, "a"), (20, APRIL, "b"))),
+        *(status_row(n, "B", day, s) for n, day, s in ((11, APRIL, "a"), (30, JUNE, "c"))),
+    ]
+
+    def periods_written(rows: list[dict]) -> set[date]:
+        before = set(output.glob("status_changes/*/*/*.parquet"))
+        land(folder, "api_rows", rows)
+        loan_state.stream_status_changes(spark, str(folder), str(output))
+        files = set(output.glob("status_changes/*/*/*.parquet")) - before
+        return {period_of(file.parent.name) for file in files}
+
+    assert periods_written(first) == {APRIL, JUNE}
+    folders = set(output.glob("*/write=*"))
+    assert periods_written([*first, status_row(25, "A", MARCH, "restated")]) == set()
+    assert set(output.glob("*/write=*")) == folders
+    assert periods_written([status_row(21, "B", MAY, "b")]) == {MAY, JUNE}
+    assert unordered(TableStore(spark, str(output)).read("status_changes")) == [
+        (20, "A", MARCH, APRIL, "a", "b"),
+        (21, "B", APRIL, MAY, "a", "b"),
+        (30, "B", MAY, JUNE, "b", "c"),
+    ]
+
+
+def test_only_the_newest_of_fifteen_fetches_keeps_its_row_ids(spark, tmp_path):
+    folder, output = tmp_path / "in", create_warehouse(spark, str(tmp_path / "out")).root
+    rows = [api_row(row_id, fetch_id=row_id // 3 + 1) for row_id in range(45)]
+    for end, open_ids in ((20, [18, 19]), (43, [42]), (45, [42, 43, 44])):
+        land(folder, "api_rows", rows[:end])
+        landing.stream_landing_refresh(spark, str(folder), output)
+        store = TableStore(spark, output)
+        assert [row_id for _, row_id in unordered(store.read("open_fetch_rows"))] == open_ids
+    journal = store.read("fetch_journal").select("fetch_id", "n_rows", "n_inserted")
+    assert unordered(journal) == [(fetch_id, 3, 3) for fetch_id in range(1, 16)]
+
+    withdraw_period(store, JUNE)
+    land(folder, "api_rows", rows)
+    assert landing.stream_landing_refresh(spark, str(folder), output).isEmpty()
+
+
+def test_stragglers_of_a_closed_fetch_are_loaded_once(spark, tmp_path):
+    folder, output = tmp_path / "in", create_warehouse(spark, str(tmp_path / "out")).root
+    on_time = [api_row(1, project_id=None), api_row(5), api_row(9, fetch_id=2)]
+    stragglers = [api_row(2), api_row(3, project_id=None), api_row(7, loan_number="LN5")]
+    for rows in (on_time, stragglers + on_time, stragglers):
+        land(folder, "api_rows", rows)
+        landing.stream_landing_refresh(spark, str(folder), output)
+    store = TableStore(spark, output)
+    assert [line[:5] for line in unordered(store.read("fetch_journal"))] == [
+        (1, 5, 2, 1, 2),
+        (2, 1, 0, 0, 1),
+    ]
+    assert unordered(store.read("fetch_quarantine").select("row_id")) == [(1,), (3,)]
+
+
 def test_a_split_stopped_and_repeated_fetch_has_one_journal_line(spark, tmp_path):
     folder, output = tmp_path / "in", create_warehouse(spark, str(tmp_path / "out")).root
     first, second, third = [api_row(1), api_row(2, project_id=None)], [api_row(3)], [api_row(4)]
