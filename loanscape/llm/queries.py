@@ -1,9 +1,9 @@
 """The corpus operators applied to a folder of tables, with their production settings.
 
-The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality),
-``benchmark`` (item_id, text), ``pages`` (page_id, url, html), ``embeddings`` (vec_id, embedding)
-and ``conversations`` (conv_id, turn, role, text). Large outputs are summed up in digests, which
-let two runs be compared row by row.
+The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality,
+toxic), ``benchmark`` (item_id, text), ``pages`` (page_id, url, html), ``embeddings`` (vec_id,
+embedding, label) and ``conversations`` (conv_id, turn, role, text). Large outputs are summed up in
+digests, which let two runs be compared row by row.
 """
 
 from __future__ import annotations
@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanscape.llm import chat, vector_search
+from loanscape.llm.collocations import mine_collocations
 from loanscape.llm.decontamination import find_benchmark_overlap, is_contaminated
+from loanscape.llm.hard_negatives import mine_hard_negatives
 from loanscape.llm.html_text import extract_main_text
 from loanscape.llm.language_model import score_documents
 from loanscape.llm.packing import pack_pieces
@@ -22,10 +24,12 @@ from loanscape.llm.quality import RuleEnsemble, fit_rule_ensemble, score_quality
 from loanscape.llm.secret_scan import EXAMPLE, LIVE, SecretPolicy, scan_secrets
 from loanscape.llm.simhash import near_duplicate_groups
 from loanscape.llm.tokenizing import tokenize_into_pieces
+from loanscape.llm.toxicity import fit_toxicity, score_toxicity
 from loanscape.runtime import Scratch
 
 SEQUENCE_TOKENS = 2048
 MIN_QUALITY = 0.5
+MIN_TOXICITY = 0.5
 # A document stands on its own, and its source is who published it.
 SECRET_POLICY = SecretPolicy(repository="doc_id", owner="source")
 
@@ -164,5 +168,30 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_documents(read_table(spark, tables_dir, "documents"))
 
 
+def training_triples(embeddings: DataFrame) -> DataFrame:
+    """For every hundredth embedding, its five best positives with ten hard negatives each."""
+    vector = vector_search.fixed_point(F.col("embedding"), scale=256).alias("vector")
+    rows = embeddings.select("vec_id", "label", vector)
+    return mine_hard_negatives(rows, is_anchor=F.col("vec_id") % 100 == 0)
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's toxicity; a fifth of the labels is held out of the fit to measure it."""
+    docs, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    is_held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = fit_toxicity(docs, labels.where(~is_held_out).selectExpr("doc_id", "toxic AS label"))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        is_held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= MIN_TOXICITY).cast("int").alias("predicted"),
+    )
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of two or three words that hold together best in each language."""
+    return mine_collocations(read_table(spark, tables_dir, "documents"))
+
+
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
