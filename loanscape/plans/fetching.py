@@ -1,16 +1,27 @@
-"""Pulling the ledger from the publisher's API into the archive of raw rows."""
+"""Pulling the ledger from the publisher's API into the archive of raw rows.
+
+Pages are fetched in growing waves. Each wave is committed to a working table together with the
+page offset, so a pull that fails or is killed asks only for the missing pages when it is started
+again. The last commit hands the working table's folders to the archive, without rewriting them.
+"""
 
 from __future__ import annotations
 
+import hashlib
+import time
+from collections.abc import Callable
+from dataclasses import asdict, replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from loanscape.errors import MissingTableError
-from loanscape.runtime import Scratch
+from loanscape.errors import FetchError, MissingTableError
 from loanscape.schema import API_COLUMNS, TABLES
-from loanscape.sources.api_pages import read_all_pages
+from loanscape.sources.api_pages import Endpoint, PageOffset, pull_wave
 from loanscape.sources.store import Part, TableStore
 
 _ARCHIVE = "api_rows"
+# The name of both the working table and the commit note of an unfinished pull.
+_PULL = "unfinished_fetch"
 
 
 def fetch_ledger(
@@ -21,31 +32,68 @@ def fetch_ledger(
     url_template: str,
     page_size: int = 10_000,
     connections: int | None = None,
+    resume_within_hours: int = 12,
 ) -> DataFrame:
     """Pull all of an endpoint's pages into ``api_rows`` as a new fetch; return it as read back.
 
     ``url_template`` uses ``{page_no}`` (from 1) or ``{offset}``, and may use ``{page_size}``. The
     first short page is the last. The archive in ``output_dir`` starts as a copy of that in
     ``tables_dir``, if there is one, and gains the fetch in one commit or not at all.
+
+    An unfinished pull of the same endpoint is resumed, unless it began so long ago that the
+    publisher may have changed the ledger since. Pages that contradict each other are given up.
     """
+    connections = connections or spark.sparkContext.defaultParallelism
+    endpoint = Endpoint(url_template, page_size, connections)
     store = TableStore.for_job(spark, output_dir, "archive")
     earlier = _archive_of(store if _ARCHIVE in store else TableStore(spark, tables_dir))
     newest = store.read_part(earlier).selectExpr("nvl(max(fetch_id), 0)", "nvl(max(row_id), 0)")
     last_fetch, last_row = newest.first()
 
-    with Scratch(spark) as scratch:
-        records = read_all_pages(spark, url_template, page_size, scratch, connections=connections)
+    # The address may hold a credential, so only a digest of it is noted.
+    identity = hashlib.sha256(f"{url_template} {page_size} {last_fetch} {last_row}".encode())
+    pull = store.notes.get(_PULL)
+    is_recent = pull and time.time() - pull["began"] < 3600 * resume_within_hours
+    if not is_recent or pull["identity"] != identity.hexdigest():
+        pull = {"identity": identity.hexdigest(), "began": int(time.time()), "offset": {}}
+
+    def save(records: DataFrame) -> Part:
         rows = records.selectExpr(
-            f"{last_row}L + offset + record_no AS row_id",
+            f"{last_row}L + (page_no - 1L) * {page_size:d} + record_no AS row_id",
             f"{last_fetch + 1}L AS fetch_id",
-            "current_timestamp() AS fetched_at",
+            f"timestamp_seconds({pull['began']}) AS fetched_at",
             "page_no",
             "record_no",
             *API_COLUMNS,
         )
-        fetch = store.write(_ARCHIVE, rows)
-    store.commit(replace=[earlier], append=[fetch])
-    return store.read_part(fetch).select("fetch_id", "page_no", "record_no", "row_id", *API_COLUMNS)
+        return replace(store.write(_ARCHIVE, rows), table=_PULL)
+
+    _pull_missing_pages(store, endpoint, pull, save)
+    pulled = store.link(_PULL)
+    store.commit(
+        replace=[earlier, replace(pulled, folders=())],
+        append=[replace(pulled, table=_ARCHIVE)],
+        notes={_PULL: None},
+    )
+    fetch = store.read_part(pulled)
+    return fetch.select("fetch_id", "page_no", "record_no", "row_id", *API_COLUMNS)
+
+
+def _pull_missing_pages(
+    store: TableStore, endpoint: Endpoint, pull: dict, save: Callable[[DataFrame], Part]
+) -> None:
+    offset = PageOffset(**pull["offset"])
+    while offset.next_pages(endpoint.connections):
+        saved_before = store.link(_PULL).folders if offset.n_asked else ()
+        try:
+            wave, offset, failure = pull_wave(store.spark, endpoint, offset, save)
+        except FetchError:
+            store.commit(notes={_PULL: None})
+            raise
+        saved = replace(wave, folders=(*saved_before, *wave.folders))
+        store.commit(replace=[saved], notes={_PULL: {**pull, "offset": asdict(offset)}})
+        if failure:
+            raise FetchError(f"the fetch stopped at {failure}")
 
 
 def _archive_of(store: TableStore) -> Part:

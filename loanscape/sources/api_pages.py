@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import json
 import logging
-from dataclasses import dataclass
+import math
+from collections.abc import Callable
+from dataclasses import dataclass, field
 from functools import partial, reduce
+from typing import TypeVar
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import LongType, StringType, StructType
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType
 
 from loanscape.errors import FetchError
 from loanscape.operators.ordered import running_totals
@@ -21,16 +25,21 @@ cloudpickle.register_pickle_by_value(page_fetcher)
 
 logger = logging.getLogger(__name__)
 
+Saved = TypeVar("Saved")
+
 # A wave asks for one more page per this many already fetched, so few requests go past the end.
 _WAVE_GROWTH = 4
+# This bounds the work that a killed pull loses, and the page numbers that its progress lists.
+_MOST_PAGES_PER_WAVE = 20_000
 
 
 @dataclass(frozen=True)
 class PageRead:
-    """The rows read, and how many more a row limit cut off."""
+    """The rows read; and of a row limit, the fetched rows that it cut and the pages it spared."""
 
     rows: DataFrame
     n_cut_off: int = 0
+    n_pages_unread: int = 0
 
 
 def read_pages(
@@ -49,23 +58,35 @@ def read_pages(
     Reading fails on a page that is missing or has another header.
 
     ``connections`` is the most pages fetched at a time. ``limit`` keeps the first rows in page
-    order, and never does so silently.
+    order, and never does so silently. Fetching stops once a row beyond the limit has been seen.
     """
-    spark = pages.sparkSession
-    fetch = partial(
-        page_fetcher.fetch_pages, url_template=url_template, header=API_COLUMNS, timeout=timeout
-    )
-    spread = pages.distinct().repartition(connections or spark.sparkContext.defaultParallelism)
-    rows = spread.mapInArrow(fetch, _record_schema(pages))
-    if limit is None:
-        return PageRead(rows)
+    page, pages = pages.columns, pages.distinct()
+    connections = connections or pages.sparkSession.sparkContext.defaultParallelism
+    request = {"url_template": url_template, "header": API_COLUMNS, "timeout": timeout}
+    own_types = {column.name: column.dataType for column in pages.schema}
+    fields = dict.fromkeys(API_COLUMNS, StringType())
+    schema = struct_of(**own_types, record_no=LongType(), **fields)
+
+    def fetched(some: DataFrame) -> DataFrame:
+        spread = some.select(page).repartition(connections)
+        return spread.mapInArrow(partial(page_fetcher.fetch_pages, **request), schema)
 
-    with Scratch(spark) as scratch:
-        fetched = scratch.table(rows)
-        n_cut_off = max(fetched.count() - limit, 0)
-        if n_cut_off:
-            logger.warning("the limit of %d rows cut off %d more", limit, n_cut_off)
-        return PageRead(keep(first_records(fetched, pages.columns, limit, scratch)), n_cut_off)
+    if limit is None:
+        return PageRead(fetched(pages))
+    with Scratch(pages.sparkSession) as scratch:
+        in_order = scratch.table(running_totals(pages, page, {"n": "1"}, scratch))
+        n_pages, n_asked, n_rows, waves = in_order.count(), 0, 0, []
+        while not waves or n_asked < n_pages and n_rows <= limit:
+            # Ask for as many pages as should pass the limit, going by those seen so far.
+            n_more = math.ceil((limit + 1 - n_rows) * n_asked / n_rows) if n_rows else n_asked + 1
+            wave = in_order.where(F.col("running_n").between(n_asked + 1, n_asked + n_more))
+            waves.append(scratch.table(fetched(wave)))
+            n_asked, n_rows = min(n_asked + n_more, n_pages), n_rows + waves[-1].count()
+        rows = keep(first_records(reduce(DataFrame.union, waves), page, limit, scratch))
+    left_out = max(n_rows - limit, 0), n_pages - n_asked
+    if n_rows > limit:
+        logger.warning("the limit of %d rows cut off %d more and %d unread pages", limit, *left_out)
+    return PageRead(rows, *left_out)
 
 
 def first_records(rows: DataFrame, page: list[str], limit: int, scratch: Scratch) -> DataFrame:
@@ -75,52 +96,72 @@ def first_records(rows: DataFrame, page: list[str], limit: int, scratch: Scratch
     return rows.join(scratch.table(room), page).where("record_no <= room").drop("room")
 
 
-def read_all_pages(
-    spark: SparkSession,
-    url_template: str,
-    page_size: int,
-    scratch: Scratch,
-    *,
-    connections: int | None = None,
-    timeout: float = 60,
-) -> DataFrame:
-    """Fetch pages in growing waves until one is short; return rows as :func:`read_pages` does.
+@dataclass(frozen=True)
+class Endpoint:
+    """An address that uses ``{page_no}`` (from 1) or ``{offset}``, and may use ``{page_size}``."""
+
+    url_template: str
+    page_size: int
+    connections: int
+    timeout: float = 60
+
+    def __post_init__(self) -> None:
+        is_paged = "{page_no" in self.url_template or "{offset" in self.url_template
+        if self.page_size < 1 or not is_paged:
+            raise ValueError("paging needs a page size, and {page_no} or {offset} in the URL")
 
-    ``url_template`` uses ``{page_no}`` (from 1) or ``{offset}``, and may use ``{page_size}``. It
-    fails if a page up to the short one is missing, foreign or too long, or a later one has records.
+
+@dataclass(frozen=True)
+class PageOffset:
+    """How far a pull has come: it has all of the first ``n_asked`` pages but the ``missing`` ones.
+
+    ``last_page`` is the first short one, once that has been seen.
     """
-    if page_size < 1 or "{page_no" not in url_template and "{offset" not in url_template:
-        raise ValueError("paging needs a positive page size and {page_no} or {offset} in the URL")
-    connections = connections or spark.sparkContext.defaultParallelism
-    request = {"url_template": url_template, "header": API_COLUMNS, "timeout": timeout}
-    waves, n_asked, last = [], 0, None
-    while last is None or last.page_no == n_asked:
-        n_more = 1 if last else max(connections, n_asked // _WAVE_GROWTH)
-        pages = spark.range(n_asked, n_asked + n_more, numPartitions=connections).selectExpr(
-            "int(id + 1) AS page_no", f"id * {page_size:d} AS offset", f"{page_size:d} AS page_size"
-        )
-        schema = _record_schema(pages).add("n_records", LongType()).add("failure", StringType())
-        probe = partial(page_fetcher.probe_pages, schema=to_arrow_schema(schema), **request)
-        waves.append(scratch.table(pages.mapInArrow(probe, schema)))
-        n_asked += n_more
-
-        outcomes = waves[-1].where("record_no IS NULL")
-        not_full, last_filled = outcomes.selectExpr(
-            f"min(if(n_records = {page_size:d}, NULL, struct(page_no, n_records, failure)))",
-            "nvl(max(if(n_records > 0, page_no, NULL)), 0)",
-        ).first()
-        last = last or not_full
-        if last and last.failure is not None:
-            raise FetchError(f"the fetch stopped at page {last.page_no}: {last.failure}")
-        if last and (last.n_records > page_size or last_filled > last.page_no):
-            raise FetchError(f"page {last.page_no} has {last.n_records} records, not {page_size}")
-    records = reduce(DataFrame.union, waves).where(f"record_no > 0 AND page_no <= {last.page_no}")
-    return records.drop("n_records", "failure")
-
-
-def _record_schema(pages: DataFrame) -> StructType:
-    return struct_of(
-        **{field.name: field.dataType for field in pages.schema},
-        record_no=LongType(),
-        **dict.fromkeys(API_COLUMNS, StringType()),
+
+    n_asked: int = 0
+    missing: list[int] = field(default_factory=list)
+    last_page: int | None = None
+    last_filled: int = 0
+
+    def next_pages(self, connections: int) -> list[int]:
+        """The pages to ask for; none when done. One page past the last confirms the end."""
+        if self.last_page:
+            n_more = int(self.last_page == self.n_asked)
+        elif self.missing:
+            n_more = 0
+        else:
+            n_more = min(max(connections, self.n_asked // _WAVE_GROWTH), _MOST_PAGES_PER_WAVE)
+        return [*self.missing, *range(self.n_asked + 1, self.n_asked + n_more + 1)]
+
+
+def pull_wave(
+    spark: SparkSession, endpoint: Endpoint, offset: PageOffset, save: Callable[[DataFrame], Saved]
+) -> tuple[Saved, PageOffset, str | None]:
+    """Fetch the next pages and ``save`` their records; also return the new offset and any failure.
+
+    The pages' outcomes are observed while the records are written. Failures past the last page do
+    not count. It raises if a page is too long, or if one after a short page has records.
+    """
+    spark.dataSource.register(page_fetcher.LedgerPages)
+    pages, outcomes = offset.next_pages(endpoint.connections), Observation()
+    options = {"header": ",".join(API_COLUMNS), "pages": ",".join(map(str, pages))} | vars(endpoint)
+    is_odd = f"record_no IS NULL AND NOT n_records <=> {endpoint.page_size:d}"
+    outcome_if_odd = f"if({is_odd}, struct(page_no, n_records, failure), NULL)"
+    rows = spark.read.load(format=page_fetcher.LedgerPages.name(), **options).observe(
+        outcomes,
+        F.expr(f"to_json(collect_set({outcome_if_odd})) AS odd"),
+        F.expr("nvl(max(if(n_records > 0, page_no, NULL)), 0) AS last_filled"),
     )
+    saved = save(rows.where("record_no IS NOT NULL").drop("n_records", "failure"))
+
+    odd = sorted(json.loads(outcomes.get["odd"]), key=lambda page: page["page_no"])
+    failures = {page["page_no"]: page["failure"] for page in odd if "failure" in page}
+    sizes = {page["page_no"]: page["n_records"] for page in odd if "n_records" in page}
+    last_filled = max(offset.last_filled, outcomes.get["last_filled"])
+    for page_no, n_records in sizes.items():
+        if n_records > endpoint.page_size or page_no < last_filled:
+            raise FetchError(f"page {page_no} has {n_records} records, not {endpoint.page_size}")
+    last_page = min(filter(None, [offset.last_page, *sizes]), default=None)
+    missing = [page_no for page_no in failures if not last_page or page_no < last_page]
+    failure = f"page {missing[0]}: {failures[missing[0]]}" if missing else None
+    return saved, PageOffset(max(offset.n_asked, *pages), missing, last_page, last_filled), failure

@@ -9,10 +9,14 @@ import time
 import urllib.error
 import urllib.request
 from collections.abc import Iterator
+from http.client import HTTPException
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import csv
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 _ATTEMPTS = 4
 _PASSING_STATUSES = (429, 500, 502, 503, 504)
@@ -33,23 +37,63 @@ def fetch_pages(
                 done += len(block)
 
 
-def probe_pages(
-    batches: Iterator[pa.RecordBatch], schema: pa.Schema, **request: object
-) -> Iterator[pa.RecordBatch]:
-    """Like :func:`fetch_pages`, for pages that may lie past the end and so must not fail the task.
+class LedgerPages(DataSource):
+    """A paged CSV endpoint as a Spark source, with its pages dealt to the connections.
+
+    The options are ``url_template``, ``header`` (comma-separated), ``page_size``, ``pages``
+    (numbers from 1, comma-separated), ``connections`` and ``timeout`` in seconds. Rows have
+    ``page_no``, ``record_no`` within the page and the text fields.
 
-    After its records, each page has a closing row with its ``n_records`` or its ``failure``.
+    A page may lie past the end, so its failure does not fail the task. Every page instead ends with
+    a row without ``record_no`` that has its ``n_records`` or its ``failure``. Records come only
+    from pages that were read whole and are not too long.
     """
-    for page in (pages[index : index + 1] for pages in batches for index in range(len(pages))):
-        outcome: dict = {"n_records": 0}
-        try:
-            for block in fetch_pages(iter([page]), **request):
-                outcome["n_records"] += len(block)
-                unset = [pa.nulls(len(block), kind) for kind in schema.types[block.num_columns :]]
-                yield pa.RecordBatch.from_arrays([*block.columns, *unset], schema.names)
-        except (OSError, ValueError) as error:
-            outcome = {"failure": str(error)}
-        yield pa.RecordBatch.from_pylist([page.to_pylist()[0] | outcome], schema)
+
+    @classmethod
+    def name(cls) -> str:
+        return "ledger_pages"
+
+    def schema(self) -> str:
+        fields = ", ".join(f"`{name}` string" for name in self.options["header"].split(","))
+        return f"page_no int, record_no long, {fields}, n_records long, failure string"
+
+    def reader(self, schema: StructType) -> DataSourceReader:
+        return _PageReader(dict(self.options), to_arrow_schema(schema))
+
+
+class _PageReader(DataSourceReader):
+    def __init__(self, options: dict[str, str], schema: pa.Schema):
+        self._options, self._schema = options, schema
+        self._page_size = int(options["page_size"])
+
+    def partitions(self) -> list[InputPartition]:
+        pages = [int(page) for page in self._options["pages"].split(",")]
+        n_tasks = min(int(self._options.get("connections", 8)), len(pages))
+        return [InputPartition(pages[first::n_tasks]) for first in range(n_tasks)]
+
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        for page_no in partition.value:
+            try:
+                blocks, n_records = self._page(page_no)
+                outcome = {"n_records": n_records}
+            except (OSError, ValueError, HTTPException) as error:
+                blocks, outcome = [], {"failure": str(error)}
+            yield from blocks
+            yield pa.RecordBatch.from_pylist([{"page_no": page_no, **outcome}], self._schema)
+
+    def _page(self, page_no: int) -> tuple[list[pa.RecordBatch], int]:
+        size, options = self._page_size, self._options
+        place = {"page_no": page_no, "offset": (page_no - 1) * size, "page_size": size}
+        url, header = options["url_template"].format(**place), options["header"].split(",")
+        blocks, n_records = [], 0
+        for block in _page_blocks(url, header, float(options.get("timeout", 60))):
+            numbers = n_records + np.arange(1, len(block) + 1)
+            n_records += len(block)
+            if n_records <= size:
+                unset = [pa.nulls(len(block), kind) for kind in self._schema.types[-2:]]
+                columns = [np.full(len(block), page_no, np.int32), numbers, *block.columns, *unset]
+                blocks.append(pa.record_batch(columns, self._schema.names))
+        return blocks if n_records <= size else [], n_records
 
 
 def _page_blocks(url: str, header: list[str], timeout: float) -> Iterator[pa.RecordBatch]:
