@@ -2,21 +2,36 @@
 
 from __future__ import annotations
 
+import logging
+import uuid
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 from datetime import date
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanscape.errors import LedgerError
-from loanscape.runtime import is_local
+from loanscape.runtime import Scratch, is_local
 from loanscape.schema import STAGING_COLUMNS, TEXT_LIMITS
 
+logger = logging.getLogger(__name__)
+
 SETTING_PREFIX = "spark.loanscape.database"
 
 # Databases whose VARCHAR(n) holds n Unicode characters. The others keep Spark's unbounded
 # Unicode text type, because their VARCHAR would lose or refuse some letters.
 _BOUNDED_TEXT = ("jdbc:mysql:", "jdbc:mariadb:", "jdbc:postgresql:")
+# How databases rename a table, where it is not ALTER TABLE; "name" is without the schema.
+_RENAMINGS = {
+    "derby": "RENAME TABLE {old} TO {name}",
+    "mariadb": "RENAME TABLE {old} TO {new}",
+    "mysql": "RENAME TABLE {old} TO {new}",
+    "sqlserver": "EXEC sp_rename '{old}', '{name}'",
+}
+_SLICE = "slice_no"
 _SPLIT_COLUMN = "board_approval_date"
 _WRITE_ATTEMPTS = 3
 
@@ -69,22 +84,89 @@ class Database:
         types = ", ".join(f"{name} VARCHAR({limit})" for name, limit in TEXT_LIMITS.items())
         return {"createTableColumnTypes": types}
 
+    def renaming(self, old: str, new: str) -> str:
+        """The statement that gives a table another name in its schema."""
+        form = _RENAMINGS.get(self.url.split(":")[1], "ALTER TABLE {old} RENAME TO {name}")
+        return form.format(old=old, new=new, name=new.rpartition(".")[2])
+
 
 def write_staging(rows: DataFrame, database: Database, table: str = "import_data") -> None:
-    """Drop the table if it exists, create it with the 33 typed columns and insert ``rows``.
+    """Replace the table with a new one that has the 33 typed columns and holds ``rows``.
 
-    Each task inserts in one transaction. A task whose executor is lost just after its commit
-    runs again and doubles its rows, so the table is counted and, if need be, written anew.
+    The rows go to a shadow table in one slice per connection, each in one transaction. A task whose
+    executor is lost just after its commit runs again and doubles its slice; only such a slice is
+    then deleted and written anew. The earlier table stays readable until the shadow takes its name.
     """
-    options = {"batchsize": 10_000, **database.column_type_options()} | database.jdbc_options(table)
-    counting = database.jdbc_options(f"(SELECT COUNT(*) AS n_rows FROM {table}) counted")
-    expected = rows.count()
+    shadow, spark = f"{table}_{uuid.uuid4().hex[:8]}", rows.sparkSession
+    slice_no = f"int(monotonically_increasing_id() % {database.connections:d}) AS {_SLICE}"
+    console = _Console(spark, database)
+    with Scratch(spark) as scratch:
+        sliced = scratch.table(rows.selectExpr(*STAGING_COLUMNS, slice_no))
+        try:
+            _fill_shadow(sliced, database, shadow, console)
+            console.execute(f"ALTER TABLE {shadow} DROP COLUMN {console.quoted(_SLICE)}")
+            dropping = [f"DROP TABLE {table}"] if console.has_table(table) else []
+            console.execute(*dropping, database.renaming(shadow, table))
+        finally:
+            if console.has_table(shadow):
+                console.execute(f"DROP TABLE {shadow}")
+
+
+def _fill_shadow(sliced: DataFrame, database: Database, shadow: str, console: _Console) -> None:
+    column = console.quoted(_SLICE)
+    counts = f"(SELECT {column}, COUNT(*) AS n_rows FROM {shadow} GROUP BY {column}) counted"
+    counting = {**database.jdbc_options(counts), "customSchema": f"{_SLICE} int"}
+    expected, unwritten = dict(sliced.groupBy(_SLICE).count().collect()), sliced
     for _ in range(_WRITE_ATTEMPTS):
-        rows.selectExpr(*STAGING_COLUMNS).write.save(format="jdbc", mode="overwrite", **options)
-        found = rows.sparkSession.read.load(format="jdbc", **counting).first()[0]
-        if found == expected:
+        _insert(unwritten, database, shadow)
+        found = dict(sliced.sparkSession.read.load(format="jdbc", **counting).collect())
+        wrong = [number for number, n_rows in expected.items() if found.get(number) != n_rows]
+        if not wrong:
             return
-    raise LedgerError(f"{table} holds {found} rows instead of {expected}")
+        logger.warning("writing the slices %s of %s again", wrong, shadow)
+        console.execute(f"DELETE FROM {shadow} WHERE {column} IN ({', '.join(map(str, wrong))})")
+        unwritten = sliced.where(F.col(_SLICE).isin(wrong))
+    raise LedgerError(f"the slices {wrong} of {shadow} never held the right number of rows")
+
+
+def _insert(sliced: DataFrame, database: Database, table: str) -> None:
+    options = {"batchsize": 10_000, **database.column_type_options()} | database.jdbc_options(table)
+    one_task_each = sliced.repartitionById(database.connections, _SLICE)
+    one_task_each.write.save(format="jdbc", mode="append", **options)
+
+
+class _Console:
+    """For the few statements that Spark's JDBC source has no call for. No rows pass through it."""
+
+    def __init__(self, spark: SparkSession, database: Database):
+        self._jvm, self._database = spark._jvm, database
+        self._sources = self._jvm.org.apache.spark.sql.execution.datasources.jdbc
+        self._dialect = self._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(database.url)
+
+    def quoted(self, column: str) -> str:
+        return self._dialect.quoteIdentifier(column)
+
+    def has_table(self, table: str) -> bool:
+        with closing(self._open()) as connection:
+            return self._sources.JdbcUtils.tableExists(connection, self._options(table))
+
+    def execute(self, *statements: str) -> None:
+        """Run statements as one transaction, as far as the database allows that for definitions."""
+        with closing(self._open()) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def _open(self) -> JavaObject:
+        return self._dialect.createConnectionFactory(self._options("none")).apply(-1)
+
+    def _options(self, table: str) -> JavaObject:
+        options = {name: str(value) for name, value in self._database.jdbc_options(table).items()}
+        return self._sources.JdbcOptionsInWrite(self._jvm.PythonUtils.toScalaMap(options))
 
 
 def approval_span(rows: DataFrame) -> tuple[date, date] | None:
