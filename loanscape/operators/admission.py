@@ -23,15 +23,25 @@ STRICT_RULES = (
 )
 
 
-def classify_keys(batch: DataFrame, loans: DataFrame) -> DataFrame:
-    """One row per loan key of the complete rows, with its values and a ``verdict``.
+def classify_keys(batch: DataFrame, loans: DataFrame, scratch: Scratch) -> DataFrame:
+    """One row per loan key of the complete rows, with its values, ``n_rows`` and a ``verdict``.
 
     The verdict is 'conflict' if its rows differ, 'skipped' if it is in ``loans`` and otherwise
-    'accepted'.
+    'accepted'. A pass over the keys alone finds those that repeat or are stored. While these are
+    few, the wide rows are only looked up in them, and only repeated ones are shuffled and compared.
     """
+    rows = complete_rows(batch)
+    keys = rows.selectExpr(*LOAN_KEY, "false AS stored").union(loans.selectExpr(*LOAN_KEY, "true"))
+    special = scratch.table(
+        keys.groupBy(*LOAN_KEY)
+        .agg(F.expr("count_if(NOT stored) AS n_rows"), F.expr("any(stored) AS stored"))
+        .where("n_rows > 1 OR n_rows = 1 AND stored")
+    )
+    single = rows.join(special, LOAN_KEY, "left").where("nvl(n_rows, 1) = 1")
+    single = single.withColumns({"n_rows": F.lit(1), "conflicting": F.lit(False)})
+    repeated = collapse_keys(rows.join(special.where("n_rows > 1").drop("n_rows"), LOAN_KEY))
     verdict = "CASE WHEN conflicting THEN 'conflict' WHEN stored THEN 'skipped' ELSE 'accepted' END"
-    stored = loans.selectExpr(*LOAN_KEY, "true AS stored")
-    keyed = collapse_keys(complete_rows(batch)).join(stored, LOAN_KEY, "left")
+    keyed = repeated.unionByName(single)
     return keyed.selectExpr(*STAGING_COLUMNS, "n_rows", f"{verdict} AS verdict")
 
 

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loanscape.ledger import Ledger
@@ -29,6 +29,13 @@ from loanscape.sources.warehouse import commit_tables, open_warehouse
 
 logger = logging.getLogger(__name__)
 
+# These are counted while the verdicts are written, and so need no job of their own.
+_ADMITTED = (
+    "count_if(verdict = 'accepted') AS accepted",
+    "nvl(sum(if(verdict = 'accepted', n_rows - 1, 0)), 0) AS repeated",
+    "nvl(sum(if(verdict = 'skipped', n_rows, 0)), 0) AS skipped",
+)
+
 
 @dataclass(frozen=True)
 class LoadCounts:
@@ -110,16 +117,20 @@ def load_batch(store: TableStore, batch: DataFrame, in_one_commit: bool = False)
         store.commit(append=[write()])
 
     batch = batch.selectExpr(*STAGING_COLUMNS)
-    stored, periods = Ledger(store.read), periods_of(batch)
+    stored, admitted = Ledger(store.read), Observation()
+    rows_per_period = dict(batch.groupBy(PERIOD).count().collect())
+    periods = sorted(filter(None, rows_per_period))
     with Scratch(store.spark) as scratch:
-        classified = classify_keys(batch, in_periods(stored["loans"], periods))
-        decided = scratch.table(cluster_by_period(classified))
+        classified = classify_keys(batch, in_periods(stored["loans"], periods), scratch)
+        counted = cluster_by_period(classified).observe(admitted, *map(F.expr, _ADMITTED))
+        decided = scratch.table(counted)
         actions = table_writes(store, stored, decided.where("verdict = 'accepted'"), periods)
         if not in_one_commit:
             actions |= {table: partial(append_at_once, actions[table]) for table in SATELLITES}
         actions["quarantine"] = lambda: store.write("load_quarantine", refused_rows(batch, decided))
-        done = concurrently(store.spark, {**actions, "counts": lambda: _counts(batch, decided)})
-    counts = done["counts"]
+        done = concurrently(store.spark, actions)
+    n_refused = sum(rows_per_period.values()) - sum(admitted.get.values())
+    counts = LoadCounts(**admitted.get, quarantined=n_refused)
     commit_loans(store, done, replace=[done["quarantine"]], notes={"last_load": asdict(counts)})
     logger.info("loaded into %s: %s", store.root, counts)
 
@@ -150,12 +161,3 @@ def load_progress(before: Ledger, after: Ledger) -> DataFrame:
         "rows_after",
         "orphans AS rows_without_loan",
     )
-
-
-def _counts(batch: DataFrame, decided: DataFrame) -> LoadCounts:
-    accepted, admitted, skipped = decided.selectExpr(
-        "count_if(verdict = 'accepted')",
-        "nvl(sum(n_rows) FILTER (WHERE verdict = 'accepted'), 0)",
-        "nvl(sum(n_rows) FILTER (WHERE verdict = 'skipped'), 0)",
-    ).first()
-    return LoadCounts(accepted, admitted - accepted, skipped, batch.count() - admitted - skipped)

@@ -11,9 +11,12 @@ from loanscape.analytics import exposure, history
 from loanscape.operators.admission import first_arrivals, classify_keys
 from loanscape.operators.assembly import assemble
 from loanscape.operators.cleaning import clean_rows, file_layouts, parse_api_rows, parse_csv_records
+from loanscape.plans.loading import load_batch
 from loanscape.plans.maintenance import compact_warehouse
+from loanscape.plans.staging import stage
 from loanscape.reports import PAGES, kpis, loans, saved_filters
 from loanscape.schema import value_columns
+from loanscape.sources.warehouse import open_warehouse
 from tests.support import jobs_started, plan
 
 
@@ -90,8 +93,29 @@ def test_copies_of_a_key_are_reduced_before_the_shuffle(spark, awkward):
     ledger = Ledger.open(spark, awkward)
     arrivals = plan(first_arrivals(parse_api_rows(ledger["api_rows"]), ["row_id"]))
     assert "partial_min_by" in arrivals and arrivals.count("Exchange") == 1
-    decided = plan(classify_keys(ledger["import_data"], ledger["loans"]))
-    assert "partial_min" in decided and "Window" not in decided and decided.count("Exchange") == 2
+
+
+def test_only_the_rows_of_repeated_keys_are_shuffled(spark, awkward, scratch, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "1m")
+    ledger = Ledger.open(spark, awkward)
+    decided = plan(classify_keys(ledger["import_data"], ledger["loans"], scratch))
+    assert "Window" not in decided and decided.count("Exchange hashpartitioning") == 1
+    shuffled = decided.partition("Exchange hashpartitioning")[2].partition("LeftOuter")[0]
+    assert "partial_min" in shuffled and "GreaterThan(n_rows,1)" in shuffled
+
+
+def test_total_row_counts_need_no_job_of_their_own(spark, awkward, monkeypatch):
+    store, given = open_warehouse(spark, awkward), Ledger.open(spark, awkward)
+    n_raw, n_staged = given["api_rows"].count(), given["import_data"].count()
+    with monkeypatch.context() as patch:
+        for action in ("count", "first", "take"):
+            patch.setattr(type(given["loans"]), action, None)
+        stage(store, "api", awkward)
+        counts = load_batch(store, given["import_data"]).counts
+    totals = store.notes["last_cleaning"]
+    assert (totals["rows_in"], totals["rows_out"]) == (n_raw, store.read("import_data").count())
+    assert sum(vars(counts).values()) == n_staged
+    assert counts.quarantined == store.read("load_quarantine").count()
 
 
 def test_a_countrys_largest_loans_are_picked_before_the_shuffle(warehouse):

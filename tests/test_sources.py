@@ -5,21 +5,25 @@ from __future__ import annotations
 import csv
 import io
 import itertools
+import random
+import re
 import urllib.error
 from datetime import date
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 from unittest import mock
 
 import pytest
 
 from loanscape import TableStore
-from loanscape.errors import FetchError, LedgerError
+from loanscape.errors import DirtyDataError, FetchError, LedgerError, SchemaError
 from loanscape.plans.exports import Destination, deliver_exports, export_clean_csv
 from loanscape.plans.fetching import fetch_ledger
 from loanscape.plans.staging import stage, stage_export
 from loanscape.runtime import small_frame
 from loanscape.schema import API_COLUMNS, STAGING_COLUMNS
+from loanscape.sources import database as jdbc
 from loanscape.sources import page_fetcher
 from loanscape.sources.api_pages import first_records, read_pages
 from loanscape.sources.csv_export import NULL_STYLES, read_export, write_export
@@ -30,7 +34,7 @@ from loanscape.sources.store import read_table
 from loanscape.streaming.loan_state import stream_current_loans
 from tests.awkward_ledger import csv_line
 from tests.small_ledger import JUNE, api_row, loan
-from tests.support import Stop, frame, stop_at_write, tuples, unordered, write_tables
+from tests.support import Stop, frame, plan, stop_at_write, tuples, unordered, write_tables
 
 HARD_NAMES = ["NA", " a ", "a,b", '"', 'a ""b', "a\\", '\\"', "a\nb", "a\r\nb", "a\rb", "#", "河𝟙"]
 
@@ -81,7 +85,7 @@ def test_an_export_replaces_the_earlier_one_also_after_a_stop(spark, hard_rows,
     assert write_export(hard_rows.limit(1), str(tmp_path), "empty") == f"file:{tmp_path}"
     assert read_export(spark, str(tmp_path), "empty").count() == 1
     assert [path.parent for path in tmp_path.rglob("*.csv")] == [tmp_path]
-    assert (tmp_path / "notes.txt").exists()
+    assert len(list(tmp_path.rglob("ledger-*"))) == 1 and (tmp_path / "notes.txt").exists()
 
 
 def test_deliveries_show_the_same_totals_however_often_they_ran(spark, tmp_path):
@@ -147,6 +151,48 @@ def test_downloads_are_split_whatever_their_quotes_and_line_ends(spark, scratch,
     assert min(n for _, n in tuples(pieces.distinct().groupBy("file_path").count())) > 5
 
 
+def test_pieces_agree_with_a_sequential_reader_wherever_they_are_cut(spark, scratch, tmp_path):
+    chance, wanted = random.Random(4), []
+    for number in range(10, 40):
+        text = "".join(chance.choices(['"', '"', ",", "\n", "\n", "a"], k=300)) + 'a"a"a'
+        (tmp_path / f"{number}.csv").write_text(text)
+        wanted += enumerate(filter(None, csv.reader(io.StringIO(text))))
+    found = read_downloads(spark, str(tmp_path), scratch, lines_per_piece=3)
+    records = unordered(found.select("file_path", "record_no", "record_text"))
+    assert [(n, *csv.reader(io.StringIO(text))) for _, n, text in records] == wanted
+
+
+def test_one_file_full_of_line_breaks_is_read_by_many_tasks(spark, scratch, setting, tmp_path):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    (tmp_path / "large.csv").write_text("".join(f'{n},"two\nlines"\n' for n in range(2000)))
+    found = read_downloads(spark, str(tmp_path), scratch, lines_per_piece=101)
+    per_task = tuples(found.selectExpr("spark_partition_id() AS task").groupBy("task").count())
+    assert sum(n for _, n in per_task) == 2000 and max(n for _, n in per_task) < 700
+    keys = re.findall(r"hashpartitioning\((\w+)#\w+, (\w+)", plan(found))
+    assert set(keys) == {("file_path", "piece"), ("file_path", "number")}
+
+
+def test_a_quote_that_would_swallow_the_file_is_refused(spark, scratch, tmp_path, monkeypatch):
+    monkeypatch.setattr("loanscape.sources.downloads._LINES_PER_PIECE", 10)
+    (tmp_path / "stray.csv").write_text('a,b\n1,"stray\n' + "2,x\n" * 30)
+    with pytest.raises(DirtyDataError, match="record 1 of .*stray.csv"):
+        read_downloads(spark, str(tmp_path), scratch, lines_per_piece=10)
+
+
+@pytest.mark.parametrize("style", NULL_STYLES)
+def test_another_writers_export_is_staged_from_pieces(spark, hard_rows, setting, tmp_path, style):
+    setting("spark.sql.files.maxPartitionBytes", "700")
+    path, store = tmp_path / "theirs.csv", TableStore(spark, str(tmp_path / "out"))
+    rows = [[NULL_STYLES[style] if v is None else v for v in row] for row in tuples(hard_rows)]
+    with open(path, "w", encoding="utf-8", newline="") as file:
+        csv.writer(file).writerows([STAGING_COLUMNS, *rows])
+    assert unordered(stage_export(store, str(path), style)) == unordered(hard_rows)
+
+    path.write_text(csv_line(STAGING_COLUMNS[::-1]))
+    with pytest.raises(SchemaError, match="another header"):
+        stage_export(store, str(path), style)
+
+
 def test_a_download_may_have_any_number_of_columns(spark, tmp_path):
     header = [*(f"extra {n}" for n in range(70)), *API_COLUMNS]
     for row_id, names in enumerate([header, [*header, "region"]]):
@@ -188,6 +234,12 @@ def test_a_row_limit_says_how_much_it_cut_off(spark, endpoint, caplog):
     assert read_pages(page_list(spark, 0), endpoint, limit=2).n_cut_off == 0
 
 
+def test_a_row_limit_leaves_later_pages_unfetched(spark, endpoint, caplog):
+    read = read_pages(page_list(spark, 0, 2, 5, 7), endpoint, limit=3)
+    assert (read.rows.count(), read.n_cut_off, read.n_pages_unread) == (3, 2, 2)
+    assert "2 unread pages" in caplog.text
+
+
 @pytest.mark.parametrize("page, message", [(5, "cannot be fetched"), (7, "another header")])
 def test_a_missing_or_foreign_page_fails(spark, endpoint, page, message):
     with pytest.raises(Exception, match=message):
@@ -203,7 +255,7 @@ def test_a_row_limit_keeps_the_rows_spread_over_tasks(spark, scratch):
 
 def serve(folder: Path, *sizes: int | None) -> str:
     """Pages of the given sizes under their offsets, for two records a page; None is missing."""
-    folder.mkdir()
+    folder.mkdir(exist_ok=True)
     for page, size in enumerate(sizes):
         if size is not None:
             rows = [api_row(2 * page + n) for n in range(size)]
@@ -230,6 +282,31 @@ def test_a_fetch_reads_to_the_last_page_and_is_archived_only_when_whole(spark, t
     assert stream_current_loans(spark, archive, state).count() == 9
 
 
+def test_a_restarted_fetch_asks_only_for_the_missing_pages(spark, tmp_path):
+    archive, pages = str(tmp_path / "archive"), tmp_path / "pages"
+    url = serve(pages, 2, 2, None, 2, 1)
+    fetch = partial(fetch_ledger, spark, archive, archive, url_template=url, page_size=2)
+    with pytest.raises(FetchError, match="stopped at page 3"):
+        fetch(connections=2)
+    assert "api_rows" not in TableStore(spark, archive)
+
+    serve(pages, None, None, 2)
+    for offset in (0, 2, 6):
+        (pages / f"{offset}.csv").write_text("asked for twice\n")
+    found = unordered(fetch().select("row_id", "loan_number"))
+    assert found == [(n + 1, f"LN{n}") for n in range(9)]
+    assert read_table(spark, archive, "api_rows").select("fetched_at").distinct().count() == 1
+
+
+def test_a_fetch_that_stopped_long_ago_starts_afresh(spark, tmp_path):
+    archive, url = str(tmp_path / "archive"), serve(tmp_path / "pages", 2, 2)
+    fetch = partial(fetch_ledger, spark, archive, archive, url_template=url, page_size=2)
+    with pytest.raises(FetchError):
+        fetch()
+    serve(tmp_path / "pages", 1, 0)
+    assert fetch(resume_within_hours=0).count() == 1
+
+
 @pytest.mark.parametrize(
     "sizes, message",
     [
@@ -270,6 +347,32 @@ def test_the_database_table_is_replaced_and_reads_back_unchanged(spark, hard_row
     assert unordered(read_back) == unordered(hard_rows)
 
 
+def test_a_task_that_runs_twice_costs_only_its_own_slice(spark, hard_rows, monkeypatch):
+    database, insert, slices_written = Database.from_session(spark), jdbc._insert, []
+
+    def insert_with_a_retried_task(sliced, *target) -> None:
+        slices_written.append({number for (number,) in tuples(sliced.select("slice_no"))})
+        insert(sliced, *target)
+        if len(slices_written) == 1:
+            insert(sliced.where("slice_no = 0"), *target)
+
+    monkeypatch.setattr(jdbc, "_insert", insert_with_a_retried_task)
+    write_staging(hard_rows.coalesce(1), database, "retried")
+    assert slices_written == [set(range(database.connections)), {0}]
+    assert unordered(read_staging(spark, database, "retried")) == unordered(hard_rows)
+
+
+def test_a_failed_write_leaves_the_earlier_table_and_no_other(spark, hard_rows, monkeypatch):
+    database, insert = Database.from_session(spark), jdbc._insert
+    write_staging(hard_rows, database, "guarded")
+    monkeypatch.setattr(jdbc, "_insert", lambda sliced, *to: insert(sliced.union(sliced), *to))
+    with pytest.raises(LedgerError, match="never held"):
+        write_staging(hard_rows.limit(1), database, "guarded")
+    assert unordered(read_staging(spark, database, "guarded")) == unordered(hard_rows)
+    names = "(SELECT tablename FROM sys.systables WHERE tablename LIKE 'GUARDED%') listed"
+    assert tuples(read_staging(spark, database, names)) == [("GUARDED",)]
+
+
 def test_the_session_can_name_the_database(spark, setting):
     setting("spark.loanscape.database.url", "jdbc:mysql://db.example/ledger")
     setting("spark.loanscape.database.password", "made-up-password")
@@ -277,3 +380,4 @@ def test_the_session_can_name_the_database(spark, setting):
     assert database.jdbc_options("staged")["password"] == "made-up-password"
     assert "made-up-password" not in repr(database)
     assert "country_code VARCHAR(2)" in database.column_type_options()["createTableColumnTypes"]
+    assert database.renaming("ledger.new", "ledger.old") == "RENAME TABLE ledger.new TO ledger.old"
