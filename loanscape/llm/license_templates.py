@@ -3,8 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
+UNKNOWN = "LicenseRef-Unknown"
+
+
+class Template(NamedTuple):
+    """One wording of a licence, and the words in it that say which licence it is, if any."""
+
+    license: str
+    text: str
+    name: str | None = None
+
 
 # The names that each licence goes by, and the short sentences in which such a name appears.
 _NAMES = {
@@ -12,11 +23,16 @@ _NAMES = {
     "Apache-2.0": ["Apache License, Version 2.0", "Apache 2.0 License"],
     "BSD-2-Clause": ["BSD 2-Clause License", "Simplified BSD License"],
     "BSD-3-Clause": ["BSD 3-Clause License", "New BSD License"],
+    "BUSL-1.1": ["Business Source License 1.1"],
     "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
     "CC-BY-NC-4.0": [
         "CC BY-NC 4.0",
         "Creative Commons Attribution-NonCommercial 4.0 International License",
     ],
+    "CC-BY-NC-ND-4.0": [
+        "CC BY-NC-ND 4.0",
+        "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
+    ],
     "CC-BY-NC-SA-4.0": [
         "CC BY-NC-SA 4.0",
         "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
@@ -30,13 +46,17 @@ _NAMES = {
         "Creative Commons Attribution-ShareAlike 4.0 International License",
     ],
     "CC0-1.0": ["CC0 1.0 Universal", "Creative Commons CC0 Public Domain Dedication"],
+    "EPL-1.0": ["Eclipse Public License, Version 1.0", "Eclipse Public License 1.0"],
+    "EPL-2.0": ["Eclipse Public License, Version 2.0", "Eclipse Public License 2.0"],
     "GPL-2.0": ["GNU General Public License, version 2", "GNU GPL v2"],
     "GPL-3.0": ["GNU General Public License, version 3", "GNU GPL v3"],
     "ISC": ["ISC License"],
+    "LGPL-2.0": ["GNU Library General Public License, version 2"],
     "LGPL-2.1": ["GNU Lesser General Public License, version 2.1", "GNU LGPL v2.1"],
     "LGPL-3.0": ["GNU Lesser General Public License, version 3", "GNU LGPL v3"],
     "MIT": ["MIT License"],
     "MPL-2.0": ["Mozilla Public License, Version 2.0"],
+    "SSPL-1.0": ["Server Side Public License, version 1"],
     "Unlicense": ["Unlicense"],
 }
 _SENTENCES = ["{}", "Licensed under {}", "Released under {}", "This work is licensed under {}"]
@@ -64,6 +84,7 @@ _GRANTS = {
     "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with
         or without fee is hereby granted, provided that the above copyright notice and this
         permission notice appear in all copies.""",
+    "LGPL-2.0": _GNU_HEADER.format(kind="Library", version="2"),
     "LGPL-2.1": _GNU_HEADER.format(kind="Lesser", version="2.1"),
     "LGPL-3.0": _GNU_HEADER.format(kind="Lesser", version="3"),
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this
@@ -78,9 +99,13 @@ _GRANTS = {
 }
 
 
-def standard_templates() -> Iterator[tuple[str, str]]:
-    """Pairs of a licence and one wording of it."""
-    yield from _GRANTS.items()
+def standard_templates() -> Iterator[Template]:
+    """Every wording of every licence above."""
+    for license_id, text in _GRANTS.items():
+        yield Template(license_id, text, _NAMES[license_id][0] if "License" in text else None)
     for license_id, names in _NAMES.items():
-        yield license_id, f"SPDX-License-Identifier: {license_id}"
-        yield from ((license_id, form.format(name)) for name in names for form in _SENTENCES)
+        for suffix in ("", "-only", "-or-later") if "GPL" in license_id else ("",):
+            tag = f"SPDX-License-Identifier: {license_id}"
+            yield Template(license_id, tag + suffix, tag)
+        for name in names:
+            yield from (Template(license_id, form.format(name), name) for form in _SENTENCES)

@@ -1,27 +1,24 @@
 """Licences of files, by TF-IDF cosine to templates and inheritance down the folder tree.
 
-Legal words only locate a header. Every unbroken run of sentences around them is a passage, as is a
-whole licence file, and each distinct passage is compared once, as a sparse vector of words and word
-pairs that meets the templates in a join on the term. A file that names no licence takes that of the
-nearest folder above it with a recognised licence file.
+Each file is matched where it is read, so only paths and verdicts are shuffled. A file that states
+no licence takes that of the nearest folder above it with a licence file, by a join on ancestors.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanscape.llm.license_templates import RIGHTS_RESERVED, standard_templates
-from loanscape.runtime import Scratch, keep, small_frame
+from loanscape.llm.columns import per_row
+from loanscape.llm.license_matching import LicenseMatcher
+from loanscape.llm.license_templates import RIGHTS_RESERVED, UNKNOWN, Template, standard_templates
+from loanscape.runtime import Scratch, keep
+
+# Templates are broadcast, so their texts may have this many characters in all.
+MAX_TEMPLATE_CHARS = 10_000_000
 
 _LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[sc]e|copying)(?:[-._][^/]*)?$"
-_LEGAL_WORDS = (
-    r"(?i)licen[sc]e|rights reserved|public domain|permission (?:is|to)|redistribut|cc[ -]by|cc0"
-)
-_SENTENCE_END = r"\n|(?<=[.!?]) ++(?=[A-Z])"
-_TERM_WORD = r"[0-9]++(?:\.[0-9]++)?|\p{L}++"
+_SOURCE_FILE = r"(?i)\.(?:c|cc|cpp|cs|go|h|java|js|php|py|rb|rs|sh|ts)$"
 
 
 def scan_licenses(
@@ -31,185 +28,69 @@ def scan_licenses(
 
     Returns the first three columns, the ``license``, its cosine ``similarity``, and ``granted_in``,
     the path of the file that states it; all three are null if none applies. ``templates`` has rows
-    of ``license`` and ``text`` and defaults to the usual wordings of common licences.
+    of ``license``, ``text`` and optionally the ``name`` within it that a match must have. It
+    defaults to the usual wordings of common licences.
 
     The whole text is searched. Matching passages that overlap form one header, which states the
-    licence of which it has the most wording, so that no part of it outvotes the whole. The most
-    similar header decides, with ties going to the last licence by name, except that any licence
-    beats a bare reservation of rights; the same goes for several licence files in one folder.
-    A null text states nothing. A file with a null repository or path inherits nothing and passes
-    nothing on. Every row gives one row; other columns are ignored.
+    licence of which it has the most wording. The most similar header decides, with ties going to
+    the last licence by name, except that any licence beats a bare reservation of rights; the same
+    goes for several licence files in one folder. A licence file, an SPDX tag or a declaration that
+    fits no template gives ``UNKNOWN``, without a similarity, and so inherits nothing from above.
+
+    A null or blank text states nothing. A file with a null repository or path inherits nothing and
+    passes nothing on. Every row gives one row, an empty table none, and other columns are ignored.
+    Time and memory are linear in a text's length.
     """
+    if min_similarity <= 0:
+        raise ValueError("min_similarity must be above zero")
     spark = files.sparkSession
-    if templates is None:
-        templates = small_frame(spark, standard_templates(), "license string, text string")
-    is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
-    longest = templates.agg(F.max(_n_words(F.col("text")))).first()[0] or 0
+    known = standard_templates() if templates is None else _collected(templates)
+    matcher = spark.sparkContext.broadcast(LicenseMatcher(known, min_similarity))
+    stated = per_row(
+        lambda *file: matcher.value.stated_license(*file), "license string, similarity double"
+    )
+    path = F.nvl("path", F.lit(""))
+    is_license_file = path.rlike(_LICENSE_FILE) & ~path.rlike(_SOURCE_FILE)
+    grant = f"""if(stated IS NULL, NULL, struct(
+        decode(stated.license, '{UNKNOWN}', 0, '{RIGHTS_RESERVED}', 1, 2) AS precedence,
+        stated.similarity, stated.license, path AS granted_in))"""
     with Scratch(spark) as scratch:
         files = scratch.table(
-            files.withColumn("sentences", _sentences(F.col("text"))).select(
-                F.monotonically_increasing_id().alias("file"),
+            files.select(
                 *("doc_id", "repository", "path"),
                 _folder(F.col("path")).alias("folder"),
                 is_license_file.alias("is_license_file"),
-                F.when(is_license_file, F.col("text")).alias("license_text"),
-                _surroundings(F.col("sentences"), longest).alias("surroundings"),
+                stated("text", is_license_file).alias("stated"),
             )
-        )
-        stated = scratch.table(_stated_licenses(files, templates, min_similarity, scratch))
-        inherited = scratch.table(_folder_licenses(files, stated, scratch))
+        ).withColumn("grant", F.expr(grant))
+        matcher.destroy()
+        inherited = scratch.table(_folder_licenses(files, scratch))
         return keep(
-            files.join(stated.select("file", "grant"), "file", "left")
-            .join(inherited, ["repository", "folder"], "left")
+            files.join(inherited, ["repository", "folder"], "left")
             .withColumn("grant", F.coalesce("grant", "inherited"))
-            .select("*", "grant.*")
+            .select("doc_id", "repository", "path", "grant.*")
             .select("doc_id", "repository", "path", "license", "similarity", "granted_in")
         )
 
 
+def _collected(templates: DataFrame) -> list[Template]:
+    name = "name" if "name" in templates.columns else "string(NULL) AS name"
+    rows = templates.selectExpr("license", "text", name).dropna(subset=["license", "text"])
+    if rows.selectExpr("nvl(sum(length(text) + 1), 0)").first()[0] > MAX_TEMPLATE_CHARS:
+        raise ValueError(f"the templates have over {MAX_TEMPLATE_CHARS} characters")
+    return [Template(*row) for row in rows.distinct().collect()]
+
+
 def _folder(path: Column) -> Column:
     """The path without its last name, empty steps or ``.``; the root is the empty string."""
     steps = F.split(F.regexp_replace(path, r"(?:^|/)[^/]*+$", ""), "/")
     return F.array_join(F.filter(steps, lambda step: ~step.isin("", ".")), "/")
 
 
-def _n_words(text: Column) -> Column:
-    return F.regexp_count(text, F.lit(_TERM_WORD))
-
-
-def _sentences(text: Column) -> Column:
-    """All lines and sentences that have a word, if the text has legal words anywhere."""
-    sentences = F.filter(F.split(text, _SENTENCE_END), lambda piece: piece.rlike(_TERM_WORD))
-    return F.when(text.rlike(_LEGAL_WORDS), sentences)
-
-
-def _surroundings(sentences: Column, longest: int) -> Column:
-    """Each sentence with legal words, by ``number``, amid the ``sentences`` of its header.
-
-    These reach far enough to hold the ``longest`` template's words on either side of it.
-    """
-
-    def n_reached(neighbours: Column) -> Column:
-        def step(so_far: Column, sentence: Column) -> Column:
-            further = F.array(so_far[0] + 1, so_far[1] + _n_words(sentence))
-            return F.when(so_far[1] < longest, further).otherwise(so_far)
-
-        return F.aggregate(neighbours, F.lit([0, 0]), step)[0]
-
-    def around(sentence: Column, number: Column) -> Column:
-        n_earlier = F.least(number, F.lit(longest))
-        n_before = n_reached(F.reverse(F.slice(sentences, number - n_earlier + 1, n_earlier)))
-        n_after = n_reached(F.slice(sentences, number + 2, longest))
-        reached = F.slice(sentences, number - n_before + 1, n_before + 1 + n_after)
-        fields = number.alias("number"), n_before.alias("n_before"), reached.alias("sentences")
-        return F.when(sentence.rlike(_LEGAL_WORDS), F.struct(*fields))
-
-    return F.array_compact(F.transform(sentences, around))
-
-
-def _passages(files: DataFrame, key: list[str]) -> DataFrame:
-    """The ``text`` of every passage, with the numbers of its ``first`` and ``last`` sentence."""
-    runs = (
-        files.select(*key, F.inline("surroundings"))
-        .selectExpr("*", "explode(sequence(0, n_before)) AS back")
-        .selectExpr("*", "explode(sequence(0, size(sentences) - n_before - 1)) AS ahead")
-        .selectExpr(
-            *key,
-            "number - back AS first",
-            "number + ahead AS last",
-            "array_join(slice(sentences, n_before - back + 1, back + 1 + ahead), ' ') AS text",
-        )
-    )
-    whole = files.where("is_license_file").select(*key, F.lit(0), F.lit(1 << 31), "license_text")
-    return runs.union(whole)
-
-
-def _term_counts(texts: DataFrame, key: list[str]) -> DataFrame:
-    """The damped frequency ``tf`` of each ``term``, a word or two, in the ``text`` of each key."""
-    words = F.regexp_extract_all(F.lower("text"), F.lit(_TERM_WORD), 0)
-    return (
-        texts.select(*key, F.array_remove(words, "the").alias("words"))
-        .select("*", F.posexplode_outer("words").alias("position", "word"))
-        .selectExpr(*key, "explode(array(word, word || ' ' || get(words, position + 1))) AS term")
-        .where("term IS NOT NULL")
-        .groupBy(*key, "term")
-        .agg((1 + F.log(F.count("*"))).alias("tf"))
-    )
-
-
-def _vocabulary(templates: DataFrame, n_licenses: int) -> DataFrame:
-    """Each template ``term`` with its ``idf`` and its ``postings`` in the unit template vectors."""
-    templates = templates.select("license", "text").dropna().distinct()
-    numbered = templates.withColumn("template", F.xxhash64("license", "text"))
-    n_holding = F.size(F.collect_set("license").over(Window.partitionBy("term")))
-    weight = F.col("tf") * F.col("idf")
-    norm = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("template")))
-    return (
-        _term_counts(numbered, ["template", "license"])
-        .withColumn("idf", 1 + F.log(F.lit(n_licenses) / n_holding))
-        .withColumns({"weight": weight / norm, "size": norm})
-        .groupBy("term", "idf")
-        .agg(F.collect_list(F.struct("template", "license", "size", "weight")).alias("postings"))
-    )
-
-
-def _best_templates(passages: DataFrame, templates: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each ``passage``'s nearest template: its ``license``, ``similarity`` and vector ``size``."""
-    n_licenses = max(templates.select("license").distinct().count(), 1)
-    vocabulary = scratch.table(_vocabulary(templates, n_licenses))
-    # A term of no template adds to the passage's length, with the weight of a middling term.
-    weight = F.col("tf") * F.coalesce("idf", F.lit(1 + math.log(n_licenses) / 2))
-    once_per_term = F.when(F.coalesce("number", F.lit(0)) == 0, weight * weight)
-    nearest = F.max(F.struct(F.round("product", 9).alias("product"), "license", "size"))
-    return (
-        _term_counts(passages, ["passage"])
-        .join(vocabulary, "term", "left")
-        .select("*", F.posexplode_outer("postings").alias("number", "posting"))
-        .groupBy("passage", "posting.template", "posting.license", "posting.size")
-        .agg(
-            F.sum(weight * F.col("posting.weight")).alias("product"),
-            F.sum(once_per_term).alias("squares"),
-        )
-        .groupBy("passage")
-        .agg(nearest.alias("nearest"), F.sqrt(F.sum("squares")).alias("norm"))
-        .withColumn("similarity", F.expr("round(nearest.product / norm, 6)"))
-        .select("passage", "nearest.license", "similarity", "nearest.size")
-    )
-
-
-def _stated_licenses(
-    files: DataFrame, templates: DataFrame, min_similarity: float, scratch: Scratch
-) -> DataFrame:
-    """The files that state a licence, each with its best ``grant``."""
-    file = ["file", "repository", "folder", "is_license_file"]
-    passages = _passages(files, [*file, "path"]).withColumn("passage", F.unhex(F.md5("text")))
-    distinct = passages.groupBy("passage").agg(F.any_value("text").alias("text"))
-    matches = _best_templates(distinct, templates, scratch)
-    matches = scratch.table(matches.where(F.col("similarity") >= min_similarity))
-    grant = F.struct(
-        (F.col("license") != RIGHTS_RESERVED).alias("grants_rights"),
-        *("similarity", "license", F.col("path").alias("granted_in")),
-    )
-    in_text = Window.partitionBy("file").orderBy("first", "last")
-    covered_to = F.max("last").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
-    wording = F.round(F.col("similarity") * F.col("size"), 6)
-    return (
-        passages.join(matches, "passage")
-        .withColumn("opens_header", F.col("first") > covered_to)
-        .withColumn("header", F.count_if("opens_header").over(in_text))
-        .groupBy(*file, "header", "license")
-        .agg(F.max(wording).alias("wording"), F.max(grant).alias("grant"))
-        .groupBy(*file, "header")
-        .agg(F.max(F.struct("grant.grants_rights", "wording", "grant"))["grant"].alias("grant"))
-        .groupBy(*file)
-        .agg(F.max("grant").alias("grant"))
-    )
-
-
-def _folder_licenses(files: DataFrame, stated: DataFrame, scratch: Scratch) -> DataFrame:
+def _folder_licenses(files: DataFrame, scratch: Scratch) -> DataFrame:
     """The grant that each folder has ``inherited`` from itself or its nearest ancestor."""
     licensed = scratch.table(
-        stated.where("is_license_file")
+        files.where("is_license_file AND stated IS NOT NULL")
         .groupBy("repository", F.col("folder").alias("ancestor"))
         .agg(F.max("grant").alias("grant"))
     )

@@ -1,14 +1,18 @@
-"""Licence matching against a dense cosine, and inheritance on a hand-made tree."""
+"""Licence matching against a plain cosine, and inheritance against a walk up the tree."""
 
 from __future__ import annotations
 
 import math
+import random
 import re
 from collections import Counter
+from pathlib import PurePosixPath
 
 import pytest
 
-from loanscape.llm.license_templates import RIGHTS_RESERVED
+from loanscape.llm import license_matching
+from loanscape.llm.license_matching import LicenseMatcher, naming_terms, sentences_of, terms_of
+from loanscape.llm.license_templates import RIGHTS_RESERVED, UNKNOWN, Template, standard_templates
 from loanscape.llm.licenses import scan_licenses
 from loanscape.runtime import small_frame
 from tests.llm.support import prose, records, with_clashes
@@ -44,6 +48,121 @@ BSD_3_PARAGRAPHS = [
     'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"\n'
     "AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED.",
 ]
+MATCHER = LicenseMatcher(standard_templates(), 0.55)
+
+
+def stated_in_a_file(header: str) -> str | None:
+    stated = MATCHER.stated_license(f"{prose(1, 80)}\n{header}\n{prose(2, 80)}", False)
+    return stated and stated[0]
+
+
+def test_every_template_matches_itself_in_an_ordinary_file():
+    for template in standard_templates():
+        assert stated_in_a_file(template.text) == template.license, template
+
+
+@pytest.mark.parametrize(
+    "header, name",
+    [
+        ("This work is licensed under the GNU General Public License, version 3.", "GPL-3.0"),
+        ("Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
+        ("Released under the MIT License.", "MIT"),
+        ("Licensed under the Apache License, Version 2.0.", "Apache-2.0"),
+        ("All rights reserved.", RIGHTS_RESERVED),
+        ("Licensed under CC BY-NC-ND 4.0.", "CC-BY-NC-ND-4.0"),
+        ("Made available under the terms of the Eclipse Public License 2.0", "EPL-2.0"),
+        ("/* SPDX-License-Identifier: BUSL-1.1 */", "BUSL-1.1"),
+        ("<!-- SPDX-License-Identifier: GPL-2.0+ -->", "GPL-2.0"),
+        ("Released under the GNU GPLv3", "GPL-3.0"),
+        ("SPDX-License-Identifier: MIT AND Elastic-2.0", UNKNOWN),
+        ("Licensed under the Mozilla Public License, Version 1.1", UNKNOWN),
+        ("Licensed under CC BY-NC 3.0. All rights reserved.", UNKNOWN),
+        (GPL_HEADER.replace("version 2", "version 1"), UNKNOWN),
+        ("Mit.", None),
+        ("A driving licence is needed.", None),
+    ],
+)
+def test_a_licence_is_never_taken_for_a_relative(header, name):
+    assert stated_in_a_file(header) == name
+
+
+@pytest.mark.parametrize("line", ['"license": "MIT",\n', "MIT license\n", f"{GPL_HEADER}\n"])
+def test_the_work_grows_in_proportion_to_the_text(monkeypatch, line):
+    runs_near, n_runs = license_matching._runs_near, Counter()
+
+    def counting(*arguments):
+        starts, ends = runs_near(*arguments)
+        n_runs[n_lines] += len(starts)
+        return starts, ends
+
+    monkeypatch.setattr(license_matching, "_runs_near", counting)
+    for n_lines in (300, 1200):
+        assert MATCHER.stated_license(line * n_lines, False)[0] in ("MIT", "GPL-2.0")
+    assert n_runs[1200] == pytest.approx(4 * n_runs[300], rel=0.02)
+    assert n_runs[1200] < 20 * len(sentences_of(line * 1200))
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_random_headers_match_as_by_brute_force(monkeypatch, seed):
+    monkeypatch.setattr(license_matching, "_SENTENCES_AT_ONCE", 7)
+    chance, vocabulary = random.Random(seed), "of and red green blue grey pink teal 2".split()
+    wordings = [chance.choices(vocabulary, k=chance.randint(1, 9)) for _ in range(6)]
+    templates = [
+        Template("ABC"[n % 3], " ".join(words), " ".join(words[: n % 3]))
+        for n, words in enumerate(wordings)
+    ]
+    phrases = chance.choices([*map(" ".join, wordings), *vocabulary, "other", *"\n" * 12], k=80)
+    text, threshold = " ".join(phrases), chance.uniform(0.2, 0.8)
+    sentences = sentences_of(text)
+
+    def unit_vector(words: list[str]) -> dict[str, float]:
+        weights = {}
+        for term, count in Counter(terms_of(words)).items():
+            holders = {t.license for t in templates if term in terms_of(t.text.split())}
+            if holders:
+                weights[term] = (1 + math.log(count)) * (1 + math.log(3 / len(holders)))
+            else:
+                weights[term] = math.sqrt(count) * (1 + math.log(3) / 2)
+        return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
+
+    wanted = []
+    for template, wording in zip(templates, wordings):
+        for start in range(len(sentences)):
+            ends = range(start + 1, len(sentences) + 1)
+            runs = {end: sum(sentences[start:end], []) for end in ends}
+            enough = next((end for end in ends if len(runs[end]) >= len(wording)), ends[-1])
+            for end in {enough, enough - 1} & runs.keys():
+                run, own = unit_vector(runs[end]), unit_vector(wording)
+                shared = run.keys() & own.keys()
+                cosine = sum(run[term] * own[term] for term in shared)
+                is_named = naming_terms(template) <= shared and len(shared) >= min(len(own), 2)
+                if cosine >= threshold and is_named:
+                    wanted.append((start, end, template.license, round(cosine, 6)))
+    found = LicenseMatcher(templates, threshold).matches(text)
+    assert [match[:4] for match in found] == sorted(wanted)
+
+
+def test_random_trees_inherit_as_by_walking_up(spark):
+    chance = random.Random(0)
+    says = {"MIT License": "MIT", "ISC License": "ISC", "Ask us.": None, "": None}
+    folders = {"/".join(chance.choices("ab", k=chance.randint(0, 5))) for _ in range(99)}
+    tree = {
+        (repository, f"{folder}/{name}".lstrip("/")): chance.choices(list(says), [1, 1, 2, 2])[0]
+        for repository in "xyz"
+        for folder in sorted(folders)
+        for name in ("LICENSE", "file")[chance.random() < 0.6 :]
+    }
+
+    def licence(repository: str, path: str) -> tuple:
+        for source in (path, *(str(folder / "LICENSE") for folder in PurePosixPath(path).parents)):
+            text = tree.get((repository, source), "")
+            if says[text] or text and source.endswith("LICENSE"):
+                return says[text] or UNKNOWN, source
+        return None, None
+
+    files = small_frame(spark, [(0, *file, text) for file, text in tree.items()], FILES)
+    found = scan_licenses(files).select("repository", "path", "license", "granted_in")
+    assert unordered(found) == [(*file, *licence(*file)) for file in sorted(tree)]
 
 
 def test_files_state_or_inherit_their_licence(spark):
@@ -57,7 +176,10 @@ def test_files_state_or_inherit_their_licence(spark):
         ("a", "lib/LICENSE", "All rights reserved.", RIGHTS_RESERVED, "lib/LICENSE"),
         ("a", "./lib//x/y.c", "", "Apache-2.0", "lib/COPYING.txt"),
         ("a", "library/z.c", "A driving licence is needed.", "MIT", "LICENSE"),
-        ("a", "docs/LICENSE.md", "Ask us.", "MIT", "LICENSE"),
+        ("a", "docs/LICENSE.md", "Proprietary. Ask us.", UNKNOWN, "docs/LICENSE.md"),
+        ("a", "docs/guide/intro.md", "Welcome.", UNKNOWN, "docs/LICENSE.md"),
+        ("a", "tools/license.py", "import os", "MIT", "LICENSE"),
+        ("a", "odd.c", "// SPDX-License-Identifier: Elastic-2.0", UNKNOWN, "odd.c"),
         ("a", None, "no path", None, None),
         ("b", "lib/other.c", "int y;", None, None),
         ("b", "tag.py", "# SPDX-License-Identifier: BSD-3-Clause", "BSD-3-Clause", "tag.py"),
@@ -112,6 +234,6 @@ def test_similarity_is_the_cosine_of_tf_idf_vectors(spark):
     files = small_frame(spark, [(n, f"r{n}", "LICENSE", t) for n, t in enumerate(texts)], FILES)
     given = small_frame(spark, templates.items(), "license string, text string")
     found = records(scan_licenses(files, given, min_similarity=0.01).orderBy("doc_id"))
-    assert [row["license"] for row in found] == ["A", "C", None]
+    assert [row["license"] for row in found] == ["A", "C", UNKNOWN]
     wanted = [cosine(texts[0], "A"), cosine(texts[1], "C")]
     assert [row["similarity"] for row in found[:2]] == pytest.approx(wanted, abs=1e-6)
