@@ -26,7 +26,7 @@ _EMPTY = frozenset("area base br col embed hr img input link meta param source t
 _UNREAD = frozenset(
     "audio button canvas datalist iframe noscript object select svg template video".split()
 )
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+_FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
 _ENDED_BY_SIBLING = {
     "li": {"li"},
     "dt": {"dt", "dd"},
@@ -44,6 +44,14 @@ _FURNITURE_WORDS = frozenset(
     "nav navbar navigation newsletter notice pagination popup promo related replies reply share "
     "sidebar social sponsor sponsored subscribe".split()
 )
+# Words that only say where or how something is shown, and so leave the rest of a name its meaning.
+_LAYOUT_WORDS = _CONTENT_WORDS.union(
+    "area articles bar block bottom box buttons container icons inline inner item left links list "
+    "page panel posts right section site slot top unit widget wrap wrapper".split()
+)
+# These mean furniture in any class name, since no topic of an article is styled by them.
+_ADVERT_WORDS = frozenset("ad ads advert advertisement adverts promo sponsored".split())
+_TELLING_WORDS = _ADVERT_WORDS | {"comment", "comments"}
 # Class names that describe an element's state or topic and not what it is.
 _MODIFIER_PREFIXES = ("category-", "has-", "no-", "tag-", "with-")
 
@@ -57,19 +65,24 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z0-9]+")
-_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Without its leading zeros, a reference of over seven digits is beyond Unicode in any case.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(eq=False)
 class Element:
-    """A block-level element; ``depth`` counts the containers around it, itself included."""
+    """A block-level element; ``depth`` counts the containers around it, itself included.
+
+    It ``is_suspect`` in a form or under a name that merely hints at furniture, like "market-share".
+    """
 
     tag: str
     parent: Element | None
     depth: int
     zone: int
-    n_chars: int = 0
+    is_suspect: bool = False
+    has_text: bool = False
     has_title: bool = False
 
 
@@ -81,6 +94,7 @@ class Block:
     link_density: float
     element: Element
     shared_depth: int
+    stop_word_density: float = 0.0
 
 
 def page_blocks(page: str) -> list[Block]:
@@ -130,7 +144,7 @@ class _Reader:
             self.end("a")
         while is_block and tag in _ENDED_BY_SIBLING.get(self._open[-1].element.tag, ()):
             self.end(self._open[-1].element.tag)
-        if tag in _EMPTY or tag != "a" and attribute_text.endswith("/"):
+        if tag in _EMPTY or tag != "a" and _closes_itself(attribute_text):
             return
 
         attributes = {n.lower(): v.strip("\"'") for n, v in _ATTRIBUTE.findall(attribute_text)}
@@ -138,7 +152,7 @@ class _Reader:
         element = outer.element
         if is_block:
             depth = element.depth + (tag in CONTAINERS)
-            element = Element(tag, element, depth, _declared_zone(tag, attributes))
+            element = Element(tag, element, depth, *_declared_zone(tag, attributes))
             self.elements.append(element)
         in_link = outer.in_link or tag == "a" and "href" in attributes
         unread = outer.unread or _is_unread(tag, attributes)
@@ -158,7 +172,7 @@ class _Reader:
     def text(self, raw: str) -> None:
         if not raw or self._open[-1].unread:
             return
-        text = html.unescape(_OVERLONG_REFERENCE.sub("�", raw))
+        text = html.unescape(_LONG_REFERENCE.sub(r"&#\1", raw))
         self._pieces.append(text)
         self._after_break &= text.isspace()
         if self._open[-1].in_link:
@@ -167,7 +181,7 @@ class _Reader:
     def end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             element = self._open[-1].element
-            element.n_chars += len(text)
+            element.has_text |= element.tag not in HEADINGS
             element.has_title |= element.tag == "h1"
             link_density = self._link_chars / len(text)
             self.blocks.append(Block(text, link_density, element, self._shared_depth))
@@ -175,48 +189,78 @@ class _Reader:
         self._pieces, self._link_chars, self._after_break = [], 0, False
 
 
+def _closes_itself(attribute_text: str) -> bool:
+    """Whether a tag ends in a slash that is not part of an unquoted value."""
+    return attribute_text.endswith("/") and _ATTRIBUTE.sub(" ", attribute_text).endswith("/")
+
+
 def _is_unread(tag: str, attributes: dict[str, str]) -> bool:
+    """Whether an element's text is hidden, or is an advert in the middle of a block."""
     invisible = "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style", ""))
+    if tag not in _BLOCKS and _ADVERT_WORDS & set().union(*_names(attributes.get("class", ""))):
+        return True
     return tag in _UNREAD or bool(invisible) and tag not in ("html", "body")
 
 
-def _declared_zone(tag: str, attributes: dict[str, str]) -> int:
+def _names(attribute: str) -> list[set[str]]:
+    """The words of each name that says what its element is."""
+    names = (name for name in attribute.split() if not name.startswith(_MODIFIER_PREFIXES))
+    return [{word.lower() for word in _NAME_WORD.findall(name)} for name in names]
+
+
+def _names_furniture(words: set[str]) -> bool:
+    return set() < words - _LAYOUT_WORDS <= _FURNITURE_WORDS
+
+
+def _declared_zone(tag: str, attributes: dict[str, str]) -> tuple[int, bool]:
+    """The zone that an element declares for itself, and whether it is suspect."""
     # The names of a body or a heading say what it has or is about, not what part it plays.
     if tag in ("html", "body") or tag in HEADINGS:
-        return UNDECLARED
+        return UNDECLARED, False
     role = attributes.get("role", "")
     if "main" in (tag, role):
-        return MAIN
-    names = f"{attributes.get('class', '')} {attributes.get('id', '')} {role}".split()
-    own_names = " ".join(name for name in names if not name.startswith(_MODIFIER_PREFIXES))
-    words = {word.lower() for word in _NAME_WORD.findall(own_names)}
-    if tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS:
-        return FURNITURE
+        return MAIN, False
+    classes = _names(attributes.get("class", ""))
+    names = classes + _names(f"{attributes.get('id', '')} {role}")
+    if tag in _FURNITURE_TAGS or any(map(_names_furniture, names)):
+        return FURNITURE, False
     if "article" in (tag, role):
-        return ARTICLE
-    return CONTENT if words & _CONTENT_WORDS and tag in ("div", "section", "td") else UNDECLARED
+        return ARTICLE, False
+    if _TELLING_WORDS & set().union(*classes):
+        return FURNITURE, False
+    words = set().union(*names)
+    is_content = words & _CONTENT_WORDS and tag in ("div", "section", "td")
+    return CONTENT if is_content else UNDECLARED, tag == "form" or bool(words & _FURNITURE_WORDS)
 
 
 def _spread_zones(elements: list[Element]) -> None:
     """Pass each zone down to the elements inside it, correcting three misleading declarations.
 
-    A wrapper around the title and most of the page is no furniture, and nor is the title in an
+    A wrapper around a title and text is no furniture for its name, and nor is the title in an
     article's own header. Articles beside the one with the title are teasers or comments.
     """
     page, *inner = elements
     for element in reversed(inner):
-        element.parent.n_chars += element.n_chars
+        element.parent.has_text |= element.has_text
         element.parent.has_title |= element.has_title
     has_titled_article = any(element.zone == ARTICLE and element.has_title for element in inner)
 
     content_around = {page: UNDECLARED}
     for element in inner:
         own, around = element.zone, content_around[element.parent]
-        wraps_page = element.has_title and 2 * element.n_chars > page.n_chars
-        if own == FURNITURE and wraps_page and element.tag != "header":
-            own = UNDECLARED
-        elif own == ARTICLE and has_titled_article and not element.has_title:
+        is_wrapper = element.has_title and element.has_text
+        if own == FURNITURE and is_wrapper and element.tag not in _FURNITURE_TAGS and around < MAIN:
+            own, element.is_suspect = UNDECLARED, True
+        elif is_wrapper or own in (MAIN, ARTICLE):
+            element.is_suspect = False
+        else:
+            element.is_suspect |= element.parent.is_suspect
+        if own == ARTICLE and has_titled_article and not element.has_title:
             own = FURNITURE
-        escapes_furniture = own == MAIN or element.tag == "h1" and around >= MAIN
-        element.zone = max(around, MAIN) if escapes_furniture else max(own, element.parent.zone)
+        elif element.tag == "form" and around >= MAIN and not is_wrapper:
+            own = FURNITURE
+
+        is_title = element.tag == "h1" and around >= MAIN
+        escapes_furniture = own == MAIN or is_title or own == ARTICLE and is_wrapper
+        element.zone = max(own, around if escapes_furniture else element.parent.zone)
         content_around[element] = around if element.zone == FURNITURE else element.zone

@@ -9,10 +9,12 @@ what the markup declares to be the article or furniture. Pages are independent:
 from __future__ import annotations
 
 import math
+import re
 import string
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, replace
 from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
@@ -30,6 +32,8 @@ from loanscape.llm.html_blocks import (
 )
 from loanscape.llm.stop_words import STOP_WORDS
 
+_SENTENCE_END = re.compile(r"[.!?。।][\"'”»)]?$")
+
 
 @dataclass(frozen=True)
 class BlockRules:
@@ -37,7 +41,8 @@ class BlockRules:
 
     A block over ``max_link_density`` is bad. One with ``good_stop_word_density`` is good from
     ``long_length`` on, or from ``short_length`` inside a declared article. Outside of one, a long
-    block under ``bad_stop_word_density`` is bad. Every other block is undecided.
+    block under ``bad_stop_word_density`` is bad, unless it is made of sentences, as in a language
+    without listed stop words. Every other block is undecided.
     """
 
     max_link_density: float = 0.5
@@ -55,7 +60,8 @@ def extract_main_text(
 
     Character references are decoded, white space in a block becomes one space, and blocks are
     joined by line feeds. A null, empty or textless page gives the empty string. Every row, also
-    a repeated one, keeps its other columns; time and memory are linear in a page's length.
+    a repeated one, keeps its other columns, and an empty table stays empty. Time and memory are
+    linear in a page's length.
     """
     return pages.withColumn(output, per_row(partial(main_text, rules=rules), "string")(html))
 
@@ -63,53 +69,91 @@ def extract_main_text(
 def main_text(page: str | None, rules: BlockRules = BlockRules()) -> str:
     """The main text of one page."""
     blocks = page_blocks(page or "")
-    zone = _main_zone(blocks)
-    blocks = list(_blocks_in(zone, blocks))
-    labels = [_first_label(block, rules, declared=zone != UNDECLARED) for block in blocks]
-    if None in labels and True not in labels:
-        undecided = (index for index, label in enumerate(labels) if label is None)
-        labels[max(undecided, key=lambda index: len(blocks[index].text))] = True
-    kept = _inherited_labels(blocks, labels, declared=zone != UNDECLARED)
+    for block in blocks:
+        block.stop_word_density = _stop_word_density(block.text, rules.stop_words)
+    is_good = [b.element.zone != FURNITURE and _first_label(b, rules, False) for b in blocks]
+    has_other_prose = any(good and not b.element.is_suspect for b, good in zip(blocks, is_good))
+
+    def is_in_play(block: Block) -> bool:
+        is_doubted = block.element.is_suspect and has_other_prose and block.element.zone != ARTICLE
+        return block.element.zone != FURNITURE and not is_doubted
+
+    blocks = list(_passing(is_in_play, blocks))
+    zone, title = _main_zone(blocks, rules)
+    blocks = list(_passing(lambda block: block.element.zone >= zone or block is title, blocks))
+    kept = _two_passes(blocks, rules, declared=zone != UNDECLARED)
     return "\n".join(block.text for block, is_kept in zip(blocks, kept) if is_kept)
 
 
-def _main_zone(blocks: list[Block]) -> int:
-    """The narrowest declared zone that holds the title and more, or a fair share of the prose."""
-
-    def prose(some: Iterable[Block]) -> float:
-        return sum(len(block.text) * (1 - block.link_density) for block in some)
+def _main_zone(blocks: list[Block], rules: BlockRules) -> tuple[int, Block | None]:
+    """The narrowest declared zone with text, and a title that stands just before it.
 
-    whole = prose(block for block in blocks if block.element.zone != FURNITURE)
+    A zone without a title is passed over if the page's title leads to prose outside of it. Class
+    names are weaker evidence than tags, so a zone declared by them must hold prose itself.
+    """
+    is_prose = [_first_label(block, rules, declared=True) for block in blocks]
+    is_text = [b.element.tag not in HEADINGS and b.link_density < 1 for b in blocks]
+    titles = [index for index, block in enumerate(blocks) if block.element.tag == "h1"]
+    after_title = range(titles[-1], len(blocks)) if titles else ()
+    lead = next((index for index in after_title if is_prose[index] and is_text[index]), None)
     for zone in (ARTICLE, MAIN, CONTENT):
-        inside = [block for block in blocks if zone <= block.element.zone < FURNITURE]
-        is_titled = len(inside) > 1 and any(block.element.tag == "h1" for block in inside)
-        # Class names are weaker evidence than tags: a title bar is often named like the article.
-        if is_titled and zone != CONTENT or 3 * prose(inside) > whole:
-            return zone
-    return UNDECLARED
+        inside = {index for index, block in enumerate(blocks) if block.element.zone >= zone}
+        has_text = any(is_text[index] and (is_prose[index] or zone != CONTENT) for index in inside)
+        if has_text and inside.intersection(titles):
+            return zone, None
+        if has_text and (lead is None or lead in inside):
+            return zone, blocks[min(inside) - 1] if min(inside) - 1 in titles else None
+    return UNDECLARED, None
 
 
-def _blocks_in(zone: int, blocks: list[Block]) -> Iterator[Block]:
-    """The zone's blocks. Furniture is passed over, so an advert does not part two paragraphs."""
+def _passing(test: Callable[[Block], bool], blocks: list[Block]) -> Iterator[Block]:
+    """The blocks that pass, as if the others were not there: an advert parts no two paragraphs."""
     shared_depth = math.inf
     for block in blocks:
         shared_depth = min(shared_depth, block.shared_depth)
-        if zone <= block.element.zone < FURNITURE:
-            yield Block(block.text, block.link_density, block.element, shared_depth)
+        if test(block):
+            yield replace(block, shared_depth=shared_depth)
             shared_depth = math.inf
 
 
+def _two_passes(blocks: list[Block], rules: BlockRules, declared: bool) -> list[bool]:
+    """Which blocks to keep. If none is good on its own, the likeliest starts the inheritance."""
+    labels = [_first_label(block, rules, declared) for block in blocks]
+    if True not in labels:
+        after_title = list(accumulate((block.element.tag == "h1" for block in blocks), max))
+        likely = [
+            index
+            for index, block in enumerate(blocks)
+            if labels[index] is None
+            and block.element.tag not in HEADINGS
+            and (declared or after_title[index] or len(block.text) >= rules.short_length)
+        ]
+        if likely:
+            labels[max(likely, key=lambda index: _likeliness(blocks[index]))] = True
+    return _inherited_labels(blocks, labels, declared)
+
+
+def _likeliness(block: Block) -> tuple[bool, int]:
+    return block.element.tag == "p", len(block.text)
+
+
 def _first_label(block: Block, rules: BlockRules, declared: bool) -> bool | None:
     """Whether the block is good on its own evidence; ``None`` leaves it to its neighbours."""
+    is_sentence = bool(_SENTENCE_END.search(block.text[-2:]))
     if block.link_density > rules.max_link_density:
-        return None if declared and block.element.tag == "h1" else False
+        may_belong = block.element.tag in HEADINGS or is_sentence and block.link_density < 1
+        return None if declared and may_belong else False
     if len(block.text) < (rules.short_length if declared else rules.long_length):
         return None
-    words = block.text.lower().split()
-    density = sum(word.strip(string.punctuation) in rules.stop_words for word in words) / len(words)
+    density = block.stop_word_density
     if density >= rules.good_stop_word_density:
         return True
-    return False if density < rules.bad_stop_word_density and not declared else None
+    return None if declared or is_sentence or density >= rules.bad_stop_word_density else False
+
+
+def _stop_word_density(text: str, stop_words: frozenset[str]) -> float:
+    words = text.lower().split()
+    return sum(word.strip(string.punctuation) in stop_words for word in words) / len(words)
 
 
 def _inherited_labels(blocks: list[Block], labels: list[bool | None], declared: bool) -> list[bool]:

@@ -12,6 +12,10 @@ _BY_LANGUAGE = {
         por que se sin sobre son su sus un una y ya""",
     "fr": """à au aux avec ce ces cette dans de des du elle en est et il ils la le les mais ne
         nous on ou par pas plus pour que qui sa se ses son sont sur un une vous""",
+    "it": "che con da dei del della di e è gli il in la le ma nel non per più si sono un una",
+    "nl": "aan dat de die een en het in is maar met niet om ook op te van voor zijn",
+    "pt": "ao as com da das de do dos e é em mais na não no os para por que se um uma",
+    "ru": "а был была было в во для же за и из или к как на не но о он она они от по с у что это",
 }
 
 STOP_WORDS = frozenset(word for words in _BY_LANGUAGE.values() for word in words.split())

@@ -63,6 +63,56 @@ def test_a_wrapper_around_the_whole_page_is_not_furniture():
     assert main_text(page) == f"Title\n{FIRST}"
 
 
+RUSSIAN = "Это было в начале лета, и он не знал, что делать с домом у реки. " * 4 + "Конец."
+FINNISH = "Kesän alussa talo seisoi tyhjänä, eikä kukaan käynyt siellä. " * 4 + "Loppu."
+LAYOUTS = {
+    "topic names": (
+        f"<article><h1>T</h1><section id='social-policy'><p>{FIRST}</section>"
+        f"<section id='market-share'><h2>Shares</h2><p>Small.</section></article>",
+        ["T", FIRST, "Shares", "Small."],
+    ),
+    "state name": (
+        f"<h1>T</h1><article class='post comments-open'><p>{FIRST}</article><div>{ASIDE}</div>",
+        ["T", FIRST],
+    ),
+    "linked text": (
+        f"<article><h2><a href=/x>Part</a></h2><p>See <a href=/y>the full report</a>.<p>{FIRST}",
+        ["Part", "See the full report.", FIRST],
+    ),
+    "one form": (f"<form><div>{LINKS}</div><h2>T</h2><p>{FIRST}</form>", ["T", FIRST]),
+    "form beside": (f"<p>{FIRST}</p><form><p>{ASIDE}</form><div id=cookie-law>{ASIDE}", [FIRST]),
+    "Russian": (f"{LINKS}<div>{RUSSIAN}</div><div>{RUSSIAN}</div><div>Imprint", [RUSSIAN] * 2),
+    "unlisted language": (f"<div><p>{FINNISH}<p>{FINNISH}</div><div>Imprint", [FINNISH] * 2),
+    "adverts": (
+        f"<article><p>{FIRST}<span class='advert'>Buy</span></p><ins class='ad'>Buy</ins>"
+        f"<div class=ad data-url=/x/>Buy</div><div class='partner-ad-300'>Buy</div><p>{SECOND}",
+        [FIRST, SECOND],
+    ),
+    "only a notice": (f"{LINKS}<div>We use cookies.</div>", []),
+    "short neighbour": (f"<article><p>{FIRST}</article><div>{ASIDE}</div>", [FIRST]),
+    "long neighbour": (f"<article><p>{FIRST}</article><div>{ASIDE * 40}</div>", [FIRST]),
+    "teaser": (f"<div><h1>T</h1><p>{FIRST}</div>{LINKS}<article>Read on</article>", ["T", FIRST]),
+}
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_ordinary_layouts_lose_no_text_and_keep_no_furniture(layout):
+    page, blocks = LAYOUTS[layout]
+    assert main_text(page).splitlines() == blocks
+
+
+@given(st.lists(st.sampled_from([FIRST, SECOND, LINKS, KEYWORDS, "Short words", "Two of them."])))
+def test_plain_pages_follow_the_two_passes(texts):
+    texts = [LINKS, ASIDE, *texts]
+    labels = [{FIRST: 1, SECOND: 1, ASIDE: 1, LINKS: 0, KEYWORDS: 0}.get(text) for text in texts]
+
+    def nearest(side: list[int | None]) -> int:
+        return next((label for label in side if label is not None), 0)
+
+    kept = [text for n, text in enumerate(texts) if nearest(labels[n::-1]) and nearest(labels[n:])]
+    assert main_text("".join(f"<div>{text}</div>" for text in texts)).splitlines() == kept
+
+
 @pytest.mark.parametrize(
     ("inner", "text"),
     [
@@ -72,7 +122,7 @@ def test_a_wrapper_around_the_whole_page_is_not_furniture():
         ('<p title="a > b">1 < 2', "1 < 2"),
         ("<table><tr><td>a<td>b<tr><td>c</table>", "a\nb\nc"),
         ("<p>a<![odd]>b<svg/>c<span style='display: none'>d</span>", "abc"),
-        ("<p>&#" + "9" * 5000 + ";", "�"),
+        ("<p>&#" + "9" * 5000 + ";&#" + "0" * 5000 + "65;", "�A"),
     ],
     ids=["references", "breaks", "unclosed", "brackets", "table", "invisible", "overlong"],
 )
