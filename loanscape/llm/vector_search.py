@@ -2,15 +2,17 @@
 
 After Weber, Schek and Blott, "A quantitative analysis and performance study for similarity-search
 methods in high-dimensional spaces" (1998). Each dimension is cut into equally filled cells, and a
-vector is approximated by its cell numbers, one byte each. A scan of these bounds every score.
-Exact vectors are then read, best bound first, until no unread one can enter the top k.
+vector is approximated by its cell numbers, one byte each. These lie in a table of their own, whose
+scan bounds every score. Exact vectors are fetched only where the upper bound reaches a query's kth
+lower bound over all partitions, and are read best bound first until no other can enter the top k.
 
-The index is never shuffled. Queries come to it as broadcast blocks of bounded size, each task
-carries its best k along, and only those are merged.
+Queries come to the cells as broadcast blocks of bounded size. Equal vectors are indexed once, so
+any number of copies costs a query no more than one.
 """
 
 from __future__ import annotations
 
+import heapq
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -23,23 +25,41 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanscape.llm.integer_vectors import LONG, as_matrix, pair_products
 from loanscape.runtime import Scratch, keep, small_frame
 
+Batches = Iterator[pa.RecordBatch]
+
 _RESULT = "query_id long, rank int, vec_id long, score long"
 _BOUNDS_AT_ONCE = 1 << 20
-_LONG = np.iinfo(np.int64)
 # Cells are widened by this share of their magnitude, far more than a float sum can be off.
 _ROUNDING_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
 class ApproximationFile:
-    """The indexed ``rows`` (``vec_id``, ``cells``, ``vector``) and each dimension's cell edges."""
+    """An index: three tables that name a distinct vector by ``key``, and the edges of the cells.
+
+    ``rows`` has every ``vec_id`` with its vector, and ``vectors`` each distinct one. ``cells`` has
+    its approximation, and the ``only_id`` of a vector that no other id has.
+    """
 
     rows: DataFrame
+    vectors: DataFrame
+    cells: DataFrame
     edges: np.ndarray
 
 
+@dataclass(frozen=True)
+class QueryBlock:
+    """Some queries, by rising id, and what they ask for."""
+
+    ids: np.ndarray
+    vectors: np.ndarray
+    k: int
+    skip_own_id: bool
+
+
 def fixed_point(vector: Column, scale: int = 1024) -> Column:
     """``floor(scale * x)`` of every component; null if one is null or not finite."""
     doubles = vector.cast("array<double>")
@@ -47,7 +67,7 @@ def fixed_point(vector: Column, scale: int = 1024) -> Column:
     return F.when(finite, F.transform(doubles, lambda x: F.floor(x * scale)))
 
 
-def build_index(vectors: DataFrame, scratch: Scratch, n_cells: int = 64) -> ApproximationFile:
+def build_index(vectors: DataFrame, scratch: Scratch, n_cells: int = 256) -> ApproximationFile:
     """Index all rows of ``vec_id`` and an integer ``vector``; the index lives in ``scratch``.
 
     Rows with a null id, vector or component are left out, and repeated rows stay. A vector
@@ -55,19 +75,23 @@ def build_index(vectors: DataFrame, scratch: Scratch, n_cells: int = 64) -> Appr
     """
     if not 2 <= n_cells <= 256:
         raise ValueError("n_cells must be between 2 and 256")
-    rows = scratch.table(_usable(vectors, "vec_id"))
-    inner = F.percentile_approx("x", [cell / n_cells for cell in range(1, n_cells)], 4 * n_cells)
+    key = F.expr("unhex(md5(string(vector)))")
+    rows = scratch.table(_usable(vectors, "vec_id").withColumn("key", key))
+    only_id = F.expr("if(min(vec_id) = max(vec_id), min(vec_id), NULL) AS only_id")
+    distinct = scratch.table(rows.groupBy("key", "vector").agg(only_id))
+
+    inner = F.percentile_approx("x", [cell / n_cells for cell in range(1, n_cells)], n_cells)
     lowest, highest = F.expr("array(least(min(x), 0))"), F.expr("array(greatest(max(x), 0))")
     by_dimension = (
-        rows.select(F.posexplode("vector").alias("dimension", "x"))
+        distinct.select(F.posexplode("vector").alias("dimension", "x"))
         .groupBy("dimension")
         .agg(F.concat(lowest, inner, highest))
     )
     edges = np.array([edges for _, edges in sorted(by_dimension.collect())], np.float64)
     edges = edges.reshape(-1, n_cells + 1)
-    schema = "vec_id long, cells binary, vector array<long>"
-    approximated = rows.mapInArrow(partial(_approximate, edges=edges), schema)
-    return ApproximationFile(scratch.table(approximated), edges)
+    approximate = partial(_approximate, edges=edges)
+    cells = distinct.mapInArrow(approximate, "key binary, only_id long, cells binary")
+    return ApproximationFile(rows, distinct, scratch.table(cells), edges)
 
 
 def top_k(
@@ -83,28 +107,57 @@ def top_k(
     ``queries`` has ``query_id`` and an integer ``vector``; the result has ``query_id``, ``rank``
     from 1, ``vec_id`` and ``score``. With ``skip_own_id`` a query does not find rows of its own
     id. Queries with a null id, vector or component give no rows, and a repeated id is asked once,
-    with its greatest vector. Scores stop at the limits of a long.
+    with its greatest vector. Scores stop at the limits of a long. An empty index gives no rows.
 
-    A block of queries holds at most ``block_components`` numbers and takes one scan of the index.
+    A block of queries holds at most ``block_components`` numbers and takes one scan of the cells.
     """
     spark, dimensions = queries.sparkSession, len(index.edges)
     per_block = max(block_components // max(dimensions, k), 1)
-    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     with Scratch(spark) as scratch:
         vector = F.slice(F.max("vector"), 1, dimensions).alias("vector")
         asked = scratch.table(_usable(queries, "query_id").groupBy("query_id").agg(vector))
         in_blocks = asked.repartition(asked.count() // per_block + 1)
-        results = [small_frame(spark, [], _RESULT)]
+        scored = []
         for some in batched(in_blocks.toLocalIterator(), per_block):
-            ids, vectors = zip(*some)
-            matrix = _matrix(pa.array(vectors, pa.list_(pa.int64())), dimensions)
-            block = spark.sparkContext.broadcast((np.array(ids), matrix))
-            search = partial(_search, block=block, edges=index.edges, k=k, skip_own_id=skip_own_id)
-            found = index.rows.mapInArrow(search, "query_id long, vec_id long, score long")
-            ranked = found.withColumn("rank", F.row_number().over(best_first))
-            results.append(scratch.table(ranked.where(F.col("rank") <= k)))
+            ids, vectors = zip(*sorted(some))
+            matrix = as_matrix(pa.array(vectors, pa.list_(pa.int64())), dimensions)
+            block = spark.sparkContext.broadcast(QueryBlock(np.array(ids), matrix, k, skip_own_id))
+            fetched = vectors_to_fetch(index, block, scratch).join(index.vectors, "key")
+            by_bound = fetched.hint("rebalance", "query_id").sortWithinPartitions(
+                "query_id", F.desc("high")
+            )
+            read = partial(_read_until_certain, block=block)
+            scores = by_bound.mapInArrow(read, "query_id long, key binary, score long")
+            scored.append(scratch.table(scores))
             block.destroy()
-        return keep(reduce(DataFrame.unionByName, results))
+        if not scored:
+            return small_frame(spark, [], _RESULT)
+        return keep(_ranked_ids(reduce(DataFrame.union, scored), index.rows, k, skip_own_id))
+
+
+def vectors_to_fetch(
+    index: ApproximationFile, block: Broadcast[QueryBlock], scratch: Scratch
+) -> DataFrame:
+    """Each ``query_id`` with the ``key`` and ``high`` bound of every vector still in the race."""
+    scan = partial(_scan_cells, block=block, edges=index.edges)
+    bounds = index.cells.mapInArrow(scan, "query_id long, key binary, low double, high double")
+    bounds = scratch.table(bounds)
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("low")))
+    kth = bounds.withColumn("rank", rank).where(F.col("rank") == block.value.k)
+    assured = scratch.table(kth.selectExpr("query_id", "low AS assured"))
+    in_race = bounds.join(assured, "query_id", "left").where("high >= nvl(assured, high)")
+    return scratch.table(in_race.select("query_id", "key", "high"))
+
+
+def _ranked_ids(scored: DataFrame, rows: DataFrame, k: int, skip_own_id: bool) -> DataFrame:
+    """From scored vectors to ranked ids. Of one vector's ids, only the first k + 1 can count."""
+    place = F.dense_rank().over(Window.partitionBy("key").orderBy("vec_id"))
+    holders = rows.select("key", "vec_id").join(scored.select("key").distinct(), "key", "left_semi")
+    found = scored.join(holders.withColumn("place", place).where(F.col("place") <= k + 1), "key")
+    if skip_own_id:
+        found = found.where("vec_id != query_id")
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _usable(vectors: DataFrame, id_column: str) -> DataFrame:
@@ -112,90 +165,56 @@ def _usable(vectors: DataFrame, id_column: str) -> DataFrame:
     return typed.dropna().where("NOT exists(vector, x -> x IS NULL)")
 
 
-def _matrix(vectors: pa.ListArray, dimensions: int) -> np.ndarray:
-    matrix = np.zeros((len(vectors), dimensions), np.int64)
-    filled = np.arange(dimensions) < vectors.value_lengths().to_numpy()[:, None]
-    matrix[filled] = vectors.flatten().to_numpy()
-    return matrix
-
-
-def _approximate(batches: Iterator[pa.RecordBatch], edges: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _approximate(batches: Batches, edges: np.ndarray) -> Batches:
     for batch in batches:
-        matrix = _matrix(batch["vector"], len(edges))
+        matrix = as_matrix(batch["vector"], len(edges))
         cells = np.empty(matrix.shape, np.uint8)
         for dimension, own_edges in enumerate(edges):
             cells[:, dimension] = np.searchsorted(own_edges[1:-1], matrix[:, dimension])
-        yield batch.add_column(1, "cells", pa.array(map(bytes, cells), pa.binary()))
-
-
-class _BestK:
-    """One query's best scores so far, in their final order."""
-
-    def __init__(self, query: np.ndarray, k: int):
-        self._query, self._k = query, k
-        self.ids = self.scores = np.empty(0, np.int64)
-
-    def refine(self, ids: np.ndarray, exact: np.ndarray, low: np.ndarray, high: np.ndarray) -> None:
-        """Read the ``exact`` vectors that the bounds cannot rule out, in growing steps."""
-        assured = np.partition(low, -self._k)[-self._k] if len(low) >= self._k else -math.inf
-        unread = np.flatnonzero(high >= max(assured, self._to_beat()))
-        unread = unread[np.argsort(-high[unread])]
-        step = self._k
-        while len(unread) and high[unread[0]] >= self._to_beat():
-            read, unread, step = unread[:step], unread[step:], 2 * step
-            all_ids = np.concatenate([self.ids, ids[read]])
-            scores = np.concatenate([self.scores, _inner_products(exact[read], self._query)])
-            best = np.lexsort((all_ids, ~scores))[: self._k]
-            self.ids, self.scores = all_ids[best], scores[best]
-
-    def _to_beat(self) -> float:
-        return float(self.scores[-1] if len(self.scores) == self._k else _LONG.min)
-
-
-def _search(
-    batches: Iterator[pa.RecordBatch],
-    block: Broadcast[tuple[np.ndarray, np.ndarray]],
-    edges: np.ndarray,
-    k: int,
-    skip_own_id: bool,
-) -> Iterator[pa.RecordBatch]:
-    """The best k of one partition of the index, for each query of a block."""
-    query_ids, queries = block.value
-    best = [_BestK(query, k) for query in queries]
-    for batch in batches:
-        ids, exact = batch["vec_id"].to_numpy(), _matrix(batch["vector"], len(edges))
-        cells = np.frombuffer(b"".join(batch["cells"].to_pylist()), np.uint8).reshape(exact.shape)
-        for query_id, own, (low, high) in zip(query_ids, best, _bounds(queries, cells, edges)):
-            if skip_own_id:
-                is_own = ids == query_id
-                low[is_own] = high[is_own] = -math.inf
-            own.refine(ids, exact, low, high)
-    yield pa.record_batch(
-        {
-            "query_id": np.repeat(query_ids, [len(own.ids) for own in best]),
-            "vec_id": np.concatenate([own.ids for own in best]),
-            "score": np.concatenate([own.scores for own in best]),
-        }
-    )
+        cells = pa.array(map(bytes, cells), pa.binary())
+        yield batch.select(["key", "only_id"]).append_column("cells", cells)
 
 
-def _bounds(queries: np.ndarray, cells: np.ndarray, edges: np.ndarray) -> Iterator[tuple]:
-    """For each query, the least and the greatest score that each row's cells allow."""
-    dimensions = np.arange(len(edges))
-    left, right = edges[:, :-1][dimensions, cells], edges[:, 1:][dimensions, cells]
-    centres = (left + right) / 2
-    radii = (right - left) / 2 + _ROUNDING_MARGIN * (np.abs(left) + np.abs(right))
-    at_once = max(_BOUNDS_AT_ONCE // len(cells), 1)
-    for first in range(0, len(queries), at_once):
-        some = queries[first : first + at_once].astype(np.float64)
-        middle, spread = some @ centres.T, np.abs(some) @ radii.T
-        low, high = (np.clip(middle + side * spread, _LONG.min, _LONG.max) for side in (-1, 1))
-        yield from zip(low, high)
-
-
-def _inner_products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
-    """Exact scores; Python's integers take over where 64 bits might overflow."""
-    if (np.abs(vectors.astype(np.float64)) @ np.abs(query.astype(np.float64))).max() < 2.0**62:
-        return vectors @ query
-    exact = vectors.astype(object) @ query.astype(object)
-    return np.clip(exact, _LONG.min, _LONG.max).astype(np.int64)
+def _scan_cells(batches: Batches, block: Broadcast[QueryBlock], edges: np.ndarray) -> Batches:
+    """The bounds that reach the kth best lower bound which this partition has shown so far."""
+    asked, dimensions = block.value, np.arange(len(edges))
+    best_lows = np.full((len(asked.ids), asked.k), float(LONG.min))
+    for batch in batches:
+        cells = np.frombuffer(b"".join(batch["cells"].to_pylist()), np.uint8)
+        cells = cells.reshape(len(batch), len(edges))
+        left, right = edges[:, :-1][dimensions, cells], edges[:, 1:][dimensions, cells]
+        centres = (left + right) / 2
+        radii = (right - left) / 2 + _ROUNDING_MARGIN * (np.abs(left) + np.abs(right))
+        only_ids = batch["only_id"].fill_null(0).to_numpy()
+        is_skippable = np.asarray(batch["only_id"].is_valid()) & asked.skip_own_id
+
+        at_once = max(_BOUNDS_AT_ONCE // len(batch), 1)
+        for some in (slice(at, at + at_once) for at in range(0, len(asked.ids), at_once)):
+            queries = asked.vectors[some].astype(np.float64)
+            middle, spread = queries @ centres.T, np.abs(queries) @ radii.T
+            bounds = np.clip([middle - spread, middle + spread], LONG.min, LONG.max)
+            bounds[:, is_skippable & (asked.ids[some, None] == only_ids)] = -math.inf
+            lows = np.hstack([best_lows[some], bounds[0]])
+            best_lows[some] = np.partition(lows, -asked.k, axis=1)[:, -asked.k :]
+            query, row = np.nonzero(bounds[1] >= best_lows[some, :1])
+            columns = [asked.ids[some][query], batch["key"].take(row), *bounds[:, query, row]]
+            yield pa.record_batch(columns, ["query_id", "key", "low", "high"])
+
+
+def _read_until_certain(batches: Batches, block: Broadcast[QueryBlock]) -> Batches:
+    """Score each query's vectors, which come by falling bound, while one can still enter."""
+    asked, current, best = block.value, None, []
+    for batch in batches:
+        read, scores = [], []
+        bounds = zip(batch["query_id"].to_pylist(), batch["high"].to_pylist())
+        for row, (query_id, high) in enumerate(bounds):
+            if query_id != current:
+                current, best = query_id, [LONG.min] * asked.k
+                query = asked.vectors[None, np.searchsorted(asked.ids, query_id)]
+            if high >= best[0]:
+                exact = as_matrix(batch["vector"][row : row + 1], query.shape[1])
+                read.append(row)
+                scores.append(pair_products(query, [0], exact, [0]).item())
+                heapq.heappushpop(best, scores[-1])
+        found = batch.select(["query_id", "key"]).take(np.array(read, np.int64))
+        yield found.append_column("score", pa.array(scores, pa.int64()))

@@ -4,13 +4,22 @@ from __future__ import annotations
 
 import math
 import random
+from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from loanscape.llm import vector_search
 from loanscape.llm.queries import nearest_embeddings
-from loanscape.llm.vector_search import build_index, fixed_point, top_k
+from loanscape.llm.vector_search import (
+    QueryBlock,
+    build_index,
+    fixed_point,
+    top_k,
+    vectors_to_fetch,
+)
 from loanscape.runtime import small_frame
 from tests.llm.support import SMALL, sample, with_clashes
 from tests.support import sample_tables, tuples, unordered
@@ -67,16 +76,21 @@ def test_vectors_with_unusable_components_become_null(spark):
     assert tuples(vectors) == [([512, -1],), *[(None,)] * 4]
 
 
-def test_the_bounds_spare_most_exact_vectors(monkeypatch):
+def test_the_cells_alone_spare_most_exact_vectors_and_all_copies(spark, scratch):
     exact = np.random.default_rng(0).integers(-300, 300, (5000, 32))
-    edges = np.quantile(exact, np.linspace(0, 1, 65), axis=0).T
-    cells = np.stack([np.searchsorted(e[1:-1], x) for e, x in zip(edges, exact.T)], axis=1)
-    ((low, high),) = vector_search._bounds(exact[:1], cells, edges)
-    scores, read = exact @ exact[0], []
-    assert (low <= scores).all() and (scores <= high).all()
-
-    monkeypatch.setattr(vector_search, "_inner_products", lambda v, q: read.extend(v) or v @ q)
-    best = vector_search._BestK(exact[0], 10)
-    best.refine(np.arange(5000), exact, low, high)
-    assert best.ids.tolist() == np.argsort(-scores, kind="stable")[:10].tolist()
-    assert len(read) < 100
+    exact[::3] = exact[0]
+    index = build_index(small_frame(spark, enumerate(exact.tolist()), VECTORS), scratch)
+    assert "vector" not in spark.read.parquet(*index.cells.inputFiles()).columns
+
+    block = spark.sparkContext.broadcast(QueryBlock(np.arange(4), exact[:4], 10, True))
+    in_parts = replace(index, cells=index.cells.repartition(8))
+    fetched = unordered(vectors_to_fetch(in_parts, block, scratch).groupBy("query_id").count())
+    assert len(fetched) == 4 and all(10 <= n_vectors <= 25 for _, n_vectors in fetched)
+
+
+def test_reading_ends_when_the_kth_result_is_certain():
+    block = SimpleNamespace(value=QueryBlock(np.array([7]), np.array([[1]]), 2, True))
+    fetched = {"query_id": [7] * 4, "key": list("abcd"), "high": [9.0, 8.0, 6.0, 5.9]}
+    batch = pa.record_batch({**fetched, "vector": [[6], [7], [6], [5]]})
+    (read,) = vector_search._read_until_certain([batch], block)
+    assert read["key"].to_pylist() == ["a", "b", "c"]
