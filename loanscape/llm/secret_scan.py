@@ -76,7 +76,8 @@ DETECTORS = (
     ),
     Detector(
         "private_key",
-        r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]++-----END [A-Z ]*PRIVATE KEY-----",
+        r"-----BEGIN [A-Z ]*PRIVATE KEY(?: BLOCK)?-----(?:[^-]++|-(?!----))++"
+        r"-----END [A-Z ]*PRIVATE KEY(?: BLOCK)?-----",
         tentative=True,
         hints=("-----BEGIN ",),
     ),
@@ -119,7 +120,7 @@ def scan_secrets(docs: DataFrame, policy: SecretPolicy, output: str = "secrets")
     that does not look random, ``live`` for one with a single owner and ``shared`` for one with few.
 
     A null or empty text has no secrets. Every row keeps its columns, also a repeated one or one
-    with a null ``doc_id``; a column named ``output`` is replaced.
+    with a null ``doc_id``; a column named ``output`` is replaced. An empty table stays empty.
     """
     return _with_secrets(docs, _secrets_by_document(docs, policy), output)
 

@@ -109,3 +109,12 @@ def test_redaction_masks_secrets_and_leaves_the_rest(spark):
     wanted = [(n, text, "extra") for n, text in enumerate(texts.values()) for _ in range(2)]
     assert unordered(redacted.select("doc_id", "text", "secrets")) == wanted
     assert redact_secrets(docs.limit(0), SecretPolicy()).count() == 0
+
+
+def test_private_keys_are_masked_with_headers_and_with_escaped_line_breaks(spark):
+    begin, end = (f"-----{word} RSA PRIVATE KEY-----" for word in ("BEGIN", "END"))
+    plain = "\n".join([begin, "Qm7Zt2Lw9Xk4+Rv8/Ns3Jy6==", end])
+    with_header = plain.replace("\n", "\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,9F\n\n", 1)
+    keys = [plain, with_header, plain.replace("\n", "\\n")]
+    docs = small_frame(spark, [(n, "o", "r", f'"{key}",') for n, key in enumerate(keys)], FILES)
+    assert tuples(redact_secrets(docs, SecretPolicy()).select("text")) == [('"<SECRET>",',)] * 3
