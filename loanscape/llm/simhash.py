@@ -40,7 +40,8 @@ def near_duplicate_groups(
 
     Null and wordless texts have fingerprint zero and link like any other. Every input row gives
     one row, also a repeated one or one with a null id; a component without any id has a null one.
-    Columns other than ``doc_id`` and ``text`` are ignored.
+    Columns other than ``doc_id`` and ``text`` are ignored, and an empty table gives no rows. A
+    task needs about ten times the bytes of its longest text.
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be between 0 and {MAX_DISTANCE}")
@@ -65,15 +66,19 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
     """Keep, with all its columns, the document with the least ``doc_id`` of each group.
 
-    ``options`` are those of :func:`near_duplicate_groups`. An id names one document: of rows that
-    repeat it, the one with the least text stays, and rows without an id go.
+    ``options`` are those of :func:`near_duplicate_groups`. Rows that share an id but not their text
+    are different documents. A row without an id stays only if its group has no other. Repeated rows
+    stay once, and an empty table stays empty.
     """
-    groups = near_duplicate_groups(docs, **options)
-    firsts = groups.where("doc_id = component_id").select("doc_id")
-    copy = unused_name(docs, "copy")
-    copies = Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("text"))
-    kept = docs.join(firsts, docs["doc_id"] == firsts["doc_id"], "left_semi")
-    return kept.withColumn(copy, F.row_number().over(copies)).where(f"{copy} = 1").drop(copy)
+    identity = F.struct(
+        F.isnull("doc_id").alias("lacks_id"), "doc_id", F.xxhash64("text").alias("text_hash")
+    )
+    groups = near_duplicate_groups(docs.select(identity.alias("doc_id"), "text"), **options)
+    name, copy = unused_name(docs, "identity"), unused_name(docs, "copy")
+    firsts = groups.where("doc_id = component_id").select(F.col("doc_id").alias(name))
+    kept = docs.withColumn(name, identity).join(firsts, name, "left_semi")
+    copies = Window.partitionBy(name).orderBy("doc_id")
+    return kept.withColumn(copy, F.row_number().over(copies)).where(f"{copy} = 1").drop(name, copy)
 
 
 def fingerprint(text: str | None, shingle_words: int = 4) -> int:

@@ -89,9 +89,10 @@ def test_a_crowd_of_near_copies_over_small_tiles_and_odd_rows(spark):
 def test_one_document_of_each_group_stays(spark):
     text, other = prose(3, 800), prose(4, 50)
     rows = [(5, text), (2, text.upper()), (9, f"{text} more"), (7, other), (7, other), (None, "x")]
-    docs = documents(spark, rows, "copy")
-    kept = unordered(drop_near_duplicates(docs))
-    assert kept == [(2, text.upper(), "extra"), (7, other, "extra")]
+    rows += [(7, text), (None, other)]
+    docs = documents(spark, rows, "copy", "identity")
+    kept = [(None, "x"), (2, text.upper()), (7, other)]
+    assert unordered(drop_near_duplicates(docs)) == [(*row, "extra", "extra") for row in kept]
     assert drop_near_duplicates(docs.limit(0)).count() == 0
     with pytest.raises(ValueError, match="max_distance"):
         near_duplicate_groups(docs, max_distance=5)
