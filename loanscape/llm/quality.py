@@ -47,7 +47,7 @@ class RuleEnsemble:
         """The probability as a SQL expression over a struct column of text statistics."""
         terms = [f"if({_rule_sql(r, statistics)}, {w!r}D, 0D)" for r, w in self.weights.items()]
         log_odds = "\n  + ".join([f"{self.intercept!r}D", *terms])
-        return f"1 / (1 + exp(-({log_odds})))"
+        return f"if({statistics}.n_words = 0, 0D, 1 / (1 + exp(-({log_odds}))))"
 
 
 def fit_rule_ensemble(
@@ -87,7 +87,8 @@ def fit_rule_ensemble(
 def score_quality(docs: DataFrame, ensemble: RuleEnsemble, output: str = "score") -> DataFrame:
     """Add the probability that each whole ``text`` is good, replacing a column named ``output``.
 
-    A null text scores as the empty one does. Every row keeps its other columns.
+    A null, empty or blank text scores 0, whatever the rules say. Every row keeps its other columns,
+    and an empty table stays empty.
     """
     statistics = unused_name(docs.withColumn(output, F.lit(0)), "statistics")
     measured = docs.withColumn(statistics, statistics_of("text"))

@@ -10,10 +10,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.functions import array_to_vector
 
+from loanscape.llm import quality
 from loanscape.llm.quality import fit_rule_ensemble, lasso_logistic, score_quality
 from loanscape.llm.queries import quality_model, quality_scores
-from loanscape.llm.text_statistics import text_statistics
+from loanscape.llm.text_statistics import TextStatistics, text_statistics
 from loanscape.runtime import small_frame
 from tests.llm.support import documents, plan_of, prose, records, sample
 from tests.support import sample_tables
@@ -45,15 +48,33 @@ def test_the_lasso_reaches_its_optimum_and_drops_useless_rules():
     assert [errors.mean(), *slopes[:2]] == pytest.approx([0, -0.015, 0.015], abs=1e-4)
 
 
+def test_the_rules_are_the_nodes_of_their_tree(spark):
+    points = np.random.default_rng(2).normal(size=(600, 3)) * [1, 1e-9, 1e9]
+    labels = (points[:, 0] * points[:, 1] > 0) ^ (points[:, 2] > 1e9)
+    rows = small_frame(spark, zip(points.tolist(), labels * 1.0), "x array<double>, label double")
+    rows = rows.withColumn("features", array_to_vector("x"))
+    tree = DecisionTreeClassifier(maxDepth=4, leafCol="leaf").fit(rows)
+    leaves = np.array([row["leaf"] for row in records(tree.transform(rows).select("leaf"))])
+
+    columns = dict(zip(TextStatistics._fields, points.T))
+    covered = {
+        tuple(np.all([(columns[name] > bound) == (sign == ">") for name, sign, bound in rule], 0))
+        for rule in quality._paths(tree)
+    }
+    assert len(covered) == tree.numNodes - 1
+    assert {tuple(leaves == leaf) for leaf in leaves} < covered
+    assert all(own == tuple(np.isin(leaves, leaves[list(own)])) for own in covered)
+
+
 def test_held_out_accuracy_on_the_sample(spark):
     scores = {row["doc_id"]: row for row in records(quality_scores(spark, sample_tables("sf0.01")))}
     assert len(scores) == len(sample("documents", "sf0.01"))
     for doc_id, row in scores.items():
         assert row["held_out"] == is_held_out(doc_id) and row["predicted"] == (row["score"] >= 0.5)
     held_out = [label for label in sample("labels", "sf0.01") if is_held_out(label["doc_id"])]
-    for quality in (0, 1):
-        own = [scores[row["doc_id"]]["predicted"] for row in held_out if row["quality"] == quality]
-        assert own.count(quality) >= 0.85 * len(own)
+    for label in (0, 1):
+        own = [scores[row["doc_id"]]["predicted"] for row in held_out if row["quality"] == label]
+        assert own.count(label) >= 0.85 * len(own)
 
 
 def test_held_out_labels_are_never_learnt(spark, tmp_path):
@@ -80,7 +101,7 @@ def test_compiled_rules_score_as_the_rules_say_on_odd_rows(spark):
             for rule, weight in model.weights.items()
             if all(holds[sign](values[name], bound) for name, sign, bound in rule)
         )
-        return 1 / (1 + math.exp(-log_odds))
+        return 1 / (1 + math.exp(-log_odds)) if text else 0
 
     scored = score_quality(docs, model)
     found = records(scored)
