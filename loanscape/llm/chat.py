@@ -107,7 +107,8 @@ def format_conversations(
 
     Turns go by number, then by role and content; those without a number come last, and repeated
     rows stay. Null parts and texts are empty, and so is a null role. Rows with a null ``conv_id``
-    form one conversation. Other columns are ignored.
+    form one conversation. Other columns are ignored, and an empty table gives no rows. A segment
+    is built in one row, so a task needs a few times the bytes of its longest one.
     """
     role = F.coalesce("role", F.lit(""))
     flat = turns.select(

@@ -95,10 +95,11 @@ def _scored(stream: DataFrame, rules: PhraseRules) -> DataFrame:
     a, left, right = exact("count"), "element_at(parts, k)", "element_at(parts, -k)"
     score = f"({_SCORE_SCALE} * {a} * {a}) DIV ({exact(left)} * {exact(right)})"
     cut = f"named_struct('score', {score}, 'k', k, 'l', {left}, 'r', {right})"
+    cuts = f"transform(sequence(1, size(words) - 1), k -> {cut})"
     is_nested = f"extension > 0 AND 100 * {exact('extension')} >= {rules.nested_percent:d} * {a}"
     return (
         stream.where(f"size(parts) > 0 AND NOT ({is_nested})")
-        .withColumn("cut", F.expr(f"array_min(transform(sequence(1, size(words) - 1), k -> {cut}))"))
+        .withColumn("cut", F.expr(f"array_min({cuts})"))
         .selectExpr("group", "array_join(words, ' ') AS phrase", "count AS a", "cut.*")
     )
 

@@ -59,7 +59,8 @@ def find_benchmark_overlap(
     ``benchmark`` has an ``item_id`` and the columns ``item_texts``, such as question and answer.
     A text of fewer than ``window`` words is one window. Null and empty texts have no words, a
     null item id counts as the empty string, and repeated items count once. Each document row,
-    also a repeated one, keeps its columns; one named ``output`` is replaced.
+    also a repeated one, keeps its columns; one named ``output`` is replaced. An empty table stays
+    empty. A text is scanned whole, so a task's memory is linear in its longest one.
 
     An automaton takes at most ``max_windows`` windows, at about 1.5 kB each in every Python
     worker. A larger benchmark gives the same result with one more scan per automaton.

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from loanscape.llm.bit_codes import Codes, QueryPlanes, random_rotations
 from loanscape.llm.integer_vectors import LONG, as_matrix, pair_products
+from loanscape.operators.picking import last_per_key
 from loanscape.runtime import Scratch, keep, small_frame
 
 Batches = Iterator[pa.RecordBatch]
@@ -100,8 +101,8 @@ def mine_hard_negatives(
         coded = usable.drop("is_anchor").mapInArrow(partial(_coded, rotations=rotations), _INDEX)
         search = partial(_best_in_bands, scratch.table(coded), rotations, scratch)
 
-        anchors = usable.where("is_anchor").groupBy("vec_id").agg(F.max(F.struct("label", "vector")))
-        anchors = scratch.table(anchors.toDF("vec_id", "row").select("vec_id", "row.*"))
+        anchors = usable.where("is_anchor").drop("is_anchor")
+        anchors = scratch.table(last_per_key(anchors, ["vec_id"], ["label", "vector"]))
         per_anchor = max(dimensions, rules.n_positives * rules.n_negatives)
         per_block = max(block_components // per_anchor, 1)
         in_blocks = anchors.repartition(anchors.count() // per_block + 1).toLocalIterator()

@@ -72,6 +72,9 @@ def score_documents(
     shorter context, at no cost. A null or wordless text scores 0 with a null perplexity. Every row
     counts and gives one row, also a repeated one or one with a null id. An empty corpus knows no
     word and counts as one word long. Columns other than ``doc_id`` and ``text`` are ignored.
+
+    While this runs, the session's Arrow batches are made small and its shuffle files are freed at
+    once, which also affects jobs that run beside it.
     """
     spark = docs.sparkSession
     with Scratch(spark) as scratch, session_settings(spark, _SETTINGS):

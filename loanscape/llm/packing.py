@@ -37,7 +37,7 @@ def pack_pieces(
     Pieces have a ``length``; equally long ones are ranked by a hash of ``key``, so the packing
     does not depend on how the input is partitioned. Every row is packed, also a repeated one, and
     keeps its columns, except earlier ones of the two new names. A piece whose length is null, under
-    1 or over ``capacity`` gets nulls.
+    1 or over ``capacity`` gets nulls, and an empty table stays empty.
     """
     spark, item = pieces.sparkSession, unused_name(pieces, "item")
     with Scratch(spark) as scratch:
@@ -56,12 +56,17 @@ def pack_pieces(
         return keep(pieces.join(places, item, "left").drop(item))
 
 
-def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Each ``sequence_id`` with its pieces' ``ids`` in a row and the ``offsets`` that part them."""
-    in_order = F.array_sort(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
-    sequences = packed.where("sequence_id IS NOT NULL").groupBy("sequence_id").agg(in_order)
+def assemble_sequences(packed: DataFrame, *origin: str) -> DataFrame:
+    """Each ``sequence_id`` with its pieces' ``ids`` in a row and the ``offsets`` that part them.
+
+    Each ``origin`` column is listed likewise, so ``doc_id`` gives ``doc_ids``.
+    """
+    in_order = F.array_sort(F.collect_list(F.struct("offset", "ids", *origin))).alias("pieces")
+    placed = packed.where("sequence_id IS NOT NULL").repartition("sequence_id")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda done, more: F.concat(done, more))
-    return sequences.select("sequence_id", ids.alias("ids"), F.expr("pieces.offset AS offsets"))
+    lists = [F.col("pieces")[name].alias(f"{name}s") for name in ("offset", *origin)]
+    sequences = placed.groupBy("sequence_id").agg(in_order)
+    return sequences.select("sequence_id", ids.alias("ids"), *lists)
 
 
 def _steps(state: DataFrame, capacity: int, scratch: Scratch) -> Iterator[DataFrame]:

@@ -19,13 +19,13 @@ from loanscape.llm.decontamination import find_benchmark_overlap, is_contaminate
 from loanscape.llm.hard_negatives import mine_hard_negatives
 from loanscape.llm.html_text import extract_main_text
 from loanscape.llm.language_model import score_documents
-from loanscape.llm.packing import pack_pieces
+from loanscape.llm.packing import assemble_sequences, pack_pieces
 from loanscape.llm.quality import RuleEnsemble, fit_rule_ensemble, score_quality
 from loanscape.llm.secret_scan import EXAMPLE, LIVE, SecretPolicy, scan_secrets
 from loanscape.llm.simhash import near_duplicate_groups
-from loanscape.llm.tokenizing import tokenize_into_pieces
+from loanscape.llm.tokenizing import ID_TYPE, tokenize_into_pieces
 from loanscape.llm.toxicity import fit_toxicity, score_toxicity
-from loanscape.runtime import Scratch
+from loanscape.runtime import Scratch, session_settings
 
 SEQUENCE_TOKENS = 2048
 MIN_QUALITY = 0.5
@@ -33,6 +33,12 @@ MIN_TOXICITY = 0.5
 # A document stands on its own, and its source is who published it.
 SECRET_POLICY = SecretPolicy(repository="doc_id", owner="source")
 
+# Token ids are bulkier than their texts, and wait on disk while the packing is worked out.
+_LITTLE_DISK = {
+    "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -88,11 +94,21 @@ def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
 
     ``tokenizer_dir`` defaults to the environment variable ``TOKENIZER_DIR``.
     """
-    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = tokenize_into_pieces(docs, tokenizer, max_length=SEQUENCE_TOKENS, word_by_word=True)
+    pieces = _pieces(docs, tokenizer_dir)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The sequences of :func:`packing_plan`, each with its token ``ids`` and ``n_tokens``.
+
+    ``offsets``, ``doc_ids`` and ``starts`` say where each piece lies and where it came from.
+    """
+    with session_settings(docs.sparkSession, _LITTLE_DISK):
+        packed = pack_pieces(_pieces(docs, tokenizer_dir), SEQUENCE_TOKENS)
+    sequences = assemble_sequences(packed, "doc_id", "start")
+    return sequences.withColumn("n_tokens", F.expr(f"length(ids) DIV {ID_TYPE.itemsize}"))
+
+
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every hundredth embedding, the ten others with the highest inner product."""
     vector = vector_search.fixed_point(F.col("embedding")).alias("vector")
@@ -193,5 +209,10 @@ def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mine_collocations(read_table(spark, tables_dir, "documents"))
 
 
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return tokenize_into_pieces(docs, tokenizer, max_length=SEQUENCE_TOKENS, word_by_word=True)
+
+
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 3 == 1

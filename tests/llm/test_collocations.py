@@ -46,7 +46,8 @@ def brute_force(rows: list[tuple], rules: PhraseRules) -> list[tuple]:
         for phrase in candidates - nested:
             a, cuts = f[phrase], [(f[phrase[:k]], f[phrase[k:]]) for k in range(1, len(phrase))]
             scores = [1_000_000 * a * a // (left * right) for left, right in cuts]
-            lines.append((" ".join(phrase), a, *cuts[scores.index(min(scores))], f[()], min(scores)))
+            score = min(scores)
+            lines.append((" ".join(phrase), a, *cuts[scores.index(score)], f[()], score))
         lines.sort(key=lambda line: (-line[-1], -line[1], line[0].encode()))
         found += [(lang, rank, *line) for rank, line in enumerate(lines[: rules.top], start=1)]
     return sorted(found)

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from loanscape.llm.queries import read_table
@@ -46,23 +50,49 @@ def test_each_stage_takes_out_its_own_case(spark, scratch, tmp_path):
         docs = scratch.table(stage(spark, docs, folder))
         outputs.append(records(docs))
 
-    kept = [{row["doc_id"] for row in rows} for rows in outputs]
+    packed = [doc_id for row in outputs[4] for doc_id in row["doc_ids"]]
+    kept = [*({row["doc_id"] for row in rows} for rows in outputs[:4]), set(packed)]
     assert all(CLEAN <= ids for ids in kept)
     assert [ids - CLEAN for ids in kept] == [{101, 102, 103, 104}, {103, 104}, *[{104}] * 3]
     (masked,) = (row for row in outputs[3] if row["doc_id"] == 104)
     assert masked["text"].endswith("token=<SECRET> in use.")
     assert masked["n_chars"] == len(masked["text"]) and masked["score"] == "extra"
-    assert len(outputs[4]) == len(CLEAN) + 1
+    assert len(packed) == len(CLEAN) + 1
 
 
-def test_every_stage_passes_null_and_empty_texts_on(spark, scratch, tmp_path):
+def test_null_and_empty_texts_go_first_and_pass_the_other_stages(spark, scratch, tmp_path):
     folder = write_corpus(tmp_path, n_rows=0)
     schema = read_table(spark, folder, "documents").schema
     docs = spark.createDataFrame([(1, None, None, None, None), (2, "", "en", "web", 0)], schema)
-    for _, stage in corpus_pipeline.STAGES:
+    assert corpus_pipeline.drop_low_quality(spark, docs, folder).isEmpty()
+    for _, stage in corpus_pipeline.STAGES[1:]:
         docs = scratch.table(stage(spark, docs, folder))
-    assert [(row["doc_id"], row["length"]) for row in records(docs)] == [(1, 1)]
+    assert [(row["doc_ids"], row["n_tokens"]) for row in records(docs)] == [([1], 1)]
+
+
+def test_the_sequences_hold_exactly_the_tokens_of_the_cleaned_documents(spark, tmp_path):
+    folder, output = write_corpus(tmp_path, n_rows=0), str(tmp_path / "out")
+    copied, unique, long = prose(1, 50), prose(2, 50), prose(3, 5000)
+    rows = [(1, copied), (2, copied), (2, unique), (None, long), (4, PLANTED[104])]
+    docs = [{"doc_id": n, "text": text, "source": "web"} for n, text in rows]
+    pq.write_table(pa.Table.from_pylist(docs), tmp_path / "documents.parquet")
+
+    sequences, pieces = records(corpus_pipeline.write_training_data(spark, folder, output)), {}
+    cleaned = {r["doc_id"]: r["text"] for r in records(read_table(spark, output, "documents"))}
+    masked = PLANTED[104].replace("k3Jx9Qw7Lp", "<SECRET>")
+    assert cleaned == {1: copied, 2: unique, None: long, 4: masked}
+    for row in sequences:
+        ids = np.frombuffer(row["ids"], "<u4")
+        assert len(ids) == row["n_tokens"] <= 2048
+        for doc_id, *piece in zip(row["doc_ids"], row["starts"], np.split(ids, row["offsets"][1:])):
+            pieces.setdefault(doc_id, []).append(piece)
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    found = {n: [token for _, ids in sorted(own) for token in ids] for n, own in pieces.items()}
+    assert found == {
+        n: [*tokenizer.encode(text, add_special_tokens=False).ids, 0] for n, text in cleaned.items()
+    }
 
 
-def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
+def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, n_rows=0)).count() == 0

@@ -44,8 +44,8 @@ def test_each_voter_sees_its_own_sign(text, voting):
 
 
 def test_a_peak_is_the_most_hits_in_any_passage_of_one_text():
-    chance = random.Random(2)
-    rows = [chance.choices(["bad", "wicked", "wicke", "ok"], [1, 1, 5, 90], k=n) for n in range(500)]
+    chance, vocabulary = random.Random(2), ["bad", "wicked", "wicke", "ok"]
+    rows = [chance.choices(vocabulary, [1, 1, 5, 90], k=n) for n in range(500)]
     hits = [[word in ("bad", "wicked") for word in words] for words in rows]
     wanted = [max(sum(own[at : at + PASSAGE_WORDS]) for at in range(len(own) + 1)) for own in hits]
     texts = Texts(pa.array(map(" ".join, rows)))
