@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes what the one before it kept. All but the last return documents with the columns
-that they were given, whatever those are named. A null text counts as empty, other nulls pass
-through, texts of any length are taken whole, and an empty table stays empty. Repeated rows and
-rows without an id go in the second stage; the other stages treat them like any row.
+that they were given, whatever those are named. Null and blank texts go in the first stage and count
+as empty in the others. Other nulls pass through, texts of any length are taken whole, and an empty
+table stays empty. Repeated rows go in the second stage; the others treat them like any row.
 """
 
 from __future__ import annotations
@@ -20,11 +20,11 @@ from loanscape.llm.decontamination import find_benchmark_overlap, is_contaminate
 from loanscape.llm.quality import score_quality
 from loanscape.llm.secret_scan import redact_secrets
 from loanscape.llm.simhash import drop_near_duplicates
-from loanscape.runtime import Scratch, keep
+from loanscape.runtime import Scratch, fresh_folder
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the classifier accepts; without any labels, that is all of them."""
+    """Keep the documents that the classifier accepts; without labels, all that have words."""
     score = unused_name(docs, "score")
     scored = score_quality(docs, queries.quality_model(docs, sf_dir), output=score)
     return scored.where(F.col(score) >= queries.MIN_QUALITY).drop(score)
@@ -50,8 +50,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a training sequence."""
-    return queries.packing_plan(docs)
+    """Turn the documents into training sequences, which hold all their token ids."""
+    return queries.training_sequences(docs)
 
 
 STAGES = [
@@ -64,21 +64,32 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's ``documents``, writing each result and reading it back."""
-    *filters, (_, last) = STAGES
-    docs = queries.read_table(spark, sf_dir, "documents")
+    """The training sequences of a folder's ``documents``, kept in the shared folder."""
+    return write_training_data(spark, sf_dir, fresh_folder(spark, "corpus"))
+
+
+def write_training_data(spark: SparkSession, tables_dir: str, output_dir: str) -> DataFrame:
+    """Apply the stages, writing each result and reading it back; return the sequences.
+
+    The last two results stay in ``output_dir``, as ``documents.parquet`` and ``sequences.parquet``.
+    """
+    *filters, mask, last = (stage for _, stage in STAGES)
+    rows = queries.read_table(spark, tables_dir, "documents")
     with Scratch(spark) as scratch:
-        for _, stage in filters:
-            docs = scratch.replace_all(stage(spark, docs, sf_dir))
-        return keep(last(spark, docs, sf_dir))
+        for stage in filters:
+            rows = scratch.replace_all(stage(spark, rows, tables_dir))
+        mask(spark, rows, tables_dir).write.parquet(f"{output_dir}/documents.parquet")
+    cleaned = queries.read_table(spark, output_dir, "documents")
+    last(spark, cleaned, tables_dir).write.parquet(f"{output_dir}/sequences.parquet")
+    return queries.read_table(spark, output_dir, "sequences")
 
 
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables_dir", help="a folder with documents, labels and benchmark tables")
-    parser.add_argument("output_dir", help="a new folder for the packed pieces")
+    parser.add_argument("output_dir", help="a new folder for the cleaned documents and sequences")
     options = parser.parse_args()
-    run(get_session(), options.tables_dir).write.parquet(options.output_dir)
+    write_training_data(get_session(), options.tables_dir, options.output_dir)
 
 
 if __name__ == "__main__":
