@@ -115,12 +115,13 @@ class Endpoint:
 class PageOffset:
     """How far a pull has come: it has all of the first ``n_asked`` pages but the ``missing`` ones.
 
-    ``last_page`` is the first short one, once that has been seen.
+    ``last_page`` is the first short one, once that has been seen, and has ``last_size`` records.
     """
 
     n_asked: int = 0
     missing: list[int] = field(default_factory=list)
     last_page: int | None = None
+    last_size: int = 0
     last_filled: int = 0
 
     def next_pages(self, connections: int) -> list[int]:
@@ -157,11 +158,14 @@ def pull_wave(
     odd = sorted(json.loads(outcomes.get["odd"]), key=lambda page: page["page_no"])
     failures = {page["page_no"]: page["failure"] for page in odd if "failure" in page}
     sizes = {page["page_no"]: page["n_records"] for page in odd if "n_records" in page}
+    if offset.last_page:
+        sizes[offset.last_page] = offset.last_size
     last_filled = max(offset.last_filled, outcomes.get["last_filled"])
     for page_no, n_records in sizes.items():
         if n_records > endpoint.page_size or page_no < last_filled:
             raise FetchError(f"page {page_no} has {n_records} records, not {endpoint.page_size}")
-    last_page = min(filter(None, [offset.last_page, *sizes]), default=None)
+    last_page, last_size = min(sizes.items(), default=(None, 0))
     missing = [page_no for page_no in failures if not last_page or page_no < last_page]
     failure = f"page {missing[0]}: {failures[missing[0]]}" if missing else None
-    return saved, PageOffset(max(offset.n_asked, *pages), missing, last_page, last_filled), failure
+    n_asked = max(offset.n_asked, *pages)
+    return saved, PageOffset(n_asked, missing, last_page, last_size, last_filled), failure

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from datetime import date
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -28,24 +29,23 @@ _PUSHDOWN = {
 }
 
 
-def greatest_value(spark: SparkSession, layout: Layout, schema: StructType, column: str) -> object:
+def greatest_value(
+    spark: SparkSession, layout: Layout, schema: StructType, column: str
+) -> date | None:
     """The greatest value of a history table's date column; none if it has no values.
 
     Spark looks statistics up by a column's position, which is sure only in files that this library
     wrote. For other files the footers give a candidate, and the few row groups that can reach it
     confirm it. Files without statistics are scanned.
     """
-    values = list(layout.partitions.values()) if column == PERIOD else []
-    groups = [(layout.plain, schema, False)]
-    if column != PERIOD:
+    values = [_greatest(spark, layout.plain, schema, column, positions_are_sure=False)]
+    if column == PERIOD:
+        values += layout.partitions.values()
+    else:
         in_files = StructType([field for field in schema if field.name != PERIOD])
-        groups += [
-            ([folder for folder in layout.partitions if ("/write=" in folder) == own], in_files, own)
-            for own in (True, False)
-        ]
-    for folders, in_files, own in groups:
-        if folders:
-            values.append(_greatest(read_for_footers(spark, folders, in_files), column, own))
+        for own in (True, False):
+            folders = [folder for folder in layout.partitions if ("/write=" in folder) == own]
+            values.append(_greatest(spark, folders, in_files, column, positions_are_sure=own))
     return max((value for value in values if value is not None), default=None)
 
 
@@ -55,10 +55,19 @@ def read_for_footers(spark: SparkSession, folders: Sequence[str], schema: Struct
     return reader.option("recursiveFileLookup", True).parquet(*folders)
 
 
-def _greatest(rows: DataFrame, column: str, positions_are_sure: bool) -> object:
-    def maximum(some: DataFrame) -> object:
+def _greatest(
+    spark: SparkSession,
+    folders: Sequence[str],
+    schema: StructType,
+    column: str,
+    positions_are_sure: bool,
+) -> date | None:
+    def maximum(some: DataFrame) -> date | None:
         return some.selectExpr(f"max({column})").collect()[0][0]
 
+    if not folders:
+        return None
+    rows = read_for_footers(spark, folders, schema)
     try:
         found = maximum(rows)
     except (Py4JJavaError, PySparkException):

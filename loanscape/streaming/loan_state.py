@@ -208,10 +208,10 @@ def _corrections(
 
     Only a period that holds an event which has become wrong is replaced; the others just grow.
     """
-    rewritten = periods_of(stored.join(late, "loan_number", "semi")[stored.columns].subtract(events))
-    untouched = outside_periods(stored, rewritten).join(late, "loan_number", "semi")
+    earlier = stored.join(late, "loan_number", "left_semi").select(events.columns)
+    rewritten = periods_of(earlier.subtract(events))
     others = in_periods(stored, rewritten).join(late, "loan_number", "left_anti")
-    return events.subtract(untouched[stored.columns]).unionByName(others), rewritten
+    return events.subtract(outside_periods(earlier, rewritten)).unionByName(others), rewritten
 
 
 def _advances(statuses: DataFrame) -> DataFrame:
