@@ -38,7 +38,8 @@ def publish_stored_tables(
     From now on every job that changes the warehouse also updates ``folders``, one per table, by
     default under ``published`` in the warehouse. They become tables of the catalog ``schema``, and
     views under their plain names. The history is spread over ``buckets`` by loan number, by default
-    one for each million loans, so that its joins need no shuffle. What is left out stays as it was.
+    one for each million loans, so that its joins need no shuffle. What is left out stays as it was;
+    other folders or buckets than before need another schema.
     """
     store = open_warehouse(spark, tables_dir, output_dir)
     earlier = publication_of(store)

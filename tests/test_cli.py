@@ -47,7 +47,7 @@ def test_an_export_can_be_staged_and_checked(run, awkward, tmp_path):
 
 def test_the_tables_can_be_bucketed_into_the_catalog(run, spark, awkward, tmp_path):
     options = ("--schema", "fast", "--buckets", "2", "--folders", "loans", f"{tmp_path}/loans")
-    assert f"{tmp_path}/loans" in run("publish_stored_tables", awkward, *options)
+    assert f"{tmp_path}/loans" in run("publish_stored_tables", awkward, *options, "--show", "99")
     assert spark.catalog.tableExists("fast.loans")
     assert run("loans_by_type", "catalog:fast") == run("loans_by_type", awkward)
 
