@@ -37,14 +37,15 @@ _LARGE_ROWS = {
 
 @dataclass(frozen=True)
 class StupidBackoff:
-    """The model's settings, and three that only shape the plan.
+    """The model's settings, and four that only shape the plan.
 
     N-grams of up to ``order`` words are known if the corpus has them ``min_count`` times, by
     default if it has them at all. An unknown word counts as seen once.
 
     The n-grams are counted and looked up in ``hash_slices`` turns, which divides the disk needed
     at once. A turn's tables are partitioned by hash into buckets of about ``bucket_ngrams``
-    occurrences. Texts are exploded and scored whole, about ``chunk_words`` words at a time.
+    occurrences. Texts are exploded and scored whole, about ``chunk_words`` words at a time. No
+    task sends to more than ``fan_out`` buckets, so none gathers more blocks as the corpus grows.
     """
 
     order: int = 3
@@ -53,6 +54,7 @@ class StupidBackoff:
     hash_slices: int = 4
     bucket_ngrams: int = 2_000_000
     chunk_words: int = 500_000
+    fan_out: int = 512
 
     def buckets_per_turn(self, n_words: int) -> int:
         return max(math.ceil(n_words * self.order / self.hash_slices / self.bucket_ngrams), 1)
@@ -84,8 +86,8 @@ def score_documents(
             training = _chunks(corpus.select(F.lit(0).alias("doc_id"), "text"), model, scratch)
             corpus_words = _total_words(training)
             all_words += corpus_words
-        turns = (_totals(texts, training, all_words, model, n) for n in range(model.hash_slices))
-        totals = scratch.table(*turns, **_LARGE_ROWS)
+        of_turn = partial(_totals, texts, training, all_words, model, scratch)
+        totals = scratch.table(*map(of_turn, range(model.hash_slices)), **_LARGE_ROWS)
 
         score = partial(
             tasks.chunk_scores,
@@ -122,10 +124,16 @@ def _total_words(chunks: DataFrame) -> int:
 
 
 def _totals(
-    texts: DataFrame, training: DataFrame, n_words: int, model: StupidBackoff, turn: int
+    texts: DataFrame,
+    training: DataFrame,
+    n_words: int,
+    model: StupidBackoff,
+    scratch: Scratch,
+    turn: int,
 ) -> DataFrame:
     """How often ``training`` has each n-gram of ``texts`` that falls in one turn's buckets."""
-    per_turn = model.buckets_per_turn(n_words)
+    n_needed = model.buckets_per_turn(n_words)
+    per_turn = min(n_needed, model.fan_out)
     count = partial(
         tasks.counted_blocks,
         order=model.order,
@@ -138,4 +146,22 @@ def _totals(
         return chunks.drop("doc_ids").mapInArrow(count, tasks.BLOCKS).withColumns(roles)
 
     blocks = counted(texts) if training is texts else counted(texts).union(counted(training))
-    return blocks.groupBy("bucket").applyInArrow(tasks.bucket_totals, tasks.TOTALS)
+    n_relays = math.ceil(n_needed / per_turn)
+    return _answered(blocks, per_turn * model.hash_slices, n_relays, model.fan_out, scratch)
+
+
+def _answered(
+    blocks: DataFrame, n_buckets: int, n_relays: int, fan_out: int, scratch: Scratch
+) -> DataFrame:
+    """The totals for blocks whose buckets each hold enough n-grams for ``n_relays`` tasks."""
+    if n_relays == 1:
+        return blocks.groupBy("bucket").applyInArrow(tasks.bucket_totals, tasks.TOTALS)
+    relay = F.col("bucket") * n_relays + F.pmod(F.xxhash64("chunk"), F.lit(n_relays))
+    relays = scratch.table(blocks.withColumn("relay", relay), **_LARGE_ROWS).groupBy("relay")
+    n_parts = min(n_relays, max(fan_out, 2))
+    narrower = relays.applyInArrow(
+        lambda some: tasks.relayed_blocks(some, n_buckets * n_parts), tasks.BLOCKS
+    ).selectExpr("*", "true AS is_scored", "true AS is_corpus")
+    n_left = math.ceil(n_relays / n_parts)
+    answers = _answered(narrower, n_buckets * n_parts, n_left, fan_out, scratch)
+    return relays.cogroup(answers.groupBy("chunk")).applyInArrow(tasks.relayed_totals, tasks.TOTALS)

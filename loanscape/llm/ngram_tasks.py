@@ -5,6 +5,9 @@ So whole texts are gathered into a ``chunk``, whose distinct n-grams cross the s
 per ``bucket``. A bucket is a range of hashes and answers each block with bare counts, in the same
 order; a chunk's answers, sorted by bucket, therefore line up with its sorted n-grams.
 
+Where there would be too many buckets for that, and so tiny blocks, relays stand in between. A relay
+adds up some of a wide bucket's blocks and asks narrower buckets as if it were a chunk itself.
+
 An n-gram is named by a 64-bit hash. Each whole text is hashed and counted like one more n-gram,
 which tells it how many copies it has.
 """
@@ -75,28 +78,27 @@ def counted_blocks(rows: Batches, order: int, n_buckets: int, wanted: range) ->
             buckets = _buckets(keys, n_buckets)
             in_turn = (buckets >= wanted.start) & (buckets < wanted.stop)
             ngrams, counts = np.unique(keys[in_turn], return_counts=True)
-            used, starts = np.unique(_buckets(ngrams, n_buckets), return_index=True)
-            if len(used):
-                yield pa.record_batch(
-                    {
-                        "bucket": used,
-                        "chunk": pa.repeat(chunk, len(used)),
-                        "ngrams": [_packed(some) for some in np.split(ngrams, starts[1:])],
-                        "counts": [_packed(some) for some in np.split(counts, starts[1:])],
-                    }
-                )
+            if len(ngrams):
+                yield _blocks(chunk, ngrams, counts, n_buckets)
 
 
 def bucket_totals(blocks: pa.Table) -> pa.Table:
     """Add up one partition of the count table, and join it to each block that ``is_scored``."""
-    ngrams = [_unpacked(block) for block in blocks["ngrams"]]
-    sizes = [len(some) for some in ngrams]
-    counts = np.concatenate([_unpacked(block) for block in blocks["counts"]])
-    counts *= np.repeat(blocks["is_corpus"].to_numpy(), sizes)
-    totals = np.split(_added_up(np.concatenate(ngrams), counts), np.cumsum(sizes)[:-1])
-    scored = np.flatnonzero(blocks["is_scored"].to_numpy())
-    answers = pa.array((_packed(totals[block]) for block in scored), pa.binary())
-    return blocks.select(["bucket", "chunk"]).take(scored).append_column("totals", answers)
+    ngrams, counts, sizes = _contents(blocks)
+    return _answers(blocks, _added_up(ngrams, counts), sizes)
+
+
+def relayed_blocks(blocks: pa.Table, n_buckets: int) -> pa.Table:
+    """One relay's blocks, added up and cut anew into narrower buckets."""
+    ngrams, counts, _ = _contents(blocks)
+    distinct, places = np.unique(ngrams, return_inverse=True)
+    return pa.table(_blocks(blocks["relay"][0], distinct, np.bincount(places, counts), n_buckets))
+
+
+def relayed_totals(blocks: pa.Table, answers: pa.Table) -> pa.Table:
+    """Pass the answers that a relay got on to the blocks that it added up."""
+    ngrams, _, sizes = _contents(blocks)
+    return _answers(blocks, _in_order(answers)[np.unique(ngrams, return_inverse=True)[1]], sizes)
 
 
 def chunk_scores(
@@ -113,7 +115,7 @@ def chunk_scores(
     keys = _keys(_unpacked(chunk["words"][0]), lengths, order)
     _, places = np.unique(np.concatenate(keys), return_inverse=True)
     text_places, *ngram_places = np.split(places, np.cumsum([len(some) for some in keys])[:-1])
-    totals = np.concatenate([_unpacked(block) for block in answers.sort_by("bucket")["totals"]])
+    totals = _in_order(answers)
 
     text, positions = np.repeat(np.arange(len(lengths)), lengths), _positions(lengths)
     copies = (totals[text_places] * in_corpus)[text]
@@ -136,6 +138,39 @@ def chunk_scores(
     )
 
 
+def _blocks(
+    chunk: pa.Scalar, ngrams: np.ndarray, counts: np.ndarray, n_buckets: int
+) -> pa.RecordBatch:
+    used, starts = np.unique(_buckets(ngrams, n_buckets), return_index=True)
+    return pa.record_batch(
+        {
+            "bucket": used,
+            "chunk": pa.repeat(chunk, len(used)),
+            "ngrams": [_packed(some) for some in np.split(ngrams, starts[1:])],
+            "counts": [_packed(some) for some in np.split(counts, starts[1:])],
+        }
+    )
+
+
+def _contents(blocks: pa.Table) -> tuple[np.ndarray, np.ndarray, list[int]]:
+    """The blocks' n-grams, what each adds to the corpus's counts, and how many each block has."""
+    ngrams = [_unpacked(block) for block in blocks["ngrams"]]
+    sizes = [len(some) for some in ngrams]
+    counts = np.concatenate([_unpacked(block) for block in blocks["counts"]])
+    return np.concatenate(ngrams), counts * np.repeat(blocks["is_corpus"].to_numpy(), sizes), sizes
+
+
+def _answers(blocks: pa.Table, totals: np.ndarray, sizes: list[int]) -> pa.Table:
+    totals = np.split(totals, np.cumsum(sizes)[:-1])
+    scored = np.flatnonzero(blocks["is_scored"].to_numpy())
+    answers = pa.array((_packed(totals[block]) for block in scored), pa.binary())
+    return blocks.select(["bucket", "chunk"]).take(scored).append_column("totals", answers)
+
+
+def _in_order(answers: pa.Table) -> np.ndarray:
+    return np.concatenate([_unpacked(block) for block in answers.sort_by("bucket")["totals"]])
+
+
 def _keys(words: np.ndarray, lengths: np.ndarray, order: int) -> list[np.ndarray]:
     """The hashes of the whole texts, then those of their n-grams of 1, 2 and so on words."""
     texts = np.split(words, np.cumsum(lengths)[:-1])

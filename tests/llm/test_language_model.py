@@ -9,8 +9,9 @@ from collections import Counter
 import pytest
 import regex
 import xxhash
+from pyspark.sql import functions as F
 
-from loanscape.llm import ngram_tasks
+from loanscape.llm import language_model, ngram_tasks
 from loanscape.llm.language_model import StupidBackoff, score_documents
 from loanscape.llm.queries import language_model_scores
 from tests.llm.support import SMALL, documents, sample
@@ -77,6 +78,23 @@ def test_odd_rows_with_frequent_and_rare_ngrams(spark, setting, order):
     assert unordered(score_documents(docs, model=model)) == brute_force(rows, None, model)
 
 
+def test_no_task_gathers_more_blocks_as_the_corpus_grows(spark, monkeypatch):
+    answered, largest = language_model._answered, Counter()
+
+    def measuring(blocks, n_buckets, n_relays, *others):
+        tasks = blocks.groupBy("bucket", F.pmod(F.xxhash64("chunk"), F.lit(n_relays))).count()
+        largest[n_texts] = max(largest[n_texts], tasks.agg(F.max("count")).first()[0])
+        return answered(blocks, n_buckets, n_relays, *others)
+
+    monkeypatch.setattr(language_model, "_answered", measuring)
+    model = StupidBackoff(hash_slices=1, bucket_ngrams=240, chunk_words=20, fan_out=4)
+    for n_texts in (64, 256):
+        rows = [(n, babble(n, 20)) for n in range(n_texts)]
+        found = score_documents(documents(spark, rows), model=model)
+        assert unordered(found) == brute_force(rows, None, model)
+    assert largest[256] < 1.5 * largest[64] < 48
+
+
 def test_another_corpus_and_empty_tables(spark):
     model = StupidBackoff(min_count=1, hash_slices=1)
     corpus = [(1, "the cat sat on the mat"), (2, "the dog sat on the cat")]
