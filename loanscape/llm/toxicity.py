@@ -5,7 +5,7 @@ are mined from them, which covers the languages and slang that no fixed list kno
 model learns from the whole corpus how accurate and how correlated the voters are. Its posteriors
 then train a linear classifier, which also picks up terms that no voter has.
 
-Texts are never shuffled: only counts of vote patterns and of a bounded sample's terms are.
+Of the whole corpus, only counts of vote patterns are shuffled.
 """
 
 from __future__ import annotations
