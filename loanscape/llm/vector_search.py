@@ -132,7 +132,8 @@ def top_k(
             block.destroy()
         if not scored:
             return small_frame(spark, [], _RESULT)
-        return keep(_ranked_ids(reduce(DataFrame.union, scored), index.rows, k, skip_own_id))
+        scores = reduce(DataFrame.union, scored)
+        return keep(_ranked_ids(scores, index.rows, k, skip_own_id, scratch))
 
 
 def vectors_to_fetch(
@@ -149,11 +150,16 @@ def vectors_to_fetch(
     return scratch.table(in_race.select("query_id", "key", "high"))
 
 
-def _ranked_ids(scored: DataFrame, rows: DataFrame, k: int, skip_own_id: bool) -> DataFrame:
-    """From scored vectors to ranked ids. Of one vector's ids, only the first k + 1 can count."""
+def _ranked_ids(
+    scored: DataFrame, rows: DataFrame, k: int, skip_own_id: bool, scratch: Scratch
+) -> DataFrame:
+    """From scored vectors to ranked ids.
+
+    Only a vector's first k + 1 ids can count, and each task keeps just these before the shuffle.
+    """
     place = F.dense_rank().over(Window.partitionBy("key").orderBy("vec_id"))
-    holders = rows.select("key", "vec_id").join(scored.select("key").distinct(), "key", "left_semi")
-    found = scored.join(holders.withColumn("place", place).where(F.col("place") <= k + 1), "key")
+    holders = rows.select("key", "vec_id", place.alias("place")).where(F.col("place") <= k + 1)
+    found = scored.join(scratch.table(holders), "key")
     if skip_own_id:
         found = found.where("vec_id != query_id")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
