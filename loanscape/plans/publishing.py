@@ -59,6 +59,7 @@ def publish_reports(
 def audit_dashboard(
     spark: SparkSession,
     tables_dir: str,
+    output_dir: str | None = None,
     *,
     dashboard_dir: str,
     filters: ReportFilter | None = None,
@@ -69,9 +70,15 @@ def audit_dashboard(
     ``dashboard_dir`` holds what :func:`publish_reports` wrote, or a ``<report>.parquet`` for each
     report, and is only read. It is held against the stored tables at their latest period, unless
     the ``period`` and ``filters`` of another view are given. A missing report or column raises.
+    The reports are checked side by side, and the findings replace the table ``dashboard_problems``.
     """
     snapshot = Ledger.open(spark, tables_dir).snapshot(filters, period)
-    return dashboard_problems(open_dashboard(spark, dashboard_dir), snapshot)
+    problems = dashboard_problems(open_dashboard(spark, dashboard_dir), snapshot)
+    store, table = TableStore.for_job(spark, output_dir, "audit"), "dashboard_problems"
+    writes = {report: partial(store.write, table, rows) for report, rows in problems.items()}
+    first, *others = concurrently(spark, writes).values()
+    store.commit(replace=[first], append=others)
+    return store.read(table)
 
 
 def assemble_fact(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

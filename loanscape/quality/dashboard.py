@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,14 +29,15 @@ def open_dashboard(spark: SparkSession, location: str) -> Callable[[str], DataFr
     return read
 
 
-def dashboard_problems(dashboard: Callable[[str], DataFrame], snapshot: Snapshot) -> DataFrame:
-    """The :func:`table_differences` of every report, under its name; none if all is right."""
+def dashboard_problems(
+    dashboard: Callable[[str], DataFrame], snapshot: Snapshot
+) -> dict[str, DataFrame]:
+    """The :func:`table_differences` of every report, under its name; empty if all is right."""
     reports = {report.__name__: report for page in PAGES.values() for report in page}
-    problems = (
-        table_differences(dashboard(name), report(snapshot), KEYS.get(report), name)
+    return {
+        name: table_differences(dashboard(name), report(snapshot), KEYS.get(report), name)
         for name, report in reports.items()
-    )
-    return reduce(DataFrame.union, problems)
+    }
 
 
 def table_differences(

@@ -84,7 +84,9 @@ def test_a_dashboard_goes_stale_with_the_next_load(spark, tmp_path):
         ("loans_by_type", None, None, "missing", None, None),
         ("upcoming_maturities", "LN2", None, "extra", None, None),
     } < set(found)
-    assert audit_dashboard(spark, store.root, dashboard_dir=dashboard, period=APRIL).isEmpty()
+    # Held against April, only the newest approval year is stale, since it spans all periods.
+    as_of_april = audit_dashboard(spark, store.root, dashboard_dir=dashboard, period=APRIL)
+    assert {problem[0] for problem in unordered(as_of_april)} == {"loans_year_to_date"}
     assert TableStore(spark, dashboard).version == 1
 
 
