@@ -7,7 +7,7 @@ from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanscape.ledger import Ledger
@@ -22,7 +22,7 @@ from loanscape.operators.dimensions import merged_countries, unseen_projects
 from loanscape.operators.keys import PRESENCE_FLAGS, key_presence
 from loanscape.operators.periods import cluster_by_period, in_periods, periods_of
 from loanscape.plans.inserting import commit_loans, table_writes
-from loanscape.runtime import Scratch, concurrently, small_frame
+from loanscape.runtime import Scratch, concurrently, observed, small_frame
 from loanscape.schema import HISTORY_TABLES, PERIOD, SATELLITES, STAGING_COLUMNS
 from loanscape.sources.store import Part, TableStore, read_table
 from loanscape.sources.warehouse import commit_tables, open_warehouse
@@ -117,12 +117,12 @@ def load_batch(store: TableStore, batch: DataFrame, in_one_commit: bool = False)
         store.commit(append=[write()])
 
     batch = batch.selectExpr(*STAGING_COLUMNS)
-    stored, admitted = Ledger(store.read), Observation()
+    stored = Ledger(store.read)
     rows_per_period = dict(batch.groupBy(PERIOD).count().collect())
     periods = sorted(filter(None, rows_per_period))
     with Scratch(store.spark) as scratch:
         classified = classify_keys(batch, in_periods(stored["loans"], periods), scratch)
-        counted = cluster_by_period(classified).observe(admitted, *map(F.expr, _ADMITTED))
+        counted, admitted = observed(cluster_by_period(classified), *_ADMITTED)
         decided = scratch.table(counted)
         actions = table_writes(store, stored, decided.where("verdict = 'accepted'"), periods)
         if not in_one_commit:

@@ -16,7 +16,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -120,6 +120,22 @@ def _sibling_session(spark: SparkSession, settings: frozenset[tuple[str, str]])
     return sibling
 
 
+def observed(rows: DataFrame, *metrics: str) -> tuple[DataFrame, Observation]:
+    """The rows, and aggregates over them that are worked out during their first action.
+
+    That action runs in a sibling session. In Spark 4.1, a session that has observed anything can no
+    longer be serialized, and then no fitted MLlib model of that session can be applied.
+    """
+    spark, view, observation = rows.sparkSession, f"observed_{uuid.uuid4().hex}", Observation()
+    rows.createGlobalTempView(view)
+    try:
+        schema = spark.conf.get("spark.sql.globalTempDatabase")
+        rows = session_with(spark, {}).table(f"{schema}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+    return rows.observe(observation, *map(F.expr, metrics)), observation
+
+
 def concurrently(
     spark: SparkSession, actions: Mapping[Name, Callable[[], Result]]
 ) -> dict[Name, Result]:

@@ -11,13 +11,13 @@ from functools import partial, reduce
 from typing import TypeVar
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from loanscape.errors import FetchError
 from loanscape.operators.ordered import running_totals
-from loanscape.runtime import Scratch, keep
+from loanscape.runtime import Scratch, keep, observed
 from loanscape.schema import API_COLUMNS, struct_of
 from loanscape.sources import page_fetcher
 
@@ -144,14 +144,14 @@ def pull_wave(
     not count. It raises if a page is too long, or if one after a short page has records.
     """
     spark.dataSource.register(page_fetcher.LedgerPages)
-    pages, outcomes = offset.next_pages(endpoint.connections), Observation()
+    pages = offset.next_pages(endpoint.connections)
     options = {"header": ",".join(API_COLUMNS), "pages": ",".join(map(str, pages))} | vars(endpoint)
     is_odd = f"record_no IS NULL AND NOT n_records <=> {endpoint.page_size:d}"
     outcome_if_odd = f"if({is_odd}, struct(page_no, n_records, failure), NULL)"
-    rows = spark.read.load(format=page_fetcher.LedgerPages.name(), **options).observe(
-        outcomes,
-        F.expr(f"to_json(collect_set({outcome_if_odd})) AS odd"),
-        F.expr("nvl(max(if(n_records > 0, page_no, NULL)), 0) AS last_filled"),
+    rows, outcomes = observed(
+        spark.read.load(format=page_fetcher.LedgerPages.name(), **options),
+        f"to_json(collect_set({outcome_if_odd})) AS odd",
+        "nvl(max(if(n_records > 0, page_no, NULL)), 0) AS last_filled",
     )
     saved = save(rows.where("record_no IS NOT NULL").drop("n_records", "failure"))
 

@@ -7,10 +7,13 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import functions as F
 
 from loanscape import TableStore
 from loanscape.errors import ConcurrentWriteError, LedgerError, MissingTableError
-from loanscape.runtime import Scratch, concurrently, shared_folder
+from loanscape.runtime import Scratch, concurrently, observed, shared_folder
 from loanscape.schema import STORED_TABLES, TABLES
 from loanscape.sources.partitions import period_of, without_periods
 from loanscape.sources.warehouse import create_warehouse, open_warehouse
@@ -112,3 +115,10 @@ def test_concurrent_actions_all_end_before_an_error_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, {1: lambda: 1 / 0, 2: lambda: counts.append(spark.range(5).count())})
     assert counts == [5]
+
+
+def test_observing_leaves_the_callers_models_usable(spark):
+    points = spark.range(5).select(array_to_vector(F.array("id")).alias("features"), "id")
+    rows, observation = observed(points, "sum(id) AS total")
+    assert rows.count() == 5 and observation.get == {"total": 10}
+    assert len(LinearRegression(labelCol="id").fit(points).transform(points).collect()) == 5
