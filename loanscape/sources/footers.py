@@ -7,6 +7,7 @@ asks for it. Both are switched on in a session of their own, so no other job is
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Sequence
 from datetime import date
 
@@ -34,11 +35,12 @@ def greatest_value(
 ) -> date | None:
     """The greatest value of a history table's date column; none if it has no values.
 
-    Spark looks statistics up by a column's position, which is sure only in files that this library
-    wrote. For other files the footers give a candidate, and the few row groups that can reach it
-    confirm it. Files without statistics are scanned.
+    Spark looks statistics up by a column's position, which is sure in files that this library
+    wrote and easy to check in a single file. For other folders the footers give a candidate, and
+    the few row groups that can reach it confirm it. Files without statistics are scanned.
     """
-    values = [_greatest(spark, layout.plain, schema, column, positions_are_sure=False)]
+    as_declared = all(_columns_of_file(spark, path) == schema.names for path in layout.plain)
+    values = [_greatest(spark, layout.plain, schema, column, positions_are_sure=as_declared)]
     if column == PERIOD:
         values += layout.partitions.values()
     else:
@@ -55,6 +57,17 @@ def read_for_footers(spark: SparkSession, folders: Sequence[str], schema: Struct
     return reader.option("recursiveFileLookup", True).parquet(*folders)
 
 
+def _columns_of_file(spark: SparkSession, path: str) -> list[str] | None:
+    """The columns of a Parquet file in their order; none for a folder."""
+    file = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    settings = spark._jsc.hadoopConfiguration()
+    if not file.getFileSystem(settings).isFile(file):
+        return None
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    columns = reader.readFooter(settings, file).getFileMetaData().getSchema().getColumns()
+    return re.findall(r"\[([^][]*)\] ", columns.toString())
+
+
 def _greatest(
     spark: SparkSession,
     folders: Sequence[str],

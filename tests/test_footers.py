@@ -15,7 +15,7 @@ from loanscape.reports.queries import loans_year_to_date
 from loanscape.schema import TABLES
 from loanscape.sources.footers import read_for_footers
 from tests.small_ledger import APRIL, MAY, loan
-from tests.support import arrow_table, plan, tuples, write_tables
+from tests.support import arrow_table, jobs_started, plan, tuples, write_tables
 
 NEWEST = date(2024, 2, 1)
 ROWS = [
@@ -32,6 +32,12 @@ def test_the_maximum_is_pushed_down_without_changing_the_callers_session(spark,
     assert spark.conf.get("spark.sql.parquet.aggregatePushdown") == "false"
 
 
+def test_a_single_plain_file_gives_its_latest_period_in_one_look_at_its_footer(spark, awkward):
+    n_jobs = jobs_started(spark)
+    assert Ledger.open(spark, awkward).latest_period == MAY
+    assert jobs_started(spark) == n_jobs + 1
+
+
 def test_the_newest_year_needs_only_the_footers_of_other_periods(spark, tmp_path):
     warehouse = str(tmp_path / "out")
     compact_warehouse(spark, write_tables(tmp_path / "in", loans=ROWS, loan_dates=ROWS), warehouse)
