@@ -70,15 +70,16 @@ def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
     are different documents. A row without an id stays only if its group has no other. Repeated rows
     stay once, and an empty table stays empty.
     """
-    identity = F.struct(
-        F.isnull("doc_id").alias("lacks_id"), "doc_id", F.xxhash64("text").alias("text_hash")
-    )
+    identity = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
     groups = near_duplicate_groups(docs.select(identity.alias("doc_id"), "text"), **options)
-    name, copy = unused_name(docs, "identity"), unused_name(docs, "copy")
-    firsts = groups.where("doc_id = component_id").select(F.col("doc_id").alias(name))
-    kept = docs.withColumn(name, identity).join(firsts, name, "left_semi")
-    copies = Window.partitionBy(name).orderBy("doc_id")
-    return kept.withColumn(copy, F.row_number().over(copies)).where(f"{copy} = 1").drop(name, copy)
+    # As plain numbers that are never null, the key serves the join and the window in one shuffle.
+    *key, copy = (unused_name(docs, stem) for stem in ("id_hash", "text_hash", "copy"))
+    firsts = groups.where("doc_id = component_id")
+    firsts = firsts.select(F.xxhash64("doc_id.doc_id"), "doc_id.text_hash").toDF(*key)
+    keyed = docs.withColumns(dict(zip(key, map(F.xxhash64, ("doc_id", "text")))))
+    number = F.row_number().over(Window.partitionBy(*key).orderBy("doc_id"))
+    kept = keyed.join(firsts, key, "left_semi").withColumn(copy, number)
+    return kept.where(f"{copy} = 1").drop(*key, copy)
 
 
 def fingerprint(text: str | None, shingle_words: int = 4) -> int:

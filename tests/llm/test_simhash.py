@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from loanscape.llm.golay import fuzzy_keys, nearby_codewords
 from loanscape.llm.queries import near_duplicates
 from loanscape.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups
-from tests.llm.support import SMALL, documents, prose, records, sample
+from tests.llm.support import SMALL, documents, plan_of, prose, records, sample
 from tests.support import sample_tables, unordered
 
 
@@ -86,13 +86,16 @@ def test_a_crowd_of_near_copies_over_small_tiles_and_odd_rows(spark):
     assert len({bits for _, bits, least in found if least == 0}) > 100
 
 
-def test_one_document_of_each_group_stays(spark):
+def test_one_document_of_each_group_stays(spark, setting):
     text, other = prose(3, 800), prose(4, 50)
     rows = [(5, text), (2, text.upper()), (9, f"{text} more"), (7, other), (7, other), (None, "x")]
     rows += [(7, text), (None, other)]
-    docs = documents(spark, rows, "copy", "identity")
+    docs = documents(spark, rows, "copy", "text_hash")
     kept = [(None, "x"), (2, text.upper()), (7, other)]
-    assert unordered(drop_near_duplicates(docs)) == [(*row, "extra", "extra") for row in kept]
+    found = drop_near_duplicates(docs)
+    assert unordered(found) == [(*row, "extra", "extra") for row in kept]
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert plan_of(found.select("*")).count("Exchange") == 2
     assert drop_near_duplicates(docs.limit(0)).count() == 0
     with pytest.raises(ValueError, match="max_distance"):
         near_duplicate_groups(docs, max_distance=5)
