@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from loanscape.llm.bit_codes import Codes, QueryPlanes, random_rotations
+from loanscape.llm.broadcasts import broadcast_with_classes
 from loanscape.llm.integer_vectors import LONG, as_matrix, pair_products
 from loanscape.operators.picking import last_per_key
 from loanscape.runtime import Scratch, keep, small_frame
@@ -151,7 +152,7 @@ def _best_in_bands(
     same_label: bool,
 ) -> DataFrame:
     """The first ``k`` rows of each ``band``, numbered through the block, with their ``rank``."""
-    block = index.sparkSession.sparkContext.broadcast(anchors)
+    block = broadcast_with_classes(index.sparkSession, anchors)
     scan = partial(_scan, block=block, rotations=rotations, k=k, same_label=same_label)
     rank = F.row_number().over(Window.partitionBy("band").orderBy(F.desc("score"), "vec_id"))
     ranked = index.mapInArrow(scan, "band long, vec_id long, score long").withColumn("rank", rank)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanscape.llm.broadcasts import broadcast_with_classes
 from loanscape.llm.columns import per_row
 from loanscape.llm.license_matching import LicenseMatcher
 from loanscape.llm.license_templates import RIGHTS_RESERVED, UNKNOWN, Template, standard_templates
@@ -45,7 +46,7 @@ def scan_licenses(
         raise ValueError("min_similarity must be above zero")
     spark = files.sparkSession
     known = standard_templates() if templates is None else _collected(templates)
-    matcher = spark.sparkContext.broadcast(LicenseMatcher(known, min_similarity))
+    matcher = broadcast_with_classes(spark, LicenseMatcher(known, min_similarity))
     stated = per_row(
         lambda *file: matcher.value.stated_license(*file), "license string, similarity double"
     )

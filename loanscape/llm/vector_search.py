@@ -25,6 +25,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanscape.llm.broadcasts import broadcast_with_classes
 from loanscape.llm.integer_vectors import LONG, as_matrix, pair_products
 from loanscape.runtime import Scratch, keep, small_frame
 
@@ -121,7 +122,7 @@ def top_k(
         for some in batched(in_blocks.toLocalIterator(), per_block):
             ids, vectors = zip(*sorted(some))
             matrix = as_matrix(pa.array(vectors, pa.list_(pa.int64())), dimensions)
-            block = spark.sparkContext.broadcast(QueryBlock(np.array(ids), matrix, k, skip_own_id))
+            block = broadcast_with_classes(spark, QueryBlock(np.array(ids), matrix, k, skip_own_id))
             fetched = vectors_to_fetch(index, block, scratch).join(index.vectors, "key")
             by_bound = fetched.hint("rebalance", "query_id").sortWithinPartitions(
                 "query_id", F.desc("high")
