@@ -28,7 +28,7 @@ _TIDY = "trim(regexp_replace(borrower, ' +', ' '))"
 _NAME = ["country_code", "name"]
 
 # A name needs this many characters for each edit to pass as a typo; short ones differ by design.
-_CHARACTERS_PER_EDIT = 7
+CHARACTERS_PER_EDIT = 7
 # A cut-off name keeps at least this much, and loses more than a typo could.
 _LEAST_KEPT, _LEAST_LOST = 12, 3
 # A qualifier up to this length, like ", Ltd.", is part of the name and not a department.
@@ -37,33 +37,26 @@ _LEGAL_FORM = 8
 
 def name_matches(loans: DataFrame, scratch: Scratch) -> DataFrame:
     """All pairs of normalised borrower names in a country that are one or two edits apart."""
-    names = _named(loans.select("country_code", "borrower").distinct())
+    names = named(loans.select("country_code", "borrower").distinct())
     return near_matches(names.select(*_NAME).distinct(), "country_code", scratch)
 
 
 def resolve_borrowers(loans: DataFrame, scratch: Scratch) -> DataFrame:
     """Per country and normalised ``name``: its ``institution``, the ``link`` to it, and its use."""
     tenures = scratch.table(
-        _named(
+        named(
             loans.groupBy("loan_number", "country_code", "borrower").agg(
                 F.min(PERIOD).alias("first_seen"), F.max(PERIOD).alias("last_seen")
             )
         )
     )
-    spellings = scratch.table(_spellings(tenures, scratch))
-    typos = scratch.table(_typos(spellings, scratch))
-    well_spelled = spellings.join(typos, _NAME, "left_anti")
-    variants = scratch.table(typos.union(_shorter_and_longer(well_spelled, scratch)))
-    corrected = _followed(spellings.withColumn("target", F.col("name")), variants, scratch)
-    corrected = scratch.table(corrected.withColumn("proper", F.col("target")))
-
+    corrected = corrected_spellings(tenures, scratch).withColumn("target", F.col("proper"))
     proper_tenures = tenures.join(corrected.select(*_NAME, "proper"), _NAME)
     renamings = _renamings(proper_tenures.withColumn("name", F.col("proper")))
-    shown = spellings.selectExpr("country_code", "name AS target", "shown AS institution")
+    shown = corrected.selectExpr("country_code", "name AS target", "shown AS institution")
     return (
-        _followed(corrected, renamings, scratch)
+        followed(corrected, renamings, scratch)
         .join(shown, ["country_code", "target"])
-        .join(variants.drop("target"), _NAME, "left")
         .selectExpr(
             *_NAME,
             "institution",
@@ -74,6 +67,21 @@ def resolve_borrowers(loans: DataFrame, scratch: Scratch) -> DataFrame:
     )
 
 
+def corrected_spellings(tenures: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each name with its ``proper`` spelling, the ``link`` to that if any, and its ``shown`` form.
+
+    ``tenures`` says under which ``borrower`` and ``name`` each loan was first and last seen.
+    """
+    spellings = scratch.table(_spellings(tenures, scratch))
+    typos = scratch.table(_typos(spellings, scratch))
+    well_spelled = spellings.join(typos, _NAME, "left_anti")
+    variants = scratch.table(typos.union(_shorter_and_longer(well_spelled, scratch)))
+    corrected = followed(spellings.withColumn("target", F.col("name")), variants, scratch)
+    return scratch.table(
+        corrected.withColumnRenamed("target", "proper").join(variants.drop("target"), _NAME, "left")
+    )
+
+
 def institution_exposure(snapshot: Snapshot, aliases: DataFrame) -> DataFrame:
     """One row per institution: its spellings over time, and its loans and debt at the snapshot."""
     owed = (
@@ -83,7 +91,7 @@ def institution_exposure(snapshot: Snapshot, aliases: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) AS n_loans"), F.expr("sum(borrowers_obligation) AS due"))
     )
     return (
-        aliases.join(_named(owed), _NAME, "left")
+        aliases.join(named(owed), _NAME, "left")
         .groupBy("country_code", "institution")
         .agg(
             F.expr("count(DISTINCT name) AS n_spellings"),
@@ -95,7 +103,8 @@ def institution_exposure(snapshot: Snapshot, aliases: DataFrame) -> DataFrame:
     )
 
 
-def _named(rows: DataFrame) -> DataFrame:
+def named(rows: DataFrame) -> DataFrame:
+    """The rows that have a borrower, with its normalised ``name``."""
     return rows.withColumn("name", F.expr(f"lower({_TIDY})")).where("name != ''")
 
 
@@ -131,7 +140,7 @@ def _typos(spellings: DataFrame, scratch: Scratch) -> DataFrame:
     digits = r"regexp_replace({}, r'\D', '')".format
     pairs = (
         near_matches(spellings, "country_code", scratch)
-        .where(f"least(length(name_a), length(name_b)) >= {_CHARACTERS_PER_EDIT} * distance")
+        .where(f"least(length(name_a), length(name_b)) >= {CHARACTERS_PER_EDIT} * distance")
         .where(f"{digits('name_a')} = {digits('name_b')}")
         .join(standings.toDF("country_code", "name_a", "a"), ["country_code", "name_a"])
         .join(standings.toDF("country_code", "name_b", "b"), ["country_code", "name_b"])
@@ -186,7 +195,7 @@ def _renamings(tenures: DataFrame) -> DataFrame:
     )
 
 
-def _followed(rows: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
+def followed(rows: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
     """Move each row's ``target`` along the links from ``name`` to ``target`` as far as they go."""
     node = "named_struct('country_code', country_code, 'name', {})".format
     chains = links.selectExpr(f"{node('name')} AS node", f"{node('target')} AS target")

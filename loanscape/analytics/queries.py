@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanscape.analytics import borrowers, exposure, history, networks, schedules, sketches
+from loanscape.analytics import borrowers, exposure, history, lineage, networks, schedules, sketches
 from loanscape.filters import ReportFilter
 from loanscape.ledger import Ledger, Snapshot
 from loanscape.runtime import Scratch, keep
@@ -178,3 +178,15 @@ def borrower_master(
     institutions = borrowers.institution_exposure(snapshot, store.read_part(aliases))
     store.commit(replace=[aliases, store.write("institutions", institutions)])
     return store.read("institutions")
+
+
+def borrower_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The renamings, mergers and splits of borrowers, from the archive to the latest snapshot."""
+    with Scratch(spark) as scratch:
+        return keep(lineage.trace(Ledger.open(spark, tables_dir), scratch).successions)
+
+
+def loan_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The loans that passed to another borrower, other than by a renaming, merger or split."""
+    with Scratch(spark) as scratch:
+        return keep(lineage.trace(Ledger.open(spark, tables_dir), scratch).transfers)

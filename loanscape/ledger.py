@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from loanscape.filters import ReportFilter
 from loanscape.operators.periods import periods_of
-from loanscape.schema import DATE, LOAN_KEY, PERIOD, STORED_TABLES, TABLES
+from loanscape.runtime import under_settings
+from loanscape.schema import DATE, HISTORY_TABLES, LOAN_KEY, PERIOD, STORED_TABLES, TABLES
+from loanscape.sources.catalog import JOINS_BY_BUCKET, is_bucketed_by_loan
 from loanscape.sources.footers import greatest_value
 from loanscape.sources.partitions import layout_of, period_of
 from loanscape.sources.store import TableStore
@@ -26,6 +28,8 @@ class Ledger:
     ``read`` may be any function from a name to a DataFrame, such as ``spark.table``.
     """
 
+    is_bucketed = False
+
     def __init__(self, read: Callable[[str], DataFrame]):
         self._read = cache(read)
 
@@ -118,6 +122,19 @@ class CatalogLedger(Ledger):
         listed = self._spark.sql("SHOW PARTITIONS IDENTIFIER(?)", [f"{self._schema}.loans"])
         return sorted(period_of(row.partition) for row in listed.collect())
 
+    @cached_property
+    def is_bucketed(self) -> bool:
+        """Whether every history table is bucketed by loan number, as published ones are."""
+        return all(is_bucketed_by_loan(self._spark, f"{self._schema}.{t}") for t in HISTORY_TABLES)
+
+    def history(self, *tables: str) -> DataFrame:
+        """Bucketed tables meet without a shuffle, here and in later joins to the result.
+
+        That takes a setting which the caller's session is spared: the result is in a sibling one.
+        """
+        rows = super().history(*tables)
+        return under_settings(rows, JOINS_BY_BUCKET) if self.is_bucketed else rows
+
 
 class Snapshot:
     """The ledger at one period, narrowed to the loans that pass the report filters.

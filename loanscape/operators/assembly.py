@@ -15,14 +15,15 @@ def assemble(ledger: Ledger) -> DataFrame:
     code keeps the row, with no guarantor name.
 
     The joins on hot keys come first, while rows are narrow and adaptive execution can split
-    them; the wide joins that follow share one even partitioning by loan key.
+    them; the wide joins that follow share one even partitioning by loan key. Bucketed satellites
+    are not shuffled at all: the loans come to them.
     """
     countries = ledger["countries"]
     guarantors = countries.selectExpr(
         "country_code AS guarantor_country_code", "country AS guarantor"
     )
     named = (
-        ledger["loans"]
+        ledger.history("loans")
         .join(ledger["projects"], "project_id")
         .join(countries, "country_code")
         .join(guarantors, "guarantor_country_code", "left")

@@ -84,11 +84,14 @@ def audit_dashboard(
 def assemble_fact(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Join the six tables into the wide table ``loan_fact``, partitioned by period; return it.
 
-    The loans and satellite rows that found no match are listed in ``unmatched_rows``.
+    The loans and satellite rows that found no match are listed in ``unmatched_rows``. From bucketed
+    tables the wide rows are written where they are joined, as a file for each bucket and period.
     """
     ledger = Ledger.open(spark, tables_dir)
     store = TableStore.for_job(spark, output_dir, "fact")
-    fact = assemble(ledger).drop("is_guarantor").hint("rebalance", PERIOD)
+    fact = assemble(ledger).drop("is_guarantor")
+    if not ledger.is_bucketed:
+        fact = fact.hint("rebalance", PERIOD)
     written = concurrently(
         spark,
         {

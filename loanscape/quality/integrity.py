@@ -193,7 +193,7 @@ def report_reconciliation(ledger: Ledger) -> DataFrame:
     money = f"CAST(nvl({{}}, 0) AS {TOTAL.simpleString()})".format
     lines = ", ".join(f"'{m}', {money(f'all_{m}')}, {money(f'part_{m}')}" for m in _RECONCILED)
     return (
-        ledger["loans"]
+        ledger.history("loans")
         .select(PERIOD)
         .distinct()
         .join(per_period, PERIOD, "left")

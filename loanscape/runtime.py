@@ -120,20 +120,25 @@ def _sibling_session(spark: SparkSession, settings: frozenset[tuple[str, str]])
     return sibling
 
 
+def under_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The rows in a sibling session, whose settings then hold for all that is built on them."""
+    spark, view = rows.sparkSession, f"handed_over_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        schema = spark.conf.get("spark.sql.globalTempDatabase")
+        return session_with(spark, settings).table(f"{schema}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def observed(rows: DataFrame, *metrics: str) -> tuple[DataFrame, Observation]:
     """The rows, and aggregates over them that are worked out during their first action.
 
     That action runs in a sibling session. In Spark 4.1, a session that has observed anything can no
     longer be serialized, and then no fitted MLlib model of that session can be applied.
     """
-    spark, view, observation = rows.sparkSession, f"observed_{uuid.uuid4().hex}", Observation()
-    rows.createGlobalTempView(view)
-    try:
-        schema = spark.conf.get("spark.sql.globalTempDatabase")
-        rows = session_with(spark, {}).table(f"{schema}.{view}")
-    finally:
-        spark.catalog.dropGlobalTempView(view)
-    return rows.observe(observation, *map(F.expr, metrics)), observation
+    observation = Observation()
+    return under_settings(rows, {}).observe(observation, *map(F.expr, metrics)), observation
 
 
 def concurrently(

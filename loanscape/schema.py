@@ -154,6 +154,9 @@ TABLES: dict[str, T.StructType] = {
         old_project_id=T.StringType(),
         new_project_id=T.StringType(),
     ),
+    "borrower_archive": T.StructType(
+        [*struct_of(entry_id=T.LongType()), *ledger_struct(*LOAN_KEY, "country_code", "borrower")]
+    ),
     "report_filters": struct_of(
         filter_id=T.LongType(),
         year_from=T.IntegerType(),

@@ -16,6 +16,15 @@ from loanscape.schema import HISTORY_TABLES, PERIOD, TABLES
 
 _BUCKET_COLUMN = "loan_number"
 
+# By default Spark shuffles for a join on the loan key, since the buckets cover only a part of it.
+JOINS_BY_BUCKET = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
+
+def is_bucketed_by_loan(spark: SparkSession, name: str) -> bool:
+    """Whether a catalog table has buckets, and the loan number alone decides them."""
+    columns = spark.catalog.listColumns(name)
+    return [column.name for column in columns if column.isBucket] == [_BUCKET_COLUMN]
+
 
 def is_declared(spark: SparkSession, schema: str, table: str, folder: str, buckets: int) -> bool:
     """Whether ``schema.table`` stands for the folder. Raises if it stands for something else."""

@@ -102,6 +102,10 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             for change_id in rng.sample(range(500), 90)
         ],
         "report_filters": [_filter_set(rng, filter_id) for filter_id in range(25)],
+        "borrower_archive": [
+            {**_row(rng), "entry_id": entry_id, "end_of_period": date(2020 + entry_id % 3, 12, 31)}
+            for entry_id in range(200)
+        ],
     }
 
 

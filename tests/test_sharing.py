@@ -11,16 +11,20 @@ import duckdb
 import pytest
 
 from loanscape import Ledger, TableStore
-from loanscape.analytics.history import status_spells
+from loanscape.analytics.history import period_flows, portfolio_as_of, status_spells, vintage_curves
 from loanscape.errors import LedgerError
+from loanscape.operators.assembly import assemble
 from loanscape.plans import maintenance
 from loanscape.plans.loading import load_batch
+from loanscape.plans.publishing import assemble_fact
 from loanscape.plans.refreshing import backfill_warehouse, incremental_refresh
 from loanscape.plans.restating import upsert_restated_balances
 from loanscape.plans.sharing import publish_stored_tables
 from loanscape.plans.withdrawing import withdraw_period
+from loanscape.quality.integrity import obligation_mismatches, report_reconciliation
 from loanscape.reports import PAGES
 from loanscape.schema import HISTORY_TABLES, SATELLITES, STORED_TABLES, TABLES
+from loanscape.sources.catalog import JOINS_BY_BUCKET
 from loanscape.sources.files import FileSystem
 from loanscape.sources.warehouse import create_warehouse, open_warehouse, publication_of
 from tests.small_ledger import APRIL, APRIL_ROWS, JUNE, MAY, MAY_ROWS, loan
@@ -114,6 +118,51 @@ def test_reports_after_a_second_load_join_without_a_shuffle(spark, store, settin
         assert tuples(found) == tuples(report(Ledger(store.read).snapshot(period=MAY)))
 
 
+def shuffle_keys(rows) -> list[str]:
+    return re.findall(r"Exchange hashpartitioning\((.*?)\)", re.sub(r"#\d+", "", plan(rows)))
+
+
+def test_joins_over_all_periods_leave_the_satellites_in_their_buckets(spark, store, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    location = f"catalog:{publication_of(store).schema}"
+    assert Ledger.open(spark, location).history(*HISTORY_TABLES).count() == 2
+    load_batch(store, frame(spark, "import_data", LATE_AND_NEW))
+    bucketed, plain = Ledger.open(spark, location), Ledger(store.read)
+
+    assert not shuffle_keys(bucketed.history(*HISTORY_TABLES))
+    assert len(shuffle_keys(plain.history(*HISTORY_TABLES))) == 4
+    # Only the narrow loans rows move, back from a join to a dimension that is not broadcast.
+    for query, n_shuffles in {
+        period_flows: 0,
+        vintage_curves: 0,
+        obligation_mismatches: 0,
+        (lambda ledger: portfolio_as_of(ledger, MAY)): 0,
+        report_reconciliation: 1,
+        assemble: 1,
+    }.items():
+        found = query(bucketed)
+        assert sum("loan_number" in keys for keys in shuffle_keys(found)) == n_shuffles, query
+        assert unordered(found) == unordered(query(plain))
+    assert all(spark.conf.get(name) != value for name, value in JOINS_BY_BUCKET.items())
+
+
+def test_the_wide_table_is_written_from_the_buckets_without_a_shuffle(spark, store):
+    load_batch(store, frame(spark, "import_data", LATE_AND_NEW))
+    with mock.patch.object(TableStore, "write", autospec=True, side_effect=TableStore.write) as spy:
+        fact = assemble_fact(spark, f"catalog:{publication_of(store).schema}")
+    written = {call.args[1]: call.args[2] for call in spy.call_args_list}
+    assert not shuffle_keys(written["loan_fact"])
+    assert fact.count() == 8 and unordered(fact) == unordered(assemble_fact(spark, store.root))
+
+
+def test_catalog_tables_without_buckets_are_joined_as_usual(spark, store):
+    spark.sql("CREATE SCHEMA unbucketed")
+    for table in HISTORY_TABLES:
+        store.read(table).write.saveAsTable(f"unbucketed.{table}", partitionBy="end_of_period")
+    rows = Ledger.open(spark, "catalog:unbucketed").history(*HISTORY_TABLES)
+    assert rows.sparkSession is spark and rows.count() == 2
+
+
 def test_no_step_of_an_update_shows_a_loan_without_its_other_rows(spark, store, shared):
     move, n_loans_seen = FileSystem.move, set()
 
