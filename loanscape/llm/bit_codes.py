@@ -7,23 +7,57 @@ query is rounded to a few bit planes, so its product with a code is a handful of
 By Cauchy-Schwarz, what the code misses of the vector changes the product by at most the two lengths
 multiplied, and likewise for the query's rounding. This bound always holds, but one code leaves 60 %
 of a vector's length open. So what is left is coded again under another rotation, a few times over.
+
+A rotation is no dense matrix but a few steps of random signs, shuffles and small Hadamard
+transforms, after Ailon and Chazelle (2006). Its size and cost follow the dimension, not its square.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 
 _QUERY_BITS = 6
 # Intervals are widened by this share of the lengths' product, far more than floats can be off.
 _ROUNDING_MARGIN = 1e-9
+_WORD_BITS = 64
+# Orthogonal and symmetric, so it is its own inverse.
+_HADAMARD = reduce(np.kron, [np.array([[1.0, 1.0], [1.0, -1.0]])] * 6) / math.sqrt(_WORD_BITS)
+
+
+@dataclass(frozen=True)
+class Rotation:
+    """An orthogonal map of vectors padded to whole words: per step, an order and its signs."""
+
+    orders: np.ndarray
+    signs: np.ndarray
+
+    def turn(self, vectors: np.ndarray) -> np.ndarray:
+        for order, signs in zip(self.orders, self.signs):
+            vectors = _mixed(vectors[:, order] * signs)
+        return vectors
+
+    def turn_back(self, vectors: np.ndarray) -> np.ndarray:
+        for order, signs in zip(self.orders[::-1], self.signs[::-1]):
+            vectors = (_mixed(vectors) * signs)[:, np.argsort(order)]
+        return vectors
 
 
-def random_rotations(dimensions: int, n_codes: int, seed: int) -> np.ndarray:
-    """One orthogonal matrix for each code."""
-    gaussian = np.random.default_rng(seed).standard_normal((n_codes, dimensions, dimensions))
-    return np.linalg.qr(gaussian).Q
+Rotations = Sequence[Rotation]
+
+
+def random_rotations(dimensions: int, n_codes: int, seed: int) -> Rotations:
+    """One for each code, with two steps more than it takes a component to reach all others."""
+    chance, width = np.random.default_rng(seed), dimensions + -dimensions % _WORD_BITS
+    places = np.tile(np.arange(width), (math.ceil(math.log(width, _WORD_BITS)) + 2, 1))
+    return [
+        Rotation(chance.permuted(places, axis=1), chance.choice(np.int8([-1, 1]), places.shape))
+        for _ in range(n_codes)
+    ]
 
 
 @dataclass(frozen=True)
@@ -35,15 +69,15 @@ class Codes:
     residuals: np.ndarray
 
     @staticmethod
-    def of(vectors: np.ndarray, rotations: np.ndarray) -> Codes:
-        left, bits, alignments = vectors.astype(np.float64), [], []
+    def of(vectors: np.ndarray, rotations: Rotations) -> Codes:
+        left, bits, alignments = _padded(vectors), [], []
         margins = _ROUNDING_MARGIN * np.linalg.norm(left, axis=1)
         for rotation in rotations:
-            turned = left @ rotation
-            direction = np.where(turned > 0, 1, -1) / np.sqrt(len(rotation))
+            turned = rotation.turn(left)
+            direction = np.where(turned > 0, 1, -1) / np.sqrt(turned.shape[1])
             bits.append(_in_words(turned > 0))
             alignments.append(np.sum(turned * direction, axis=1))
-            left = left - (alignments[-1][:, None] * direction) @ rotation.T
+            left = left - rotation.turn_back(alignments[-1][:, None] * direction)
         residuals = np.linalg.norm(left, axis=1) + margins
         return Codes(np.stack(bits, axis=1), np.stack(alignments, axis=1), residuals)
 
@@ -51,8 +85,9 @@ class Codes:
 class QueryPlanes:
     """Queries, turned like each code and rounded to odd multiples of half a step."""
 
-    def __init__(self, queries: np.ndarray, rotations: np.ndarray):
-        turned, middle = queries.astype(np.float64) @ rotations, (2**_QUERY_BITS - 1) / 2
+    def __init__(self, queries: np.ndarray, rotations: Rotations):
+        queries, middle = _padded(queries), (2**_QUERY_BITS - 1) / 2
+        turned = np.stack([rotation.turn(queries) for rotation in rotations])
         steps = np.abs(turned).max(axis=2, keepdims=True) / middle
         levels = np.rint(turned / np.where(steps > 0, steps, 1) + middle).astype(np.int32)
         self._lengths = np.linalg.norm(turned[0], axis=1)
@@ -77,6 +112,14 @@ class QueryPlanes:
         return estimates - radii, estimates + radii
 
 
+def _padded(vectors: np.ndarray) -> np.ndarray:
+    return np.pad(vectors.astype(np.float64), [(0, 0), (0, -vectors.shape[1] % _WORD_BITS)])
+
+
+def _mixed(vectors: np.ndarray) -> np.ndarray:
+    return (vectors.reshape(-1, _WORD_BITS) @ _HADAMARD).reshape(vectors.shape)
+
+
 def _in_words(bits: np.ndarray) -> np.ndarray:
     """The last axis packed into 64-bit words."""
     packed = np.packbits(bits, axis=-1)

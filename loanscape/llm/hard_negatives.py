@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from loanscape.llm.bit_codes import Codes, QueryPlanes, random_rotations
+from loanscape.llm.bit_codes import Codes, QueryPlanes, Rotations, random_rotations
 from loanscape.llm.broadcasts import broadcast_with_classes
 from loanscape.llm.integer_vectors import LONG, as_matrix, pair_products
 from loanscape.operators.picking import last_per_key
@@ -36,6 +36,8 @@ _INDEX = """vec_id long, label long, vector array<long>,
     bits array<long>, alignments array<double>, residual double"""
 # Intervals are worked out for square tiles of this many anchors and rows.
 _TILE = 256
+# A task turns and codes this many components at a time.
+_CODED_AT_ONCE = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -89,7 +91,8 @@ def mine_hard_negatives(
     label and vector. Other columns serve only ``is_anchor``, and an empty table gives no rows.
 
     ``n_codes`` per vector and ``seed`` change only how many pairs are scored. A block of anchors
-    holds at most ``block_components`` numbers and takes two scans of the index.
+    holds at most ``block_components`` numbers and takes two scans of the index. Besides these
+    blocks only the rotations are broadcast, each about the size of five vectors.
     """
     spark = rows.sparkSession
     typed = [F.col(name).cast("long") for name in ("vec_id", "label")]
@@ -98,8 +101,9 @@ def mine_hard_negatives(
     with Scratch(spark) as scratch:
         usable = scratch.table(usable)
         dimensions = usable.selectExpr("max(size(vector))").first()[0] or 1
-        rotations = spark.sparkContext.broadcast(random_rotations(dimensions, n_codes, seed))
-        coded = usable.drop("is_anchor").mapInArrow(partial(_coded, rotations=rotations), _INDEX)
+        rotations = broadcast_with_classes(spark, random_rotations(dimensions, n_codes, seed))
+        encode = partial(_coded, dimensions=dimensions, rotations=rotations)
+        coded = usable.drop("is_anchor").mapInArrow(encode, _INDEX)
         search = partial(_best_in_bands, scratch.table(coded), rotations, scratch)
 
         anchors = usable.where("is_anchor").drop("is_anchor")
@@ -145,7 +149,7 @@ def _bands_of(
 
 def _best_in_bands(
     index: DataFrame,
-    rotations: Broadcast[np.ndarray],
+    rotations: Broadcast[Rotations],
     scratch: Scratch,
     anchors: Anchors,
     k: int,
@@ -161,13 +165,17 @@ def _best_in_bands(
     return best
 
 
-def _coded(rows: Batches, rotations: Broadcast[np.ndarray]) -> Batches:
+def _tiles(rows: Batches, size: int) -> Batches:
+    return (batch[at : at + size] for batch in rows for at in range(0, len(batch), size))
+
+
+def _coded(rows: Batches, dimensions: int, rotations: Broadcast[Rotations]) -> Batches:
     def lists(numbers: np.ndarray) -> pa.ListArray:
         offsets = np.arange(len(numbers) + 1, dtype=np.int32) * numbers[0].size
         return pa.ListArray.from_arrays(offsets, numbers.ravel())
 
-    for batch in rows:
-        codes = Codes.of(as_matrix(batch["vector"], rotations.value.shape[1]), rotations.value)
+    for batch in _tiles(rows, max(_CODED_AT_ONCE // dimensions, 1)):
+        codes = Codes.of(as_matrix(batch["vector"], dimensions), rotations.value)
         yield (
             batch.append_column("bits", lists(codes.bits.view(np.int64)))
             .append_column("alignments", lists(codes.alignments))
@@ -178,7 +186,7 @@ def _coded(rows: Batches, rotations: Broadcast[np.ndarray]) -> Batches:
 def _scan(
     index: Batches,
     block: Broadcast[Anchors],
-    rotations: Broadcast[np.ndarray],
+    rotations: Broadcast[Rotations],
     k: int,
     same_label: bool,
 ) -> Batches:
@@ -188,7 +196,7 @@ def _scan(
         first: BandSearch(anchors[first : first + _TILE], rotations.value, k, same_label)
         for first in range(0, len(anchors.ids), _TILE)
     }
-    for tile in (batch[at : at + _TILE] for batch in index for at in range(0, len(batch), _TILE)):
+    for tile in _tiles(index, _TILE):
         alignments = tile["alignments"].flatten().to_numpy().reshape(len(tile), -1)
         bits = tile["bits"].flatten().to_numpy().view(np.uint64).reshape(*alignments.shape, -1)
         codes = Codes(bits, alignments, tile["residual"].to_numpy())
@@ -203,7 +211,7 @@ def _scan(
 class BandSearch:
     """The ``best`` rows so far in some anchors' bands, as three arrays: band, id and score."""
 
-    def __init__(self, anchors: Anchors, rotations: np.ndarray, k: int, same_label: bool):
+    def __init__(self, anchors: Anchors, rotations: Rotations, k: int, same_label: bool):
         self._anchors, self._k, self._same_label = anchors, k, same_label
         self._planes = QueryPlanes(anchors.vectors, rotations)
         # Once a band has k rows, its floor rises to the score of the last.

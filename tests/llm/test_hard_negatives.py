@@ -96,3 +96,24 @@ def test_the_intervals_spare_most_exact_scores(monkeypatch):
     in_band = [score for score in vectors @ vectors[0] if score <= 24_000]
     assert search.best[2, :10].tolist() == sorted(in_band, reverse=True)[:10]
     assert len(scored) < 0.2 * 4 * 8192
+
+
+@pytest.mark.parametrize("dimensions", [64, 768, 8192])
+def test_a_rotation_is_small_keeps_products_and_spreads_single_components(dimensions):
+    rotations = random_rotations(dimensions, 4, seed=2)
+    units = np.eye(40, dimensions)
+    turned = rotations[0].turn(units)
+    assert np.allclose(turned @ turned.T, np.eye(40))
+    assert np.allclose(rotations[0].turn_back(turned), units)
+    assert rotations[0].orders.nbytes + rotations[0].signs.nbytes < 6 * units[0].nbytes
+    # Under a uniformly random rotation, each code leaves sqrt(1 - 2 / pi) of the length.
+    left_over = Codes.of(units, rotations).residuals.mean()
+    assert left_over == pytest.approx((1 - 2 / math.pi) ** 2, rel=0.1)
+
+
+def test_one_very_long_vector_among_short_ones(spark):
+    chance = random.Random(8)
+    rows = [(n, n % 2, [chance.randint(0, 9) for _ in range(8)]) for n in range(60)]
+    rows.append((60, 0, [chance.randint(0, 9) for _ in range(30_000)]))
+    found = mine_hard_negatives(small_frame(spark, rows, ROWS), F.col("vec_id") % 20 == 0)
+    assert unordered(found) == brute_force(rows, rows[::20], MiningRules()) != []
