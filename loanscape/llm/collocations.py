@@ -56,7 +56,7 @@ def mine_collocations(
     A-Z are lower-cased, punctuation and line ends part pieces, and spaces and tabs part words.
     Overlapping occurrences and repeated rows all count. A null text is empty, a null language is
     'und', other columns are ignored, and an empty table gives no rows. A task needs about twenty
-    times the bytes of its longest text. While counting, the session's Arrow batches are made small.
+    times the bytes of its longest text. No setting of the caller's session is changed.
     """
     # Spelled in hexadecimal, any language is a single word in a key.
     texts = docs.select(F.hex(F.nvl("lang", F.lit(UNKNOWN_LANGUAGE))).alias("group"), "text")

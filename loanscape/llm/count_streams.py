@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from loanscape.llm.ngram_runs import Run
 from loanscape.llm.words import split_words, text_chunks
-from loanscape.runtime import Scratch, session_settings
+from loanscape.runtime import Scratch, under_settings
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -73,9 +73,9 @@ def frequent_ngrams(
     ``texts`` has a ``group`` without spaces and a ``text``, which is split after ``translation``
     as by :func:`~loanscape.llm.words.split_words`. No n-gram crosses the end of a line.
     """
-    spark = texts.sparkSession
+    texts = under_settings(texts, _SMALL_BATCHES)
     first_runs = partial(_first_runs, translation=translation, order=order, layout=layout)
-    with Scratch(spark) as sorting, session_settings(spark, _SMALL_BATCHES):
+    with Scratch(texts.sparkSession) as sorting:
         runs = _written(texts.mapInArrow(first_runs, _RUNS), sorting)
         n_records = runs.selectExpr("nvl(sum(size), 1)").first()[0]
         n_spans, runs_per_span = 1, math.ceil(n_records / layout.run_records)
