@@ -151,6 +151,18 @@ def test_downloads_are_split_whatever_their_quotes_and_line_ends(spark, scratch,
     assert min(n for _, n in tuples(pieces.distinct().groupBy("file_path").count())) > 5
 
 
+def test_lines_may_end_in_a_lone_carriage_return(spark, scratch, setting, tmp_path):
+    setting("spark.sql.files.maxPartitionBytes", "300")
+    records = ['"na\rme",n', *(f'"a\rb\nc",{number}' for number in range(100))]
+    plain = [f"{number},x" for number in range(200)]
+    files = {"a b": (records, "\r"), "c": (records, "\n"), "d": (plain, "\r"), "e": (plain, "\r\n")}
+    for name, (lines, line_end) in files.items():
+        (tmp_path / f"{name}.csv").write_bytes(line_end.join([*lines, ""]).encode())
+    found = read_downloads(spark, str(tmp_path), scratch, lines_per_piece=7)
+    by_file = unordered(found.select("file_path", "record_no", "record_text"))
+    assert [row[1:] for row in by_file] == [*enumerate(records)] * 2 + [*enumerate(plain)] * 2
+
+
 def test_pieces_agree_with_a_sequential_reader_wherever_they_are_cut(spark, scratch, tmp_path):
     chance, wanted = random.Random(4), []
     for number in range(10, 40):
