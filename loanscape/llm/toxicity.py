@@ -5,6 +5,11 @@ are mined from them, which covers the languages and slang that no fixed list kno
 model learns from the whole corpus how accurate and how correlated the voters are. Its posteriors
 then train a linear classifier, which also picks up terms that no voter has.
 
+Abuse is rare in most corpora, so a uniform sample would hold next to none. The classifier's sample
+is therefore drawn evenly from the texts that the label model suspects, the near misses that it
+clears despite a vote, and the rest. That choice depends on the text alone, so it leaves the
+probability of a label given the text as it is and needs no weights.
+
 Of the whole corpus, only counts of vote patterns are shuffled.
 """
 
@@ -106,9 +111,9 @@ def fit_toxicity(
     and those without a document are ignored, and a repeated one counts once.
 
     The label model counts the votes on all documents. Lexicons are mined from at most ``max_rows``
-    labelled ones. The classifier is fitted on as many of all, with at most ``max_terms`` terms and
-    a ridge ``penalty``. Both samples go by hash, so partitioning does not change them, and take a
-    repeated row once. With no documents, every text scores one half.
+    labelled ones. The classifier is fitted on as many texts of all, copies counting once, with at
+    most ``max_terms`` terms and a ridge ``penalty``. Both samples go by hash, so partitioning does
+    not change them. With no documents, every text scores one half.
     """
     voters = list(standard_voters() if voters is None else voters)
     docs = docs.select("doc_id", "text")
@@ -122,11 +127,11 @@ def fit_toxicity(
             voters += graded_voters("mined_terms", frozenset(mined))
         if not 0 < len(voters) <= MAX_VOTERS:
             raise ValueError(f"there must be 1 to {MAX_VOTERS} voters, the mined ones included")
-        label_model = _label_model(docs, labelled, voters)
+        voted = scratch.table(docs.select(F.xxhash64("text").alias("text_hash"), _pattern(voters)))
+        label_model = _label_model(voted, labelled, voters)
 
-        posterior = _of_texts(lambda texts: label_model.posterior(_votes(texts, voters)), "double")
-        sample = _drawn(docs, max_rows, scratch)
-        sample = scratch.table(sample.withColumn("label", posterior("text")))
+        judged = scratch.table(voted.withColumn("label", _posterior(label_model)))
+        sample = scratch.table(_even_sample(docs, _strata(judged, voters), max_rows, scratch))
         lexicons = [v.terms for v in voters if isinstance(v, LexiconVoter) and v.side == TOXIC]
         lexicons = tuple(dict.fromkeys([frozenset().union(*lexicons), *lexicons]))
         features = Features(lexicons, tuple(_telling_terms(sample, max_terms)))
@@ -170,23 +175,57 @@ def _labelled_sample(
     return chosen.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
 
 
-def _votes(texts: Texts, voters: Sequence[Voter]) -> np.ndarray:
-    return np.column_stack([voter.votes(texts) for voter in voters])
+def _strata(judged: DataFrame, voters: Sequence[Voter]) -> list[DataFrame]:
+    """The suspected texts, those that are cleared despite a toxic vote, and all others."""
+    toxic_bits = sum(1 << bit for bit, voter in enumerate(voters) if voter.side == TOXIC)
+    cleared, is_accused = judged.where("label < 0.5"), F.expr(f"pattern & {toxic_bits} > 0")
+    return [judged.where("label >= 0.5"), cleared.where(is_accused), cleared.where(~is_accused)]
+
+
+def _even_sample(
+    docs: DataFrame, strata: Sequence[DataFrame], max_rows: int, scratch: Scratch
+) -> DataFrame:
+    """The ``text`` and ``label`` of as many rows from each stratum; a small one leaves its room."""
+    chosen = strata[0].limit(0)
+    for n_done, stratum in enumerate(sorted(strata, key=lambda rows: rows.count())):
+        share = (max_rows - chosen.count()) // (len(strata) - n_done)
+        chosen = chosen.union(_drawn(stratum, share, scratch))
+    texts = docs.join(F.broadcast(chosen), F.xxhash64("text") == F.col("text_hash"))
+    return texts.groupBy("text_hash", "label").agg(F.max("text").alias("text"))
+
+
+def _pattern(voters: Sequence[Voter]) -> Column:
+    """The votes on a ``text`` as one number, with a bit for each voter."""
+
+    def packed(texts: Texts) -> np.ndarray:
+        return sum(voter.votes(texts).astype(np.int64) << bit for bit, voter in enumerate(voters))
+
+    return _of_texts(packed, "long")("text").alias("pattern")
+
+
+def _votes(patterns: np.ndarray, n_voters: int) -> np.ndarray:
+    return (patterns[:, None] >> np.arange(n_voters) & 1).astype(bool)
+
+
+def _posterior(model: LabelModel) -> Column:
+    def apply(patterns: pa.Array) -> pa.Array:
+        distinct, places = np.unique(patterns.to_numpy(), return_inverse=True)
+        return pa.array(model.posterior(_votes(distinct, len(model.parents))).round(9)[places])
+
+    return F.arrow_udf(apply, "double")("pattern")
 
 
-def _label_model(docs: DataFrame, labelled: DataFrame, voters: Sequence[Voter]) -> LabelModel:
-    """Count all documents by pattern of votes; the labelled ones move over to their label."""
-    bits = 1 << np.arange(len(voters))
-    pattern = _of_texts(lambda texts: _votes(texts, voters) @ bits, "long")("text").alias("pattern")
-    moves = labelled.select(pattern, "label").selectExpr(
+def _label_model(voted: DataFrame, labelled: DataFrame, voters: Sequence[Voter]) -> LabelModel:
+    """Count all documents by ``pattern`` of votes; the labelled ones move over to their label."""
+    moves = labelled.select(_pattern(voters), "label").selectExpr(
         "pattern", f"stack(2, int(label), 1, {UNLABELLED}, -1) AS (label, n)"
     )
-    everything = moves.union(docs.select(pattern, F.lit(UNLABELLED), F.lit(1)))
+    everything = moves.union(voted.select("pattern", F.lit(UNLABELLED), F.lit(1)))
     tally = everything.groupBy("pattern", "label").sum("n").toArrow()
     tally = tally.sort_by([("pattern", "ascending"), ("label", "ascending")])
     patterns, labels, counts = (column.to_numpy() for column in tally.columns)
     sides = [voter.side for voter in voters]
-    return fit_label_model((patterns[:, None] & bits) > 0, counts, sides, labels)
+    return fit_label_model(_votes(patterns, len(voters)), counts, sides, labels)
 
 
 def _telling_terms(sample: DataFrame, max_terms: int) -> list[str]:

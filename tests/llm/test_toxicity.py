@@ -12,13 +12,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from loanscape.llm import queries
+from loanscape.llm import queries, toxicity
 from loanscape.llm.label_model import UNLABELLED, fit_label_model, sigmoid
 from loanscape.llm.toxicity import fit_toxicity, score_toxicity, soft_logistic
 from loanscape.llm.toxicity_voters import PASSAGE_WORDS, Texts, standard_voters
 from loanscape.runtime import small_frame
 from tests.llm.support import documents, plan_of, prose, records, sample
-from tests.support import sample_tables, tuples
+from tests.support import sample_tables, tuples, unordered
 
 LABELS = "doc_id long, label int"
 
@@ -116,6 +116,27 @@ def test_without_labels_it_learns_a_word_that_no_voter_knows_and_scores_odd_rows
     assert scored.columns == docs.columns and "Exchange" not in plan_of(scored)
 
 
+def test_rare_abuse_is_learnt_from_a_small_sample_of_distinct_texts(spark, monkeypatch):
+    abuse, samples, fit = "Stupid, pathetic, worthless loser.", [], toxicity._fit_classifier
+
+    def watching(rows, *settings):
+        samples.append(sorted(row["text"] for row in records(rows)))
+        return fit(rows, *settings)
+
+    monkeypatch.setattr(toxicity, "_fit_classifier", watching)
+    rows = [(n, f"{prose(n, 40)} {abuse * (n % 400 == 0)}") for n in range(4000)]
+    rows += [(n, rows[1][1]) for n in range(4000, 6000)]
+    docs = documents(spark, rows, "text_hash")
+    model = fit_toxicity(docs, max_rows=60)
+    flagged = score_toxicity(docs, model).where("score >= 0.5").select("doc_id")
+    assert unordered(flagged) == [(n,) for n in range(0, 4000, 400)]
+
+    fit_toxicity(docs.repartition(5), max_rows=60)
+    drawn, drawn_again = samples
+    assert drawn == drawn_again and len(set(drawn)) == len(drawn) <= 60
+    assert sum(abuse in text for text in drawn) == 10
+
+
 def test_odd_labels_and_empty_tables(spark):
     docs = documents(spark, [(1, "some text"), (2, "more text")])
     labels = small_frame(spark, [(1, 0), (1, 1), (2, 7), (2, None), (None, 1), (3, 1)], LABELS)
