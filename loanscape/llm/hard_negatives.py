@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from itertools import batched
 
 import numpy as np
@@ -26,7 +26,7 @@ from loanscape.llm.bit_codes import Codes, QueryPlanes, Rotations, random_rotati
 from loanscape.llm.broadcasts import broadcast_with_classes
 from loanscape.llm.integer_vectors import LONG, as_matrix, pair_products
 from loanscape.operators.picking import last_per_key
-from loanscape.runtime import Scratch, keep, small_frame
+from loanscape.runtime import Scratch, small_frame
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -122,10 +122,11 @@ def mine_hard_negatives(
                 search(banded, rules.n_negatives, same_label=False)
                 .withColumnsRenamed({"vec_id": "negative_id", "score": "negative_score"})
                 .join(F.broadcast(scratch.table(small_frame(spark, named, names))), "band")
-                .drop("band")
+                .select(triples[0].columns)
             )
         rotations.destroy()
-        return keep(reduce(DataFrame.unionByName, triples))
+        # A union would broadcast the names of all blocks at once, so they are written in turn.
+        return Scratch(spark, "result").table(*triples)
 
 
 def _unbounded_anchors(rows: Sequence[Row], dimensions: int) -> Anchors:

@@ -15,8 +15,8 @@ from loanscape.llm.bit_codes import Codes, QueryPlanes, random_rotations
 from loanscape.llm.hard_negatives import Anchors, BandSearch, MiningRules, mine_hard_negatives
 from loanscape.llm.integer_vectors import pair_products
 from loanscape.llm.queries import training_triples
-from loanscape.runtime import small_frame
-from tests.llm.support import sample, with_clashes
+from loanscape.runtime import Scratch, small_frame
+from tests.llm.support import plan_of, sample, with_clashes
 from tests.support import unordered
 
 ROWS = "vec_id long, label int, vector array<long>"
@@ -69,6 +69,21 @@ def test_ties_odd_rows_and_several_blocks(spark, setting):
     assert mine_hard_negatives(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_no_job_broadcasts_more_than_one_block_of_anchors(spark, monkeypatch):
+    plans, write = [], Scratch.table
+
+    def watching(scratch, *parts):
+        plans.extend(map(plan_of, parts))
+        return write(scratch, *parts)
+
+    monkeypatch.setattr(Scratch, "table", watching)
+    rows = [(n, n % 2, [n, 20 - n]) for n in range(21)]
+    table, is_anchor = small_frame(spark, rows, ROWS), F.col("vec_id") % 10 == 0
+    found = mine_hard_negatives(table, is_anchor, block_components=1)
+    assert unordered(found) == brute_force(rows, rows[::10], MiningRules()) != []
+    assert max(plan.count("BroadcastExchange") for plan in plans) == 1
+
+
 @pytest.mark.parametrize("dimensions, n_codes", [(1, 1), (2, 6), (64, 1), (70, 4), (200, 3)])
 def test_every_interval_holds_the_exact_product(dimensions, n_codes):
     chance = np.random.default_rng(dimensions)
