@@ -6,10 +6,12 @@ import random
 import re
 from collections import Counter
 
+import duckdb
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from loanscape.definitions import definition
 from loanscape.llm import collocations, count_streams, queries
 from loanscape.llm.collocations import PhraseRules, mine_collocations
 from loanscape.llm.count_streams import StreamLayout
@@ -17,7 +19,7 @@ from loanscape.llm.ngram_runs import Run
 from loanscape.llm.words import split_words, text_chunks
 from loanscape.runtime import small_frame
 from tests.llm.support import sample, with_clashes
-from tests.support import sample_tables, tuples, unordered
+from tests.support import assert_same_rows, sample_tables, tuples, unordered
 
 UNCHANGED = bytes(range(256))
 
@@ -65,6 +67,15 @@ def test_sample_documents(spark):
     assert {kind for name, kind in found.dtypes if name not in ("lang", "phrase")} == {"bigint"}
 
 
+def test_the_larger_sample_matches_the_sql(spark):
+    tables = sample_tables("sf0.1")
+    with duckdb.connect() as database:
+        database.read_parquet(f"{tables}/documents.parquet").create_view("documents")
+        wanted = database.sql(definition("best_collocations")).to_arrow_table()
+    assert max(wanted["rank"].to_pylist()) == PhraseRules().top
+    assert_same_rows(queries.collocations(spark, tables).toArrow(), wanted)
+
+
 def test_odd_rows_in_small_runs_and_several_passes(spark):
     chance = random.Random(5)
     words = ["a", "A", "a\x01", "a-", "b", "É", "é", "～", "😀", " ", "x y z", "c,", "\td\r"]
