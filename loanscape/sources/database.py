@@ -31,6 +31,8 @@ _RENAMINGS = {
     "mysql": "RENAME TABLE {old} TO {new}",
     "sqlserver": "EXEC sp_rename '{old}', '{name}'",
 }
+# Databases that commit every definition at once, but rename several tables in one atomic statement.
+_RENAMES_TOGETHER = ("jdbc:mysql:", "jdbc:mariadb:")
 _SLICE = "slice_no"
 _SPLIT_COLUMN = "board_approval_date"
 _WRITE_ATTEMPTS = 3
@@ -89,13 +91,20 @@ class Database:
         form = _RENAMINGS.get(self.url.split(":")[1], "ALTER TABLE {old} RENAME TO {name}")
         return form.format(old=old, new=new, name=new.rpartition(".")[2])
 
+    def swapping(self, table: str, shadow: str, retired: str) -> list[str]:
+        """The statements that rename ``table`` to ``retired`` and give its name to ``shadow``."""
+        if self.url.startswith(_RENAMES_TOGETHER):
+            return [f"{self.renaming(table, retired)}, {shadow} TO {table}"]
+        return [self.renaming(table, retired), self.renaming(shadow, table)]
+
 
 def write_staging(rows: DataFrame, database: Database, table: str = "import_data") -> None:
     """Replace the table with a new one that has the 33 typed columns and holds ``rows``.
 
     The rows go to a shadow table in one slice per connection, each in one transaction. A task whose
     executor is lost just after its commit runs again and doubles its slice; only such a slice is
-    then deleted and written anew. The earlier table stays readable until the shadow takes its name.
+    then deleted and written anew. The earlier table stays readable until the shadow takes its name,
+    and is dropped only after that, so a swap that fails loses nothing.
     """
     shadow, spark = f"{table}_{uuid.uuid4().hex[:8]}", rows.sparkSession
     slice_no = f"int(monotonically_increasing_id() % {database.connections:d}) AS {_SLICE}"
@@ -105,13 +114,27 @@ def write_staging(rows: DataFrame, database: Database, table: str = "import_data
         try:
             _fill_shadow(sliced, database, shadow, console)
             console.execute(f"ALTER TABLE {shadow} DROP COLUMN {console.quoted(_SLICE)}")
-            dropping = [f"DROP TABLE {table}"] if console.has_table(table) else []
-            console.execute(*dropping, database.renaming(shadow, table))
+            _swap_in(database, shadow, table, console)
         finally:
             if console.has_table(shadow):
                 console.execute(f"DROP TABLE {shadow}")
 
 
+def _swap_in(database: Database, shadow: str, table: str, console: _Console) -> None:
+    """Not every database rolls definitions back, so half a swap is undone by name."""
+    if not console.has_table(table):
+        console.execute(database.renaming(shadow, table))
+        return
+    retired = f"{shadow}_old"
+    try:
+        console.execute(*database.swapping(table, shadow, retired))
+    except BaseException:
+        if not console.has_table(table):
+            console.execute(database.renaming(retired, table))
+        raise
+    console.execute(f"DROP TABLE {retired}")
+
+
 def _fill_shadow(sliced: DataFrame, database: Database, shadow: str, console: _Console) -> None:
     column = console.quoted(_SLICE)
     counts = f"(SELECT {column}, COUNT(*) AS n_rows FROM {shadow} GROUP BY {column}) counted"

@@ -385,6 +385,37 @@ def test_a_failed_write_leaves_the_earlier_table_and_no_other(spark, hard_rows,
     assert tuples(read_staging(spark, database, names)) == [("GUARDED",)]
 
 
+def test_half_a_swap_is_undone_where_definitions_commit_at_once(spark, hard_rows, monkeypatch):
+    database, execute = Database.from_session(spark), jdbc._Console.execute
+    for _ in range(2):
+        write_staging(hard_rows, database, "swapped")
+
+    def each_on_its_own(console, *statements: str) -> None:
+        for statement in statements:
+            if re.fullmatch("RENAME TABLE swapped_[0-9a-f]+ TO swapped", statement):
+                raise Stop(statement)
+            execute(console, statement)
+
+    monkeypatch.setattr(jdbc._Console, "execute", each_on_its_own)
+    with pytest.raises(Stop):
+        write_staging(hard_rows.limit(1), database, "swapped")
+    assert unordered(read_staging(spark, database, "swapped")) == unordered(hard_rows)
+    names = "(SELECT tablename FROM sys.systables WHERE tablename LIKE 'SWAPPED%') listed"
+    assert tuples(read_staging(spark, database, names)) == [("SWAPPED",)]
+
+
+@pytest.mark.parametrize(
+    "kind, statements",
+    [
+        ("mysql", ["RENAME TABLE s.t TO s.old, s.new TO s.t"]),
+        ("sqlserver", ["EXEC sp_rename 's.t', 'old'", "EXEC sp_rename 's.new', 't'"]),
+        ("postgresql", ["ALTER TABLE s.t RENAME TO old", "ALTER TABLE s.new RENAME TO t"]),
+    ],
+)
+def test_each_database_swaps_tables_in_its_own_words(kind, statements):
+    assert Database(f"jdbc:{kind}://db.example").swapping("s.t", "s.new", "s.old") == statements
+
+
 def test_the_session_can_name_the_database(spark, setting):
     setting("spark.loanscape.database.url", "jdbc:mysql://db.example/ledger")
     setting("spark.loanscape.database.password", "made-up-password")
