@@ -118,6 +118,13 @@ def _newest_states(api_rows: DataFrame) -> DataFrame:
 
 
 def _upsert_current(store: TableStore, states: DataFrame) -> None:
+    """Merge the states into ``current_loans``, unless all of them came again or too late."""
+    if "current_loans" in store:
+        current, place = store.read("current_loans"), f"struct({PERIOD}, row_id)"
+        known = current.selectExpr("loan_number AS known", f"{place} AS reached")
+        is_outdated = F.expr(f"loan_number = known AND {place} <= reached")
+        if states.join(known, is_outdated, "left_anti").isEmpty():
+            return
     newest = _newest_per_loan(store.with_stored("current_loans", states))
     store.commit(replace=[store.write("current_loans", newest)])
 

@@ -126,6 +126,21 @@ def test_events_are_written_only_where_they_change(spark, tmp_path):
     ]
 
 
+def test_current_loans_are_written_only_when_one_changes(spark, tmp_path):
+    folder, output = tmp_path / "in", tmp_path / "out"
+    first = [status_row(1, "A", MAY, "a"), status_row(2, "B", MAY, "b")]
+    for rows, n_writes, statuses in (
+        (first, 1, "ab"),
+        ([*first, status_row(3, "A", APRIL, "late")], 1, "ab"),
+        ([status_row(4, "B", MAY, "c")], 2, "ac"),
+        ([status_row(0, "C", MARCH, "d")], 3, "acd"),
+    ):
+        land(folder, "api_rows", rows)
+        current = loan_state.stream_current_loans(spark, str(folder), str(output))
+        assert [row[5] for row in unordered(current)] == list(statuses)
+        assert len(list(output.glob("current_loans/write=*"))) == n_writes
+
+
 def test_only_the_newest_of_fifteen_fetches_keeps_its_row_ids(spark, tmp_path):
     folder, output = tmp_path / "in", create_warehouse(spark, str(tmp_path / "out")).root
     rows = [api_row(row_id, fetch_id=row_id // 3 + 1) for row_id in range(45)]
