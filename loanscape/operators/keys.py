@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from loanscape.ledger import Ledger
 from loanscape.operators.periods import in_periods, periods_of
+from loanscape.runtime import Scratch
 from loanscape.schema import LOAN_KEY, STAGING_COLUMNS
 
 PRESENCE_FLAGS = {
@@ -40,15 +41,11 @@ def key_presence(ledger: Ledger, periods: list[date] | None = None) -> DataFrame
 
 
 def key_clashes(batch: DataFrame, ledger: Ledger) -> DataFrame:
-    """The staged loan keys that repeat within the batch or that a history table holds already."""
-    staged = (
-        batch.dropna(subset=LOAN_KEY)
-        .groupBy(*LOAN_KEY)
-        .agg(
-            F.expr("count(*) AS n_rows"),
-            F.expr(f"count(DISTINCT struct({', '.join(STAGING_COLUMNS)})) AS n_versions"),
-        )
-    )
+    """The staged loan keys that repeat within the batch or that a history table holds already.
+
+    Each comes with its ``n_rows`` and the tables' flags. Only key columns are read.
+    """
+    staged = batch.dropna(subset=LOAN_KEY).groupBy(*LOAN_KEY).agg(F.expr("count(*) AS n_rows"))
     flags = list(PRESENCE_FLAGS.values())
     return (
         staged.join(key_presence(ledger, periods_of(batch)), LOAN_KEY, "left")
@@ -57,6 +54,19 @@ def key_clashes(batch: DataFrame, ledger: Ledger) -> DataFrame:
     )
 
 
+def versioned_clashes(batch: DataFrame, ledger: Ledger, scratch: Scratch) -> DataFrame:
+    """The :func:`key_clashes`, each with the number of its differing rows as ``n_versions``.
+
+    Whole rows are compared only under repeated keys. While these are few, no other row is shuffled.
+    """
+    clashes = scratch.table(key_clashes(batch, ledger))
+    repeated = scratch.table(clashes.where("n_rows > 1").select(LOAN_KEY))
+    versions = batch.select(STAGING_COLUMNS).join(repeated, LOAN_KEY, "left_semi").distinct()
+    return clashes.join(versions.groupBy(*LOAN_KEY).count(), LOAN_KEY, "left").selectExpr(
+        *LOAN_KEY, "n_rows", "nvl(count, 1) AS n_versions", *PRESENCE_FLAGS.values()
+    )
+
+
 def collapse_keys(rows: DataFrame) -> DataFrame:
     """One row per loan key, with ``n_rows`` and whether those rows are ``conflicting``.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanscape.ledger import Ledger
 from loanscape.operators.cleaning import domain_problems
-from loanscape.operators.keys import key_clashes
+from loanscape.operators.keys import versioned_clashes
 from loanscape.quality import batches, deliveries, integrity, restatements
 from loanscape.runtime import Scratch, keep
 from loanscape.schema import PERIOD
@@ -70,7 +70,8 @@ def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
 def check_primary_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The staged loan keys that repeat within the batch or are stored already."""
     ledger = Ledger.open(spark, tables_dir)
-    return key_clashes(ledger["import_data"], ledger)
+    with Scratch(spark) as scratch:
+        return keep(versioned_clashes(ledger["import_data"], ledger, scratch))
 
 
 def check_dimension_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,9 +8,10 @@ import pytest
 
 from loanscape import Ledger, ReportFilter
 from loanscape.analytics import exposure, history
-from loanscape.operators.admission import first_arrivals, classify_keys
+from loanscape.operators.admission import classify_keys, first_arrivals
 from loanscape.operators.assembly import assemble
 from loanscape.operators.cleaning import clean_rows, file_layouts, parse_api_rows, parse_csv_records
+from loanscape.operators.keys import key_clashes, versioned_clashes
 from loanscape.plans.loading import load_batch
 from loanscape.plans.maintenance import compact_warehouse
 from loanscape.plans.staging import stage
@@ -104,6 +105,16 @@ def test_only_the_rows_of_repeated_keys_are_shuffled(spark, awkward, scratch, se
     assert "partial_min" in shuffled and "GreaterThan(n_rows,1)" in shuffled
 
 
+def test_the_key_check_shuffles_only_the_rows_of_repeated_keys(spark, awkward, scratch, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "10m")
+    setting("spark.sql.debug.maxToStringFields", "100")
+    ledger = Ledger.open(spark, awkward)
+    assert "borrower#" not in plan(key_clashes(ledger["import_data"], ledger))
+    steps = plan(versioned_clashes(ledger["import_data"], ledger, scratch)).splitlines()
+    (wide,) = (n for n, step in enumerate(steps) if "Exchange" in step and "borrower#" in step)
+    assert re.search("BroadcastHashJoin .* LeftSemi", steps[wide + 2])
+
+
 def test_total_row_counts_need_no_job_of_their_own(spark, awkward, monkeypatch):
     store, given = open_warehouse(spark, awkward), Ledger.open(spark, awkward)
     n_raw, n_staged = given["api_rows"].count(), given["import_data"].count()
