@@ -113,10 +113,11 @@ class SecretPolicy:
 def scan_secrets(docs: DataFrame, policy: SecretPolicy, output: str = "secrets") -> DataFrame:
     """Add the secrets in each document's whole ``text``, as the array ``output``.
 
-    A secret has ``start`` and ``end`` (code points, end exclusive), ``kind``, ``verdict``, the
-    ``n_repositories`` and ``n_owners`` that hold its value, the value's ``sha256``, and
-    ``covered_to``, the furthest end of the secrets before it. They are ordered by start, then as
-    the detectors are. The verdict is ``example`` for a widely copied value, ``placeholder`` for one
+    A secret has its value's ``start`` and ``end`` (code points, end exclusive), ``kind``,
+    ``verdict``, the ``n_repositories`` and ``n_owners`` that hold the value, its ``sha256``,
+    ``covered_to``, the furthest end of the secrets before it, and ``match_start``, where the whole
+    match begins, as with the name in an assignment. They are ordered by start, then as the
+    detectors are. The verdict is ``example`` for a widely copied value, ``placeholder`` for one
     that does not look random, ``live`` for one with a single owner and ``shared`` for one with few.
 
     A null or empty text has no secrets. Every row keeps its columns, also a repeated one or one
@@ -169,6 +170,7 @@ def _secrets_by_document(docs: DataFrame, policy: SecretPolicy) -> DataFrame:
     secret = F.struct(
         *("start", "end", of_detector("kind").alias("kind"), "verdict"),
         *("n_repositories", "n_owners", "sha256", "covered_to"),
+        (F.col("end") - F.col("matched")).alias("match_start"),
     )
     in_order = F.array_sort(F.collect_list(F.struct("start", "detector", secret.alias("secret"))))
 
@@ -219,6 +221,7 @@ def _matches(docs: DataFrame, policy: SecretPolicy) -> DataFrame:
             *document,
             "number",
             F.expr("match.skipped + match.matched AS advance"),
+            "match.matched",
             F.length(value).alias("length"),
             F.sha2(value, 256).alias("sha256"),
             _looks_random(value).alias("looks_random"),

@@ -30,7 +30,7 @@ HEX, PROVIDER = "9f86d081884c7d659a2feaa0", "ghp_" + "Qm7Zt2Lw9Xk4Rv8Ns3Jy6"
 
 def plain_spans(text: str | None) -> list[str]:
     found = [
-        (match.start(1), rank, f"{kind}:{match.start(1)}:{match.end(1)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, (pattern, least)) in enumerate(PATTERNS.items())
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -62,6 +62,19 @@ def test_spans_of_sample_random_and_odd_texts(spark, tmp_path):
     assert "Python" not in plan_of(found)
 
 
+def test_an_assignment_is_listed_from_its_name_on(spark, tmp_path):
+    # Credentials made up for the test.
+    spans = {
+        f'😀 token = "{HEX}"': "assign:2:35,hex:11:35",
+        f"{HEX}api_key: AKIA{'Z' * 16}": "hex:0:25,assign:24:53,access:33:53",
+        "token=short PASSWD:enough": "assign:12:25",
+    }
+    table = [{"doc_id": n, "text": text, "source": "one"} for n, text in enumerate(spans)]
+    pq.write_table(pa.Table.from_pylist(table), tmp_path / "documents.parquet")
+    found = document_secrets(spark, str(tmp_path)).orderBy("doc_id").select("spans", "base_sha256")
+    assert tuples(found) == [(s, hashlib.sha256(s.encode()).hexdigest()) for s in spans.values()]
+
+
 def test_owners_tell_copied_examples_from_live_credentials(spark):
     copied = f"password=Tr0ub4dor-3 {PROVIDER}x"
     rows = [(n, f"owner{n % 5}", f"repo{n}", copied) for n in range(10)]
