@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from loanscape.ledger import Ledger
+from loanscape.operators.joins import merge_join
 from loanscape.schema import HISTORY_TABLES, STAGING_COLUMNS
 
 
@@ -23,8 +24,7 @@ def assemble(ledger: Ledger) -> DataFrame:
         "country_code AS guarantor_country_code", "country AS guarantor"
     )
     named = (
-        ledger.history("loans")
-        .join(ledger["projects"], "project_id")
+        merge_join(ledger.history("loans"), ledger["projects"], "project_id")
         .join(countries, "country_code")
         .join(guarantors, "guarantor_country_code", "left")
     )

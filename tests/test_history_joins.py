@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from loanscape import Ledger
 from loanscape.analytics.sketches import commitment_quantiles
+from loanscape.operators.assembly import assemble
 from tests.support import plan
 
 
@@ -24,3 +25,10 @@ def broadcast_joins(rows: DataFrame, key: str) -> list[str]:
 
 def test_quantiles_broadcast_no_history(ledger):
     assert not broadcast_joins(commitment_quantiles(ledger), "loan_number")
+
+
+def test_the_wide_table_broadcasts_only_countries(ledger):
+    wide = assemble(ledger)
+    assert not broadcast_joins(wide, "loan_number") + broadcast_joins(wide, "project_id")
+    # Countries and guarantors, each in the first and in the final plan.
+    assert len(broadcast_joins(wide, "country_code")) == 4
