@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from loanscape import Ledger
 from loanscape.analytics.sketches import commitment_quantiles
 from loanscape.operators.assembly import assemble
+from loanscape.quality.integrity import obligation_mismatches
 from tests.support import plan
 
 
@@ -32,3 +33,7 @@ def test_the_wide_table_broadcasts_only_countries(ledger):
     assert not broadcast_joins(wide, "loan_number") + broadcast_joins(wide, "project_id")
     # Countries and guarantors, each in the first and in the final plan.
     assert len(broadcast_joins(wide, "country_code")) == 4
+
+
+def test_the_obligation_check_broadcasts_no_history(ledger):
+    assert not broadcast_joins(obligation_mismatches(ledger), "loan_number")
