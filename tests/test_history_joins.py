@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from unittest import mock
+
 import pytest
 from pyspark.sql import DataFrame
 
 from loanscape import Ledger
+from loanscape.analytics.exposure import exposure_concentration
 from loanscape.analytics.sketches import commitment_quantiles
 from loanscape.operators.assembly import assemble
 from loanscape.quality.integrity import obligation_mismatches
@@ -37,3 +40,10 @@ def test_the_wide_table_broadcasts_only_countries(ledger):
 
 def test_the_obligation_check_broadcasts_no_history(ledger):
     assert not broadcast_joins(obligation_mismatches(ledger), "loan_number")
+
+
+def test_concentration_broadcasts_no_history(ledger, scratch):
+    with mock.patch.object(scratch, "table", wraps=scratch.table) as written:
+        exposure_concentration(ledger, scratch)
+    (joined,) = written.call_args.args
+    assert not broadcast_joins(joined, "loan_number")
