@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from loanscape import Ledger
 from loanscape.analytics.exposure import exposure_concentration
+from loanscape.analytics.history import period_flows
 from loanscape.analytics.sketches import commitment_quantiles
 from loanscape.operators.assembly import assemble
 from loanscape.quality.integrity import obligation_mismatches
@@ -47,3 +48,7 @@ def test_concentration_broadcasts_no_history(ledger, scratch):
         exposure_concentration(ledger, scratch)
     (joined,) = written.call_args.args
     assert not broadcast_joins(joined, "loan_number")
+
+
+def test_flows_broadcast_no_history(ledger):
+    assert not broadcast_joins(period_flows(ledger), "loan_number")
