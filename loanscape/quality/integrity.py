@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from loanscape.functions.measures import AMOUNTS, PRINCIPAL_DUE
 from loanscape.ledger import Ledger
+from loanscape.operators.joins import merge_join
 from loanscape.operators.keys import PRESENCE_FLAGS, key_presence
 from loanscape.operators.periods import date_literals
 from loanscape.runtime import Scratch
@@ -179,10 +180,11 @@ def report_reconciliation(ledger: Ledger) -> DataFrame:
         .join(ledger["countries"], "country_code", "left_semi")
         .selectExpr(*LOAN_KEY, "true AS has_country")
     )
+    sales = ledger["loan_thirdparty"].selectExpr("*", "true AS has_sales")
     balances = (
         ledger["loan_money"]
-        .join(ledger["loan_thirdparty"].selectExpr("*", "true AS has_sales"), LOAN_KEY, "left")
-        .join(in_breakdown, LOAN_KEY, "left")
+        .transform(merge_join, sales, LOAN_KEY, "left")
+        .transform(merge_join, in_breakdown, LOAN_KEY, "left")
     )
     sums = []
     for measure in _RECONCILED:

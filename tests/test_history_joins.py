@@ -12,7 +12,7 @@ from loanscape.analytics.exposure import exposure_concentration
 from loanscape.analytics.history import period_flows
 from loanscape.analytics.sketches import commitment_quantiles
 from loanscape.operators.assembly import assemble
-from loanscape.quality.integrity import obligation_mismatches
+from loanscape.quality.integrity import obligation_mismatches, report_reconciliation
 from tests.support import plan
 
 
@@ -52,3 +52,7 @@ def test_concentration_broadcasts_no_history(ledger, scratch):
 
 def test_flows_broadcast_no_history(ledger):
     assert not broadcast_joins(period_flows(ledger), "loan_number")
+
+
+def test_reconciling_broadcasts_no_history(ledger):
+    assert not broadcast_joins(report_reconciliation(ledger), "loan_number")
