@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from loanscape import Ledger
 from loanscape.analytics.exposure import exposure_concentration
-from loanscape.analytics.history import period_flows
+from loanscape.analytics.history import period_flows, vintage_curves
 from loanscape.analytics.sketches import commitment_quantiles
 from loanscape.operators.assembly import assemble
 from loanscape.quality.integrity import obligation_mismatches, report_reconciliation
@@ -56,3 +56,7 @@ def test_flows_broadcast_no_history(ledger):
 
 def test_reconciling_broadcasts_no_history(ledger):
     assert not broadcast_joins(report_reconciliation(ledger), "loan_number")
+
+
+def test_vintage_curves_broadcast_no_history(ledger):
+    assert not broadcast_joins(vintage_curves(ledger), "loan_number")
