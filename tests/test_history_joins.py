@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 
 from loanscape import Ledger
 from loanscape.analytics.exposure import exposure_concentration
-from loanscape.analytics.history import period_flows, vintage_curves
+from loanscape.analytics.history import period_flows, portfolio_as_of, vintage_curves
 from loanscape.analytics.sketches import commitment_quantiles
 from loanscape.operators.assembly import assemble
 from loanscape.quality.integrity import obligation_mismatches, report_reconciliation
+from tests.small_ledger import MAY
 from tests.support import plan
 
 
@@ -60,3 +61,7 @@ def test_reconciling_broadcasts_no_history(ledger):
 
 def test_vintage_curves_broadcast_no_history(ledger):
     assert not broadcast_joins(vintage_curves(ledger), "loan_number")
+
+
+def test_the_portfolio_at_a_date_broadcasts_no_history(ledger):
+    assert not broadcast_joins(portfolio_as_of(ledger, MAY), "loan_number")
