@@ -71,6 +71,13 @@ def jobs_started(spark: SparkSession) -> int:
     return spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs()
 
 
+def bytes_shuffled(spark: SparkSession) -> int:
+    """All that a local session has written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
 def stored_rows(store: TableStore) -> dict[str, list[tuple]]:
     return {table: unordered(store.read(table)) for table in STORED_TABLES}
 
