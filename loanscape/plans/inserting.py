@@ -32,8 +32,8 @@ def table_writes(
     """One action per table, for staging rows whose keys are distinct and not in ``stored`` loans.
 
     ``periods`` must cover the rows; no other period of the history is read. ``turn`` orders the
-    rows that compete to name a new project or country. Pass the rows as a table written in period
-    clusters, so that one shuffle lays out all four history tables.
+    rows that compete to name a new project or country. Pass the rows as a written table; if they
+    span many periods, in period clusters, so that one shuffle lays out all four history tables.
     """
 
     def write_satellite(table: str) -> Part:

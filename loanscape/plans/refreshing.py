@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from loanscape.ledger import Ledger, StoredLedger
 from loanscape.operators.admission import first_arrivals
 from loanscape.operators.cleaning import API_IDS, parse_api_rows
-from loanscape.operators.periods import cluster_by_period, in_periods, periods_of
+from loanscape.operators.periods import cluster_by_period, in_periods
 from loanscape.plans.fetch_memory import JOURNAL, QUARANTINE, remember, uncounted_rows
 from loanscape.plans.inserting import commit_loans, table_writes
-from loanscape.runtime import Scratch, concurrently, empty_frame
+from loanscape.runtime import Scratch, concurrently, empty_frame, session_settings
 from loanscape.schema import DATE, LOAN_KEY, PERIOD, TABLES
 from loanscape.sources.store import Part, TableStore, read_table
 from loanscape.sources.warehouse import open_warehouse
@@ -29,6 +29,11 @@ from loanscape.sources.warehouse import open_warehouse
 # The commit note that holds the newest fetch which a backfill took in.
 _BACKFILLED = "backfilled_fetch_id"
 _COUNTS = ("n_rows", "n_rejected", "n_skipped", "n_inserted", "new_projects", "new_countries")
+# A task writes a file for each period among its rows. Only beyond so many full periods do these
+# files become small enough to be worth a second shuffle of whole rows.
+_MOST_MIXED_PERIODS = 24
+# Rows take several times their Parquet size when sorted; pieces of this size do not spill.
+_SORTABLE_PIECES = {"spark.sql.files.maxPartitionBytes": "32m"}
 
 
 def incremental_refresh(
@@ -64,7 +69,7 @@ def backfill_warehouse(
     archive = [store.link("api_rows")] if "api_rows" in store else []
     nothing = Ledger(lambda table: empty_frame(spark, TABLES[table]))
     with Scratch(spark) as scratch:
-        intake = _admit(parsed, nothing["loans"], ["row_id"], scratch)
+        intake = _admit(parsed, parsed, nothing["loans"], ["row_id"], scratch)
         newest = intake.arrived.selectExpr("max(fetch_id)")
         actions = {**_writes(store, nothing, intake, PERIOD), "newest": lambda: newest.first()[0]}
         done = concurrently(spark, actions)
@@ -109,14 +114,14 @@ def _load_fetches(store: TableStore, parsed: DataFrame, fetch_ids: set[int], who
     that shows the loans.
     """
     in_turn, before = F.col("fetch_id").isin(*fetch_ids), StoredLedger(store)
-    rows = parsed.where(in_turn) if whole else parsed.where(in_turn).dropDuplicates(list(API_IDS))
     with Scratch(store.spark) as scratch:
-        rows = uncounted_rows(store, rows, fetch_ids, scratch)
-        intake = _admit(rows, before["loans"], API_IDS, scratch)
+        rows = uncounted_rows(store, parsed.where(in_turn), fetch_ids, scratch)
+        counted = rows if whole else rows.select(*API_IDS, PERIOD).dropDuplicates(list(API_IDS))
+        intake = _admit(rows, counted, before["loans"], API_IDS, scratch)
         if not whole and JOURNAL in store and intake.arrived.isEmpty():
             return
         actions = _writes(store, before, intake, "fetch_id")
-        actions["memory"] = partial(remember, store, rows, fetch_ids, whole)
+        actions["memory"] = partial(remember, store, counted, fetch_ids, whole)
         done = concurrently(store.spark, {**actions, "latest": lambda: before.latest_period})
         projects, countries = (store.read_part(done[name]) for name in ("projects", "countries"))
         lines = store.with_stored(JOURNAL, _journal(intake, projects, countries, done["latest"]))
@@ -141,13 +146,23 @@ class _Intake:
     rejected: DataFrame
 
 
-def _admit(parsed: DataFrame, loans: DataFrame, order: Sequence[str], scratch: Scratch) -> _Intake:
-    """Accept the first usable row, by ``order``, of each key that is not in ``loans``."""
+def _admit(
+    parsed: DataFrame, counted: DataFrame, loans: DataFrame, order: Sequence[str], scratch: Scratch
+) -> _Intake:
+    """Accept the first usable row, by ``order``, of each key that is not in ``loans``.
+
+    Copies of a row share its key, and so fall away in the same step. The tally is taken from
+    ``counted``, which needs only the ids and periods of the rows.
+    """
     tally = ("count(*) AS n_rows", "min(row_id) AS first_row_id", "max(row_id) AS last_row_id")
-    arrived = scratch.table(parsed.groupBy("fetch_id", PERIOD).agg(*map(F.expr, tally)))
-    periods = periods_of(arrived)
+    arrived = scratch.table(counted.groupBy("fetch_id", PERIOD).agg(*map(F.expr, tally)))
+    sizes = dict(arrived.groupBy(PERIOD).sum("n_rows").dropna().collect())
+    periods = sorted(sizes)
     unseen = first_arrivals(parsed, order).join(in_periods(loans, periods), LOAN_KEY, "left_anti")
-    rows = scratch.table(cluster_by_period(unseen))
+    if sum(sizes.values()) > _MOST_MIXED_PERIODS * max(sizes.values(), default=0):
+        unseen = cluster_by_period(unseen)
+    with session_settings(parsed.sparkSession, _SORTABLE_PIECES):
+        rows = scratch.table(unseen)
     rejected = rows.where("reason IS NOT NULL").selectExpr(*API_IDS, "reason", "record")
     return _Intake(arrived, periods, rows.where("reason IS NULL"), rejected)
 

@@ -25,6 +25,7 @@ from tests.small_ledger import APRIL, JUNE, MAY, api_row
 from tests.support import (
     arrow_table,
     assert_same_rows,
+    bytes_shuffled,
     sql_rows,
     stop_after_batch,
     stop_at_write,
@@ -87,6 +88,21 @@ def test_the_order_of_the_files_does_not_matter(spark, awkward, tmp_path, statem
     assert_same_rows(result.toArrow(), sql_rows(awkward, definition(statement)))
 
 
+def test_landed_rows_are_shuffled_whole_only_once(spark, tmp_path):
+    # Made-up, overlong names that do not compress, so that they outweigh all else in a shuffle.
+    names = [random.Random(n).randbytes(2000).hex() for n in range(300)]
+    rows = [*(api_row(n, borrower=name) for n, name in enumerate(names)), api_row(300)]
+    folder, output = tmp_path / "in", str(tmp_path / "out")
+    for table in STORED_TABLES:
+        land(folder, table, [])
+    land(folder, "api_rows", [*rows, *rows[-2:]])
+    before = bytes_shuffled(spark)
+    landing.stream_landing_refresh(spark, str(folder), output)
+    assert 1 < (bytes_shuffled(spark) - before) / sum(map(len, names)) < 1.5
+    journal = TableStore(spark, output).read("fetch_journal")
+    assert tuples(journal.select("n_rows", "n_rejected", "n_inserted")) == [(301, 300, 1)]
+
+
 def test_earlier_rows_in_a_later_run_put_the_events_right(spark, awkward, tmp_path):
     folder, output = tmp_path / "in", str(tmp_path / "out")
     for rows in (TABLES["api_rows"][150:300], TABLES["api_rows"][300:], TABLES["api_rows"][:200]):
