@@ -23,8 +23,10 @@ def assemble(ledger: Ledger) -> DataFrame:
     guarantors = countries.selectExpr(
         "country_code AS guarantor_country_code", "country AS guarantor"
     )
+    # Bucketed loans can stay in their buckets for as long as the projects are broadcast.
+    join = type(countries).join if ledger.is_bucketed else merge_join
     named = (
-        merge_join(ledger.history("loans"), ledger["projects"], "project_id")
+        join(ledger.history("loans"), ledger["projects"], "project_id")
         .join(countries, "country_code")
         .join(guarantors, "guarantor_country_code", "left")
     )
