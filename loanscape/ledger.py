@@ -5,16 +5,16 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import replace
 from datetime import date
-from functools import cache, cached_property, partial, reduce
+from functools import cache, cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanscape.filters import ReportFilter
-from loanscape.operators.joins import merge_join
+from loanscape.operators.joins import merge_on_loan_key
 from loanscape.operators.periods import periods_of
 from loanscape.runtime import under_settings
-from loanscape.schema import DATE, HISTORY_TABLES, LOAN_KEY, PERIOD, STORED_TABLES, TABLES
+from loanscape.schema import DATE, HISTORY_TABLES, PERIOD, STORED_TABLES, TABLES
 from loanscape.sources.catalog import JOINS_BY_BUCKET, is_bucketed_by_loan
 from loanscape.sources.footers import greatest_value
 from loanscape.sources.partitions import layout_of, period_of
@@ -68,7 +68,7 @@ class Ledger:
 
     def history(self, *tables: str) -> DataFrame:
         """The loan keys of all periods that every named table holds, with all their columns."""
-        return reduce(partial(merge_join, key=LOAN_KEY), map(self._read, tables))
+        return reduce(merge_on_loan_key, map(self._read, tables))
 
     def snapshot(self, filters: ReportFilter | None = None, period: date | None = None) -> Snapshot:
         """One period, by default the latest. Filters never change which period that is."""

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from loanscape.schema import LOAN_KEY, PERIOD
+
 
 def merge_join(
     left: DataFrame, right: DataFrame, key: str | list[str], how: str = "inner"
@@ -14,3 +16,12 @@ def merge_join(
     compress to a byte or two a row, so that ten million rows can pass for a small table.
     """
     return left.join(right.hint("merge"), key, how)
+
+
+def merge_on_loan_key(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The loan keys in both tables, with all columns; each task yields its rows loan by loan.
+
+    An aggregate per loan can then follow without holding the joined rows for a sort of its own.
+    """
+    rows = merge_join(left, right, ["loan_number", PERIOD])
+    return rows.select(*LOAN_KEY, *rows.columns[len(LOAN_KEY) :])

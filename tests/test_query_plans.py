@@ -129,6 +129,13 @@ def test_total_row_counts_need_no_job_of_their_own(spark, awkward, monkeypatch):
     assert counts.quarantined == store.read("load_quarantine").count()
 
 
+def test_the_portfolio_at_a_date_is_picked_in_the_order_of_the_join(warehouse):
+    steps = plan(history.portfolio_as_of(warehouse, warehouse.latest_period))
+    after_join = steps.partition("SortMergeJoin")[0].rpartition("Exchange")[2]
+    assert "partial_max_by" in after_join and "Sort [" not in after_join
+    assert warehouse.history("loans", "loan_money").columns[:2] == ["end_of_period", "loan_number"]
+
+
 def test_a_countrys_largest_loans_are_picked_before_the_shuffle(warehouse):
     text = plan(exposure.top_loans_per_country(warehouse.snapshot()))
     assert re.search("WindowGroupLimit .* Partial", text)
