@@ -183,6 +183,8 @@ def vintage_curves(ledger: Ledger) -> DataFrame:
         f"{age} AS age_years",
         *(AMOUNTS[name] for name in amounts),
     )
+    # The join scatters a loan's periods, so picking in its tasks would sort all rows to drop few.
+    aged = aged if ledger.is_bucketed else aged.repartition("loan_number")
     return (
         last_per_key(aged, ["loan_number", "age_years"], [PERIOD])
         .groupBy("year_approval", "age_years")

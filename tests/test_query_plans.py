@@ -158,5 +158,12 @@ def test_a_project_with_a_third_of_the_loans_is_split_over_tasks(spark, awkward,
     assert re.search(r"Join\(skew=true\) \[project_id", plan(wide))
 
 
+def test_vintage_curves_sort_only_their_inputs_where_they_are_joined(spark, awkward):
+    steps = plan(history.vintage_curves(Ledger.open(spark, awkward)))
+    after_joins = steps.partition("SortMergeJoin")[0].rpartition("Exchange")[2]
+    assert "SortMergeJoin" in steps and "Sort" not in after_joins
+    assert steps.count("Exchange") == 5
+
+
 def test_status_spells_shuffle_once(warehouse):
     assert plan(history.status_spells(warehouse)).count("Exchange") == 1
