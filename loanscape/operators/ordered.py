@@ -42,7 +42,8 @@ def running_totals(
         for name, amount in amounts.items()
     }
     helpers = ["range", *(f"before_{name}" for name in amounts)]
-    return ranges.join(offsets, key).withColumns(running).drop(*helpers)
+    # The window shuffles by this key anyway. Left to choose, Spark may broadcast all the rows.
+    return ranges.join(offsets.hint("shuffle_hash"), key).withColumns(running).drop(*helpers)
 
 
 def cumulative_histogram(counts: DataFrame, by: Sequence[str], value: str) -> DataFrame:

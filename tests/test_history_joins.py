@@ -51,6 +51,10 @@ def test_concentration_broadcasts_no_history(ledger, scratch):
     assert not broadcast_joins(joined, "loan_number")
 
 
+def test_concentration_ranks_the_loans_without_a_broadcast(ledger, scratch):
+    assert not broadcast_joins(exposure_concentration(ledger, scratch), "range")
+
+
 def test_flows_broadcast_no_history(ledger):
     assert not broadcast_joins(period_flows(ledger), "loan_number")
 
