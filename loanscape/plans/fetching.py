@@ -66,7 +66,8 @@ def fetch_ledger(
             "record_no",
             *API_COLUMNS,
         )
-        return replace(store.write(_ARCHIVE, rows), table=_PULL)
+        # Raw text is kept for good and seldom read, so it is compressed harder than other tables.
+        return replace(store.write(_ARCHIVE, rows, compression="zstd"), table=_PULL)
 
     _pull_missing_pages(store, endpoint, pull, save)
     pulled = store.link(_PULL)

@@ -119,10 +119,10 @@ class TableStore:
             scans.append(rows if rows.columns == part.schema.names else rows[part.schema.names])
         return reduce(DataFrame.union, scans) if scans else empty_frame(self.spark, part.schema)
 
-    def write(self, table: str, rows: DataFrame, by_period: bool = False) -> Part:
+    def write(self, table: str, rows: DataFrame, by_period: bool = False, **options: str) -> Part:
         """Write ``rows`` to a new folder, with one subfolder per period if asked."""
         folder = f"{self.root}/{table}/write={unique_name()}"
-        rows.write.parquet(folder, partitionBy=PERIOD if by_period else None)
+        rows.write.options(**options).parquet(folder, partitionBy=PERIOD if by_period else None)
         return Part(table, rows.schema, (folder,))
 
     def write_split(

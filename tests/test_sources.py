@@ -14,6 +14,7 @@ from functools import partial
 from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from loanscape import TableStore
@@ -294,6 +295,13 @@ def test_a_fetch_reads_to_the_last_page_and_is_archived_only_when_whole(spark, t
     assert stream_current_loans(spark, archive, state).count() == 9
 
 
+def test_a_fetch_is_archived_with_strong_compression(spark, tmp_path):
+    archive, url = tmp_path / "archive", serve(tmp_path / "pages", 2, 1)
+    fetch_ledger(spark, str(archive), str(archive), url_template=url, page_size=2, connections=2)
+    footers = map(pq.read_metadata, archive.rglob("*.parquet"))
+    assert {f.row_group(0).column(0).compression for f in footers if f.num_rows} == {"ZSTD"}
+
+
 def test_a_restarted_fetch_asks_only_for_the_missing_pages(spark, tmp_path):
     archive, pages = str(tmp_path / "archive"), tmp_path / "pages"
     url = serve(pages, 2, 2, None, 2, 1)
